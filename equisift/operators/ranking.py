@@ -1,0 +1,98 @@
+"""Row numbers, top rows and exact medians that never put a whole group into one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from equisift.sources.scratch import checkpoint
+
+Order = Sequence[Column | str]
+
+
+def top_rows(
+    rows: DataFrame, groups: Sequence[str], order: Order, limit: int, name: str = "row_rank"
+) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in the column `name`.
+
+    Spark applies a rank limit of up to 1,000 before the shuffle as well as after it, so each
+    task sends on no more than `limit` rows of a hot group.
+    """
+    if not groups:
+        rows = rows.orderBy(*order).limit(limit)
+    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("long"))
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 in an order without ties.
+
+    The rows are sorted in ranges, and each range starts counting where those before it end.
+    Only the size of each range is collected.
+    """
+    placed = _sort_in_ranges(rows, order)
+    sizes = dict(placed.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    rows_before = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
+    return placed.withColumn(name, rows_before + F.col("_index") + 1).drop("_range", "_index")
+
+
+def number_rows_in_groups(
+    rows: DataFrame, groups: Sequence[str], order: Order, name: str, size: str | None = None
+) -> DataFrame:
+    """Number each group's rows from 1 in an order without ties; `size` adds the group's count.
+
+    A hot group spans several sorted ranges, and only its count per range meets in one task.
+    Group keys must not be null.
+    """
+    placed = _sort_in_ranges(rows, [*groups, *order])
+    group = Window.partitionBy(*groups)
+    rows_before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
+    pieces = (
+        placed.groupBy("_range", *groups)
+        .agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
+        .withColumn("_shift", rows_before - F.col("_first") + 1)
+    )
+    if size:
+        pieces = pieces.withColumn(size, F.sum("_rows").over(group))
+    numbered = placed.join(pieces, ["_range", *groups])
+    numbered = numbered.withColumn(name, F.col("_index") + F.col("_shift"))
+    return numbered.select(*rows.columns, name, *([size] if size else []))
+
+
+def _sort_in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's sorted range and its index in it.
+
+    Range bounds come from a sample, so the checkpoint is what keeps them the same for every
+    later reader, and after the loss of an executor.
+    """
+    # The generated id holds the partition above bit 33 and the row's index below it.
+    index = F.monotonically_increasing_id() % (1 << 33)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_index": index}))
+
+
+def medians(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], row_key: str
+) -> DataFrame:
+    """The exact median of each column's non-null values per group, under the column's name.
+
+    Spark's own `median` gathers all values of a group in one task's memory. Here they are
+    sorted across tasks instead, with `row_key` spreading equal values. A group without any
+    value has no row.
+    """
+    values = rows.unpivot([*groups, row_key], list(columns), "_column", "_value")
+    ranked = number_rows_in_groups(
+        values.where(F.col("_value").isNotNull()),
+        [*groups, "_column"],
+        ["_value", row_key],
+        name="_rank",
+        size="_size",
+    )
+    middle = ranked.where(F.abs(2 * F.col("_rank") - F.col("_size") - 1) <= 1)
+    return middle.groupBy(*groups).agg(
+        *[F.avg(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in columns]
+    )

@@ -1,0 +1,76 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
+is not so when rows meet an aggregate of their own group. These joins count the rows per key
+first and salt the hot keys alone, so ordinary keys are never replicated.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 500_000
+ROWS_PER_TILE = 2_000
+
+# Bounds the broadcast list of hot keys. A key left off it has under 1/10,000 of the rows.
+MAX_HOT_KEYS = 10_000
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join skewed rows to a lookup that has few rows per key.
+
+    The rows of a hot key are spread by a hash of `spread_by`, columns that tell them apart, so
+    a retried task salts them the same way. `how` is an inner join or any kind of left join.
+    """
+    rows, lookup = _salt(rows, lookup, _hot_keys(rows, keys, ROWS_PER_SALT), spread_by, "_salt")
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may be hot on both sides.
+
+    Both sides of a hot key are cut into blocks, and each pair of blocks is its own join key.
+    """
+    hot_left, hot_right = (_hot_keys(side, keys, ROWS_PER_TILE) for side in (left, right))
+    right_columns = right.columns
+    left, right = _salt(left, right, hot_left, left.columns, "_left_block")
+    right, left = _salt(right, left, hot_right, right_columns, "_right_block")
+    blocks = ["_left_block", "_right_block"]
+    return left.join(right, [*keys, *blocks]).drop(*blocks)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
+    """The keys with too many rows for one part, and the number of parts that each needs."""
+    return (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+
+
+def _salt(
+    spread: DataFrame, copied: DataFrame, hot: DataFrame, spread_by: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of one side one salt of its key, and each row of the other side all of them."""
+    keys = hot.columns[:-1]
+    parts = F.coalesce("_parts", F.lit(1))
+    # A null key matches nothing, so its rows may go anywhere.
+    has_null_key = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
+    row_hash = F.xxhash64(F.lit(salt), *spread_by)
+    one_salt = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, parts))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    return (
+        spread.join(F.broadcast(hot), keys, "left").withColumn(salt, one_salt).drop("_parts"),
+        copied.join(F.broadcast(hot), keys, "left").withColumn(salt, every_salt).drop("_parts"),
+    )

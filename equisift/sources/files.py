@@ -1,0 +1,59 @@
+"""Small file operations on any file system that Spark is configured for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small metadata file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small metadata file that is never seen half written."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
