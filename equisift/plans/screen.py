@@ -19,6 +19,7 @@ from equisift.operators.universe import (
     limit_universe,
 )
 from equisift.plans.universe import load_universe, require_stocks
+from equisift.plans.valuation import load_market
 from equisift.sources.inputs import Inputs
 from equisift.sources.schemas import STOCK_RECORD
 from equisift.sources.scratch import checkpoint
@@ -98,7 +99,7 @@ class Screen:
     @cached_property
     def market(self) -> DataFrame:
         """The latest quote of every ticker, in the universe or not."""
-        return checkpoint(valuation.latest_quotes(self.inputs.read("valuation_inputs")))
+        return load_market(self.inputs)
 
     @cached_property
     def valued_candidates(self) -> DataFrame:

@@ -17,6 +17,7 @@ from equisift.operators.pe_forest import (
     fold_of_ticker,
     out_of_fold_predictions,
 )
+from equisift.sources.inputs import Inputs
 from equisift.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,11 @@ class Training:
     baseline_error: float | None
 
 
+def load_market(inputs: Inputs) -> DataFrame:
+    """The latest quote of every ticker, in the universe or not, ready for several passes."""
+    return checkpoint(valuation.latest_quotes(inputs.read("valuation_inputs")))
+
+
 def train_forest(
     market: DataFrame, location: str, settings: ForestSettings = ForestSettings()
 ) -> Training:
