@@ -209,7 +209,9 @@ def _parser() -> ArgumentParser:
         "--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today"
     )
     settings.add_argument("--lookback-days", type=int)
-    settings.add_argument("--factors", type=lambda names: tuple(names.split(",")), help=",".join(FACTORS))
+    settings.add_argument(
+        "--factors", type=lambda names: tuple(names.split(",")), help=",".join(FACTORS)
+    )
     settings.add_argument("--risk-free-rate", type=float, help="annual, as a fraction")
     settings.add_argument("--min-sharpe", type=float)
     settings.add_argument("--min-upside-pct", type=float)

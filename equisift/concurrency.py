@@ -1,0 +1,23 @@
+"""Running independent Spark jobs at the same time, so that small ones do not leave cores idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_MAX_JOBS = 6
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run the jobs under the caller's job group, and return their results in order.
+
+    If jobs fail, the first one's error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(_MAX_JOBS) as pool:
+        # Each job is wrapped anew, because threads must not share one set of local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]

@@ -12,7 +12,7 @@ from equisift.functions.text import WHITE_SPACE
 # English month abbreviations, as fiscal period labels spell them.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_PERIOD_LABEL = rf"(?i)\A(?:({'|'.join(MONTHS)}){WHITE_SPACE}+)?([0-9]{{4}})\z"
+_PERIOD_LABEL = rf"(?i)\A(?:(?:{'|'.join(MONTHS)})[{WHITE_SPACE}]+)?[0-9]{{4}}\z"
 
 _FIRST_FRIDAY_OF_EPOCH = 1
 _MICROS_PER_HOUR = 3_600_000_000
@@ -55,13 +55,15 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_micros(_floored_micros(instant, _MICROS_PER_HOUR))
 
 
-def fiscal_period_start(label: Column | str) -> Column:
+def fiscal_period_start(column: str) -> Column:
     """The first day of a period labelled like `Mar 2025` or `2025`, else null.
 
     The whole label has to match, so padded labels and part years such as `Mar 2025 9m` are
     rejected. The first day of year 1 is what upstream systems store for "no date".
     """
-    year = F.regexp_extract(label, _PERIOD_LABEL, 2).try_cast("int")
-    month_name = F.lower(F.regexp_extract(label, _PERIOD_LABEL, 1))
-    month = F.greatest(F.find_in_set(month_name, F.lit(",".join(MONTHS))), F.lit(1))
-    return F.when(year * 100 + month > 101, F.make_date(year, month, F.lit(1)))
+    label = F.col(column)
+    year = label.substr(-4, 4).try_cast("int")
+    named_month = F.find_in_set(F.lower(label.substr(1, 3)), F.lit(",".join(MONTHS)))
+    month = F.greatest(named_month, F.lit(1))
+    usable = label.rlike(_PERIOD_LABEL) & (year * 100 + month > 101)
+    return F.when(usable, F.make_date(year, month, F.lit(1)))

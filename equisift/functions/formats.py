@@ -1,4 +1,4 @@
-"""Number formats of the report. Halves round away from zero and the locale plays no part."""
+"""Number formats of the report. Halves go away from zero and the locale plays no part."""
 
 from __future__ import annotations
 

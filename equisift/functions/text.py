@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # What the listing files write where a share has no ISIN.
 MISSING_ISINS = ("", "NA", "N/A", "nan")
 
-# The look-behind keeps the match linear on long inner runs of white space.
-_PADDING = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
-
 
 def strip(text: Column | str) -> Column:
     """Remove surrounding white space, including the tabs and no-break spaces `trim` leaves."""
-    return F.regexp_replace(text, _PADDING, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def empty_to_null(text: Column | str) -> Column:

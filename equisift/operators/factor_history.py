@@ -42,14 +42,18 @@ def fits_by_run(
         raise ValueError("run dates must be one or more firsts of a month")
     first, last = min(run_dates), max(run_dates)
     span = replace(config, run_date=last, lookback_days=config.lookback_days + (last - first).days)
-    series = prices.weekly_series(bars, span)
+    # The final join would add this filter to just one of the two branches below. Stating it here
+    # keeps their plans equal, so that they share one scan and its shuffles.
+    series = prices.weekly_series(bars.where(F.col("ticker").isNotNull()), span)
 
     def by_run_range(rows: DataFrame, *keys: str):
         """Group by the runs whose lookback holds both a row's `oldest` and its `newest` day."""
         first_run = month_number(F.greatest("newest", F.lit(first - timedelta(days=1)))) + 1
         last_run = month_number(F.least(F.date_add("oldest", config.lookback_days), F.lit(last)))
         ranged = rows.withColumns({"first_run": first_run, "last_run": last_run})
-        return ranged.where("first_run <= last_run").groupBy("ticker", "first_run", "last_run", *keys)
+        return ranged.where("first_run <= last_run").groupBy(
+            "ticker", "first_run", "last_run", *keys
+        )
 
     def by_run(ranges: DataFrame) -> DataFrame:
         runs = ranges.withColumn("run", F.explode(F.sequence("first_run", "last_run")))

@@ -157,7 +157,9 @@ def compare_factor_sets(
     """
     sums = aligned.groupBy("ticker").agg(*regression_sums(config.factors))
     solved = sums.withColumns({f"fit_{n}": _solution(config.factors[:n]) for n in sizes})
-    models = [F.expr(f"struct({n} as n_factors, fit_{n}.premium, fit_{n}.volatility)") for n in sizes]
+    models = [
+        F.expr(f"struct({n} as n_factors, fit_{n}.premium, fit_{n}.volatility)") for n in sizes
+    ]
     return (
         solved.select("ticker", F.explode(F.array(*models)).alias("fit"))
         .withColumns(_expectations(F.col("fit"), config))

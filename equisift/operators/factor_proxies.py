@@ -25,7 +25,7 @@ def portfolio_sides(stocks: DataFrame) -> DataFrame:
     The long halves are the small companies, those with high reserves for their market value,
     those with a high return on capital, and those whose revenue grows slowly, which stands in
     for low investment. Only today's fundamentals are known, so the halves are the same in every
-    week: good enough to measure exposures, but not to judge a strategy in hindsight.
+    week: good enough to measure exposures, but not to test a strategy in hindsight.
     """
     size = F.when(F.col("market_cap_cr") > 0, F.col("market_cap_cr"))
     scores = {

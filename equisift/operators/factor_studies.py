@@ -11,7 +11,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from equisift.config import WEEKS_PER_YEAR, ScreenConfig
@@ -25,7 +25,7 @@ from equisift.operators.factor_model import (
     solve_fits,
 )
 
-# Huber's cutoff in residual standard deviations: 95% as efficient as least squares on normal errors.
+# In residual standard deviations; on normal errors the fit is 95% as efficient as least squares.
 HUBER_CUTOFF = 1.345
 
 
@@ -70,18 +70,62 @@ def rolling_beta(
 ) -> DataFrame:
     """Market beta and annual volatility over the `n_weeks` calendar weeks up to each week.
 
-    Each window is aggregated afresh. Running totals would be cheaper, but a hundredfold spike
-    would leave its rounding error in them long after it had left the window.
+    A sliding frame would aggregate every window afresh, and differences of running totals would
+    keep a spike's rounding error long after the spike. So time is cut into blocks of `n_weeks`:
+    a window is the head of its own block plus the tail of the block before, and each part is a
+    running aggregate over rows inside the window (van Herk, 1992).
     """
-    window = Window.partitionBy("ticker").orderBy(F.unix_date("week_end"))
-    window = window.rangeBetween(-7 * (n_weeks - 1), Window.currentRow)
-    return aligned.select(
-        "ticker",
-        "week_end",
-        F.count("*").over(window).alias("n_obs"),
-        F.regr_slope("ret", "mkt_rf").over(window).alias("beta"),
-        (F.stddev_samp("ret").over(window) * math.sqrt(WEEKS_PER_YEAR)).alias("annual_volatility"),
-    ).where(F.col("n_obs") >= min_obs)
+    week_no = F.floor(F.unix_date("week_end") / 7)
+    copies = aligned.select(
+        "ticker", "week_end", "ret", "mkt_rf", F.explode(F.lit([False, True])).alias("in_tail")
+    ).withColumns(
+        {
+            "block": F.floor(week_no / n_weeks) + F.col("in_tail").cast("int"),
+            "place": F.pmod(week_no, F.lit(n_weeks)),
+        }
+    )
+    block, in_tail = Window.partitionBy("ticker", "block"), F.col("in_tail")
+    so_far = Window.unboundedPreceding, Window.currentRow
+    head = _moments(~in_tail, block.orderBy("place", in_tail).rowsBetween(*so_far))
+    tail = _moments(in_tail, block.orderBy(F.desc("place"), in_tail).rowsBetween(*so_far))
+
+    def pooled(a: str, b: str) -> Column:
+        """The window's sum of products of deviations (Chan, Golub and LeVeque, 1979)."""
+        between = f"(head.{a} - tail.{a}) * (head.{b} - tail.{b}) * head.n * tail.n / n_obs"
+        return F.expr(f"head.{a}{b} + coalesce(tail.{a}{b} + {between}, 0)")
+
+    variance = pooled("y", "y") / (F.col("n_obs") - 1)
+    return (
+        copies.withColumns({"head": head, "tail": tail})
+        .withColumn("n_obs", F.expr("head.n + tail.n"))
+        .where(~in_tail & (F.col("n_obs") >= max(min_obs, 2)))
+        .select(
+            "ticker",
+            "week_end",
+            "n_obs",
+            F.try_divide(pooled("x", "y"), pooled("x", "x")).alias("beta"),
+            F.sqrt(variance * WEEKS_PER_YEAR).alias("annual_volatility"),
+        )
+    )
+
+
+def _moments(included: Column, window: WindowSpec) -> Column:
+    """Count, means and summed deviation products of the market (x) and the return (y)."""
+    x, y = F.when(included, F.col("mkt_rf")), F.when(included, F.col("ret"))
+    xx, yy = F.regr_sxx(y, x).over(window), F.regr_syy(y, x).over(window)
+
+    def mean(values: Column, spread: Column) -> Column:
+        """Exact if the values are all equal, so that a flat window has no spread at all."""
+        return F.when(spread == 0, F.max(values).over(window)).otherwise(F.avg(values).over(window))
+
+    return F.struct(
+        F.count(x).over(window).alias("n"),
+        mean(x, xx).alias("x"),
+        mean(y, yy).alias("y"),
+        xx.alias("xx"),
+        F.regr_sxy(y, x).over(window).alias("xy"),
+        yy.alias("yy"),
+    )
 
 
 def _weeks(config: ScreenConfig) -> Column:

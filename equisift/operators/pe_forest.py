@@ -4,25 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
-from itertools import product
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equisift.concurrency import side_by_side
 from equisift.errors import InputError
 from equisift.functions.numbers import finite_or_null
 from equisift.sources.scratch import checkpoint
 from equisift.sources.versions import current_version, new_version
 
-_TRAINING_ROWS_PER_TASK = 250_000
-_MIN_TRAINING_TASKS = 4
-_CONCURRENT_FITS = 4
+_TRAINING_ROWS_PER_TASK = 25_000
+_MIN_TRAINING_TASKS = 2
 
 
 @dataclass(frozen=True)
@@ -94,7 +91,9 @@ class PeForest:
         version = current_version(spark, location)
         if version is None:
             return None
-        fill_values = {name: version.notes["fill_values"][name] for name in version.notes["features"]}
+        fill_values = {
+            name: version.notes["fill_values"][name] for name in version.notes["features"]
+        }
         return cls(RandomForestRegressionModel.load(f"{version.path}/trees"), fill_values)
 
 
@@ -117,9 +116,7 @@ def out_of_fold_predictions(
     """For each setting, every ticker's P/E as predicted by a forest that never saw its fold."""
     folded = labelled.withColumn("fold", fold_of_ticker(n_folds))
 
-    @inheritable_thread_target(labelled.sparkSession)
-    def predict_fold(trial: tuple[ForestSettings, int]) -> DataFrame:
-        settings, fold = trial
+    def predict_fold(settings: ForestSettings, fold: int) -> DataFrame:
         forest = PeForest.train(folded.where(F.col("fold") != fold), fill_values, settings)
         predictions = forest.predict(folded.where(F.col("fold") == fold)).select(
             F.lit(settings.max_depth).alias("max_depth"),
@@ -131,9 +128,10 @@ def out_of_fold_predictions(
         )
         return checkpoint(predictions)
 
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        parts = list(pool.map(predict_fold, product(grid, range(1, n_folds + 1))))
-    return reduce(DataFrame.unionByName, parts)
+    fits = [
+        partial(predict_fold, settings, fold + 1) for settings in grid for fold in range(n_folds)
+    ]
+    return reduce(DataFrame.unionByName, side_by_side(labelled.sparkSession, *fits))
 
 
 def explain_predictions(forest: PeForest, quotes: DataFrame) -> DataFrame:

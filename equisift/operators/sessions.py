@@ -9,7 +9,7 @@ session's view follows from the few ranks that it hides.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.operators import dashboard
@@ -84,20 +84,35 @@ def session_states(actions: DataFrame) -> DataFrame:
 
 
 def _first_free_ranks(sessions: DataFrame, taken: DataFrame, limit: int) -> DataFrame:
-    """For each row of `sessions`, the lowest `limit` values of `rank` that it has not taken.
+    """Per row of `sessions`, the lowest `limit` values of `rank` not taken, with their `row_rank`.
 
-    Such a rank lies at most `limit` above zero or above a taken rank, so the work grows with
-    the number of hidden records and not with the length of the ranking.
+    A run of free ranks opens at rank 1 or after a taken rank, and closes at the next taken one.
+    Only these edges are shuffled, so the work grows with the number of hidden records and not
+    with the length of the ranking.
     """
     keys = sessions.columns
-    anchors = taken.select(*keys, "rank").unionByName(sessions.withColumn("rank", F.lit(0)))
-    free = (
-        anchors.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(limit))))
-        .groupBy(*keys, (F.col("rank") + F.col("step")).alias("rank"))
-        .agg(F.min("step").alias("gap"))
-        .where(F.col("gap") > 0)
+    edges = (
+        taken.selectExpr(*keys, "stack(2, rank, -1, rank + 1, 1) as (rank, opens)")
+        .unionByName(sessions.selectExpr(*keys, "1L as rank", "1 as opens"))
+        .groupBy(*keys, "rank")
+        .agg(F.sum("opens").alias("opens"))
+        .where(F.col("opens") != 0)
+    )
+    in_order = Window.partitionBy(*keys).orderBy("rank")
+    length = F.least(F.lead("rank").over(in_order) - F.col("rank"), F.lit(limit))
+    runs = checkpoint(
+        top_rows(edges, keys, ["rank"], 2 * limit)
+        .withColumn("length", length)
+        .where(F.col("opens") > 0)
+        .withColumn("before", F.sum("length").over(in_order) - F.col("length"))
+        .where(F.col("before") < limit)
+    )
+    before = F.col("before")
+    places = F.sequence(before + 1, F.least(before + F.col("length"), F.lit(limit)))
+    rank = F.col("rank") + F.col("row_rank") - before - 1
+    return runs.withColumn("row_rank", F.explode(places)).select(
+        *keys, rank.alias("rank"), "row_rank"
     )
-    return top_rows(free.drop("gap"), keys, ["rank"], limit)
 
 
 def session_cards(records: DataFrame, actions: DataFrame) -> DataFrame:
@@ -109,18 +124,19 @@ def session_cards(records: DataFrame, actions: DataFrame) -> DataFrame:
     hidden = checkpoint(hidden_symbols(actions).select("session_id", "symbol"))
     taken = salted_join(hidden, ranking, ["symbol"], spread_by=["session_id"])
 
-    sessions = checkpoint(
-        _first_free_ranks(actions.select("session_id").distinct(), taken, 1)
-        .join(taken.groupBy("session_id").agg(F.sum("n_records").alias("lost")), "session_id", "left")
-        .join(_emptied_sectors(records, hidden), "session_id", "left")
-        .fillna(0, ["lost", "emptied"])
-    )
+    leaders = _first_free_ranks(actions.select("session_id").distinct(), taken, 1)
+    lost = taken.groupBy("session_id").agg(F.sum("n_records").alias("lost"))
     n_stocks, n_sectors = records.agg(F.count("*"), F.count_distinct("sector")).first()
-    return salted_join(sessions, ranking, ["rank"], spread_by=["session_id"], how="left").select(
-        "session_id",
-        (n_stocks - F.col("lost")).alias("n_stocks"),
-        (n_sectors - F.col("emptied")).alias("n_sectors"),
-        *dashboard.leader_cards(F.col("leader")),
+    return (
+        salted_join(leaders, ranking, ["rank"], spread_by=["session_id"], how="left")
+        .join(lost, "session_id", "left")
+        .join(_emptied_sectors(records, hidden), "session_id", "left")
+        .select(
+            "session_id",
+            (n_stocks - F.zeroifnull("lost")).alias("n_stocks"),
+            (n_sectors - F.zeroifnull("emptied")).alias("n_sectors"),
+            *dashboard.leader_cards(F.col("leader")),
+        )
     )
 
 
@@ -149,7 +165,7 @@ def session_charts(
     hidden = checkpoint(hidden_symbols(actions).drop("excluded_at"))
     taken = salted_join(hidden, ranking, ["sector_choice", "symbol"], spread_by=["session_id"])
     sessions = session_settings(actions).select("session_id", "sector_choice")
-    shown = checkpoint(_first_free_ranks(sessions, taken, limit))
+    shown = _first_free_ranks(sessions, taken, limit)
     return salted_join(shown, ranking, ["sector_choice", "rank"], spread_by=["session_id"]).select(
         "session_id",
         "row_rank",

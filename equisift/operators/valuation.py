@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Protocol
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +12,18 @@ from equisift.functions.numbers import exceeds, finite_or_null, percent_above
 from equisift.functions.text import empty_to_null
 from equisift.operators.ranking import medians
 from equisift.operators.skew import salted_join
+from equisift.sources.scratch import checkpoint
 
 # Return on capital and margin in percent; debt, reserves and assets in crore.
 OPERATING_METRICS = ("roce", "margin", "debt", "reserves", "assets")
 
 UNCLASSIFIED = "Unknown"
 
+# Adds `predicted_pe`, the fair P/E, to stocks that carry the columns of `latest_quotes`.
+Appraiser = Callable[[DataFrame], DataFrame]
 
-class ValuationModel(Protocol):
-    """Anything that can put a fair P/E on stocks."""
-
-    def __call__(self, stocks: DataFrame, market: DataFrame) -> DataFrame:
-        """Add `predicted_pe` to `stocks`, which carry the columns of `latest_quotes`.
-
-        `market` holds the latest quotes of all tickers, for models that learn from peers.
-        """
+# Makes an appraiser from the market: the latest quotes of all tickers.
+ValuationModel = Callable[[DataFrame], Appraiser]
 
 
 def default_class(column: str) -> Column:
@@ -42,7 +38,10 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     """
     quote = F.struct(
         *[default_class(name).alias(name) for name in ("sector", "industry")],
-        *[finite_or_null(name).alias(name) for name in ("current_price", "eps", *OPERATING_METRICS)],
+        *[
+            finite_or_null(name).alias(name)
+            for name in ("current_price", "eps", *OPERATING_METRICS)
+        ],
     )
     newest = F.max_by(quote, F.struct("quoted_at", "quote_id"))
     price, eps = F.col("current_price"), F.col("eps")
@@ -72,11 +71,11 @@ def fill_metrics(quotes: DataFrame, fill_values: Mapping[str, float]) -> DataFra
     return quotes.withColumn("n_filled", n_filled).fillna(dict(fill_values))
 
 
-def sector_median_pe(stocks: DataFrame, market: DataFrame) -> DataFrame:
+def sector_median_pe(market: DataFrame) -> Appraiser:
     """A `ValuationModel` that anyone can audit: the median P/E of the stock's sector."""
     multiples = medians(market, ["sector"], ["actual_pe"], row_key="ticker")
-    multiples = multiples.withColumnRenamed("actual_pe", "predicted_pe")
-    return salted_join(stocks, multiples, ["sector"], spread_by=["ticker"], how="left")
+    multiples = checkpoint(multiples.withColumnRenamed("actual_pe", "predicted_pe"))
+    return lambda stocks: salted_join(stocks, multiples, ["sector"], ["ticker"], how="left")
 
 
 def with_fair_value(predicted: DataFrame, config: ScreenConfig) -> DataFrame:

@@ -11,7 +11,7 @@ from equisift.operators import dashboard, sessions
 from equisift.sources import snapshots
 from equisift.sources.schemas import INPUT_SCHEMAS
 from equisift.sources.scratch import checkpoint
-from equisift.sources.tables import Table
+from equisift.sources.tables import Table, replace_tables
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +34,14 @@ def write_dashboard(
         log.warning("No screened stocks: the snapshot is missing, unreadable or empty")
     visible = checkpoint(dashboard.apply_exclusions(records, exclusions))
     shown = dashboard.filter_sector(visible, sector)
-    views = {
-        "table": dashboard.report_table(shown),
-        "cards": dashboard.summary_cards(records, exclusions),
-        "sectors": dashboard.sector_choices(visible),
-        "scatter": dashboard.scatter_points(shown),
-        "top_undervalued": dashboard.most_undervalued(visible, sector),
-    }
-    spark = documents.sparkSession
-    return {name: Table(spark, f"{output}/{name}").replace(rows) for name, rows in views.items()}
+    return replace_tables(
+        output,
+        table=dashboard.report_table(shown),
+        cards=dashboard.summary_cards(records, exclusions),
+        sectors=dashboard.sector_choices(visible),
+        scatter=dashboard.scatter_points(shown),
+        top_undervalued=dashboard.most_undervalued(visible, sector),
+    )
 
 
 class ExclusionList:

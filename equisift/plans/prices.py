@@ -75,7 +75,7 @@ class PriceHistory:
 
     def _store(self, bars: DataFrame) -> None:
         closes = prices.daily_closes(bars).withColumn("trade_year", F.year("trade_date"))
-        self.table.replace_partitions(closes.sortWithinPartitions("trade_year", *_DAY_KEYS))
+        self.table.replace_partitions(closes)
 
 
 def refresh_weekly_closes(bars: DataFrame, config: ScreenConfig, output: str) -> DataFrame:

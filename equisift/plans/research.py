@@ -52,7 +52,7 @@ def backfill_factor_screen(
 
 
 def write_styles(run: Screen, output: str) -> DataFrame:
-    """Cluster the tickers by style, store `<output>/style_centres`, and store and return `styles`."""
+    """Store `<output>/style_centres` and `<output>/styles`, and return each ticker's style."""
     fits = factor_model.fit_factors(run.aligned_returns, run.config)
     members, centres = styles.cluster_styles(fits, run.config)
     Table(run.inputs.spark, f"{output}/style_centres").replace(centres)

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equisift.concurrency import side_by_side
 from equisift.config import ScreenConfig
 from equisift.operators import factor_model, factor_proxies, fundamentals, prices, screen, valuation
 from equisift.operators.universe import (
@@ -60,7 +61,7 @@ class Screen:
     def universe(self) -> DataFrame:
         """The stocks that this run screens."""
         stocks = load_universe(self.inputs)
-        return checkpoint(stocks if self.limit is None else limit_universe(stocks, self.limit))
+        return stocks if self.limit is None else checkpoint(limit_universe(stocks, self.limit))
 
     @cached_property
     def series(self) -> DataFrame:
@@ -101,10 +102,18 @@ class Screen:
         """The latest quote of every ticker, in the universe or not."""
         return load_market(self.inputs)
 
+    @cached_property
+    def valued(self) -> DataFrame:
+        """`measured` with each stock's quote, fair P/E, fair price, upside and verdict."""
+        stocks, appraise = side_by_side(
+            self.inputs.spark, lambda: self.measured, lambda: self.model(self.market)
+        )
+        return valuation.with_fair_value(appraise(self.quote(stocks)), self.config)
+
     @cached_property
     def valued_candidates(self) -> DataFrame:
-        """The candidates with their valuation, whatever its verdict."""
-        return self.value(self.candidates)
+        """The candidates with their valuation. Spark filters first, so it values no other stock."""
+        return self.valued.where(factor_model.passes_sharpe(self.config))
 
     @cached_property
     def picks(self) -> DataFrame:
@@ -117,10 +126,6 @@ class Screen:
         quoted = stocks.join(self.market, "ticker", "left")
         return quoted.withColumn("has_quote", F.col("sector").isNotNull())
 
-    def value(self, stocks: DataFrame) -> DataFrame:
-        """Add the quote, the model's fair P/E, the fair price, the upside and the verdict."""
-        return valuation.with_fair_value(self.model(self.quote(stocks), self.market), self.config)
-
     def enrich(self, stocks: DataFrame) -> DataFrame:
         """Add market value, revenue growth and net margin."""
         return fundamentals.attach_fundamentals(
@@ -133,7 +138,7 @@ class Screen:
             "nse_listings": self.inputs.read_or_empty("nse_map"),
             "bse_listings": self.inputs.read_or_empty("bse_map"),
             "available": available_companies(self.inputs.read_or_empty("companies")),
-            "universe": self.universe,
+            "universe": self.measured,
             "with_returns": self.measured.where(prices.has_enough_history(self.config)),
             "high_sharpe": self.candidates,
         }
@@ -163,18 +168,18 @@ def run_monthly_screen(
     The inputs are checked before any work starts, and the snapshot changes only in the very
     last step. By default it is stamped with the scheduled time, so a rerun publishes the same.
     """
-    for table in _REQUIRED_INPUTS:
-        run.inputs.read(table)
-    require_stocks(run.universe)
-    counts = _report_stages({**run.factor_stages(), "undervalued": run.picks})
+    run.inputs.check(_REQUIRED_INPUTS, optional=("nse_map", "bse_map", "companies"))
+    require_stocks(run.inputs)
+    picks = run.picks
+    counts = _report_stages({**run.factor_stages(), "undervalued": picks})
     run_time = run_time or datetime.combine(run.config.run_date, RUN_TIME_OF_DAY)
-    path = publish_snapshot(run.picks, UNIVERSE_ORDER, snapshot_location, run_time)
-    return MonthlyResult(run.picks.drop(UNIVERSE_ORDER), counts, path)
+    path = publish_snapshot(picks, UNIVERSE_ORDER, snapshot_location, run_time)
+    return MonthlyResult(picks.drop(UNIVERSE_ORDER), counts, path)
 
 
 def write_candidates(run: Screen, output: str) -> DataFrame:
     """Run only the factor screen, and store the stocks that pass as `<output>/candidates`."""
-    require_stocks(run.universe)
+    require_stocks(run.inputs)
     _report_stages(run.factor_stages())
     candidates = run.candidates.select(*STOCK_COLUMNS, "expected_sharpe", "expected_return")
     return Table(run.inputs.spark, f"{output}/candidates").replace(candidates)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equisift.concurrency import side_by_side
 from equisift.errors import EmptyUniverseError
 from equisift.exchanges import BSE, NSE
 from equisift.operators import fundamentals, listings, universe
 from equisift.sources.inputs import Inputs
 from equisift.sources.listing_csv import read_listing_csv
 from equisift.sources.scratch import checkpoint
-from equisift.sources.tables import Table
+from equisift.sources.tables import Table, replace_tables
 
 log = logging.getLogger(__name__)
 
@@ -30,16 +32,17 @@ def load_universe(inputs: Inputs) -> DataFrame:
     return universe.build_universe(inputs.read_or_empty("companies"), load_listing_lines(inputs))
 
 
-def require_stocks(stocks: DataFrame) -> None:
-    """Stop the job on an empty universe, so that it never replaces a good result by nothing."""
-    if stocks.isEmpty():
-        raise EmptyUniverseError("the universe is empty: no available company and no NSE listing")
+def require_stocks(inputs: Inputs) -> None:
+    """Stop the job if the universe is empty, so that it never replaces a good result by nothing."""
+    if universe.available_companies(inputs.read_or_empty("companies")).isEmpty():
+        if load_universe(inputs).isEmpty():
+            raise EmptyUniverseError("the universe is empty: no available company, no NSE listing")
 
 
 def write_universe(inputs: Inputs, output: str) -> DataFrame:
     """Build and number the universe, and store it as `<output>/universe`."""
+    require_stocks(inputs)
     stocks = universe.with_positions(load_universe(inputs))
-    require_stocks(stocks)
     return Table(inputs.spark, f"{output}/universe").replace(stocks)
 
 
@@ -51,9 +54,10 @@ def ingest_listing_files(spark: SparkSession, nse_csv: str, bse_csv: str, output
     raw = read_listing_csv(spark, nse_csv, NSE), read_listing_csv(spark, bse_csv, BSE)
     lines = checkpoint(listings.classify_lines(listings.listing_lines(*raw)))
     is_valid = F.col("status") == "valid"
-    valid = Table(spark, f"{output}/listings").replace(lines.where(is_valid))
-    rejected = Table(spark, f"{output}/listings_quarantine").replace(lines.where(~is_valid))
-    return valid.unionByName(rejected)
+    stored = replace_tables(
+        output, listings=lines.where(is_valid), listings_quarantine=lines.where(~is_valid)
+    )
+    return stored["listings"].unionByName(stored["listings_quarantine"])
 
 
 def copy_fundamentals(inputs: Inputs, output: str) -> DataFrame:
@@ -61,10 +65,15 @@ def copy_fundamentals(inputs: Inputs, output: str) -> DataFrame:
 
     All tables are checked before any is copied, and a copy that is short of rows never counts.
     """
-    sources = {name: inputs.read_whole(name) for name in FUNDAMENTALS_TABLES}
-    copies = {}
-    for name, rows in sources.items():
+
+    def copy(name: str) -> DataFrame:
+        rows = inputs.read_whole(name)
         n_rows = rows.count()
-        copies[name] = Table(inputs.spark, f"{output}/{name}").replace(rows, expected_rows=n_rows)
+        stored = Table(inputs.spark, f"{output}/{name}").replace(rows, expected_rows=n_rows)
         log.info("Copied %d rows of %s", n_rows, name)
+        return stored
+
+    inputs.check(FUNDAMENTALS_TABLES)
+    stored = side_by_side(inputs.spark, *[partial(copy, name) for name in FUNDAMENTALS_TABLES])
+    copies = dict(zip(FUNDAMENTALS_TABLES, stored))
     return fundamentals.key_profile(copies, copies["companies"])

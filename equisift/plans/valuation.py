@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equisift.concurrency import side_by_side
 from equisift.operators import valuation
 from equisift.operators.pe_forest import (
     ForestSettings,
@@ -29,7 +30,7 @@ TUNING_GRID = tuple(ForestSettings(depth, leaf) for depth in (4, 8) for leaf in
 
 @dataclass(frozen=True)
 class Training:
-    """A new forest with its predictions, and its held-out error beside that of guessing the mean."""
+    """A new forest, its predictions, and its held-out error beside that of guessing the mean."""
 
     forest: PeForest
     predictions: DataFrame
@@ -51,12 +52,13 @@ def train_forest(
     labelled = labelled.withColumn("held_out", fold_of_ticker(HELD_OUT_ONE_IN) == 1)
     training = labelled.where(~held_out)
     forest = PeForest.train(training, valuation.metric_fill_values(market), settings)
-    forest.save(market.sparkSession, location)
-
-    predictions = checkpoint(
-        forest.predict(labelled).select("ticker", "actual_pe", "held_out", "predicted_pe")
+    predicted = forest.predict(labelled).select("ticker", "actual_pe", "held_out", "predicted_pe")
+    _, predictions, mean_label = side_by_side(
+        market.sparkSession,
+        lambda: forest.save(market.sparkSession, location),
+        lambda: checkpoint(predicted),
+        lambda: training.agg(F.avg("actual_pe")).first()[0],
     )
-    mean_label = training.agg(F.avg("actual_pe")).first()[0]
     errors = [F.avg(absolute_error()), F.avg(absolute_error(mean_label))]
     error, baseline = predictions.where(held_out).agg(*errors).first()
     log.info("Held-out mean absolute P/E error: %s (guessing the mean: %s)", error, baseline)
@@ -74,7 +76,7 @@ def load_or_train_forest(market: DataFrame, location: str) -> PeForest:
 
 def saved_forest(location: str) -> valuation.ValuationModel:
     """The valuation model that predicts with `load_or_train_forest`."""
-    return lambda stocks, market: load_or_train_forest(market, location).predict(stocks)
+    return lambda market: load_or_train_forest(market, location).predict
 
 
 def tune_forest(

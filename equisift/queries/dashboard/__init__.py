@@ -50,7 +50,9 @@ def dashboard_table_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.format_table(dashboard.report_table(_visible(spark, data_dir)))
 
 
-def risk_return_points(spark: SparkSession, data_dir: str, sector: str = "Industrials") -> DataFrame:
+def risk_return_points(
+    spark: SparkSession, data_dir: str, sector: str = "Industrials"
+) -> DataFrame:
     """The points of the chart of Sharpe ratio against upside for one sector choice."""
     return dashboard.scatter_points(dashboard.filter_sector(_visible(spark, data_dir), sector))
 

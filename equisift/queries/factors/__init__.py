@@ -12,7 +12,7 @@ from equisift.plans.screen import write_candidates, write_proxy_factors
 from equisift.plans.universe import load_universe
 from equisift.queries import CONFIG, standard_run
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import scratch_folder
+from equisift.sources.scratch import checkpoint, scratch_folder
 
 HISTORY_RUNS = 24
 
@@ -103,8 +103,8 @@ def factor_screen_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each past monthly run: did its candidates beat the universe over the next month?"""
-    run, past_runs = standard_run(spark, data_dir), _recent_runs()[:-1]
-    bars = run.inputs.read("daily_prices")
-    fits = factor_history.fits_by_run(bars, run.inputs.read("factor_returns"), past_runs, CONFIG)
-    picks = factor_history.picks_by_run(run.universe, fits, CONFIG)
-    return factor_history.backtest(run.universe, picks, bars, past_runs)
+    inputs, past_runs = Inputs(spark, data_dir), _recent_runs()[:-1]
+    universe, bars = checkpoint(load_universe(inputs)), inputs.read("daily_prices")
+    fits = factor_history.fits_by_run(bars, inputs.read("factor_returns"), past_runs, CONFIG)
+    picks = factor_history.picks_by_run(universe, fits, CONFIG)
+    return factor_history.backtest(universe, picks, bars, past_runs)

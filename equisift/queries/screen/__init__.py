@@ -51,13 +51,13 @@ def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the run dropped each stock of the universe, or that it selected it."""
     run = standard_run(spark, data_dir)
-    return screen.drop_reasons(run.value(run.measured), CONFIG)
+    return screen.drop_reasons(run.valued, CONFIG)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and quality of the picks under twenty pairs of thresholds."""
     run = standard_run(spark, data_dir)
-    return screen.sweep_thresholds(run.value(run.measured))
+    return screen.sweep_thresholds(run.valued)
 
 
 def sector_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def peer_fair_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profitable ticker's fair price and upside at the median P/E of its sector."""
     market = standard_run(spark, data_dir).market
     stocks = valuation.profitable(market).drop(*valuation.OPERATING_METRICS)
-    predicted = valuation.sector_median_pe(stocks, market).select(*stocks.columns, "predicted_pe")
+    predicted = valuation.sector_median_pe(market)(stocks).select(*stocks.columns, "predicted_pe")
     return valuation.with_fair_value(predicted, CONFIG)
 
 

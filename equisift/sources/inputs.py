@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from equisift.concurrency import side_by_side
 from equisift.errors import InputError
 from equisift.exchanges import EXCHANGES
 from equisift.sources import files
@@ -61,7 +63,12 @@ class Inputs:
         """False if the table comes from a path at which there is nothing."""
         source = self._source(table)
         has_path = isinstance(source, Source) and source.path is not None
-        return not has_path or files.exists(self.spark, source.path)
+        return table in self._loaded or not has_path or files.exists(self.spark, source.path)
+
+    def check(self, required: Iterable[str], optional: Iterable[str] = ()) -> None:
+        """Fail before any work is done if one of these tables could not be read later."""
+        tables = [*required, *filter(self.exists, optional)]
+        side_by_side(self.spark, *[partial(self.read_whole, table) for table in tables])
 
     def read(self, table: str) -> DataFrame:
         """The required columns of a table, in their declared types."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from equisift.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -22,17 +25,21 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    current = context.getCheckpointDir()
-    if configured:
-        if current is None or not current.startswith(files.qualified(spark, configured)):
+    with _CHOOSING_FOLDER:
+        current = context.getCheckpointDir()
+        if current is None:
+            context.setCheckpointDir(configured or _temporary_folder(context.master))
+        elif configured and not current.startswith(files.qualified(spark, configured)):
             context.setCheckpointDir(configured)
-    elif current is None:
-        if not context.master.startswith("local"):
-            raise EquisiftError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="equisift-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+        return context.getCheckpointDir()
+
+
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise EquisiftError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="equisift-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from equisift.concurrency import side_by_side
 from equisift.errors import EquisiftError, InputError
 from equisift.sources import files
 from equisift.sources.versions import Version, committed_versions, current_version, new_version
@@ -159,3 +160,10 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     if "partition_column" in notes:
         return PartitionedTable(spark, location, notes["partition_column"]).read()
     return Table(spark, location, notes.get("upsert_keys", ())).read()
+
+
+def replace_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace several tables `<folder>/<name>` side by side, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(Table(spark, f"{folder}/{name}").replace, tables[name]) for name in tables]
+    return dict(zip(tables, side_by_side(spark, *writes)))

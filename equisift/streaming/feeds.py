@@ -31,10 +31,14 @@ def replay(inputs: Inputs, table: str, n_batches: int = 3) -> DataFrame:
     files that are small enough for that.
     """
     spark, rows = inputs.spark, inputs.read(table)
-    rows_per_batch = max(rows.count() // n_batches, 1)
+    rows_per_batch = math.ceil(rows.count() / n_batches)
     rows_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
     rows_per_file = min(rows_per_batch, max(rows_per_core, _MIN_ROWS_PER_FILE))
     folder = scratch_folder(spark, f"{table}-replay")
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
     n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
-    return read_feed(spark, table, folder, math.ceil(n_files / n_batches))
+    files_per_batch = math.ceil(n_files / n_batches)
+    if files_per_batch * (n_batches - 1) >= n_files:
+        files_per_batch = max(files_per_batch - 1, 1)
+    return read_feed(spark, table, folder, files_per_batch)

@@ -18,8 +18,10 @@ from tests.support import INF, NAN, arrow_table, at
 
 SYMBOLS = ["NA", "HOT", "A&B", "ÉCU", "\U0001d49c", "Ａ", *(f"S{n:02d}" for n in range(54))]
 SECTORS = ["Industrials"] * 4 + ["Energy", "energy", " Energy", "All", "Unknown", "", None, "Öl"]
-NAMES = [None, "", " \t", "Plain", ' a, "b" \\', "line\nbreak", "cr\r\nlf\rend", "कंपनी", "NaN", "#x"]
-PADS = ["", "", "", " ", "\t", " ", "　\n"]
+NAMES = [
+    None, "", " \t", "Plain", ' a, "b" \\', "line\nbreak", "cr\r\nlf\rend", "कंपनी", "NaN", "#x"
+]
+PADS = ["", "", "", " ", "\t", "\xa0", "\u3000\n"]
 FRIDAYS = [date(2013, 12, 6) + timedelta(weeks=n) for n in range(636)]
 
 
@@ -69,7 +71,7 @@ def _spoiled(rng: random.Random, value: float, chance: float, bad=(None, NAN, IN
 
 
 def _listing(rng: random.Random, symbols: list[str]) -> list[tuple]:
-    lines = [(_untidy(rng, symbol), f" IN{symbol} ", rng.choice(NAMES)) for symbol in symbols]
+    lines = [(_untidy(rng, symbol), f" IN{symbol}\xa0", rng.choice(NAMES)) for symbol in symbols]
     odd_isins = [None, "", "NA", " N/A", "nan", "NAN", "INHOT", "inhot", "INS07", "S53"]
     for _ in range(25):
         symbol = rng.choice([None, " ", rng.choice(symbols), symbols[1]])
@@ -83,7 +85,7 @@ def _listing(rng: random.Random, symbols: list[str]) -> list[tuple]:
 def _companies(rng: random.Random) -> list[tuple]:
     symbols = [*SYMBOLS, *(_hot_symbol(rng) for _ in range(30))]
     rows = [(_untidy(rng, symbol), rng.choice([1] * 12 + [0, -1, 2, None])) for symbol in symbols]
-    return _numbered(rng, [*rows, (None, 1), (" ", 1)])
+    return _numbered(rng, [*rows, (None, 1), ("\xa0", 1)])
 
 
 def _stored_symbol(rng: random.Random) -> str | None:
@@ -97,13 +99,15 @@ def _key_metrics(rng: random.Random) -> list[tuple]:
 
 
 def _statements(rng: random.Random) -> list[tuple]:
-    good = ["Mar {}", "{}", "dEC {}", "Jan \t{}", "Sep {}"]
+    good = ["Mar {}", "{}", "dEC {}", "Jan \t{}", "Sep\xa0{}"]
     bad = ["TTM", "Sep {} ttm", "March {}", "Mar {} 9m", " {}", "Mar {}\n", "Mar{}", "Foo {}", ""]
     labels = good * 8 + bad + ["0001", "0000", "Jan 0001", "Feb 0001", "२०२१", "20211"]
     rows = []
     for _ in range(450):
         label = rng.choice(labels).format(rng.randint(2018, 2025))
-        sales, profit = (_spoiled(rng, rng.uniform(1, 900), 0.2, (None, NAN, 0.0, -7.0)) for _ in "sp")
+        sales, profit = (
+            _spoiled(rng, rng.uniform(1, 900), 0.2, (None, NAN, 0.0, -7.0)) for _ in "sp"
+        )
         rows.append((_stored_symbol(rng), _spoiled(rng, label, 0.03, [None]), sales, profit))
     return _numbered(rng, rows)
 
@@ -116,12 +120,16 @@ def _factor_rows(rng: random.Random, factors: dict[date, list[float]]) -> list[t
         for origin in origins:
             noisy = [value + rng.gauss(0, 0.002) for value in values]
             if rng.random() > 0.02:
-                rows.append((week, origin, *(_spoiled(rng, v, 0.005, (None, NAN, INF)) for v in noisy)))
+                rows.append(
+                    (week, origin, *(_spoiled(rng, v, 0.005, (None, NAN, INF)) for v in noisy))
+                )
     return rows
 
 
 def _bars(rng: random.Random, factors: dict[date, list[float]]) -> list[tuple]:
-    rows = [("VOID.NS", date(2025, 3, 3), close, at(date(2025, 3, 3))) for close in (None, NAN, -INF)]
+    rows = [
+        ("VOID.NS", date(2025, 3, 3), close, at(date(2025, 3, 3))) for close in (None, NAN, -INF)
+    ]
     for ticker in [*map(_ticker, SYMBOLS[:-3]), "OUTSIDE", "s00.ns"]:
         n_weeks = rng.choice([2, 6, 7, 9, 10, 12, 14, 60, 100, 156, 157, 636, 636])
         start = len(FRIDAYS) - n_weeks - (rng.randrange(80) if n_weeks < 60 else 0)
@@ -142,14 +150,20 @@ def _bars(rng: random.Random, factors: dict[date, list[float]]) -> list[tuple]:
 
 
 def _responses(rng: random.Random) -> list[tuple]:
-    headings = ["Close", "Close", "close", "CLOSE*", "Close_raw", "Adj Close", " Close", "Open", None]
+    headings = [
+        "Close", "Close", "close", "CLOSE*", "Close_raw", "Adj Close", " Close", "Open", None
+    ]
     rows = []
     for batch in range(30):
         requested = [_ticker(symbol) for symbol in rng.sample(SYMBOLS, rng.choice([0, 1, 10, 10]))]
         for attempt in rng.sample([1, 2, 3], rng.randint(1, 3)):
             first_day = rng.choice([date(2025, 12, 29), date(2026, 1, 8), date(2026, 1, 29)])
-            days = [_spoiled(rng, first_day + timedelta(n), 0.1, (None, first_day)) for n in range(5)]
-            returned = requested[rng.choice([0, 1, 2, 10]) :] + rng.choice([[], [None], ["EXTRA.NS"]])
+            days = [
+                _spoiled(rng, first_day + timedelta(n), 0.1, (None, first_day)) for n in range(5)
+            ]
+            returned = requested[
+                rng.choice([0, 1, 2, 10]) :
+            ] + rng.choice([[], [None], ["EXTRA.NS"]])
             columns = [
                 {"ticker": ticker, "heading": rng.choice(headings), "cells": _cells(rng)}
                 for ticker in returned * 2
@@ -169,7 +183,9 @@ def _responses(rng: random.Random) -> list[tuple]:
 
 
 def _cells(rng: random.Random) -> list[float] | None:
-    cells = [_spoiled(rng, float(rng.randint(90, 95)), 0.2) for _ in range(rng.choice([3, 5, 5, 6]))]
+    cells = [
+        _spoiled(rng, float(rng.randint(90, 95)), 0.2) for _ in range(rng.choice([3, 5, 5, 6]))
+    ]
     return _spoiled(rng, cells, 0.05, [None])
 
 
@@ -179,7 +195,9 @@ def _quotes(rng: random.Random) -> list[tuple]:
     for ticker in tickers + [_ticker(_hot_symbol(rng)) for _ in range(60)]:
         quoted_at = at(date(2025, 12, rng.choice([1, 2])))
         price, eps = float(rng.choice([100, 100, rng.randint(20, 400)])), rng.choice([5.0, 7.0])
-        numbers = [_spoiled(rng, n, 0.1) for n in (price, eps, price / eps, *(rng.random() for _ in "mdr"))]
+        numbers = [
+            _spoiled(rng, n, 0.1) for n in (price, eps, price / eps, *(rng.random() for _ in "mdr"))
+        ]
         rows.append((ticker, quoted_at, rng.choice(SECTORS), rng.choice(SECTORS), *numbers, None))
     return _numbered(rng, rows)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from equisift.session import create_session
+from equisift.sources import files
 from equisift.sources.schemas import INPUT_SCHEMAS
 
 NAN = float("nan")
@@ -38,6 +41,37 @@ def start_session(shared_folder: str) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before_commit(location_ending: str = "", after: int = 0) -> Iterator[None]:
+    """Fail like a killed job: once the data of a write is in place, but before it is committed.
+
+    The first `after` writes to a location with this ending still succeed.
+    """
+    write_text, allowance = files.write_text, iter(range(after))
+
+    def commit_or_fail(spark: SparkSession, path: str, text: str) -> None:
+        location = path.rsplit("/", 2)[0]
+        if location.endswith(location_ending) and next(allowance, None) is None:
+            raise OSError("stopped on purpose")
+        write_text(spark, path, text)
+
+    with mock.patch.object(files, "write_text", commit_or_fail):
+        yield
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple | dict]) -> DataFrame:
     """A DataFrame of tuples or dicts. `schema` may be DDL or the name of an input table."""
     if isinstance(schema, str):
@@ -56,6 +90,18 @@ def at(day: date, hours: float = 12) -> datetime:
     return datetime(day.year, day.month, day.day, tzinfo=UTC) + timedelta(hours=hours)
 
 
+def bars_of(ticker: str, closes: Iterable[float | None], first: date, step: int = 7) -> list[tuple]:
+    """Daily bars `step` days apart. A close of None leaves its day out."""
+    days = ((first + timedelta(days=step * n), close) for n, close in enumerate(closes))
+    return [(ticker, day, float(close), at(day)) for day, close in days if close is not None]
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that a result was actually computed with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result as sorted tuples, optionally of some columns only."""
     result = result.select(*columns) if columns else result
