@@ -205,9 +205,8 @@ def _parser() -> ArgumentParser:
     )
 
     settings = ArgumentParser(add_help=False)
-    settings.add_argument(
-        "--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today"
-    )
+    today = datetime.now(UTC).date()
+    settings.add_argument("--run-date", type=date.fromisoformat, default=today, help="YYYY-MM-DD")
     settings.add_argument("--lookback-days", type=int)
     settings.add_argument(
         "--factors", type=lambda names: tuple(names.split(",")), help=",".join(FACTORS)

@@ -1,13 +1,16 @@
-"""The price provider's batch responses: judging their retries and extracting the closes."""
+"""Batch downloads of prices: planning the requests, weighing retries and extracting the closes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equisift.config import ScreenConfig
 from equisift.functions.dates import utc_hour
+from equisift.functions.numbers import is_finite
 from equisift.operators.prices import daily_closes
-from equisift.operators.ranking import top_rows
+from equisift.operators.ranking import number_rows, top_rows
+from equisift.operators.universe import UNIVERSE_ORDER
 
 # Tickers per request, and the share of them that a good response covers.
 BATCH_SIZE = 60
@@ -19,7 +22,41 @@ def covers_enough(n_present: Column, n_requested: Column) -> Column:
     return n_present.cast("long") * 100 >= n_requested.cast("long") * MIN_COVERAGE_PCT
 
 
-def _judged(responses: DataFrame) -> DataFrame:
+def plan_requests(
+    universe: DataFrame,
+    bars: DataFrame,
+    config: ScreenConfig,
+    max_age_days: int = 7,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """The batches to ask the provider for: the stocks whose stored closes are missing or stale.
+
+    A request covers one date range, so stocks are batched in the order of their last close, and
+    `fetch_from` is the first day that any stock of the batch lacks.
+    """
+    last_closes = (
+        bars.where(config.in_lookback("trade_date") & is_finite("close_price"))
+        .groupBy("ticker")
+        .agg(F.max("trade_date").alias("last_trade_date"))
+    )
+    is_missing = F.isnull("last_trade_date")
+    is_stale = F.datediff(F.lit(config.run_date), "last_trade_date") > max_age_days
+    wanted = universe.join(last_closes, "ticker", "left").where(is_missing | is_stale)
+    order = ["last_trade_date", UNIVERSE_ORDER]
+    numbered = number_rows(wanted.select("ticker", *order), order, "pos")
+
+    batch_no = F.ceil(F.col("pos") / batch_size)
+    first_lacking = F.coalesce(F.date_add("last_trade_date", 1), F.lit(config.first_day))
+    return numbered.select(
+        batch_no.alias("batch_no"),
+        "ticker",
+        F.when(is_missing, "missing").otherwise("stale").alias("reason"),
+        "last_trade_date",
+        F.min(first_lacking).over(Window.partitionBy(batch_no)).alias("fetch_from"),
+    )
+
+
+def _rated(responses: DataFrame) -> DataFrame:
     """Add what each response returned and `merit`, which is greatest for the one to use.
 
     That is the first attempt with enough tickers, else the last attempt without an error.
@@ -46,7 +83,7 @@ def batch_outcomes(responses: DataFrame) -> DataFrame:
         F.when(n_returned == 0, "failed").when(used["sufficient"], "accepted").otherwise("partial")
     )
     return (
-        _judged(responses)
+        _rated(responses)
         .groupBy("batch_id")
         .agg(
             F.count("*").alias("n_attempts"),
@@ -73,7 +110,7 @@ def downloaded_closes(responses: DataFrame) -> DataFrame:
         return F.array_position("closes.ticker", column["ticker"]) == index + 1
 
     narrowed = (
-        _judged(responses)
+        _rated(responses)
         .where(F.col("error_text").isNull())
         .withColumn("closes", F.filter("frame", is_requested_close))
     )
@@ -89,7 +126,7 @@ def downloaded_closes(responses: DataFrame) -> DataFrame:
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Errors, retries and short responses per UTC hour, from a table or a stream."""
     return (
-        _judged(responses)
+        _rated(responses)
         .groupBy(utc_hour("fetched_at").alias("hour_start"))
         .agg(
             F.count("*").alias("n_responses"),

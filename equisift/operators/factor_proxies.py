@@ -48,10 +48,17 @@ def proxy_factors(returns: DataFrame, sides: DataFrame, config: ScreenConfig) ->
     factors are long minus short, and null in a week in which either side is empty.
     """
     ret = F.col("ret")
-    formation = Window.partitionBy("ticker").orderBy(F.unix_date("week_end"))
-    formation = formation.rangeBetween(-7 * WEEKS_PER_YEAR, -7 * (MOMENTUM_SKIPPED_WEEKS + 1))
-    past_log_pct = F.floor(100 * F.sum(F.log1p(ret)).over(formation))
-    has_past = F.count(ret).over(formation) >= WEEKS_PER_YEAR // 2
+    in_order = Window.partitionBy("ticker").orderBy(F.unix_date("week_end"))
+
+    def sum_over_past_year(values: Column) -> Column:
+        newer, older = (
+            F.sum(values).over(in_order.rangeBetween(Window.unboundedPreceding, -7 * (weeks + 1)))
+            for weeks in (MOMENTUM_SKIPPED_WEEKS, WEEKS_PER_YEAR)
+        )
+        return newer - F.zeroifnull(older)
+
+    past_log_pct = F.rint(100 * sum_over_past_year(F.log1p(ret))).cast("long")
+    has_past = sum_over_past_year(F.lit(1)) >= WEEKS_PER_YEAR // 2
 
     # Whole percents of momentum bound a week's rows, so ranking them takes no second pass.
     cells = (

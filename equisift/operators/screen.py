@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equisift.config import ScreenConfig
+from equisift.config import WEEKS_PER_YEAR, ScreenConfig
 from equisift.functions.numbers import exceeds
 from equisift.operators.factor_model import (
     align_factors,
@@ -24,27 +24,62 @@ from equisift.operators.valuation import default_class
 from equisift.sources.scratch import checkpoint
 
 
-def ticker_metrics(series: DataFrame, factor_weeks: DataFrame, config: ScreenConfig) -> DataFrame:
-    """Everything the screen needs to know from a ticker's prices, in one pass over them."""
+def ticker_metrics(
+    series: DataFrame, factor_weeks: DataFrame, config: ScreenConfig, **extra: Column
+) -> DataFrame:
+    """Everything the screen needs to know from a ticker's prices, in one pass over them.
+
+    `extra` names further aggregates over the ticker's series to work out in the same pass.
+    """
     fitted = has_enough_history(config) & F.col("ret").isNotNull() & F.col("origin").isNotNull()
     variables = {name: F.when(fitted, F.col(name)) for name in (*config.factors, "excess_ret")}
+    keys = ["ticker", "n_closes", "n_returns"]
     sums = (
         align_factors(series, factor_weeks, config, "left")
         .withColumns(variables)
-        .groupBy("ticker", "n_closes", "n_returns")
-        .agg(*performance_aggregates(config), *regression_sums(config.factors))
+        .groupBy(*keys)
+        .agg(
+            *performance_aggregates(config),
+            *regression_sums(config.factors),
+            *[value.alias(name) for name, value in extra.items()],
+        )
     )
-    return solve_fits(sums, config).select(
-        "ticker", "n_closes", "n_returns", "price_perf_3yr", "expected_sharpe", "expected_return"
+    figures = ["price_perf_3yr", "n_obs", "expected_sharpe", "expected_return", *extra]
+    return solve_fits(sums, config).select(*keys, *figures)
+
+
+def price_warnings(series: DataFrame, factor_weeks: DataFrame, config: ScreenConfig) -> DataFrame:
+    """For each ticker that passes the factor screen, the weaknesses of the prices behind it.
+
+    The screen itself passes a delisted share, or one fitted on a few weeks. `warnings` lists
+    `stale` (last traded over four weeks ago), `short` (fitted on less than a year), `thin` (over
+    a fifth of the weeks empty) and `jumpy` (a weekly move of 45% or more, as in a split).
+    """
+    metrics = ticker_metrics(
+        series,
+        factor_weeks,
+        config,
+        last_week=F.max("last_week"),
+        empty_share=F.avg(F.isnull("close_price").cast("int")),
+        largest_move=F.max(F.abs("ret")),
     )
+    warnings = F.concat_ws(
+        ",",
+        F.when(F.datediff(F.lit(config.run_date), "last_week") > 28, "stale"),
+        F.when(F.col("n_obs") < WEEKS_PER_YEAR, "short"),
+        F.when(F.col("empty_share") > 0.2, "thin"),
+        F.when(F.col("largest_move") >= 0.45, "jumpy"),
+    )
+    figures = ["expected_sharpe", "n_obs", "last_week", "empty_share", "largest_move"]
+    passing = metrics.where(passes_sharpe(config))
+    return passing.select("ticker", *figures, warnings.alias("warnings"))
 
 
 def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     """(stage_no, stage, n_rows) for each named stage, in the order given."""
+    n_rows = F.count("*").alias("n_rows")
     counts = [
-        rows.agg(
-            F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), F.count("*").alias("n_rows")
-        )
+        rows.agg(F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), n_rows)
         for number, (name, rows) in enumerate(stages.items(), start=1)
     ]
     return reduce(DataFrame.unionByName, counts)

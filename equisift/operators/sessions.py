@@ -37,9 +37,8 @@ def edit_actions(edits: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     symbol = F.when(hides, F.col("clean_ticker")).otherwise("")
-    return edits.select(
-        "session_id", "edited_at", "edit_id", action.alias("action"), symbol.alias("symbol"), "sector"
-    )
+    actions = edits.withColumns({"action": action, "symbol": symbol})
+    return actions.select("session_id", "edited_at", "edit_id", "action", "symbol", "sector")
 
 
 def _order_of(action: str) -> Column:
@@ -71,12 +70,16 @@ def hidden_symbols(actions: DataFrame) -> DataFrame:
 def session_states(actions: DataFrame) -> DataFrame:
     """One row per session with its final state, from actions that each stand for `n_edits` edits.
 
-    `excluded` lists the hidden symbols in order, joined by commas.
+    `excluded` lists the hidden symbols in order, joined by commas. It is assembled only after
+    the edits are reduced to distinct symbols, so a task holds no more than the cell it returns.
     """
     activity = actions.groupBy("session_id").agg(
-        F.sum("n_edits").alias("n_edits"), F.max("edited_at").alias("last_edit_at"), _sector_choice()
+        F.sum("n_edits").alias("n_edits"),
+        F.max("edited_at").alias("last_edit_at"),
+        _sector_choice(),
     )
-    lists = hidden_symbols(actions).groupBy("session_id").agg(
+    hidden = hidden_symbols(actions)
+    lists = hidden.groupBy("session_id").agg(
         F.count("*").alias("n_excluded"),
         F.array_join(F.sort_array(F.collect_list("symbol")), ",").alias("excluded"),
     )

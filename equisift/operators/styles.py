@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,6 +15,8 @@ from equisift.sources.scratch import checkpoint
 # Price spikes give absurd betas; clipping them stops such stocks from claiming styles of their own.
 MAX_ABS_BETA = 3.0
 
+_MAX_STARTS = 10
+
 
 def cluster_styles(
     fits: DataFrame, config: ScreenConfig, n_styles: int = 8, min_obs: int = WEEKS_PER_YEAR
@@ -52,9 +52,12 @@ def _label(points: DataFrame, betas: list[str], n_styles: int) -> DataFrame:
         return points.join(styles, betas).withColumn("style_id", F.col("style_id").cast("int"))
 
     vectors = points.withColumn("features", array_to_vector(F.array(*betas)))
-    # On rare starts k-means ends with an empty cluster; another start fills them all.
-    for seed in count():
+    # On rare starts k-means ends with an empty cluster; a more thorough start fills them all.
+    for seed in range(_MAX_STARTS):
         model = KMeans(k=n_styles, seed=seed, initSteps=2 + seed, maxIter=200).fit(vectors)
-        if all(model.summary.clusterSizes):
-            labelled = model.transform(vectors).withColumn("style_id", F.col("prediction") + 1)
-            return labelled.drop("features", "prediction")
+        sizes = model.summary.clusterSizes
+        if all(sizes):
+            break
+    filled = F.lit([cluster for cluster, size in enumerate(sizes) if size])
+    style_id = F.array_position(filled, F.col("prediction")).cast("int")
+    return model.transform(vectors).select(*points.columns, style_id.alias("style_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equisift.config import WEEKS_PER_YEAR, ScreenConfig
+from equisift.functions.numbers import is_finite
 from equisift.operators.skew import tiled_join
 from equisift.sources.scratch import checkpoint
 
@@ -89,7 +90,8 @@ def _unit_vectors(returns: DataFrame, config: ScreenConfig, n_weeks: int) -> Dat
             F.avg("ret").alias("mean"),
             (F.stddev_pop("ret") * math.sqrt(n_weeks)).alias("length"),
         )
-        .where((F.size("rets") == n_weeks) & (F.col("length") > 0) & (F.col("length") < math.inf))
+        .where((F.size("rets") == n_weeks) & (F.array_min("rets") < F.array_max("rets")))
+        .where(is_finite("length"))
     )
     vector = F.transform("rets", lambda ret: (ret - F.col("mean")) / F.col("length"))
     digest = F.unhex(F.md5(F.col("rets").cast("string")))

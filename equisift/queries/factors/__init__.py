@@ -55,13 +55,13 @@ def factor_screen_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     run = standard_run(spark, data_dir)
     factor_returns = run.inputs.read("factor_returns")
     verdicts = factor_studies.fallback_verdicts(run.returns, factor_returns, CONFIG)
-    return verdicts.join(load_universe(run.inputs), "ticker").select("isin", *verdicts.columns)
+    return verdicts.join(run.universe, "ticker").select("isin", *verdicts.columns)
 
 
 def factor_screen_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each candidate would still pass on resampled weeks."""
     run = standard_run(spark, data_dir)
-    in_universe = run.aligned_returns.join(load_universe(run.inputs), "ticker", "left_semi")
+    in_universe = run.aligned_returns.join(run.universe, "ticker", "left_semi")
     return factor_studies.pass_chances(in_universe, CONFIG)
 
 

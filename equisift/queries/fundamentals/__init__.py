@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from equisift.operators import fundamentals, prices
-from equisift.plans.universe import copy_fundamentals, load_universe
+from equisift.plans.universe import copy_fundamentals
 from equisift.queries import CONFIG, standard_run
 from equisift.sources.inputs import Inputs
 from equisift.sources.scratch import scratch_folder
@@ -45,6 +45,6 @@ def universe_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market value, revenue growth, net margin and price change of every stock of the universe."""
     run = standard_run(spark, data_dir)
     performance = prices.price_performance(run.series, CONFIG)
-    stocks = run.enrich(load_universe(run.inputs)).join(performance, "ticker", "left")
+    stocks = run.enrich(run.universe).join(performance, "ticker", "left")
     figures = ("market_cap_cr", "revenue_cagr_3yr", "npm_avg_3yr", "price_perf_3yr")
     return stocks.select("isin", "ticker", "symbol", *figures)

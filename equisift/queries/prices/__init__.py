@@ -22,6 +22,12 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).read("daily_prices")
 
 
+def download_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next download's batches: the stocks of the universe with missing or stale prices."""
+    inputs = Inputs(spark, data_dir)
+    return downloads.plan_requests(load_universe(inputs), inputs.read("daily_prices"), CONFIG)
+
+
 def download_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each download batch was accepted, partial or failed after its retries."""
     return downloads.batch_outcomes(Inputs(spark, data_dir).read("price_batches"))
@@ -94,7 +100,7 @@ def history_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stock of the universe has enough closes and returns to be modelled."""
     run = standard_run(spark, data_dir)
     counts = prices.history_counts(run.series)
-    return price_audits.history_status(load_universe(run.inputs), counts, CONFIG)
+    return price_audits.history_status(run.universe, counts, CONFIG)
 
 
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

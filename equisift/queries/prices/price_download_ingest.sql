@@ -1,9 +1,9 @@
 -- The closes in the used responses.
--- Uses: judged_responses
+-- Uses: rated_responses
 WITH frame_columns AS (
     SELECT response_id, fetched_at, requested, trade_dates, unnest(frame, max_depth := 2),
         generate_subscripts(frame, 1) AS place
-    FROM judged_responses
+    FROM rated_responses
     WHERE used
 ), close_columns AS (
     SELECT * FROM frame_columns

@@ -54,6 +54,13 @@ def screen_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen.drop_reasons(run.valued, CONFIG)
 
 
+def candidate_price_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which candidates owe their place to stale, short, thin or jumpy price histories."""
+    run = standard_run(spark, data_dir)
+    warnings = screen.price_warnings(run.series, run.factor_weeks, CONFIG)
+    return warnings.join(run.universe, "ticker", "left_semi")
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and quality of the picks under twenty pairs of thresholds."""
     run = standard_run(spark, data_dir)

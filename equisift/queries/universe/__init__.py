@@ -25,7 +25,7 @@ def universe_nse_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing line, cleaned and judged, after an export to the exchanges' CSV layouts."""
+    """Every listing line, cleaned and classified, after an export to the exchanges' CSV layouts."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "listings")
     paths = {exchange: f"{folder}/{exchange.table}.csv" for exchange in EXCHANGES}
     for exchange, path in paths.items():

@@ -59,9 +59,13 @@ class Inputs:
         if unknown := sorted(self._sources.keys() - INPUT_SCHEMAS.keys()):
             raise InputError(f"there is no input called {', '.join(unknown)}")
 
+    def source(self, table: str) -> Source | DataFrame:
+        """Where a table comes from."""
+        return self._sources.get(table, Source(f"{self.folder}/{table}.parquet"))
+
     def exists(self, table: str) -> bool:
         """False if the table comes from a path at which there is nothing."""
-        source = self._source(table)
+        source = self.source(table)
         has_path = isinstance(source, Source) and source.path is not None
         return table in self._loaded or not has_path or files.exists(self.spark, source.path)
 
@@ -90,11 +94,8 @@ class Inputs:
             self._loaded[table] = rows
         return self._loaded[table]
 
-    def _source(self, table: str) -> Source | DataFrame:
-        return self._sources.get(table, Source(f"{self.folder}/{table}.parquet"))
-
     def _load(self, table: str) -> DataFrame:
-        source = self._source(table)
+        source = self.source(table)
         if not isinstance(source, Source):
             return source
         if not self.exists(table):

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from equisift.sources import files
-from equisift.sources.inputs import Inputs
+from equisift.sources.inputs import Inputs, Source
 from equisift.sources.schemas import INPUT_SCHEMAS
 from equisift.sources.scratch import scratch_folder
 
@@ -27,18 +27,28 @@ def read_feed(
 def replay(inputs: Inputs, table: str, n_batches: int = 3) -> DataFrame:
     """A stored table's rows, unchanged, as a finite stream: the way to rebuild a live table.
 
-    A file stream cuts batches only between files, so the rows are first written to scratch
-    files that are small enough for that.
+    A file stream cuts batches only between files. A Parquet folder with enough files is streamed
+    where it lies; any other input is first written to scratch files that are small enough.
     """
-    spark, rows = inputs.spark, inputs.read(table)
-    rows_per_batch = math.ceil(rows.count() / n_batches)
-    rows_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
-    rows_per_file = min(rows_per_batch, max(rows_per_core, _MIN_ROWS_PER_FILE))
-    folder = scratch_folder(spark, f"{table}-replay")
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    spark, source, rows = inputs.spark, inputs.source(table), inputs.read(table)
+    is_parquet = isinstance(source, Source) and source.format == "parquet"
+    if is_parquet and (n_files := len(rows.inputFiles())) >= n_batches:
+        folder = source.path
+    else:
+        folder = scratch_folder(spark, f"{table}-replay")
+        n_files = _write_in_pieces(rows, folder, n_batches)
 
-    n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
     files_per_batch = math.ceil(n_files / n_batches)
     if files_per_batch * (n_batches - 1) >= n_files:
         files_per_batch = max(files_per_batch - 1, 1)
     return read_feed(spark, table, folder, files_per_batch)
+
+
+def _write_in_pieces(rows: DataFrame, folder: str, n_batches: int) -> int:
+    """Write files that keep all cores busy in each batch, without a shuffle, and count them."""
+    spark = rows.sparkSession
+    rows_per_batch = math.ceil(rows.count() / n_batches)
+    rows_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
+    rows_per_file = min(rows_per_batch, max(rows_per_core, _MIN_ROWS_PER_FILE))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))

@@ -26,7 +26,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def spread_out(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: salts, tiles, several ranges, no broadcast."""
+    """Send small inputs down the paths of large ones: salts, tiles, ranges and shuffled joins."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(skew, "ROWS_PER_TILE", 2)
     settings = {

@@ -33,6 +33,8 @@ def start_session(shared_folder: str) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": shared_folder,
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs run faster without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
@@ -79,6 +81,11 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple |
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def doubles(names: Iterable[str]) -> str:
+    """The DDL of double columns with these names."""
+    return ", ".join(f"{name} double" for name in names)
+
+
 def arrow_table(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
     """An Arrow table of tuples or dicts; absent values are null."""
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]

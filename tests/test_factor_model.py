@@ -19,12 +19,10 @@ from equisift.plans.screen import Screen
 from equisift.queries import CONFIG
 from equisift.queries import factors as queries
 from equisift.queries.catalog import query_sql
-from tests.support import NAN, by_key, frame, rows_of, run_sql, stopped_before_commit
+from tests.support import NAN, by_key, doubles, frame, rows_of, run_sql, stopped_before_commit
 
 BETAS = [f"beta_{name}" for name in FACTORS]
-ALIGNED = "ticker string, week_end date, ret double, excess_ret double, " + ", ".join(
-    f"{name} double" for name in FACTORS
-)
+ALIGNED = "ticker string, week_end date, " + doubles(["ret", "excess_ret", *FACTORS])
 WEEKS = [date(2020, 1, 3) + timedelta(weeks=n) for n in range(200)]
 FACTOR_VALUES = np.random.default_rng(0).normal(0.002, 0.02, (200, 6))
 PLANTED = np.array([1.2, 0.5, -0.3, 0.0, 0.8, -1.0])
@@ -109,7 +107,8 @@ def test_the_fallback_is_used_only_if_the_primary_has_no_row_in_the_lookback(spa
         )
 
     assert origins([*fallback, incomplete]) == [] and "fallback" not in caplog.text
-    assert origins([*fallback, too_old]) == [("fallback",)] * 2 and "using the fallback" in caplog.text
+    assert origins([*fallback, too_old]) == [("fallback",)] * 2
+    assert "using the fallback" in caplog.text
 
 
 def test_scaling_or_repeating_bars_changes_no_candidate(spark, awkward_dir):
@@ -173,7 +172,7 @@ def test_pass_chances_are_repeatable_and_match_a_plain_bootstrap(spark, awkward_
 
 
 def test_styles_are_eight_tight_groups_around_their_means(spark, sample_dir):
-    styles = queries.factor_style_clusters(spark, sample_dir).toPandas().set_index("ticker").sort_index()
+    styles = queries.factor_style_clusters(spark, sample_dir).orderBy("ticker").toPandas()
     fits = run_sql(query_sql("factor_regression"), sample_dir).to_pandas().set_index("ticker")
     expected = fits[fits.alpha.notna() & (fits.n_obs >= 52)].sort_index()[BETAS].clip(-3, 3)
     np.testing.assert_allclose(styles[BETAS], expected, atol=1e-9)
@@ -190,7 +189,7 @@ def test_styles_are_eight_tight_groups_around_their_means(spark, sample_dir):
 
 @pytest.mark.parametrize("n_points", [0, 3, 9])
 def test_there_are_fewer_styles_only_with_fewer_distinct_points(spark, n_points):
-    schema = "ticker string, n_obs long, alpha double, " + ", ".join(f"{b} double" for b in BETAS)
+    schema = "ticker string, n_obs long, " + doubles(["alpha", *BETAS])
     rows = [(f"T{n}", 60, 0.0, *[(n % n_points) / 10] * 6) for n in range(4 * n_points)]
     members, centres = cluster_styles(frame(spark, schema, rows), CONFIG)
     assert members.count() == len(rows)
@@ -206,7 +205,7 @@ def test_proxy_factors_recover_planted_premiums(spark):
         stocks.append((f"T{n}", size, size * (1 + cheap), 20.0 * profitable, -5.0 * slow))
         weekly = FACTOR_VALUES[:, 0] + FACTOR_VALUES[:, 1:5] @ sides
         returns += [(f"T{n}", week, ret) for week, ret in zip(WEEKS, weekly)]
-    schema = "ticker string, market_cap_cr double, reserves double, roce double, revenue_cagr_3yr double"
+    schema = "ticker string, " + doubles(["market_cap_cr", "reserves", "roce", "revenue_cagr_3yr"])
     sides = factor_proxies.portfolio_sides(frame(spark, schema, [*stocks, ("NO_FIGURES", 0.0)]))
     panel = frame(spark, "ticker string, week_end date, ret double", returns)
     proxies = factor_proxies.proxy_factors(panel, sides, CONFIG).toPandas().sort_values("week_end")
@@ -216,7 +215,7 @@ def test_proxy_factors_recover_planted_premiums(spark):
     np.testing.assert_allclose(proxies.mkt_rf, by_stock.mean(axis=0) - 0.065 / 52, atol=1e-12)
     assert proxies.wml.iloc[:30].isna().all()
     for week in (60, 130, 199):
-        past = np.floor(100 * np.log1p(by_stock[:, week - 52 : week - 4]).sum(axis=1))
+        past = np.rint(100 * np.log1p(by_stock[:, week - 52 : week - 4]).sum(axis=1))
         wins, loses = (
             (beaten_by.sum(axis=1) < 0.3 * 16)
             for beaten_by in (past > past[:, None], past < past[:, None])

@@ -20,7 +20,7 @@ from equisift.plans.screen import Screen, run_monthly_screen, write_valuations
 from equisift.plans.valuation import load_market, saved_forest, train_forest, tune_forest
 from equisift.queries import CONFIG
 from equisift.queries.catalog import query_sql
-from tests.support import NAN, assert_same_rows, at, by_key, frame, rows_of, run_sql
+from tests.support import NAN, assert_same_rows, at, by_key, doubles, frame, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -169,7 +169,7 @@ def test_contributions_are_the_mean_effect_over_all_orders_of_the_metrics(spark,
             **forest.fill_values, **stock.feature_value[list(order[:n])]
         } for order in orders for n in range(6)
     ]
-    schema = ", ".join(f"{name} double" for name in OPERATING_METRICS)
+    schema = doubles(OPERATING_METRICS)
     effects = np.diff(
         forest.predict(frame(spark, schema, steps)).toPandas().predicted_pe.values.reshape(-1, 6)
     )
