@@ -32,6 +32,23 @@ class ForestSettings:
     seed: int = 42
 
 
+class _LazyTreesModel(RandomForestRegressionModel):
+    """PySpark's model wraps each tree in Python as it is created, which takes seconds per fit.
+
+    That happens because it evaluates cached properties while listing its parameters, so a plain
+    property puts the work off until someone asks for the trees.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _LazyTreesModel(java_model)
+
+
 def _feature_vector(fill_values: Mapping[str, float]) -> Column:
     filled = [F.coalesce(finite_or_null(name), F.lit(fill)) for name, fill in fill_values.items()]
     return array_to_vector(F.array(*filled))
@@ -58,7 +75,7 @@ class PeForest:
         # The bootstrap draws per partition, so the layout has to follow from the data alone.
         n_tasks = max(_MIN_TRAINING_TASKS, math.ceil(n_rows / _TRAINING_ROWS_PER_TASK))
         laid_out = labelled.repartition(n_tasks, "ticker").sortWithinPartitions("ticker")
-        regressor = RandomForestRegressor(
+        regressor = _Regressor(
             labelCol="actual_pe",
             featuresCol="_features",
             predictionCol="predicted_pe",
