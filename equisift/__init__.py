@@ -1,7 +1,13 @@
 """Equisift: a two-stage equity screen and its reporting jobs on Apache Spark."""
 
 from equisift.config import ScreenConfig
-from equisift.errors import EmptyUniverseError, EquisiftError, InputError, PublishError
+from equisift.errors import (
+    EmptyUniverseError,
+    EquisiftError,
+    InputError,
+    PublishError,
+    SettingsError,
+)
 from equisift.sources.inputs import Inputs, Source
 
 __all__ = [
@@ -11,5 +17,6 @@ __all__ = [
     "Inputs",
     "PublishError",
     "ScreenConfig",
+    "SettingsError",
     "Source",
 ]

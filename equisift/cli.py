@@ -19,7 +19,7 @@ from equisift.queries.catalog import all_queries
 from equisift.session import create_session
 from equisift.sources.inputs import Inputs, Source
 from equisift.sources.snapshots import read_snapshot
-from equisift.sources.tables import Table
+from equisift.sources.tables import Table, superseded_versions
 from equisift.streaming.dashboard import LiveSessions, LiveSnapshotCards
 from equisift.streaming.feeds import read_feed
 from equisift.streaming.prices import (
@@ -92,7 +92,7 @@ def _score(inputs: Inputs, args: Namespace) -> None:
 
 def _train(inputs: Inputs, args: Namespace) -> None:
     """Train and save the valuation forest."""
-    job = valuation.tune_forest if args.tune else valuation.train_forest
+    job = valuation.tune_forest if args.tune else valuation.train_and_verify_forest
     job(valuation.load_market(inputs), _model_location(args))
 
 
@@ -183,6 +183,12 @@ def _query(inputs: Inputs, args: Namespace) -> None:
     Table(inputs.spark, f"{args.output}/queries/{args.name}").replace(result).show()
 
 
+def _superseded(inputs: Inputs, args: Namespace) -> None:
+    """List the old version folders of a result that new readers no longer need."""
+    for path in superseded_versions(inputs.spark, f"{args.output}/{args.result}"):
+        print(path)
+
+
 def _source(text: str) -> tuple[str, Source]:
     table, _, rest = text.partition("=")
     file_format, _, path = rest.partition(":")
@@ -256,4 +262,5 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
     command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")
+    command("superseded", _superseded).add_argument("result", help="such as price_history")
     return parser

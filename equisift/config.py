@@ -8,6 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from equisift.errors import SettingsError
+
 # Market (net of the risk-free rate), size, value, profitability, investment and momentum.
 FACTORS = ("mkt_rf", "smb", "hml", "rmw", "cma", "wml")
 
@@ -33,9 +35,9 @@ class ScreenConfig:
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:
-            raise ValueError("lookback_days must be at least 1")
+            raise SettingsError("lookback_days must be at least 1")
         if not self.factors or len(set(self.factors) & set(FACTORS)) != len(self.factors):
-            raise ValueError(f"factors must be distinct names out of {', '.join(FACTORS)}")
+            raise SettingsError(f"factors must be distinct names out of {', '.join(FACTORS)}")
 
     @property
     def first_day(self) -> date:

@@ -5,6 +5,10 @@ class EquisiftError(Exception):
     """Base class of every failure that the library raises on purpose."""
 
 
+class SettingsError(EquisiftError, ValueError):
+    """The settings of a run make no sense."""
+
+
 class InputError(EquisiftError):
     """A required input is missing, lacks a column or has a column of the wrong type."""
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equisift.functions import formats
-from equisift.operators.ranking import number_rows, top_rows
-from equisift.operators.skew import salted_join
 from equisift.sources.snapshots import NOT_AVAILABLE
+from equisift.toolkit.ranking import number_rows, top_rows
+from equisift.toolkit.skew import salted_join
 
 ALL_SECTORS = "All"
 CHART_SIZE = 15

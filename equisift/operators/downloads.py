@@ -9,8 +9,8 @@ from equisift.config import ScreenConfig
 from equisift.functions.dates import utc_hour
 from equisift.functions.numbers import is_finite
 from equisift.operators.prices import daily_closes
-from equisift.operators.ranking import number_rows, top_rows
 from equisift.operators.universe import UNIVERSE_ORDER
+from equisift.toolkit.ranking import number_rows, top_rows
 
 # Tickers per request, and the share of them that a good response covers.
 BATCH_SIZE = 60

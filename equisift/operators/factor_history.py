@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from equisift.config import ScreenConfig
+from equisift.errors import SettingsError
 from equisift.functions.dates import month_number, month_start, next_month
 from equisift.operators import factor_model, prices
 
@@ -39,14 +40,14 @@ def fits_by_run(
     that sees them. Only these few sums per ticker are then handed out to the runs.
     """
     if not run_dates or any(run_date.day != 1 for run_date in run_dates):
-        raise ValueError("run dates must be one or more firsts of a month")
+        raise SettingsError("run dates must be one or more firsts of a month")
     first, last = min(run_dates), max(run_dates)
     span = replace(config, run_date=last, lookback_days=config.lookback_days + (last - first).days)
     # The final join would add this filter to just one of the two branches below. Stating it here
     # keeps their plans equal, so that they share one scan and its shuffles.
     series = prices.weekly_series(bars.where(F.col("ticker").isNotNull()), span)
 
-    def by_run_range(rows: DataFrame, *keys: str):
+    def by_run_range(rows: DataFrame, *keys: str) -> GroupedData:
         """Group by the runs whose lookback holds both a row's `oldest` and its `newest` day."""
         first_run = month_number(F.greatest("newest", F.lit(first - timedelta(days=1)))) + 1
         last_run = month_number(F.least(F.date_add("oldest", config.lookback_days), F.lit(last)))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from equisift.config import FACTORS, WEEKS_PER_YEAR, ScreenConfig
 from equisift.functions.numbers import clip, finite_or_null
 from equisift.operators.factor_model import FALLBACK
-from equisift.operators.ranking import medians
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit.ranking import medians
+from equisift.toolkit.scratch import checkpoint
 
 # Moves beyond this are mostly spikes and unadjusted splits, and would swamp a portfolio's mean.
 MAX_WEEKLY_MOVE = 0.25

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from equisift.functions.dates import fiscal_period_start, month_number
 from equisift.functions.numbers import nan_to_null
 from equisift.functions.text import clean_symbol
-from equisift.operators.ranking import number_rows_in_groups, top_rows
+from equisift.toolkit.ranking import number_rows_in_groups, top_rows
 
 # Growth and margin look back this many statements, which need not be consecutive years.
 TREND_PERIODS = 3

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equisift.operators import skew
 from equisift.operators.listings import valid_lines
-from equisift.operators.skew import salted_join
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit import skew
+from equisift.toolkit.scratch import checkpoint
+from equisift.toolkit.skew import salted_join
 
 
 def group_issuers(lines: DataFrame) -> DataFrame:

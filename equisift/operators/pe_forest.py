@@ -12,11 +12,11 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisift.concurrency import side_by_side
 from equisift.errors import InputError
 from equisift.functions.numbers import finite_or_null
-from equisift.sources.scratch import checkpoint
 from equisift.sources.versions import current_version, new_version
+from equisift.toolkit.concurrency import side_by_side
+from equisift.toolkit.scratch import checkpoint
 
 _TRAINING_ROWS_PER_TASK = 25_000
 _MIN_TRAINING_TASKS = 2
@@ -43,6 +43,12 @@ class _LazyTreesModel(RandomForestRegressionModel):
     def trees(self):
         return super().trees
 
+    @classmethod
+    def load(cls, path: str) -> _LazyTreesModel:
+        model = cls(RandomForestRegressionModel.read()._jread.load(path))
+        model._transfer_params_from_java()
+        return model
+
 
 class _Regressor(RandomForestRegressor):
     def _create_model(self, java_model) -> RandomForestRegressionModel:
@@ -98,7 +104,7 @@ class PeForest:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Make this the current model at a location, with its features and fill values."""
-        notes = {"features": list(self.fill_values), "fill_values": dict(self.fill_values)}
+        notes = {"features": list(self.fill_values), "fill_values": list(self.fill_values.values())}
         with new_version(spark, location, **notes) as version:
             self.trees.save(f"{version.path}/trees")
 
@@ -108,10 +114,8 @@ class PeForest:
         version = current_version(spark, location)
         if version is None:
             return None
-        fill_values = {
-            name: version.notes["fill_values"][name] for name in version.notes["features"]
-        }
-        return cls(RandomForestRegressionModel.load(f"{version.path}/trees"), fill_values)
+        fill_values = dict(zip(version.notes["features"], version.notes["fill_values"]))
+        return cls(_LazyTreesModel.load(f"{version.path}/trees"), fill_values)
 
 
 def fold_of_ticker(n_folds: int) -> Column:

@@ -116,8 +116,8 @@ def feed_quality(bars: DataFrame) -> DataFrame:
 def estimated_coverage(bars: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Bars, and estimated distinct tickers and ticker-days, per exchange and month or `All`.
 
-    The estimates come from HyperLogLog++ sketches, so only a few kilobytes per month, exchange
-    and task are shuffled, and neither repeats nor row order can change them.
+    The estimates come from HyperLogLog++ sketches, so each task shuffles one fixed-size row per
+    month and exchange, and neither repeats nor row order can change them.
     """
     exchange = (
         F.when(F.col("ticker").endswith(NSE.suffix), NSE.code)

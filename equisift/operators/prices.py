@@ -160,11 +160,11 @@ def price_performance(series: DataFrame, config: ScreenConfig) -> DataFrame:
 def weekly_close_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one table of weekly closes into another."""
     keys = ["ticker", "week_end"]
-    before = old.select(*keys, F.col("close_price").alias("old_close"), F.lit(True).alias("was"))
-    after = new.select(*keys, F.col("close_price").alias("new_close"), F.lit(True).alias("is"))
+    before = old.selectExpr(*keys, "close_price as old_close", "true as in_old")
+    after = new.selectExpr(*keys, "close_price as new_close", "true as in_new")
     outcome = (
-        F.when(F.isnull("was"), "inserted")
-        .when(F.isnull("is"), "deleted")
+        F.when(F.isnull("in_old"), "inserted")
+        .when(F.isnull("in_new"), "deleted")
         .when(~F.equal_null("old_close", "new_close"), "updated")
     )
     return (

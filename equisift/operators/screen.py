@@ -19,9 +19,9 @@ from equisift.operators.factor_model import (
 )
 from equisift.operators.price_audits import history_shortfall
 from equisift.operators.prices import has_enough_history, performance_aggregates
-from equisift.operators.ranking import medians
 from equisift.operators.valuation import default_class
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit.ranking import medians
+from equisift.toolkit.scratch import checkpoint
 
 
 def ticker_metrics(

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.operators import dashboard
-from equisift.operators.ranking import number_rows, number_rows_in_groups, top_rows
-from equisift.operators.skew import salted_join
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit.ranking import number_rows, number_rows_in_groups, top_rows
+from equisift.toolkit.scratch import checkpoint
+from equisift.toolkit.skew import salted_join
 
 
 def _edit_order() -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from equisift.config import WEEKS_PER_YEAR, ScreenConfig
 from equisift.functions.numbers import clip
-from equisift.operators.ranking import top_rows
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit.ranking import top_rows
+from equisift.toolkit.scratch import checkpoint
 
 # Price spikes give absurd betas; clipping them stops such stocks from claiming styles of their own.
 MAX_ABS_BETA = 3.0

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from equisift.config import WEEKS_PER_YEAR, ScreenConfig
 from equisift.functions.numbers import is_finite
-from equisift.operators.skew import tiled_join
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit.scratch import checkpoint
+from equisift.toolkit.skew import tiled_join
 
 # How often one hyperplane puts two ordinary stocks, which share the market's moves, on one side.
 _ORDINARY_AGREEMENT = 0.62

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from equisift.exchanges import BSE, NSE
 from equisift.functions.text import clean_symbol
 from equisift.operators.listings import current_listings, valid_lines
-from equisift.operators.ranking import number_rows
-from equisift.operators.skew import salted_join
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit.ranking import number_rows
+from equisift.toolkit.scratch import checkpoint
+from equisift.toolkit.skew import salted_join
 
 log = logging.getLogger(__name__)
 

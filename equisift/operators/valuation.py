@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from equisift.config import ScreenConfig
 from equisift.functions.numbers import exceeds, finite_or_null, percent_above
 from equisift.functions.text import empty_to_null
-from equisift.operators.ranking import medians
-from equisift.operators.skew import salted_join
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit.ranking import medians
+from equisift.toolkit.scratch import checkpoint
+from equisift.toolkit.skew import salted_join
 
 # Return on capital and margin in percent; debt, reserves and assets in crore.
 OPERATING_METRICS = ("roce", "margin", "debt", "reserves", "assets")

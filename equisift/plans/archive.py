@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from equisift.operators import snapshot_history
 from equisift.sources import snapshots
-from equisift.sources.scratch import checkpoint
 from equisift.sources.tables import Table
+from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

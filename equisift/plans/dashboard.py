@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from equisift.operators import dashboard, sessions
 from equisift.sources import snapshots
 from equisift.sources.schemas import INPUT_SCHEMAS
-from equisift.sources.scratch import checkpoint
 from equisift.sources.tables import Table, replace_tables
+from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

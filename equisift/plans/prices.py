@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from equisift.config import ScreenConfig
 from equisift.operators import downloads, prices
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import checkpoint
 from equisift.sources.tables import PartitionedTable, Table
+from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equisift.config import ScreenConfig
+from equisift.errors import SettingsError
 from equisift.operators import factor_history, factor_model, styles
 from equisift.plans.screen import Screen
 from equisift.plans.universe import load_universe
@@ -35,7 +36,7 @@ def backfill_factor_screen(
     """
     run_dates = factor_history.monthly_run_dates(first_run, last_run)
     if not run_dates:
-        raise ValueError(f"there is no first of a month from {first_run} to {last_run}")
+        raise SettingsError(f"there is no first of a month from {first_run} to {last_run}")
     history = PartitionedTable(inputs.spark, f"{output}/screen_history", "run_date")
     finished = set() if redo else history.partitions()
     pending = [run_date for run_date in run_dates if str(run_date) not in finished]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, time
 from functools import cached_property
@@ -10,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equisift.concurrency import side_by_side
 from equisift.config import ScreenConfig
 from equisift.operators import factor_model, factor_proxies, fundamentals, prices, screen, valuation
 from equisift.operators.universe import (
@@ -23,9 +23,10 @@ from equisift.plans.universe import load_universe, require_stocks
 from equisift.plans.valuation import load_market
 from equisift.sources.inputs import Inputs
 from equisift.sources.schemas import STOCK_RECORD
-from equisift.sources.scratch import checkpoint
 from equisift.sources.snapshots import publish_snapshot
 from equisift.sources.tables import Table
+from equisift.toolkit.concurrency import side_by_side
+from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,7 @@ _REQUIRED_INPUTS = (
 class Screen:
     """The stages of one run. Each is worked out when first asked for, and at most once.
 
+    `model` is the valuation model and `measure` the factor model; either can be swapped.
     `limit` makes it a trial run over the first stocks of the universe.
     """
 
@@ -56,6 +58,7 @@ class Screen:
     config: ScreenConfig
     model: valuation.ValuationModel = valuation.sector_median_pe
     limit: int | None = None
+    measure: Callable[[DataFrame, DataFrame, ScreenConfig], DataFrame] = screen.ticker_metrics
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -89,7 +92,7 @@ class Screen:
     @cached_property
     def measured(self) -> DataFrame:
         """The universe with its `ticker_metrics`, null for stocks without prices."""
-        metrics = screen.ticker_metrics(self.series, self.factor_weeks, self.config)
+        metrics = self.measure(self.series, self.factor_weeks, self.config)
         return checkpoint(self.universe.join(metrics, "ticker", "left"))
 
     @cached_property
@@ -123,8 +126,8 @@ class Screen:
 
     def quote(self, stocks: DataFrame) -> DataFrame:
         """Add the latest quote and `has_quote`."""
-        quoted = stocks.join(self.market, "ticker", "left")
-        return quoted.withColumn("has_quote", F.col("sector").isNotNull())
+        quotes = self.market.withColumn("has_quote", F.lit(True))
+        return stocks.join(quotes, "ticker", "left").fillna({"has_quote": False})
 
     def enrich(self, stocks: DataFrame) -> DataFrame:
         """Add market value, revenue growth and net margin."""

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisift.concurrency import side_by_side
 from equisift.errors import EmptyUniverseError
 from equisift.exchanges import BSE, NSE
 from equisift.operators import fundamentals, listings, universe
 from equisift.sources.inputs import Inputs
 from equisift.sources.listing_csv import read_listing_csv
-from equisift.sources.scratch import checkpoint
 from equisift.sources.tables import Table, replace_tables
+from equisift.toolkit.concurrency import side_by_side
+from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

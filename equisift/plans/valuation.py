@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equisift.concurrency import side_by_side
+from equisift.errors import EquisiftError
 from equisift.operators import valuation
 from equisift.operators.pe_forest import (
     ForestSettings,
@@ -19,7 +19,8 @@ from equisift.operators.pe_forest import (
     out_of_fold_predictions,
 )
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit.concurrency import side_by_side
+from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +66,16 @@ def train_forest(
     return Training(forest, predictions, error, baseline)
 
 
+def train_and_verify_forest(market: DataFrame, location: str) -> Training:
+    """`train_forest`, then fail unless the model that is read back predicts exactly the same."""
+    training = train_forest(market, location)
+    expected = training.forest.predict(market).withColumnRenamed("predicted_pe", "expected_pe")
+    compared = PeForest.load(market.sparkSession, location).predict(expected)
+    if n_different := compared.where(F.col("predicted_pe") != F.col("expected_pe")).count():
+        raise EquisiftError(f"the model saved at {location} differs on {n_different} tickers")
+    return training
+
+
 def load_or_train_forest(market: DataFrame, location: str) -> PeForest:
     """The forest saved at a location. If there is none, one is trained and saved there."""
     forest = PeForest.load(market.sparkSession, location)

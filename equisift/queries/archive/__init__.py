@@ -9,8 +9,8 @@ from equisift.operators.snapshot_history import list_changes, pick_returns, publ
 from equisift.plans.archive import archive_holdings, flatten_archive, update_spells
 from equisift.queries import CONFIG
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import scratch_folder
 from equisift.sources.snapshots import parse_documents, stock_records
+from equisift.toolkit.scratch import scratch_folder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

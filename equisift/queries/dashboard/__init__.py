@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from equisift.operators import dashboard, sessions
 from equisift.plans.dashboard import ExclusionList, current_records, write_dashboard
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import scratch_folder
+from equisift.toolkit.scratch import scratch_folder
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from equisift.plans.screen import write_candidates, write_proxy_factors
 from equisift.plans.universe import load_universe
 from equisift.queries import CONFIG, standard_run
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import checkpoint, scratch_folder
+from equisift.toolkit.scratch import checkpoint, scratch_folder
 
 HISTORY_RUNS = 24
 

@@ -8,7 +8,7 @@ from equisift.operators import fundamentals, prices
 from equisift.plans.universe import copy_fundamentals
 from equisift.queries import CONFIG, standard_run
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import scratch_folder
+from equisift.toolkit.scratch import scratch_folder
 
 
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from equisift.plans.dashboard import current_records
 from equisift.queries import CONFIG
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import scratch_folder
 from equisift.streaming.dashboard import LiveSessions, LiveSnapshotCards
 from equisift.streaming.feeds import replay
 from equisift.streaming.live_table import LiveTable
@@ -17,6 +16,7 @@ from equisift.streaming.prices import (
     LiveUpside,
     LiveWeeklyCloses,
 )
+from equisift.toolkit.scratch import scratch_folder
 
 
 def _rebuild(inputs: Inputs, kind: type[LiveTable], *arguments: object) -> DataFrame:

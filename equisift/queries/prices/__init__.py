@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from equisift.functions.dates import next_month
 from equisift.operators import downloads, price_audits, prices, twins
-from equisift.operators.ranking import top_rows
 from equisift.operators.universe import with_positions
 from equisift.plans.prices import PriceHistory, ingest_downloads, refresh_weekly_closes
 from equisift.plans.universe import load_universe
 from equisift.queries import CONFIG, standard_run
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import scratch_folder
+from equisift.toolkit.ranking import top_rows
+from equisift.toolkit.scratch import scratch_folder
 
 TOP_PERFORMERS = 15
 

@@ -11,7 +11,7 @@ from equisift.plans.screen import TRIAL_LIMIT, Screen, run_monthly_screen
 from equisift.plans.valuation import saved_forest
 from equisift.queries import CONFIG, standard_run
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import scratch_folder
+from equisift.toolkit.scratch import scratch_folder
 
 
 def monthly_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from equisift.plans.universe import ingest_listing_files, load_listing_lines, wr
 from equisift.sources.inputs import Inputs
 from equisift.sources.listing_csv import write_listing_csv
 from equisift.sources.schemas import INPUT_SCHEMAS, empty_frame
-from equisift.sources.scratch import scratch_folder
+from equisift.toolkit.scratch import scratch_folder
 
 
 def universe_build(spark: SparkSession, data_dir: str) -> DataFrame:

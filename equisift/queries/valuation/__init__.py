@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equisift.operators import pe_forest, valuation
 from equisift.plans.screen import Screen, write_valuations
-from equisift.plans.valuation import load_or_train_forest, saved_forest, train_forest, tune_forest
+from equisift.plans.valuation import (
+    load_or_train_forest,
+    saved_forest,
+    train_and_verify_forest,
+    tune_forest,
+)
 from equisift.queries import CONFIG, standard_run
 from equisift.sources.inputs import Inputs
-from equisift.sources.scratch import scratch_folder
+from equisift.toolkit.scratch import scratch_folder
 
 
 def valuation_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def peer_fair_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def pe_forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly trained forest's P/E for each profitable ticker, held out from training or not."""
     market = standard_run(spark, data_dir).market
-    return train_forest(market, scratch_folder(spark, "model")).predictions
+    return train_and_verify_forest(market, scratch_folder(spark, "model")).predictions
 
 
 def pe_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:

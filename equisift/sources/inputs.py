@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equisift.concurrency import side_by_side
 from equisift.errors import InputError
 from equisift.exchanges import EXCHANGES
-from equisift.sources import files
 from equisift.sources.listing_csv import read_listing_csv
 from equisift.sources.schemas import INPUT_SCHEMAS, empty_frame
 from equisift.sources.tables import read_table
+from equisift.toolkit import files
+from equisift.toolkit.concurrency import side_by_side
 
 log = logging.getLogger(__name__)
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from equisift.errors import InputError
 from equisift.exchanges import Exchange
-from equisift.operators.ranking import number_rows
-from equisift.sources import files
 from equisift.sources.schemas import INPUT_SCHEMAS, empty_frame
+from equisift.toolkit import files
+from equisift.toolkit.ranking import number_rows
 
 log = logging.getLogger(__name__)
 

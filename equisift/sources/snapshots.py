@@ -18,10 +18,10 @@ from pyspark.sql.types import DoubleType
 
 from equisift.errors import PublishError
 from equisift.functions.numbers import nan_to_null
-from equisift.operators.ranking import number_rows
-from equisift.sources import files
 from equisift.sources.schemas import INPUT_SCHEMAS, SNAPSHOT_DOCUMENT, STOCK_RECORD, empty_frame
 from equisift.sources.versions import current_version, new_version
+from equisift.toolkit import files
+from equisift.toolkit.ranking import number_rows
 
 log = logging.getLogger(__name__)
 

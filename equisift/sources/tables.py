@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from equisift.concurrency import side_by_side
 from equisift.errors import EquisiftError, InputError
-from equisift.sources import files
-from equisift.sources.versions import Version, committed_versions, current_version, new_version
+from equisift.sources.versions import (
+    Version,
+    committed_versions,
+    current_version,
+    new_version,
+    version_paths,
+)
+from equisift.toolkit import files
+from equisift.toolkit.concurrency import side_by_side
 
 _DELETED = "_deleted"
 
@@ -72,7 +78,7 @@ class Table:
             changes = changes.withColumn(_DELETED, F.lit(False))
         if not self.exists():
             self.clear(changes.drop(_DELETED).schema)
-        elif len(self._live_versions()) > self.max_upserts:
+        elif len(self.live_versions()) > self.max_upserts:
             self.replace(self.read())
         notes = {"schema": changes.schema.jsonValue(), "upsert_keys": self.keys}
         with new_version(self.spark, self.location, **notes) as version:
@@ -81,7 +87,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned frame."""
-        *upserts, full = self._live_versions()
+        *upserts, full = self.live_versions()
         base = _read(self.spark, full)
         if full.notes.get("empty"):
             base = base.limit(0)
@@ -102,7 +108,7 @@ class Table:
         changed = newest.where(~F.col(_DELETED)).drop(_DELETED)
         return untouched.unionByName(changed).select(*base.columns)
 
-    def _live_versions(self) -> list[Version]:
+    def live_versions(self) -> list[Version]:
         """The upserts since the last full version, newest first, and then that version."""
         live = []
         for version in committed_versions(self.spark, self.location):
@@ -126,8 +132,7 @@ class PartitionedTable:
 
     def partitions(self) -> set[str]:
         """The values written so far, as text, including those that were written empty."""
-        versions = committed_versions(self.spark, self.location)
-        return {value for version in versions for value in version.notes["partitions"]}
+        return {value for _, values in self.live_partitions() for value in values}
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Replace the partitions that the rows fall in, and empty any others among `values`."""
@@ -141,25 +146,49 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The newest version of every partition. Later writes do not affect the frame."""
-        parts, seen = [], set()
-        for version in committed_versions(self.spark, self.location):
-            live = sorted(set(version.notes["partitions"]) - seen)
-            if live or not parts:
-                is_live = F.col(self.column).cast("string").isin(live)
-                parts.append(_read(self.spark, version).where(is_live))
-            seen.update(live)
+        parts = [
+            _read(self.spark, version).where(F.col(self.column).cast("string").isin(values))
+            for version, values in self.live_partitions()
+        ]
         if not parts:
             raise InputError(f"there is no table at {self.location}")
         return reduce(DataFrame.unionByName, parts)
 
+    def live_partitions(self) -> list[tuple[Version, list[str]]]:
+        """The newest version and the older ones still in use, each with the values it supplies."""
+        live, seen = [], set()
+        for version in committed_versions(self.spark, self.location):
+            values = sorted(set(version.notes["partitions"]) - seen)
+            if values or not live:
+                live.append((version, values))
+            seen.update(values)
+        return live
 
-def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The current rows of any table that a job has written."""
+    def live_versions(self) -> list[Version]:
+        """The versions that `read` uses, newest first."""
+        return [version for version, _ in self.live_partitions()]
+
+
+def _open(spark: SparkSession, location: str) -> Table | PartitionedTable:
     version = current_version(spark, location)
     notes = version.notes if version else {}
     if "partition_column" in notes:
-        return PartitionedTable(spark, location, notes["partition_column"]).read()
-    return Table(spark, location, notes.get("upsert_keys", ())).read()
+        return PartitionedTable(spark, location, notes["partition_column"])
+    return Table(spark, location, notes.get("upsert_keys", ()))
+
+
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    return _open(spark, location).read()
+
+
+def superseded_versions(spark: SparkSession, location: str) -> list[str]:
+    """The folders of a table, snapshot or model that can expire once their last readers are done.
+
+    They include the remains of stopped writes, but never a write that may still be under way.
+    """
+    live = [version.path for version in _open(spark, location).live_versions()]
+    return [path for path in version_paths(spark, location) if path < live[0] and path not in live]
 
 
 def replace_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from equisift.sources import files
+from equisift.toolkit import files
 
 _COMMIT_FILE = "_commit.json"
 _VERSION_NAME = re.compile(r"v[0-9]{10}")
@@ -31,16 +31,18 @@ class Version:
     notes: dict[str, Any]
 
 
-def _version_names(spark: SparkSession, location: str) -> list[str]:
-    return [name for name in files.list_names(spark, location) if _VERSION_NAME.fullmatch(name)]
+def version_paths(spark: SparkSession, location: str) -> list[str]:
+    """All version folders at a location, finished or not, oldest first."""
+    names = filter(_VERSION_NAME.fullmatch, files.list_names(spark, location))
+    return [f"{location}/{name}" for name in names]
 
 
 def committed_versions(spark: SparkSession, location: str) -> Iterator[Version]:
     """The finished versions at a location, newest first."""
-    for name in reversed(_version_names(spark, location)):
-        commit = f"{location}/{name}/{_COMMIT_FILE}"
+    for path in reversed(version_paths(spark, location)):
+        commit = f"{path}/{_COMMIT_FILE}"
         if files.exists(spark, commit):
-            yield Version(f"{location}/{name}", json.loads(files.read_text(spark, commit)))
+            yield Version(path, json.loads(files.read_text(spark, commit)))
 
 
 def current_version(spark: SparkSession, location: str) -> Version | None:
@@ -51,8 +53,8 @@ def current_version(spark: SparkSession, location: str) -> Version | None:
 @contextmanager
 def new_version(spark: SparkSession, location: str, **notes: Any) -> Iterator[Version]:
     """Yield an unused version to write to, and commit it if the block ends without an error."""
-    names = _version_names(spark, location)
-    number = int(names[-1][1:]) + 1 if names else 1
+    paths = version_paths(spark, location)
+    number = int(paths[-1].rpartition("/v")[2]) + 1 if paths else 1
     version = Version(f"{location}/v{number:010d}", notes)
     yield version
     files.write_text(spark, f"{version.path}/{_COMMIT_FILE}", json.dumps(version.notes))

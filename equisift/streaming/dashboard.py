@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.operators import dashboard, sessions
-from equisift.operators.skew import salted_join
 from equisift.sources import snapshots
-from equisift.sources.scratch import checkpoint
 from equisift.sources.tables import Table
 from equisift.streaming.live_table import LiveTable
+from equisift.toolkit.scratch import checkpoint
+from equisift.toolkit.skew import salted_join
 
 
 class LiveSessions(LiveTable):

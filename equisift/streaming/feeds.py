@@ -6,10 +6,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equisift.sources import files
 from equisift.sources.inputs import Inputs, Source
 from equisift.sources.schemas import INPUT_SCHEMAS
-from equisift.sources.scratch import scratch_folder
+from equisift.toolkit import files
+from equisift.toolkit.scratch import scratch_folder
 
 _MIN_ROWS_PER_FILE = 50_000
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from equisift.config import ScreenConfig
 from equisift.functions.numbers import exceeds, percent_above
 from equisift.operators import downloads, factor_model, prices
-from equisift.sources.scratch import checkpoint
 from equisift.sources.tables import Table
 from equisift.streaming.live_table import LiveTable
+from equisift.toolkit.scratch import checkpoint
 
 
 class LiveWeeklyCloses(LiveTable):
@@ -28,7 +28,9 @@ class LiveExpectedSharpe(LiveTable):
 
     A late bar can fill an empty week, change the returns around it and move a ticker across a
     history minimum in either direction. So each ticker that a batch touches is refitted from
-    its stored weeks, and leaves the table if it no longer qualifies. Other tickers are not.
+    its stored weeks, and leaves the table if it no longer qualifies.
+
+    Each lookback has a subfolder of its own, so a new run date starts a new table.
     """
 
     source = "daily_prices"
@@ -37,10 +39,10 @@ class LiveExpectedSharpe(LiveTable):
     def __init__(
         self, spark: SparkSession, location: str, factor_returns: DataFrame, config: ScreenConfig
     ) -> None:
-        super().__init__(spark, location)
+        super().__init__(spark, f"{location}/{config.first_day}_{config.last_day}")
         self.config = config
         self.factor_weeks = checkpoint(factor_model.select_factors(factor_returns, config))
-        self.weeks = Table(spark, f"{location}/weeks", ["ticker", "week_end"])
+        self.weeks = Table(spark, f"{self.location}/weeks", ["ticker", "week_end"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return prices.traded_weeks(stream.where(self.config.in_lookback("trade_date")))
@@ -65,15 +67,15 @@ class LiveExpectedSharpe(LiveTable):
 class LiveUpside(LiveTable):
     """The picks of one snapshot, repriced at their latest close since its run date.
 
-    The fair prices are those of the records given, so each snapshot takes a location of its own.
+    Each run date has a subfolder of its own, so a new snapshot starts a new table.
     """
 
     source = "daily_prices"
     keys = ("ticker",)
 
     def __init__(self, spark: SparkSession, location: str, records: DataFrame) -> None:
-        super().__init__(spark, location)
         self.run_date = records.agg(F.max("run_date")).first()[0]
+        super().__init__(spark, f"{location}/{self.run_date or 'undated'}")
         fair_price = F.min_by("fair_price", F.struct("file_id", "pos")).alias("fair_price")
         self.picks = checkpoint(records.groupBy("ticker").agg(fair_price))
 

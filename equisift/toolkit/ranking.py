@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equisift.sources.scratch import checkpoint
+from equisift.toolkit.scratch import checkpoint
 
 Order = Sequence[Column | str]
 

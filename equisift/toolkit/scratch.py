@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from equisift.errors import EquisiftError
-from equisift.sources import files
+from equisift.toolkit import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from equisift.operators import skew
 from tests.awkward_inputs import write_awkward_inputs
-from tests.support import data_folder, session_settings, start_session
+from tests.support import as_if_large, data_folder, start_session
 
 
 @pytest.fixture(scope="session")
@@ -25,14 +24,6 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def spread_out(spark, monkeypatch):
-    """Send small inputs down the paths of large ones: salts, tiles, ranges and shuffled joins."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
-    monkeypatch.setattr(skew, "ROWS_PER_TILE", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with session_settings(spark, settings):
+def spread_out(spark):
+    with as_if_large(spark):
         yield

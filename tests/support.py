@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from equisift.session import create_session
-from equisift.sources import files
 from equisift.sources.schemas import INPUT_SCHEMAS
+from equisift.toolkit import files, skew
 
 NAN = float("nan")
 INF = float("inf")
@@ -56,6 +56,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Send small inputs down the paths of large ones: salts, tiles, ranges and shuffled joins."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    tiny_limits = mock.patch.multiple(skew, ROWS_PER_SALT=4, ROWS_PER_TILE=2)
+    with session_settings(spark, settings), tiny_limits:
+        yield
+
+
 @contextmanager
 def stopped_before_commit(location_ending: str = "", after: int = 0) -> Iterator[None]:
     """Fail like a killed job: once the data of a write is in place, but before it is committed.

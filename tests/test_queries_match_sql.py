@@ -1,25 +1,34 @@
 """Every query that has a SQL statement beside it returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from equisift.queries.catalog import all_queries, query_sql, sql_files
-from tests.support import assert_same_rows, run_sql
+from tests.support import as_if_large, assert_same_rows, run_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name in QUERIES if name in sql_files()]
 
 
-def assert_matches_sql(spark, name, folder):
-    result = QUERIES[name](spark, folder).toArrow()
-    assert result.num_rows > 0
-    assert_same_rows(result, run_sql(query_sql(name), folder))
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def outcomes(request, spark):
+    """Each selected query's result and its SQL's. They run four at a time, as each is tiny."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["outcomes"] == request.param]
 
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow(), run_sql(query_sql(name), folder)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, name, sample_dir)
+    conditions = as_if_large(spark) if request.param == "awkward_dir" else nullcontext()
+    with conditions, ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_spread_over_tasks(spark, awkward_dir, spread_out, name):
-    assert_matches_sql(spark, name, awkward_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
+def test_the_query_matches_its_sql(outcomes, name):
+    result, expected = outcomes[name].result()
+    assert result.num_rows > 0
+    assert_same_rows(result, expected)

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from equisift.operators.ranking import medians, number_rows, number_rows_in_groups, top_rows
-from equisift.operators.skew import salted_join, tiled_join
+from equisift.toolkit.ranking import medians, number_rows, number_rows_in_groups, top_rows
+from equisift.toolkit.skew import salted_join, tiled_join
 from tests.support import final_plan, frame, rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")

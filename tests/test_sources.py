@@ -8,10 +8,10 @@ import pytest
 
 from equisift import EquisiftError, InputError, Inputs, Source
 from equisift.exchanges import BSE, NSE
-from equisift.sources import scratch
 from equisift.sources.listing_csv import read_listing_csv, write_listing_csv
 from equisift.sources.schemas import INPUT_SCHEMAS
-from equisift.sources.tables import PartitionedTable, Table, read_table
+from equisift.sources.tables import PartitionedTable, Table, read_table, superseded_versions
+from equisift.toolkit import scratch
 from tests.support import frame, rows_of, stopped_before_commit
 
 PAIRS = "key string, value int"
@@ -95,8 +95,10 @@ def test_a_stopped_or_short_write_leaves_the_old_table(spark, tmp_path):
     with pytest.raises(EquisiftError, match="has 1 rows, not 2"):
         table.replace(new, expected_rows=2)
     assert rows_of(table.read()) == [("old", 1)]
+    assert superseded_versions(spark, table.location) == []
     table.replace(new)
     assert rows_of(table.read()) == [("new", 2)]
+    assert [path[-1] for path in superseded_versions(spark, table.location)] == ["1", "2", "3"]
 
 
 @pytest.mark.parametrize("max_upserts", [1, 24])
@@ -118,6 +120,9 @@ def test_partitions_are_replaced_and_emptied_independently(spark, tmp_path):
     table.replace_partitions(frame(spark, schema, [(days[1], 2)]), values=days[1:])
     assert rows_of(read_table(spark, str(tmp_path))) == [(days[0], 1), (days[1], 2)]
     assert table.partitions() == set(map(str, days))
+    assert superseded_versions(spark, table.location) == []
+    table.replace_partitions(frame(spark, schema, [(days[0], 3)]))
+    assert [path[-1] for path in superseded_versions(spark, table.location)] == ["1"]
 
 
 def test_checkpoints_go_to_the_configured_shared_folder(spark):

@@ -17,7 +17,13 @@ from equisift.operators.pe_forest import (
 )
 from equisift.operators.valuation import OPERATING_METRICS
 from equisift.plans.screen import Screen, run_monthly_screen, write_valuations
-from equisift.plans.valuation import load_market, saved_forest, train_forest, tune_forest
+from equisift.plans.valuation import (
+    load_market,
+    saved_forest,
+    train_and_verify_forest,
+    train_forest,
+    tune_forest,
+)
 from equisift.queries import CONFIG
 from equisift.queries.catalog import query_sql
 from tests.support import NAN, assert_same_rows, at, by_key, doubles, frame, rows_of, run_sql
@@ -35,7 +41,7 @@ def model_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def training(market, model_dir):
-    return train_forest(market, str(model_dir))
+    return train_and_verify_forest(market, str(model_dir))
 
 
 def quotes_of(spark, quotes):
