@@ -64,7 +64,7 @@ def proxy_factors(returns: DataFrame, sides: DataFrame, config: ScreenConfig) ->
     cells = (
         returns.withColumn("ret", clip(ret, -MAX_WEEKLY_MOVE, MAX_WEEKLY_MOVE))
         .withColumn("momentum", F.when(has_past, past_log_pct))
-        .join(sides, "ticker")
+        .join(sides.hint("merge"), "ticker")
         .groupBy("week_end", "momentum", *sides.drop("ticker").columns)
         .agg(F.count("*").alias("n"), F.sum(ret).alias("total"))
     )

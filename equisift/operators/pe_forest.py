@@ -170,8 +170,11 @@ def explain_predictions(forest: PeForest, quotes: DataFrame) -> DataFrame:
         return F.bit_get("subset", F.lit(index)) == 1
 
     # Each ticker is predicted once per subset of its own metrics, with typical values for the rest.
+    # That is far more work than the size of a row suggests, so Spark must not merge partitions.
+    n_tasks = int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (
         quotes.select("ticker", *features)
+        .repartition(n_tasks, "ticker")
         .fillna(dict(forest.fill_values))
         .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2**n - 1))))
         .withColumns(

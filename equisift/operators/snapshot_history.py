@@ -135,7 +135,7 @@ def pick_returns(
     eve_of_first_run = min(runs, default=config.run_date) - timedelta(days=1)
     period = F.greatest("trade_date", F.lit(eve_of_first_run)).alias("period")
     closes = last_bars(bars.where(config.in_lookback("trade_date")), period)
-    closes = closes.withColumnRenamed("ticker", "traded_as")
+    closes = closes.withColumnRenamed("ticker", "traded_as").hint("merge")
 
     day, close = F.col("trade_date"), F.col("close_price")
     before_exit = day < F.date_add("run_date", holding_days)

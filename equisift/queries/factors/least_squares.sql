@@ -1,7 +1,9 @@
 -- One regression per `ticker` of $input (ticker, factors, excess_ret), by sweeping its covariance
 -- matrix on each factor in turn. A fit that does not exist has null in all but `n_obs`.
 WITH RECURSIVE cells AS (
-    SELECT ticker, i, j, count(*) AS n_obs, avg(v[i]) AS mean, covar_samp(v[i], v[j]) AS cell
+    SELECT ticker, i, j, count(*) AS n_obs, avg(v[i]) AS mean,
+        -- Merging partial covariances leaves noise even where a variable is constant.
+        CASE WHEN min(v[i]) < max(v[i]) AND min(v[j]) < max(v[j]) THEN covar_samp(v[i], v[j]) ELSE 0 END AS cell
     FROM (SELECT ticker, list_append(factors, excess_ret) AS v FROM $input), range(1, 8) a(i), range(1, 8) b(j)
     WHERE greatest(i, j) <= len(v)
     GROUP BY ALL

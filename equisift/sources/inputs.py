@@ -76,7 +76,10 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """The required columns of a table, in their declared types."""
-        return self.read_whole(table).to(INPUT_SCHEMAS[table])
+        rows, schema = self.read_whole(table), INPUT_SCHEMAS[table]
+        # A conversion rebuilds nested values, which would keep Spark from pruning their fields.
+        is_exact = all(column in rows.schema.fields for column in schema)
+        return rows.selectExpr(*schema.names) if is_exact else rows.to(schema)
 
     def read_or_empty(self, table: str) -> DataFrame:
         """Like `read`, but a table that does not exist has no rows."""
