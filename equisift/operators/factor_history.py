@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import ScreenConfig
@@ -47,44 +47,52 @@ def fits_by_run(
     # keeps their plans equal, so that they share one scan and its shuffles.
     series = prices.weekly_series(bars.where(F.col("ticker").isNotNull()), span)
 
-    def by_run_range(rows: DataFrame, *keys: str) -> GroupedData:
-        """Group by the runs whose lookback holds both a row's `oldest` and its `newest` day."""
-        first_run = month_number(F.greatest("newest", F.lit(first - timedelta(days=1)))) + 1
-        last_run = month_number(F.least(F.date_add("oldest", config.lookback_days), F.lit(last)))
-        ranged = rows.withColumns({"first_run": first_run, "last_run": last_run})
-        return ranged.where("first_run <= last_run").groupBy(
-            "ticker", "first_run", "last_run", *keys
-        )
-
-    def by_run(ranges: DataFrame) -> DataFrame:
-        runs = ranges.withColumn("run", F.explode(F.sequence("first_run", "last_run")))
-        return runs.withColumn("run_date", month_start(F.col("run")))
-
     counts = [F.sum(name).alias(name) for name in ("n_closes", "n_returns")]
-    modelled = (
-        by_run(by_run_range(_history_events(series)).agg(*counts))
-        .groupBy("ticker", "run_date")
-        .agg(*counts)
-        .where(prices.has_enough_history(config))
-    )
+    history = _totals_by_run(_history_events(series), ["ticker"], counts, counts, run_dates, config)
+    modelled = history.where(prices.has_enough_history(config))
 
+    origins = _origins_by_run(factor_returns, run_dates, config)
+    factor_weeks = factor_model.usable_factor_weeks(factor_returns, span)
+    factor_weeks = factor_weeks.where(F.col("origin").isin(*set(origins.values())))
     returns = series.where(F.col("ret").isNotNull()).withColumns(
         {"oldest": F.col("previous_trade_date"), "newest": F.greatest("week_end", _resumed_on())}
     )
-    factor_weeks = factor_model.usable_factor_weeks(factor_returns, span)
-    origins = _origins_by_run(factor_returns, run_dates, config)
-    factor_weeks = factor_weeks.where(F.col("origin").isin(*set(origins.values())))
-    aligned = factor_model.align_factors(returns, factor_weeks, config)
-    origin_of = F.create_map(*[F.lit(item) for pair in origins.items() for item in pair])
-    sums = (
-        by_run(by_run_range(aligned, "origin").agg(*factor_model.regression_sums(config.factors)))
-        .where(F.col("origin") == origin_of[F.col("run_date")])
-        .groupBy("ticker", "run_date")
-        .agg(*factor_model.merged_regression_sums(config.factors))
+    sums = _totals_by_run(
+        factor_model.align_factors(returns, factor_weeks, config),
+        ["ticker", "origin"],
+        factor_model.regression_sums(config.factors),
+        factor_model.merged_regression_sums(config.factors),
+        run_dates,
+        config,
     )
+    origin_of = F.create_map(*[F.lit(item) for pair in origins.items() for item in pair])
+    sums = sums.where(F.col("origin") == origin_of[F.col("run_date")])
     return factor_model.solve_fits(sums, config).join(modelled, ["ticker", "run_date"])
 
 
+def _totals_by_run(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    merges: Sequence[Column],
+    run_dates: Sequence[date],
+    config: ScreenConfig,
+) -> DataFrame:
+    """Per key and `run_date`, aggregate the rows with `oldest` and `newest` in its lookback."""
+    eve_of_first_run = F.lit(min(run_dates) - timedelta(days=1))
+    expiry = F.least(F.date_add("oldest", config.lookback_days), F.lit(max(run_dates)))
+    return (
+        rows.withColumn("first_run", month_number(F.greatest("newest", eve_of_first_run)) + 1)
+        .withColumn("last_run", month_number(expiry))
+        .where(F.col("first_run") <= F.col("last_run"))
+        .groupBy(*keys, "first_run", "last_run")
+        .agg(*aggregates)
+        .withColumn("run", F.explode(F.sequence("first_run", "last_run")))
+        .groupBy(*keys, month_start(F.col("run")).alias("run_date"))
+        .agg(*merges)
+    )
+
+
 def _resumed_on() -> Column:
     """The first day with a close in `traded_week`: from then on, a run sees the row's week."""
     return F.date_sub("traded_week", F.length(F.bin("day_mask")) - 1)

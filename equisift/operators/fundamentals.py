@@ -99,9 +99,8 @@ def audit_statements(profit_loss: DataFrame) -> DataFrame:
         .when(F.isnull("sales_cr"), "n_no_sales")
         .otherwise("n_usable")
     )
-    periods = _parsed(profit_loss).groupBy(
-        "symbol", verdict.alias("verdict"), "period_start"
-    ).count()
+    classified = _parsed(profit_loss).withColumn("verdict", verdict)
+    periods = classified.groupBy("symbol", "verdict", "period_start").count()
 
     def rows_of(name: str) -> Column:
         return F.sum(F.when(F.col("verdict") == name, F.col("count")).otherwise(0))

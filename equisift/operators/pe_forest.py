@@ -18,7 +18,7 @@ from equisift.sources.versions import current_version, new_version
 from equisift.toolkit.concurrency import side_by_side
 from equisift.toolkit.scratch import checkpoint
 
-_TRAINING_ROWS_PER_TASK = 25_000
+_ROWS_PER_TASK = 25_000
 _MIN_TRAINING_TASKS = 2
 
 
@@ -79,7 +79,7 @@ class PeForest:
         if n_rows == 0:
             raise InputError("no quote has the positive price and earnings that training needs")
         # The bootstrap draws per partition, so the layout has to follow from the data alone.
-        n_tasks = max(_MIN_TRAINING_TASKS, math.ceil(n_rows / _TRAINING_ROWS_PER_TASK))
+        n_tasks = max(_MIN_TRAINING_TASKS, math.ceil(n_rows / _ROWS_PER_TASK))
         laid_out = labelled.repartition(n_tasks, "ticker").sortWithinPartitions("ticker")
         regressor = _Regressor(
             labelCol="actual_pe",
@@ -163,41 +163,18 @@ def explain_predictions(forest: PeForest, quotes: DataFrame) -> DataFrame:
     ticker's contributions add up to `predicted_pe - baseline_pe`. `overall_share` is the metric's
     part of all absolute contributions, and `split_share` its part of the trees' variance reduction.
     """
-    features = list(forest.fill_values)
-    n = len(features)
-
-    def is_own(index: int) -> Column:
-        return F.bit_get("subset", F.lit(index)) == 1
-
-    # Each ticker is predicted once per subset of its own metrics, with typical values for the rest.
-    # That is far more work than the size of a row suggests, so Spark must not merge partitions.
-    n_tasks = int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = (
-        quotes.select("ticker", *features)
-        .repartition(n_tasks, "ticker")
-        .fillna(dict(forest.fill_values))
-        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2**n - 1))))
-        .withColumns(
-            {
-                name: F.when(is_own(i), F.col(name)).otherwise(forest.fill_values[name])
-                for i, name in enumerate(features)
-            }
-        )
-    )
-    weights = F.lit([1 / (n * math.comb(n - 1, others)) for others in range(n)])
-    size, pe = F.bit_count("subset"), F.col("predicted_pe")
+    features, pe = list(forest.fill_values), F.col("predicted_pe")
     effects = [
         F.struct(
             F.lit(name).alias("feature"),
             F.max_by(name, "subset").alias("feature_value"),
-            F.sum(pe * F.when(is_own(i), F.get(weights, size - 1)).otherwise(-F.get(weights, size)))
-            .alias("contribution"),
-            F.lit(float(share)).alias("split_share"),
+            F.sum(pe * _shapley_weight(index, len(features))).alias("contribution"),
+            F.lit(float(forest.trees.featureImportances[index])).alias("split_share"),
         )
-        for i, (name, share) in enumerate(zip(features, forest.trees.featureImportances.toArray()))
+        for index, name in enumerate(features)
     ]
     contributions = checkpoint(
-        forest.predict(variants)
+        forest.predict(_partly_typical(quotes, forest.fill_values))
         .groupBy("ticker")
         .agg(
             F.max_by(pe, "subset").alias("predicted_pe"),
@@ -210,3 +187,31 @@ def explain_predictions(forest: PeForest, quotes: DataFrame) -> DataFrame:
     total_of = F.create_map(*[F.lit(x) for name in features for x in (name, totals.get(name, 0.0))])
     share = F.try_divide(total_of[F.col("feature")], F.lit(sum(totals.values())))
     return contributions.withColumn("overall_share", share)
+
+
+def _in_subset(index: int) -> Column:
+    return F.bit_get("subset", F.lit(index)) == 1
+
+
+def _partly_typical(quotes: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
+    """Each ticker once per `subset` of its metrics, a bit mask, with typical values elsewhere."""
+    # The copies are far more work than a row's size suggests, so Spark must not merge partitions.
+    n_cores = quotes.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(quotes.count() / _ROWS_PER_TASK))
+    mixed = {
+        name: F.coalesce(F.when(_in_subset(index), F.col(name)), F.lit(typical))
+        for index, (name, typical) in enumerate(fill_values.items())
+    }
+    return (
+        quotes.select("ticker", *fill_values)
+        .repartition(n_tasks, "ticker")
+        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(fill_values) - 1))))
+        .withColumns(mixed)
+    )
+
+
+def _shapley_weight(index: int, n_features: int) -> Column:
+    """What a subset's prediction counts for a feature: plus if it is in it, minus if it is not."""
+    weights = F.lit([1 / (n_features * math.comb(n_features - 1, k)) for k in range(n_features)])
+    size = F.bit_count("subset")
+    return F.when(_in_subset(index), F.get(weights, size - 1)).otherwise(-F.get(weights, size))

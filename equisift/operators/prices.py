@@ -17,6 +17,8 @@ from equisift.functions.numbers import is_finite, percent_above
 # The three-year performance compares the last weekly row with the 156th from the end.
 PERFORMANCE_WEEKS = 156
 
+MAX_BROADCAST_TICKERS = 500_000
+
 
 def last_bars(bars: DataFrame, *period: Column | str, **aggregates: Column) -> DataFrame:
     """The closing bar of each ticker and period, from a table or a stream of bars.
@@ -88,9 +90,22 @@ def fill_weeks(traded: DataFrame) -> DataFrame:
     )
 
 
-def weekly_series(bars: DataFrame, config: ScreenConfig) -> DataFrame:
-    """`fill_weeks` over the lookback: the common source of all weekly figures."""
-    return fill_weeks(traded_weeks(bars.where(config.in_lookback("trade_date"))))
+def weekly_series(
+    bars: DataFrame, config: ScreenConfig, stocks: DataFrame | None = None
+) -> DataFrame:
+    """`fill_weeks` over the lookback: the common source of all weekly figures.
+
+    Given `stocks`, only their tickers are kept. A short list is broadcast to filter the raw bars;
+    a long one is shuffled to meet the weekly rows, in which no ticker is hot.
+    """
+    bars = bars.where(config.in_lookback("trade_date"))
+    if stocks is None:
+        traded = traded_weeks(bars)
+    elif stocks.count() <= MAX_BROADCAST_TICKERS:
+        traded = traded_weeks(bars.join(F.broadcast(stocks.select("ticker")), "ticker", "semi"))
+    else:
+        traded = traded_weeks(bars).join(stocks, "ticker", "semi")
+    return fill_weeks(traded)
 
 
 def has_enough_closes(config: ScreenConfig) -> Column:

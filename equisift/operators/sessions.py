@@ -113,9 +113,8 @@ def _first_free_ranks(sessions: DataFrame, taken: DataFrame, limit: int) -> Data
     before = F.col("before")
     places = F.sequence(before + 1, F.least(before + F.col("length"), F.lit(limit)))
     rank = F.col("rank") + F.col("row_rank") - before - 1
-    return runs.withColumn("row_rank", F.explode(places)).select(
-        *keys, rank.alias("rank"), "row_rank"
-    )
+    placed = runs.withColumn("row_rank", F.explode(places))
+    return placed.select(*keys, rank.alias("rank"), "row_rank")
 
 
 def session_cards(records: DataFrame, actions: DataFrame) -> DataFrame:

@@ -64,19 +64,24 @@ class Screen:
     def universe(self) -> DataFrame:
         """The stocks that this run screens."""
         stocks = load_universe(self.inputs)
-        return stocks if self.limit is None else checkpoint(limit_universe(stocks, self.limit))
+        return checkpoint(stocks if self.limit is None else limit_universe(stocks, self.limit))
 
     @cached_property
     def series(self) -> DataFrame:
-        """The weekly series of the tickers in the price table."""
+        """The weekly series of every ticker in the price table."""
+        return prices.weekly_series(self.inputs.read("daily_prices"), self.config)
+
+    @cached_property
+    def universe_series(self) -> DataFrame:
+        """The weekly series of the universe's tickers."""
         bars = self.inputs.read("daily_prices")
         if self.limit is not None and self.limit <= _MAX_NAMED_TICKERS:
             bars = bars.where(F.col("ticker").isin([row.ticker for row in self.universe.collect()]))
-        return prices.weekly_series(bars, self.config)
+        return prices.weekly_series(bars, self.config, self.universe)
 
     @cached_property
     def returns(self) -> DataFrame:
-        """The weekly returns of the tickers with enough history."""
+        """The weekly returns of every ticker with enough history."""
         return prices.weekly_returns(self.series, self.config)
 
     @cached_property
@@ -92,7 +97,7 @@ class Screen:
     @cached_property
     def measured(self) -> DataFrame:
         """The universe with its `ticker_metrics`, null for stocks without prices."""
-        metrics = self.measure(self.series, self.factor_weeks, self.config)
+        metrics = self.measure(self.universe_series, self.factor_weeks, self.config)
         return checkpoint(self.universe.join(metrics, "ticker", "left"))
 
     @cached_property
@@ -141,7 +146,7 @@ class Screen:
             "nse_listings": self.inputs.read_or_empty("nse_map"),
             "bse_listings": self.inputs.read_or_empty("bse_map"),
             "available": available_companies(self.inputs.read_or_empty("companies")),
-            "universe": self.measured,
+            "universe": self.universe,
             "with_returns": self.measured.where(prices.has_enough_history(self.config)),
             "high_sharpe": self.candidates,
         }
@@ -172,7 +177,7 @@ def run_monthly_screen(
     last step. By default it is stamped with the scheduled time, so a rerun publishes the same.
     """
     run.inputs.check(_REQUIRED_INPUTS, optional=("nse_map", "bse_map", "companies"))
-    require_stocks(run.inputs)
+    require_stocks(run.universe)
     picks = run.picks
     counts = _report_stages({**run.factor_stages(), "undervalued": picks})
     run_time = run_time or datetime.combine(run.config.run_date, RUN_TIME_OF_DAY)
@@ -182,7 +187,7 @@ def run_monthly_screen(
 
 def write_candidates(run: Screen, output: str) -> DataFrame:
     """Run only the factor screen, and store the stocks that pass as `<output>/candidates`."""
-    require_stocks(run.inputs)
+    require_stocks(run.universe)
     _report_stages(run.factor_stages())
     candidates = run.candidates.select(*STOCK_COLUMNS, "expected_sharpe", "expected_return")
     return Table(run.inputs.spark, f"{output}/candidates").replace(candidates)
@@ -209,6 +214,6 @@ def write_proxy_factors(run: Screen, output: str) -> DataFrame:
     The table can serve as the `factor_returns` input of a run that has no other source.
     """
     sides = factor_proxies.portfolio_sides(run.enrich(run.quote(run.universe)))
-    returns = prices.adjacent_week_returns(run.series, run.config)
+    returns = prices.adjacent_week_returns(run.universe_series, run.config)
     factors = factor_proxies.proxy_factors(returns, sides, run.config)
     return Table(run.inputs.spark, f"{output}/proxy_factors").replace(factors)

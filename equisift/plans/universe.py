@@ -29,20 +29,20 @@ def load_listing_lines(inputs: Inputs) -> DataFrame:
 
 def load_universe(inputs: Inputs) -> DataFrame:
     """The stocks to screen. A missing company list leads to the NSE fallback."""
+    inputs.check(optional=[NSE.table, BSE.table, "companies"])
     return universe.build_universe(inputs.read_or_empty("companies"), load_listing_lines(inputs))
 
 
-def require_stocks(inputs: Inputs) -> None:
-    """Stop the job if the universe is empty, so that it never replaces a good result by nothing."""
-    if universe.available_companies(inputs.read_or_empty("companies")).isEmpty():
-        if load_universe(inputs).isEmpty():
-            raise EmptyUniverseError("the universe is empty: no available company, no NSE listing")
+def require_stocks(stocks: DataFrame) -> None:
+    """Stop the job on an empty universe, so that it never replaces a good result by nothing."""
+    if stocks.isEmpty():
+        raise EmptyUniverseError("the universe is empty: no available company and no NSE listing")
 
 
 def write_universe(inputs: Inputs, output: str) -> DataFrame:
     """Build and number the universe, and store it as `<output>/universe`."""
-    require_stocks(inputs)
     stocks = universe.with_positions(load_universe(inputs))
+    require_stocks(stocks)
     return Table(inputs.spark, f"{output}/universe").replace(stocks)
 
 

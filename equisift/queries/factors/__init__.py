@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equisift.operators import factor_history, factor_model, factor_studies
+from equisift.operators import factor_history, factor_model, factor_studies, prices
 from equisift.plans.research import backfill_factor_screen, write_styles
 from equisift.plans.screen import write_candidates, write_proxy_factors
 from equisift.plans.universe import load_universe
@@ -53,16 +53,17 @@ def factor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_screen_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which verdicts would change if only the fallback factors were available."""
     run = standard_run(spark, data_dir)
-    factor_returns = run.inputs.read("factor_returns")
-    verdicts = factor_studies.fallback_verdicts(run.returns, factor_returns, CONFIG)
+    returns = prices.weekly_returns(run.universe_series, CONFIG)
+    verdicts = factor_studies.fallback_verdicts(returns, run.inputs.read("factor_returns"), CONFIG)
     return verdicts.join(run.universe, "ticker").select("isin", *verdicts.columns)
 
 
 def factor_screen_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each candidate would still pass on resampled weeks."""
     run = standard_run(spark, data_dir)
-    in_universe = run.aligned_returns.join(run.universe, "ticker", "left_semi")
-    return factor_studies.pass_chances(in_universe, CONFIG)
+    returns = prices.weekly_returns(run.universe_series, CONFIG)
+    aligned = factor_model.align_factors(returns, run.factor_weeks, CONFIG)
+    return factor_studies.pass_chances(aligned, CONFIG)
 
 
 def factor_fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

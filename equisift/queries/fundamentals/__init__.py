@@ -44,7 +44,7 @@ def statement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market value, revenue growth, net margin and price change of every stock of the universe."""
     run = standard_run(spark, data_dir)
-    performance = prices.price_performance(run.series, CONFIG)
+    performance = prices.price_performance(run.universe_series, CONFIG)
     stocks = run.enrich(run.universe).join(performance, "ticker", "left")
     figures = ("market_cap_cr", "revenue_cagr_3yr", "npm_avg_3yr", "price_perf_3yr")
     return stocks.select("isin", "ticker", "symbol", *figures)

@@ -9,7 +9,7 @@ from equisift.queries import CONFIG
 from equisift.sources.inputs import Inputs
 from equisift.streaming.dashboard import LiveSessions, LiveSnapshotCards
 from equisift.streaming.feeds import replay
-from equisift.streaming.live_table import LiveTable
+from equisift.streaming.live_table import LiveTable, size_state
 from equisift.streaming.prices import (
     LiveDownloadHealth,
     LiveExpectedSharpe,
@@ -21,7 +21,7 @@ from equisift.toolkit.scratch import scratch_folder
 
 def _rebuild(inputs: Inputs, kind: type[LiveTable], *arguments: object) -> DataFrame:
     live = kind(inputs.spark, scratch_folder(inputs.spark, "live"), *arguments)
-    return live.catch_up(replay(inputs, live.source))
+    return live.catch_up(replay(inputs, live.source), size_state(inputs.read(live.source)))
 
 
 def stream_weekly_closes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,8 +83,9 @@ def price_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_price_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stocks of the universe whose price rose most over three years."""
-    measured = price_performance(spark, data_dir).where(F.col("price_perf_3yr").isNotNull())
-    stocks = measured.join(load_universe(Inputs(spark, data_dir)), "ticker")
+    run = standard_run(spark, data_dir)
+    performance = prices.price_performance(run.universe_series, CONFIG)
+    stocks = performance.where(F.col("price_perf_3yr").isNotNull()).join(run.universe, "ticker")
     best = top_rows(stocks, [], [F.desc("price_perf_3yr"), "ticker"], TOP_PERFORMERS)
     return best.select("row_rank", "ticker", "name", "anchor_week", "latest_week", "price_perf_3yr")
 
@@ -99,7 +100,7 @@ def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stock of the universe has enough closes and returns to be modelled."""
     run = standard_run(spark, data_dir)
-    counts = prices.history_counts(run.series)
+    counts = prices.history_counts(run.universe_series)
     return price_audits.history_status(run.universe, counts, CONFIG)
 
 

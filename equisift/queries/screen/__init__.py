@@ -57,8 +57,7 @@ def screen_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_price_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which candidates owe their place to stale, short, thin or jumpy price histories."""
     run = standard_run(spark, data_dir)
-    warnings = screen.price_warnings(run.series, run.factor_weeks, CONFIG)
-    return warnings.join(run.universe, "ticker", "left_semi")
+    return screen.price_warnings(run.universe_series, run.factor_weeks, CONFIG)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,10 +69,11 @@ class Inputs:
         has_path = isinstance(source, Source) and source.path is not None
         return table in self._loaded or not has_path or files.exists(self.spark, source.path)
 
-    def check(self, required: Iterable[str], optional: Iterable[str] = ()) -> None:
+    def check(self, required: Iterable[str] = (), optional: Iterable[str] = ()) -> None:
         """Fail before any work is done if one of these tables could not be read later."""
         tables = [*required, *filter(self.exists, optional)]
-        side_by_side(self.spark, *[partial(self.read_whole, table) for table in tables])
+        pending = [partial(self.read_whole, table) for table in tables if table not in self._loaded]
+        side_by_side(self.spark, *pending)
 
     def read(self, table: str) -> DataFrame:
         """The required columns of a table, in their declared types."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from equisift.sources.schemas import empty_frame
 from equisift.sources.tables import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
+
+def size_state(rows: DataFrame) -> int:
+    """A number of state partitions that suits a stream of about as many rows as these."""
+    n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    to_use_the_cores = min(n_cores, 1 + n_rows // 100_000)
+    to_bound_their_size = min(n_rows // 5_000_000, 20 * n_cores)
+    return max(to_use_the_cores, to_bound_their_size)
+
 
 class LiveTable:
     """A table at `<location>/table` that a stream keeps current, batch by batch.
@@ -37,21 +49,34 @@ class LiveTable:
         """Bring the table up to date with one batch of `changes`."""
         self.table.upsert(batch)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, given an interval such as `1 minute`, go on."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop or, given an interval such as `1 minute`, go on.
+
+        Every state partition costs a task and some files in every batch, and Spark never merges
+        them. Their number is fixed at the first start, by default to the shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        with _STARTING:
+            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the table."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
         if not self.table.exists():
             self.apply(empty_frame(self.spark, self.changes(stream).schema))
         return self.table.read()

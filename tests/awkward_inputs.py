@@ -161,9 +161,8 @@ def _responses(rng: random.Random) -> list[tuple]:
             days = [
                 _spoiled(rng, first_day + timedelta(n), 0.1, (None, first_day)) for n in range(5)
             ]
-            returned = requested[
-                rng.choice([0, 1, 2, 10]) :
-            ] + rng.choice([[], [None], ["EXTRA.NS"]])
+            n_lost = rng.choice([0, 1, 2, 10])
+            returned = requested[n_lost:] + rng.choice([[], [None], ["EXTRA.NS"]])
             columns = [
                 {"ticker": ticker, "heading": rng.choice(headings), "cells": _cells(rng)}
                 for ticker in returned * 2

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from equisift.operators import prices
 from equisift.session import create_session
 from equisift.sources.schemas import INPUT_SCHEMAS
 from equisift.toolkit import files, skew
@@ -65,7 +66,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": "3",
     }
     tiny_limits = mock.patch.multiple(skew, ROWS_PER_SALT=4, ROWS_PER_TILE=2)
-    with session_settings(spark, settings), tiny_limits:
+    no_broadcast = mock.patch.object(prices, "MAX_BROADCAST_TICKERS", 0)
+    with session_settings(spark, settings), tiny_limits, no_broadcast:
         yield
 
 

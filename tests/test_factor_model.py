@@ -136,9 +136,8 @@ def test_robust_fits_sit_at_the_minimum_of_the_huber_loss(spark, request, folder
     spreads = {
         r["ticker"]: r["residual_sd"] for r in ordinary if r["n_obs"] >= 52 and r["residual_sd"]
     }
-    fits, observations = by_key(
-        queries.robust_factor_regression(spark, folder)
-    ), observations_in(folder)
+    fits = by_key(queries.robust_factor_regression(spark, folder))
+    observations = observations_in(folder)
     assert fits and fits.keys() == spreads.keys()
     for ticker, fit in fits.items():
         factors, returns = observations[ticker]
@@ -264,9 +263,8 @@ def test_a_backfill_resumes_after_a_stop_and_can_redo_one_date(
     with caplog.at_level("INFO", "equisift"):
         history = rows_of(backfill(), "run_date", "ticker")
     assert "1 of 3 run dates are left" in caplog.text
-    assert len(set(history)) == len(history) and {day for day, _ in history} == {
-        october, november, december
-    }
+    assert len(set(history)) == len(history)
+    assert {day for day, _ in history} == {october, november, december}
 
     backfill(november, november, replace(CONFIG, min_sharpe=1e6), redo=True)
     assert rows_of(backfill(), "run_date", "ticker") == [

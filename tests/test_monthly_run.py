@@ -2,20 +2,22 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from equisift import Inputs
 from equisift.cli import main
-from equisift.operators import factor_history, screen
+from equisift.operators import factor_history, prices, screen
 from equisift.plans.dashboard import current_records
 from equisift.plans.screen import Screen
 from equisift.queries import CONFIG
 from equisift.queries.catalog import query_sql
+from equisift.queries.prices import download_attempts
 from equisift.sources.schemas import STOCK_RECORD
 from equisift.sources.snapshots import read_snapshot
 from equisift.sources.tables import read_table
-from tests.support import assert_same_rows, final_plan, rows_of, run_sql
+from tests.support import assert_same_rows, final_plan, rows_of, run_sql, session_settings
 
 
 @pytest.fixture
@@ -27,17 +29,15 @@ def run(spark, awkward_dir, tmp_path):
 
 
 def published(spark, location):
-    return current_records(
-        read_snapshot(spark, str(location))
-    ).select(*STOCK_RECORD.names).toArrow()
+    records = current_records(read_snapshot(spark, str(location)))
+    return records.select(*STOCK_RECORD.names).toArrow()
 
 
 def test_failed_runs_leave_the_snapshot_that_the_dashboard_reads(
     spark, run, awkward_dir, tmp_path, caplog
 ):
-    assert run(
-        "screen --run-date 2026-01-01 --model sector-median --min-sharpe 1.5 --min-upside-pct 10"
-    ) == 0
+    thresholds = "--min-sharpe 1.5 --min-upside-pct 10"
+    assert run(f"screen --run-date 2026-01-01 --model sector-median {thresholds}") == 0
     assert re.findall(r"Stage (\w+): \d+", caplog.text)[3:] == [
         "universe",
         "with_returns",
@@ -76,9 +76,8 @@ def test_a_trial_publishes_the_full_runs_records_of_its_stocks_apart(
 
 def test_the_stored_price_history_can_feed_the_screen(spark, run, awkward_dir, tmp_path):
     assert run("ingest-prices --run-date 2026-01-01") == 0
-    assert run(
-        f"candidates --run-date 2025-12-01 --source daily_prices=table:{tmp_path}/price_history"
-    ) == 0
+    stored = f"daily_prices=table:{tmp_path}/price_history"
+    assert run(f"candidates --run-date 2025-12-01 --source {stored}") == 0
     history = query_sql("factor_screen_backfill")
     expected = run_sql(
         f"SELECT ticker, expected_sharpe FROM ({history}) WHERE run_date = '2025-12-01'",
@@ -90,6 +89,32 @@ def test_the_stored_price_history_can_feed_the_screen(spark, run, awkward_dir, t
     )
 
 
+@pytest.mark.parametrize(
+    ("line", "result"),
+    [
+        ("universe", "universe"),
+        ("copy-fundamentals", "annual_profit_loss"),
+        ("score --run-date 2026-01-01 --factors mkt_rf,smb,hml", "scored_candidates"),
+        ("styles --run-date 2026-01-01", "style_centres"),
+        ("backfill --since 2025-12-15 --run-date 2026-01-01", "screen_history"),
+        ("exclusions", "exclusions"),
+        ("archive", "spells"),
+        ("query trading_gaps", "queries/trading_gaps"),
+    ],
+)
+def test_each_command_stores_its_result(spark, run, tmp_path, line, result):
+    assert run(line) == 0
+    assert not read_table(spark, f"{tmp_path}/{result}").isEmpty()
+
+
+def test_proxy_factors_can_stand_in_for_a_factor_source(spark, run, sample_dir, tmp_path, caplog):
+    assert run("build-factors --run-date 2026-01-01", sample_dir) == 0
+    proxies = f"factor_returns=table:{tmp_path}/proxy_factors"
+    assert run(f"candidates --run-date 2026-01-01 --source {proxies}", sample_dir) == 0
+    assert "using the fallback" in caplog.text
+    assert not read_table(spark, f"{tmp_path}/candidates").isEmpty()
+
+
 def price_scans(plan):
     return [line for line in plan.splitlines() if "FileScan" in line and "close_price" in line]
 
@@ -106,10 +131,25 @@ def test_the_screen_reads_prices_once_and_reduces_them_before_any_shuffle(
     assert plan.count("ArrowEvalPython") == 1 and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(("limit", "meets_raw_bars"), [(1000, True), (10, False)])
+def test_only_a_small_universe_is_broadcast_to_the_raw_bars(
+    spark, awkward_dir, spread_out, limit, meets_raw_bars
+):
+    with mock.patch.object(prices, "MAX_BROADCAST_TICKERS", limit):
+        plan = final_plan(Screen(Inputs(spark, awkward_dir), CONFIG).universe_series)
+    assert (plan.index("LeftSemi") > plan.index("partial_max")) == meets_raw_bars
+    assert ("BroadcastHashJoin" in plan) == meets_raw_bars
+
+
+def test_rating_the_downloads_does_not_read_their_cells(spark, awkward_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(download_attempts(spark, awkward_dir))
+    assert "frame:array<struct<ticker:string>>" in plan
+
+
 def test_a_backfill_reads_prices_once_for_all_its_runs(spark, awkward_dir, spread_out):
     inputs = Inputs(spark, awkward_dir)
     run_dates = factor_history.monthly_run_dates(date(2025, 1, 1), date(2025, 12, 1))
     bars, factor_returns = inputs.read("daily_prices"), inputs.read("factor_returns")
-    assert len(
-        price_scans(final_plan(factor_history.fits_by_run(bars, factor_returns, run_dates, CONFIG)))
-    ) == 1
+    fits = factor_history.fits_by_run(bars, factor_returns, run_dates, CONFIG)
+    assert len(price_scans(final_plan(fits))) == 1

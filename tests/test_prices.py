@@ -44,9 +44,7 @@ def test_an_empty_week_is_null_as_a_close_and_zero_as_a_return(spark):
         spark, [("A", date(2024, 1, day), closes[day], at(FRIDAY)) for day in closes]
     )
     weekly = rows_of(prices.weekly_closes(series, NO_MINIMUM))
-    assert [
-        (week.day, close) for _, week, close in weekly
-    ] == [(5, 102), (12, 104), (19, None), (26, 130)]
+    assert {week.day: close for _, week, close in weekly} == {5: 102, 12: 104, 19: None, 26: 130}
     filled = rows_of(prices.weekly_returns(series, NO_MINIMUM))
     assert [row[2:] for row in filled] == [(104 / 102 - 1, False), (0.0, True), (0.25, False)]
     assert rows_of(prices.adjacent_week_returns(series, NO_MINIMUM), "ret") == [(104 / 102 - 1,)]

@@ -108,9 +108,8 @@ def test_a_forest_can_learn_from_one_quote_but_not_from_none(spark):
     market = quotes_of(spark, [("ONLY", None, None, 120.0, 10.0)])
     fill_values, settings = valuation.metric_fill_values(market), ForestSettings(n_trees=20)
     assert set(fill_values.values()) == {0.0}
-    assert rows_of(
-        PeForest.train(market, fill_values, settings).predict(market), "predicted_pe"
-    ) == [(12.0,)]
+    forest = PeForest.train(market, fill_values, settings)
+    assert rows_of(forest.predict(market), "predicted_pe") == [(12.0,)]
     with pytest.raises(InputError):
         PeForest.train(market.limit(0), fill_values, settings)
 
