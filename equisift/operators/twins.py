@@ -34,7 +34,7 @@ def twin_series(
     """Pairs of tickers whose last `n_weeks` complete weeks correlate at least this strongly.
 
     Every pair returned is true. A pair right at the threshold is missed with `miss_chance`, and
-    closer pairs far less often. Tickers with identical returns are searched as one series.
+    closer pairs far less often. Copies of a series, at any scale, are searched as one.
     """
     tickers = checkpoint(_unit_vectors(returns, config, n_weeks))
     series = checkpoint(tickers.drop("ticker").dropDuplicates(["series"]))
@@ -94,7 +94,8 @@ def _unit_vectors(returns: DataFrame, config: ScreenConfig, n_weeks: int) -> Dat
         .where(is_finite("length"))
     )
     vector = F.transform("rets", lambda ret: (ret - F.col("mean")) / F.col("length"))
-    digest = F.unhex(F.md5(F.col("rets").cast("string")))
+    # Eleven decimals ignore the last bits, in which a rescaled copy of a price series differs.
+    digest = F.unhex(F.md5(F.transform(vector, lambda x: F.floor(x * 1e11 + 0.5)).cast("string")))
     return tickers.select("ticker", digest.alias("series"), vector.alias("vector"))
 
 

@@ -44,8 +44,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     right_columns = right.columns
     left, right = _salt(left, right, hot_left, left.columns, "_left_block")
     right, left = _salt(right, left, hot_right, right_columns, "_right_block")
-    blocks = ["_left_block", "_right_block"]
-    return left.join(right, [*keys, *blocks]).drop(*blocks)
+    tile = [*keys, "_left_block", "_right_block"]
+    # Small inputs can give a huge result, so a fixed number keeps Spark from merging the tiles.
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = left.repartition(n_tasks, *tile), right.repartition(n_tasks, *tile)
+    return left.join(right.hint("merge"), tile).drop("_left_block", "_right_block")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:

@@ -107,6 +107,24 @@ def test_each_command_stores_its_result(spark, run, tmp_path, line, result):
     assert not read_table(spark, f"{tmp_path}/{result}").isEmpty()
 
 
+def test_training_again_supersedes_the_earlier_model(run, tmp_path, capsys):
+    assert run("train") == run("train") == run("superseded model") == 0
+    assert capsys.readouterr().out.splitlines() == [f"{tmp_path}/model/v0000000001"]
+
+
+def test_listing_files_are_ingested_from_the_input_folder(spark, run, tmp_path):
+    (tmp_path / "bse_map.csv").write_text("ISIN,FinInstrmNm,TckrSymb\nIN1,Abc,abc\n")
+    assert run("ingest-listings", tmp_path) == 0
+    assert rows_of(read_table(spark, f"{tmp_path}/listings"), "ticker") == [("ABC.BO",)]
+
+
+def test_a_stream_catches_up_with_its_feed_and_stops(spark, run, awkward_dir, tmp_path):
+    Inputs(spark, awkward_dir).read("daily_prices").write.parquet(f"{tmp_path}/feed")
+    assert run(f"stream expected-sharpe --run-date 2026-01-01 --feed {tmp_path}/feed") == 0
+    live = read_table(spark, f"{tmp_path}/live/expected-sharpe/2016-01-04_2025-12-31/table")
+    assert_same_rows(live.toArrow(), run_sql(query_sql("stream_expected_sharpe"), awkward_dir))
+
+
 def test_proxy_factors_can_stand_in_for_a_factor_source(spark, run, sample_dir, tmp_path, caplog):
     assert run("build-factors --run-date 2026-01-01", sample_dir) == 0
     proxies = f"factor_returns=table:{tmp_path}/proxy_factors"

@@ -75,6 +75,19 @@ def test_tiling_does_not_change_a_join(spark):
     assert rows_of(tiled_join(left, right, ["key"])) == rows_of(left.join(right, "key"))
 
 
+def test_tiles_stay_in_separate_tasks_even_if_their_inputs_are_tiny(spark):
+    rows = spark.range(40).selectExpr("id", "if(id >= 0, 'hot', 'cold') as key")
+    usual = {
+        "spark.sql.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    with session_settings(spark, usual):
+        pairs = tiled_join(rows, rows.withColumnRenamed("id", "other"), ["key"])
+        loads = Counter(task for (task,) in pairs.select(F.spark_partition_id()).collect())
+    assert sum(loads.values()) == 1600 and max(loads.values()) < 400
+
+
 @pytest.mark.parametrize("key", ["'hot'", "cast(null as string)"])
 def test_one_key_with_all_rows_is_spread_over_tasks(spark, key):
     rows = spark.range(400).selectExpr("id", f"if(id >= 0, {key}, 'cold') as key")
