@@ -8,5 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from equisift import errors
+
 # Task functions travel with their code, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equisift.llm.classifier import DocumentClassifier, train_classifier
+from equisift.llm.decontamination import benchmark_overlap
 from equisift.llm.exact_dedup import exact_duplicates
 from equisift.llm.frames import whole_text
+from equisift.llm.lm_scoring import score_documents
 from equisift.llm.mixing import Mix, Recipe, prose_share
+from equisift.llm.near_dedup import Similarity, near_duplicates
+from equisift.llm.pii import find_personal_data, train_pii_model
+from equisift.llm.pii_patterns import PATTERN_KINDS
+from equisift.llm.quality import Site, quality_scores
 from equisift.llm.sharding import assign_shards
 from equisift.llm.token_files import read_token_files, write_token_files
 from equisift.llm.tokenizing import tokenizer_file
@@ -18,17 +27,38 @@ N_SHARDS = 16
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
+# The same results in DuckDB's SQL, which the tests compare with the queries.
+EXACT_COPIES_SQL = Path(__file__).with_name("exact_copies.sql").read_text()
+BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql").read_text()
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The folder's Parquet table of that name."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def standard_classifier(docs: DataFrame, labels: DataFrame) -> DocumentClassifier:
+    """A classifier for which a good document is one of high quality that is not toxic."""
+    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return train_classifier(docs, labels.select("doc_id", is_good.alias("is_good")))
+
+
+def document_site() -> Site:
+    """Documents have no URL, so the source stands for the host and the language for the path."""
+    return Site(host=F.col("source"), path=F.col("lang"))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the standard mix takes of each document."""
     return Mix(table(spark, sf_dir, "documents"), RECIPE, prose_share()).ledger()
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(table(spark, sf_dir, "documents"), held_out)
+
+
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and describe each document as the files hold it."""
     location = scratch_folder(spark, "tokens")
@@ -38,6 +68,18 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being fit to train on, given its text and its site."""
+    docs = table(spark, sf_dir, "documents")
+    classifier = standard_classifier(docs, table(spark, sf_dir, "labels"))
+    return quality_scores(docs, classifier, document_site())
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 80% of their word pairs."""
+    return near_duplicates(table(spark, sf_dir, "documents"), Similarity(shingle_words=2))
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of identical texts, and the one of them that stays."""
     groups = exact_duplicates(table(spark, sf_dir, "documents"))
@@ -59,3 +101,36 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the pattern matches, and all spans."""
+    docs = table(spark, sf_dir, "documents")
+    matches = F.filter("spans", lambda span: span["by"] == "pattern")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long")
+
+    return find_personal_data(docs, train_pii_model(docs)).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(matches), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, with a digest of the items that it quotes."""
+    docs, benchmark = table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark")
+    return benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
