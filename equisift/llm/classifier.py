@@ -19,13 +19,20 @@ from equisift.llm.frames import materialize, whole_text
 from equisift.llm.words import ALPHANUMERIC, Words, byte_class, extend_fingerprints, split_words
 
 MAX_EXAMPLES = 20_000
-MAX_MARKERS = 256
+MAX_MARKERS = 128
 
 # A marker is a word, or the stem that its inflections share, whose documents are mostly bad, and
 # more so than chance gives any word. Stems are of these lengths; a whole word ends in a space.
 _STEM_BYTES = (4, 5, 6, 7, 8, 32)
 _MARKER_PURITY = 0.8
-_FALSE_MARKER_RISK = 0.05
+
+# The regression gives little weight to a marker that got in by chance, so a few such do no harm.
+_CHANCE_MARKERS = 10
+
+# Good texts may use a stem in passing. A text dwells on one that it repeats at this rate or more.
+_DWELLING_RATE = 0.005
+
+_STEM_COUNTS = "word binary, dwells boolean, n_docs long, n_bad long"
 
 _RIDGE = 0.1
 _NEWTON_STEPS = 25
@@ -38,7 +45,7 @@ _CHARACTERS = tuple(
 
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """Weights for the style features and for the uses of each marker."""
+    """Weights for the style features and for using and for dwelling on each marker."""
 
     markers: tuple[bytes, ...]
     weights: np.ndarray
@@ -84,15 +91,15 @@ def train_classifier(
 
 def _marker_words(examples: DataFrame, bad_share: float) -> tuple[bytes, ...]:
     """The words that most surely mark a bad document, by the Chernoff bound on their purity."""
-    counts = examples.mapInArrow(_count_documents, "word binary, n_docs long, n_bad long")
-    counts = counts.groupBy("word").agg(F.sum("n_docs"), F.sum("n_bad")).toDF(*counts.columns)
+    counts = examples.mapInArrow(_count_documents, _STEM_COUNTS)
+    counts = counts.groupBy("word", "dwells").sum("n_docs", "n_bad").toDF(*counts.columns)
     counts = materialize(counts, "word-counts")
     n_docs, n_bad = F.col("n_docs"), F.col("n_bad")
     surprise = sum(
         F.when(n > 0, n * F.log(n / n_docs / share)).otherwise(0.0)
         for n, share in ((n_bad, bad_share), (n_docs - n_bad, 1 - bad_share))
     )
-    beyond_chance = surprise > log(counts.count() / _FALSE_MARKER_RISK)
+    beyond_chance = surprise > log(counts.count() / _CHANCE_MARKERS)
     markers = counts.where((n_bad >= max(_MARKER_PURITY, bad_share) * n_docs) & beyond_chance)
     chosen = []
     for row in markers.orderBy(-surprise, "word").take(16 * MAX_MARKERS):
@@ -104,16 +111,23 @@ def _marker_words(examples: DataFrame, bad_share: float) -> tuple[bytes, ...]:
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = split_words(batch["text"], ALPHANUMERIC)
-        doc, word, _ = _word_uses(words)
         is_bad = ~batch["is_good"].to_numpy(zero_copy_only=False)
-        for stems in _stems(words.vocabulary):
-            stems = stems.dictionary_encode()
-            pairs = np.sort(doc << 32 | stems.indices.to_numpy()[word])
-            owner, stem = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-            tally = partial(np.bincount, minlength=len(stems.dictionary))
-            counts = {"n_docs": tally(stem), "n_bad": tally(stem[is_bad[owner]])}
-            counts = pa.record_batch({"word": stems.dictionary, **counts})
-            yield counts.filter(pc.not_equal(stems.dictionary, b""))
+        for stems in map(pc.dictionary_encode, _stems(words.vocabulary)):
+            doc, stem, uses = _uses(stems.indices.to_numpy()[words.ids], words.bounds)
+            dwelling = _dwells(uses, np.diff(words.bounds)[doc])
+            for dwells, counted in ((False, uses > 0), (True, dwelling)):
+                used, place = np.unique(stem[counted], return_inverse=True)
+                counts = {
+                    "word": stems.dictionary.take(used),
+                    "dwells": np.full(len(used), dwells),
+                    "n_docs": np.bincount(place),
+                    "n_bad": np.bincount(place[is_bad[doc[counted]]], minlength=len(used)),
+                }
+                yield pa.record_batch(counts).filter(pc.not_equal(counts["word"], b""))
+
+
+def _dwells(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return uses >= np.maximum(2, _DWELLING_RATE * n_words)
 
 
 def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -133,9 +147,9 @@ def _describe(
         yield pa.record_batch({"is_good": batch["is_good"], "features": cells})
 
 
-def _word_uses(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each document's distinct words: the document, the word, and how often it is used there."""
-    pairs, uses = np.unique(owners(words.bounds) << 32 | words.ids, return_counts=True)
+def _uses(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's distinct ids: the document, the id, and how often it is used there."""
+    pairs, uses = np.unique(owners(bounds) << 32 | ids, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, uses
 
 
@@ -144,7 +158,7 @@ def _features(texts: pa.Array, words: Words, markers: Sequence[bytes]) -> np.nda
     data, offsets = unpack(texts)
     n_bytes, n_words = np.maximum(np.diff(offsets), 1), np.maximum(np.diff(words.bounds), 1)
     lengths = pc.binary_length(words.vocabulary).to_numpy()[words.ids]
-    doc, word, uses = _word_uses(words)
+    doc, word, uses = _uses(words.ids, words.bounds)
     top_uses = np.zeros(len(texts), np.int64)
     np.maximum.at(top_uses, doc, uses)
     shares = [
@@ -163,7 +177,8 @@ def _features(texts: pa.Array, words: Words, markers: Sequence[bytes]) -> np.nda
     for stems in _stems(words.vocabulary):
         marker = pc.index_in(stems, pa.array(markers, pa.binary())).fill_null(-1).to_numpy()[word]
         np.add.at(marked, (doc[marker >= 0], marker[marker >= 0]), uses[marker >= 0])
-    return np.hstack([np.column_stack(style), np.minimum(marked, 2)], dtype=np.float32)
+    columns = [np.column_stack(style), marked > 0, _dwells(marked, n_words[:, None])]
+    return np.hstack(columns, dtype=np.float32)
 
 
 def _repeated_triples(words: Words) -> np.ndarray:
