@@ -9,14 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equisift.toolkit.scratch import checkpoint
+
 ROWS_PER_SALT = 500_000
 ROWS_PER_TILE = 2_000
 
-# Bounds the broadcast list of hot keys. A key left off it has under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# A lookup holds a key and a few numbers per row, so this many rows are some tens of megabytes.
+BROADCAST_ROWS = 250_000
+BROADCAST_HOT_KEYS = 100_000
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a stored lookup, and mark it for broadcast if it is within the bound."""
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join skewed rows to a stored lookup: by broadcast if it is small, else by `salted_join`."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
 
 
 def salted_join(
@@ -31,7 +52,7 @@ def salted_join(
     The rows of a hot key are spread by a hash of `spread_by`, columns that tell them apart, so
     a retried task salts them the same way. `how` is an inner join or any kind of left join.
     """
-    rows, lookup = _salt(rows, lookup, _hot_keys(rows, keys, ROWS_PER_SALT), spread_by, "_salt")
+    rows, lookup = _HotKeys(rows, keys, ROWS_PER_SALT).salt(rows, lookup, spread_by, "_salt")
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -40,10 +61,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     Both sides of a hot key are cut into blocks, and each pair of blocks is its own join key.
     """
-    hot_left, hot_right = (_hot_keys(side, keys, ROWS_PER_TILE) for side in (left, right))
+    hot_left, hot_right = (_HotKeys(side, keys, ROWS_PER_TILE) for side in (left, right))
     right_columns = right.columns
-    left, right = _salt(left, right, hot_left, left.columns, "_left_block")
-    right, left = _salt(right, left, hot_right, right_columns, "_right_block")
+    left, right = hot_left.salt(left, right, left.columns, "_left_block")
+    right, left = hot_right.salt(right, left, right_columns, "_right_block")
     tile = [*keys, "_left_block", "_right_block"]
     # Small inputs can give a huge result, so a fixed number keeps Spark from merging the tiles.
     n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -51,29 +72,44 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right.hint("merge"), tile).drop("_left_block", "_right_block")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
-    """The keys with too many rows for one part, and the number of parts that each needs."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-
-
-def _salt(
-    spread: DataFrame, copied: DataFrame, hot: DataFrame, spread_by: Sequence[str], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of one side one salt of its key, and each row of the other side all of them."""
-    keys = hot.columns[:-1]
-    parts = F.coalesce("_parts", F.lit(1))
-    # A null key matches nothing, so its rows may go anywhere.
-    has_null_key = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
-    row_hash = F.xxhash64(F.lit(salt), *spread_by)
-    one_salt = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, parts))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    return (
-        spread.join(F.broadcast(hot), keys, "left").withColumn(salt, one_salt).drop("_parts"),
-        copied.join(F.broadcast(hot), keys, "left").withColumn(salt, every_salt).drop("_parts"),
-    )
+class _HotKeys:
+    """Every key with too many rows for one part, and the number of parts that it needs.
+
+    The hottest are broadcast. Any beyond that bound are joined by a shuffle, which they cannot
+    unbalance, as each holds less than one in `BROADCAST_HOT_KEYS` of the rows.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> None:
+        sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+        self._keys, self._parts = list(keys), checkpoint(sizes.where(F.col("_parts") > 1))
+        self._count = self._parts.count()
+
+    def salt(
+        self, spread: DataFrame, copied: DataFrame, spread_by: Sequence[str], name: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Give each row of one side one salt of its key, and each row of the other all of them."""
+        # A null key matches nothing, so its rows may go anywhere.
+        has_null_key = F.array_contains(F.array(*[F.isnull(key) for key in self._keys]), True)
+        row_hash = F.xxhash64(F.lit(name), *spread_by)
+        (spread, parts), (copied, _) = self._with_parts(spread), self._with_parts(copied)
+        one_salt = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, parts))
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+        return (
+            spread.withColumn(name, one_salt).drop("_parts", "_cooler_parts"),
+            copied.withColumn(name, every_salt).drop("_parts", "_cooler_parts"),
+        )
+
+    def _with_parts(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        if not self._count:
+            return rows, F.lit(1)
+        if self._count <= BROADCAST_HOT_KEYS:
+            parts = F.coalesce("_parts", F.lit(1))
+            return rows.join(F.broadcast(self._parts), self._keys, "left"), parts
+
+        hottest = self._parts.orderBy(F.desc("_parts"), *self._keys).limit(BROADCAST_HOT_KEYS)
+        # Rows that have found their key already take a random route, on which they meet nothing.
+        route = F.when(F.isnull("_parts"), 0).otherwise(F.xxhash64(*rows.columns))
+        rows = rows.join(F.broadcast(hottest), self._keys, "left").withColumn("_route", route)
+        cooler = self._parts.toDF(*self._keys, "_cooler_parts").withColumn("_route", F.lit(0))
+        rows = rows.join(checkpoint(cooler), [*self._keys, "_route"], "left").drop("_route")
+        return rows, F.coalesce("_parts", "_cooler_parts", F.lit(1))

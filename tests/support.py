@@ -65,7 +65,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
     }
-    tiny_limits = mock.patch.multiple(skew, ROWS_PER_SALT=4, ROWS_PER_TILE=2)
+    tiny_limits = mock.patch.multiple(skew, ROWS_PER_SALT=4, ROWS_PER_TILE=2, BROADCAST_ROWS=-1)
     no_broadcast = mock.patch.object(prices, "MAX_BROADCAST_TICKERS", 0)
     with session_settings(spark, settings), tiny_limits, no_broadcast:
         yield
@@ -138,12 +138,15 @@ def by_key(result: DataFrame, key: str = "ticker") -> dict:
     return keyed
 
 
-def run_sql(statement: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables in a folder."""
+def run_sql(statement: str, folder: str, **replaced: str) -> pa.Table:
+    """Run DuckDB SQL over the input tables in a folder, some `replaced` by a query's result."""
     with duckdb.connect() as connection:
         connection.execute("SET enable_progress_bar = false")
         for table in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table, source in replaced.items():
+            connection.execute(f"CREATE TABLE new_{table} AS {source}")
+            connection.execute(f"CREATE OR REPLACE VIEW {table} AS FROM new_{table}")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -3,10 +3,12 @@
 import random
 import statistics
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from equisift.toolkit import skew
 from equisift.toolkit.ranking import medians, number_rows, number_rows_in_groups, top_rows
 from equisift.toolkit.skew import salted_join, tiled_join
 from tests.support import final_plan, frame, rows_of, session_settings
@@ -69,6 +71,15 @@ def test_salting_does_not_change_a_join(spark, how):
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_hot_keys_beyond_the_broadcast_list_are_split_too(spark):
+    rows, lookup = spark.range(600).selectExpr("id", "id % 3 as key"), spark.range(4).toDF("key")
+    with mock.patch.object(skew, "BROADCAST_HOT_KEYS", 1):
+        joined = salted_join(rows, lookup, ["key"], spread_by=["id"])
+    placed = rows_of(joined.withColumn("task", F.spark_partition_id()), "id", "key", "task")
+    assert [row[:2] for row in placed] == [(n, n % 3) for n in range(600)]
+    assert len({row[1:] for row in placed}) == 9
+
+
 def test_tiling_does_not_change_a_join(spark):
     left = frame(spark, SCHEMA, ROWS[:40]).select("key", "id")
     right = frame(spark, SCHEMA, ROWS[30:50] * 2).select("key", "value")
