@@ -23,9 +23,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from equisift.errors import SettingsError
-from equisift.llm.frames import look_up, materialize, whole_text
+from equisift.llm.frames import materialize, whole_text
 from equisift.llm.tool_calls import Schema, canonical_json, read_calls, require_supported
 from equisift.toolkit.ranking import number_rows_in_groups
+from equisift.toolkit.skew import look_up
 
 MESSAGES_PER_RECORD = 2_000
 

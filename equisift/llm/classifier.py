@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equisift.llm.arrays import owners, pack, row_sums, run_starts, text_slices, translate, unpack
+from equisift.llm.arrays import owners, pack, row_sums, text_slices, translate, unpack
 from equisift.llm.frames import materialize, whole_text
 from equisift.llm.words import ALPHANUMERIC, Words, byte_class, extend_fingerprints, split_words
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equisift.llm.arrays import SLICE_BYTES, bounds_of, run_starts, unpack
-from equisift.llm.frames import look_up, materialize
+from equisift.llm.frames import materialize
+from equisift.toolkit.skew import look_up
 
 LINKS_PER_TASK = 1_000_000
 

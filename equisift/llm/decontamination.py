@@ -24,15 +24,9 @@ from pyspark.sql import functions as F
 
 from equisift.errors import SettingsError
 from equisift.llm.arrays import bounds_of, owners, ranges, text_slices
-from equisift.llm.frames import (
-    ROW_KEY_TYPE,
-    look_up,
-    materialize,
-    row_key,
-    whole_text,
-    without_keys,
-)
+from equisift.llm.frames import ROW_KEY_TYPE, materialize, row_key, whole_text, without_keys
 from equisift.llm.words import ALPHANUMERIC, Words, extend_fingerprints, split_words
+from equisift.toolkit.skew import look_up
 
 # 2 ** 26 bits are 8 MB, and let through 1.5% of the other shingles per million in the benchmark.
 SIEVE_BITS = 26

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.toolkit.scratch import scratch_folder
-from equisift.toolkit.skew import salted_join
-
-# A lookup holds a key and a few numbers per row, so this many rows are some tens of megabytes.
-BROADCAST_ROWS = 250_000
+from equisift.toolkit.skew import broadcast_if_small
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -68,24 +63,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a materialized lookup, and mark it for broadcast if it is within the bound."""
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
-
-
-def look_up(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join rows with hot keys to a materialized lookup: broadcast if it is small, else salted."""
-    if lookup.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)
-
-
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `row_key` is not in the column `key`."""
     return _match_keys(docs, keys, "left_anti")

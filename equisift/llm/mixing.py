@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equisift.errors import SettingsError
-from equisift.llm.frames import look_up, materialize, row_key, whole_text
+from equisift.llm.frames import materialize, row_key, whole_text
 from equisift.llm.prefix_sums import PrefixSums
 from equisift.toolkit.ranking import number_rows
+from equisift.toolkit.skew import look_up
 
 LEAST_QUALITY = 1e-9
 

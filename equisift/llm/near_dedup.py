@@ -26,16 +26,9 @@ from pyspark.sql import functions as F
 from equisift.errors import SettingsError
 from equisift.llm.arrays import pack, text_slices, unpack
 from equisift.llm.components import LinkTest, components_within_groups
-from equisift.llm.frames import (
-    ROW_KEY_TYPE,
-    broadcast_if_small,
-    look_up,
-    materialize,
-    one_row_per_keeper,
-    row_key,
-    whole_text,
-)
+from equisift.llm.frames import ROW_KEY_TYPE, materialize, one_row_per_keeper, row_key, whole_text
 from equisift.llm.minmax import band_keys, shingle_sets, signatures
+from equisift.toolkit.skew import broadcast_if_small, look_up
 
 # The chance that a pair right on the threshold is turned away for too little agreement.
 _AGREEMENT_RISK = Fraction(1, 10**7)

@@ -17,14 +17,8 @@ from pyspark.sql import functions as F
 
 from equisift.llm.arrays import text_slices
 from equisift.llm.classifier import DocumentClassifier
-from equisift.llm.frames import (
-    ROW_KEY_TYPE,
-    look_up,
-    materialize,
-    row_key,
-    whole_text,
-    without_keys,
-)
+from equisift.llm.frames import ROW_KEY_TYPE, materialize, row_key, whole_text, without_keys
+from equisift.toolkit.skew import look_up
 
 # A prior counts for at least one document, and for this many if sites do not differ at all.
 _STRONGEST_PRIOR = 1e12

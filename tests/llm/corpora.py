@@ -1,13 +1,11 @@
-"""Made-up corpora for the tests, and the means to treat small ones like large ones."""
+"""Made-up corpora for the tests."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from random import Random
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisift.llm import frames
-from tests.support import as_if_large, frame
+from tests.support import frame
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = "key SIZE shard digest node draw row kept block _salt a.b".split()
@@ -75,10 +72,3 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         for table in ("documents", "benchmark"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return connection.sql(statement).to_arrow_table()
-
-
-@contextmanager
-def without_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Salt and shuffle every join, as for lookups too large to broadcast."""
-    with as_if_large(spark), mock.patch.object(frames, "BROADCAST_ROWS", -1):
-        yield

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from equisift.errors import SettingsError
 from equisift.llm.chat import format_conversations
 from equisift.llm.tool_calls import read_calls, violations
-from tests.llm.corpora import LONG_TEXT, without_broadcasts
-from tests.support import by_key, frame
+from tests.llm.corpora import LONG_TEXT
+from tests.support import as_if_large, by_key, frame
 
 PLAIN = "conv_id long, turn long, role string, text string"
 TURNS = PLAIN + ", tool_calls string, tool_call_id string"
@@ -55,7 +55,7 @@ ROWS = [
 def records(spark):
     clashing = dict.fromkeys(["place", "order", "part"], F.lit(1))
     turns = frame(spark, TURNS, ROWS).withColumns(clashing)
-    with without_broadcasts(spark):
+    with as_if_large(spark):
         return by_key(format_conversations(turns, TOOLS), "conv_id")
 
 

@@ -6,17 +6,8 @@ from unittest import mock
 
 from equisift.llm import decontamination, queries
 from equisift.llm.decontamination import benchmark_overlap, drop_contaminated
-from tests.llm.corpora import (
-    LONG_TEXT,
-    ODD_ROWS,
-    bag,
-    documents,
-    prose,
-    run_sql,
-    without_broadcasts,
-    words_of,
-)
-from tests.support import assert_same_rows, frame
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, run_sql, words_of
+from tests.support import as_if_large, assert_same_rows, frame
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RANDOM = Random(8)
@@ -66,7 +57,7 @@ def benchmark(spark, items):
 
 
 def test_every_occurrence_is_found_even_through_a_full_sieve(spark):
-    with without_broadcasts(spark), mock.patch.object(decontamination, "SIEVE_BITS", 8):
+    with as_if_large(spark), mock.patch.object(decontamination, "SIEVE_BITS", 8):
         result = benchmark_overlap(documents(spark, ROWS), benchmark(spark, ITEMS)).collect()
     found = [(*r[:3], tuple(r.item_ids), tuple(r.spans), r.contaminated) for r in result]
     assert Counter(found) == Counter((doc_id, *by_search(text)) for doc_id, text in ROWS)

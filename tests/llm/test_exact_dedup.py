@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from equisift.llm import queries
 from equisift.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, run_sql, without_broadcasts
-from tests.support import assert_same_rows
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, run_sql
+from tests.support import as_if_large, assert_same_rows
 
 RANDOM = Random(1)
 ROWS = [
@@ -38,7 +38,7 @@ def test_groups_are_of_equal_texts_even_where_digests_collide(spark, digest):
         for ids in ids_by_text().values()
         for doc_id in ids
     )
-    with without_broadcasts(spark):
+    with as_if_large(spark):
         assert bag(exact_duplicates(documents(spark, ROWS), digest).drop("digest")) == expected
 
 

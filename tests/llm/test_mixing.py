@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from equisift.errors import SettingsError
 from equisift.llm.mixing import Mix, Recipe, prose_share
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, without_broadcasts, words_of
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, words_of
+from tests.support import as_if_large
 
 RANDOM = Random(3)
 SOURCES = ["hot"] * 20 + ["B"] * 6 + ["b"] * 5 + ["A", "", "é", "～", "🙂", None, None]
@@ -54,7 +55,7 @@ def test_cycled_weights_are_reshared_and_met(spark):
     recipe = Recipe((5, 2, 1))
     rows = ROWS + [(*row, "odd") for row in ODD_ROWS] + [(1000, None, "no words")]
     names = sorted({source for *_, source in rows} - {None}) + [None]
-    with without_broadcasts(spark):
+    with as_if_large(spark):
         mixed = mix(spark, rows, recipe, prose_share())
         ledger, taken = mixed.ledger().collect(), bag(mixed.documents(), "doc_id", "draw", "`a.b`")
     assert_meets_targets(ledger, rows, dict(zip(names, cycle(recipe.weights))), recipe)

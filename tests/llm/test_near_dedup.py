@@ -12,17 +12,8 @@ from equisift.llm import components, queries
 from equisift.llm.components import connected_components
 from equisift.llm.minmax import shingle_sets, signatures
 from equisift.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
-from tests.llm.corpora import (
-    LONG_TEXT,
-    ODD_ROWS,
-    bag,
-    documents,
-    prose,
-    sample_rows,
-    without_broadcasts,
-    words_of,
-)
-from tests.support import frame
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, sample_rows, words_of
+from tests.support import as_if_large, frame
 
 
 def families():
@@ -78,7 +69,7 @@ def by_all_pairs(rows, width):
 
 
 def test_no_link_is_lost_when_groups_are_cut_into_tiles(spark):
-    with without_broadcasts(spark), mock.patch.object(components, "BLOCK_MEMBERS", 6):
+    with as_if_large(spark), mock.patch.object(components, "BLOCK_MEMBERS", 6):
         result = bag(near_duplicates(documents(spark, ROWS), Similarity(shingle_words=2)))
     assert result == by_all_pairs(ROWS, 2)
 

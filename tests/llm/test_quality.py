@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from equisift.llm import queries
 from equisift.llm.classifier import train_classifier
 from equisift.llm.quality import Site, drop_low_quality, quality_scores
-from tests.llm.corpora import ODD_ROWS, bag, documents, without_broadcasts
-from tests.support import by_key, data_folder, frame
+from tests.llm.corpora import ODD_ROWS, bag, documents
+from tests.support import as_if_large, by_key, data_folder, frame
 
 
 def stated_evidence():
@@ -48,7 +48,7 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(spark):
     sites += [("http://www.good.test/ads/", 300, 0.05), ("http://tiny.test/a/", 1, 0.0)]
     doubtful = [f"http://{site}/x" for site in ("good.test/a", "good.test/ads", "good.test/new")]
     doubtful += ["http://spam.test/new/x", "http://tiny.test/a/x", None]
-    with without_broadcasts(spark):
+    with as_if_large(spark):
         scores = site_scores(spark, sites, doubtful)
     good, bad_path, new_on_good, new_on_spam, tiny, nowhere = (scores[n].quality for n in range(6))
     assert good > 0.8 and new_on_good > 0.6 and bad_path < 0.15 and new_on_spam < 0.35

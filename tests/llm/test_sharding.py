@@ -7,8 +7,8 @@ import pytest
 
 from equisift.errors import SettingsError
 from equisift.llm.sharding import assign_shards, write_shards
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, without_broadcasts
-from tests.support import final_plan
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose
+from tests.support import as_if_large, final_plan
 
 RANDOM = Random(2)
 ROWS = [(n * 7, prose(RANDOM, RANDOM.randint(1, 80)) + "é") for n in range(400)]
@@ -20,7 +20,7 @@ def size_of(text):
 
 @pytest.mark.parametrize("rows", [ROWS, ROWS + ODD_ROWS, ROWS[:3], []], ids=len)
 def test_each_document_joins_the_stretch_that_holds_its_middle(spark, rows):
-    with without_broadcasts(spark):
+    with as_if_large(spark):
         placed = assign_shards(documents(spark, rows), 16).orderBy("shard", "slot").collect()
     assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
     ids = [(row.doc_id is not None, row.doc_id) for row in placed]
