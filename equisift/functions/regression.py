@@ -17,8 +17,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Regressors count as dependent when some mix of them varies by less than this share of their size.
 _DEPENDENT_BELOW = 1e-13
 _PERFECT_FIT_BELOW = 1e-12
-_HUBER_TOLERANCE = 1e-10
-_HUBER_MAX_STEPS = 2000
 
 
 def product_terms(n_variables: int) -> list[tuple[int, int]]:
@@ -32,6 +30,9 @@ def least_squares(sums: np.ndarray, flat: np.ndarray, n_factors: int) -> dict[st
     A row holds the summed `product_terms` of the variables (1, factors..., return). `flat` marks
     the stocks whose returns are all equal; their slopes are exactly zero. Every result is NaN
     for a stock with too few weeks or with linearly dependent factors.
+
+    Returns that barely vary lose their digits in such sums. So sum their deviations from the
+    stock's mean return instead, and add that mean to the intercept.
     """
     size = n_factors + 2
     rows, columns = np.triu_indices(size)
@@ -80,12 +81,16 @@ def least_squares(sums: np.ndarray, flat: np.ndarray, n_factors: int) -> dict[st
 def huber_fit(
     factors: np.ndarray, returns: np.ndarray, cutoff_in_sds: float
 ) -> tuple[float, float, np.ndarray] | None:
-    """Minimise one stock's Huber loss by reweighted least squares.
+    """Minimise one stock's Huber loss, taking the better of a Newton and a reweighting step.
+
+    Reweighting lowers the loss everywhere but at the minimum, which is where the search ends.
+    Newton's step lands on it as soon as the outlying weeks are the right ones.
 
     Returns the cutoff, the loss and the coefficients, or None if the ordinary fit, which sets
     the cutoff, does not exist or leaves no residual.
     """
-    design = np.column_stack([np.ones(len(returns)), factors])
+    design, level = np.column_stack([np.ones(len(returns)), factors]), returns.mean()
+    returns = returns - level
     variables = np.column_stack([design, returns])
     sums = (variables.T @ variables)[np.triu_indices(variables.shape[1])]
     ordinary = least_squares(sums[None], np.array([np.ptp(returns) == 0]), factors.shape[1])
@@ -93,16 +98,22 @@ def huber_fit(
     if not cutoff > 0:
         return None
 
+    def loss(at: np.ndarray) -> float:
+        sizes = np.abs(returns - design @ at)
+        inner = np.minimum(sizes, cutoff)
+        return (inner * (sizes - inner / 2)).sum()
+
+    def improved(at: np.ndarray) -> np.ndarray:
+        residuals = returns - design @ at
+        weights = cutoff / np.maximum(np.abs(residuals), cutoff)
+        pull = design.T @ (weights * residuals)
+        curvatures = ((design.T * share) @ design for share in (weights == 1, weights))
+        return min((at + np.linalg.lstsq(each, pull)[0] for each in curvatures), key=loss)
+
     coefficients = ordinary["coefficients"][0]
-    sizes = np.abs(returns - design @ coefficients)
-    for _ in range(_HUBER_MAX_STEPS):
-        weighted = design.T * (cutoff / np.maximum(sizes, cutoff))
-        coefficients = np.linalg.solve(weighted @ design, weighted @ returns)
-        previous, sizes = sizes, np.abs(returns - design @ coefficients)
-        if np.abs(sizes - previous).max() <= _HUBER_TOLERANCE * cutoff:
-            break
-    inner = np.minimum(sizes, cutoff)
-    return cutoff, (inner * (sizes - inner / 2)).sum(), coefficients
+    while loss(better := improved(coefficients)) < loss(coefficients):
+        coefficients = better
+    return cutoff, loss(coefficients), np.append(coefficients[0] + level, coefficients[1:])
 
 
 def resampled_ratios(
@@ -114,7 +125,7 @@ def resampled_ratios(
     cells = (draws + n * np.arange(n_resamples)[:, None]).ravel()
     counts = np.bincount(cells, minlength=draws.size).reshape(draws.shape).astype(float)
 
-    variables = np.column_stack([np.ones(n), factors, returns])
+    variables = np.column_stack([np.ones(n), factors, returns - np.median(returns)])
     rows, columns = np.triu_indices(variables.shape[1])
     sums = counts @ (variables[:, rows] * variables[:, columns])
     fit = least_squares(sums, np.ptp(returns[draws], axis=1) == 0, factors.shape[1])

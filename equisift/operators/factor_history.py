@@ -31,9 +31,13 @@ def monthly_run_dates(first: date, last: date) -> list[date]:
 
 
 def fits_by_run(
-    bars: DataFrame, factor_returns: DataFrame, run_dates: Sequence[date], config: ScreenConfig
+    bars: DataFrame,
+    factor_returns: DataFrame,
+    run_dates: Sequence[date],
+    config: ScreenConfig,
+    stocks: DataFrame | None = None,
 ) -> DataFrame:
-    """Every ticker's fit on each run date, exactly as a separate run would have found it.
+    """The fit of every ticker, or of `stocks`, as a separate run on each date would have found it.
 
     The prices are read and shuffled once for all runs. A weekly return is the same in every run
     that sees it, and those runs are consecutive, so weeks are first summed by the range of runs
@@ -45,10 +49,12 @@ def fits_by_run(
     span = replace(config, run_date=last, lookback_days=config.lookback_days + (last - first).days)
     # The final join would add this filter to just one of the two branches below. Stating it here
     # keeps their plans equal, so that they share one scan and its shuffles.
-    series = prices.weekly_series(bars.where(F.col("ticker").isNotNull()), span)
+    series = prices.weekly_series(bars.where(F.col("ticker").isNotNull()), span, stocks)
 
     counts = [F.sum(name).alias(name) for name in ("n_closes", "n_returns")]
-    history = _totals_by_run(_history_events(series), ["ticker"], counts, counts, run_dates, config)
+    events = _history_events(series, config)
+    history = _stretches_by_run(events, ["ticker"], counts, run_dates, config)
+    history = history.groupBy("ticker", "run_date").agg(*counts)
     modelled = history.where(prices.has_enough_history(config))
 
     origins = _origins_by_run(factor_returns, run_dates, config)
@@ -57,28 +63,23 @@ def fits_by_run(
     returns = series.where(F.col("ret").isNotNull()).withColumns(
         {"oldest": F.col("previous_trade_date"), "newest": F.greatest("week_end", _resumed_on())}
     )
-    sums = _totals_by_run(
-        factor_model.align_factors(returns, factor_weeks, config),
-        ["ticker", "origin"],
-        factor_model.regression_sums(config.factors),
-        factor_model.merged_regression_sums(config.factors),
-        run_dates,
-        config,
-    )
+    aligned, keys = factor_model.align_factors(returns, factor_weeks, config), ["ticker", "origin"]
+    aggregates = factor_model.regression_sums(config.factors)
+    stretches = _stretches_by_run(aligned, keys, aggregates, run_dates, config)
+    sums = factor_model.merge_regression_sums(stretches, [*keys, "run_date"], config.factors)
     origin_of = F.create_map(*[F.lit(item) for pair in origins.items() for item in pair])
     sums = sums.where(F.col("origin") == origin_of[F.col("run_date")])
     return factor_model.solve_fits(sums, config).join(modelled, ["ticker", "run_date"])
 
 
-def _totals_by_run(
+def _stretches_by_run(
     rows: DataFrame,
     keys: Sequence[str],
     aggregates: Sequence[Column],
-    merges: Sequence[Column],
     run_dates: Sequence[date],
     config: ScreenConfig,
 ) -> DataFrame:
-    """Per key and `run_date`, aggregate the rows with `oldest` and `newest` in its lookback."""
+    """Per key and `run_date`, a few aggregates of the rows whose days are all in its lookback."""
     eve_of_first_run = F.lit(min(run_dates) - timedelta(days=1))
     expiry = F.least(F.date_add("oldest", config.lookback_days), F.lit(max(run_dates)))
     return (
@@ -88,8 +89,7 @@ def _totals_by_run(
         .groupBy(*keys, "first_run", "last_run")
         .agg(*aggregates)
         .withColumn("run", F.explode(F.sequence("first_run", "last_run")))
-        .groupBy(*keys, month_start(F.col("run")).alias("run_date"))
-        .agg(*merges)
+        .withColumn("run_date", month_start(F.col("run")))
     )
 
 
@@ -98,20 +98,25 @@ def _resumed_on() -> Column:
     return F.date_sub("traded_week", F.length(F.bin("day_mask")) - 1)
 
 
-def _history_events(series: DataFrame) -> DataFrame:
-    """One row per daily close and per weekly return, with the days a run must cover to see it."""
-    days_back = F.col("days_back")
-    is_return = days_back.isNull()
-    is_close = F.col("close_price").isNotNull() & (F.bit_get("day_mask", days_back) == 1)
-    day = F.date_sub("traded_week", days_back)
+def _history_events(series: DataFrame, config: ScreenConfig) -> DataFrame:
+    """Weekly returns and daily closes, with the `oldest` and `newest` day that each needs seen.
+
+    A week's closes are counted together, unless some run's lookback starts or ends among them.
+    """
+    friday, days = F.col("traded_week"), F.col("days")
+    is_split = F.least(F.day(friday), F.day(F.date_add(friday, config.lookback_days))) < 7
+    whole_week, each_day = F.lit([None, 0b1111111]), F.lit([None, *(1 << n for n in range(7))])
+    is_return, n_closes = days.isNull(), F.bit_count(days.bitwiseAND(F.col("day_mask")))
+    has_closes = F.col("close_price").isNotNull() & (n_closes > 0)
+    day = F.date_sub(friday, F.length(F.bin(days)) - 1)
     return (
-        series.withColumn("days_back", F.explode(F.lit([None, *range(7)])))
-        .where(F.when(is_return, F.col("ret").isNotNull()).otherwise(is_close))
+        series.withColumn("days", F.explode(F.when(is_split, each_day).otherwise(whole_week)))
+        .where(F.when(is_return, F.col("ret").isNotNull()).otherwise(has_closes))
         .select(
             "ticker",
             F.when(is_return, F.col("previous_trade_date")).otherwise(day).alias("oldest"),
             F.when(is_return, _resumed_on()).otherwise(day).alias("newest"),
-            (~is_return).cast("int").alias("n_closes"),
+            F.zeroifnull(n_closes).alias("n_closes"),
             is_return.cast("int").alias("n_returns"),
         )
     )
@@ -144,8 +149,7 @@ def backtest(
     flagged = picks.select("run_date", "ticker", F.lit(True).alias("picked"))
     pick_return = F.when(F.col("picked"), F.col("ret"))
     totals = (
-        _holding_returns(bars, run_dates)
-        .join(universe, "ticker", "left_semi")
+        _holding_returns(universe, bars, run_dates)
         .join(flagged, ["run_date", "ticker"], "left")
         .groupBy("run_date")
         .agg(
@@ -161,12 +165,13 @@ def backtest(
     return runs.join(totals, "run_date", "left").fillna(0, ["n_universe", "n_picks"])
 
 
-def _holding_returns(bars: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """The return from each run date to the next of every ticker that could be bought on it."""
+def _holding_returns(stocks: DataFrame, bars: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """The return from each run date to the next of every stock that could be bought on it."""
     day = F.col("trade_date")
     first_day = min(run_dates) - timedelta(days=MAX_ENTRY_AGE_DAYS)
     needed = bars.where((day >= first_day) & (day < next_month(max(run_dates))))
-    entries = prices.last_bars(needed, F.date_add(F.last_day(day), 1).alias("run_date"))
+    next_run = F.date_add(F.last_day(day), 1).alias("run_date")
+    entries = prices.reduce_bars_of(stocks, needed, lambda own: prices.last_bars(own, next_run))
 
     in_order = Window.partitionBy("ticker").orderBy("run_date")
     traded_again = F.lead("run_date").over(in_order) == F.add_months("run_date", 1)

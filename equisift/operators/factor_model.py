@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import WEEKS_PER_YEAR, ScreenConfig
@@ -46,11 +46,13 @@ def select_factors(factor_returns: DataFrame, config: ScreenConfig) -> DataFrame
 
     The sources are never mixed week by week.
     """
-    origin = PRIMARY
-    if factor_returns.where(config.in_lookback("week_end") & (F.col("origin") == origin)).isEmpty():
-        log.warning("No primary factors for the run of %s: using the fallback", config.run_date)
-        origin = FALLBACK
-    return usable_factor_weeks(factor_returns.where(F.col("origin") == origin), config)
+    known = factor_returns.where(config.in_lookback("week_end"))
+    primary, fallback = (known.where(F.col("origin") == origin) for origin in (PRIMARY, FALLBACK))
+    if not primary.isEmpty():
+        return usable_factor_weeks(primary, config)
+    remedy = "there is no fallback either" if fallback.isEmpty() else "using the fallback"
+    log.warning("No primary factors for the run of %s: %s", config.run_date, remedy)
+    return usable_factor_weeks(fallback, config)
 
 
 def align_factors(
@@ -61,26 +63,61 @@ def align_factors(
     return returns.withColumn("excess_ret", excess).join(F.broadcast(factor_weeks), "week_end", how)
 
 
-def _products(factors: Sequence[str]) -> dict[str, str]:
-    """The name and SQL of each product that a regression on these factors needs summed."""
-    variables = ["one", *factors, "excess_ret"]
-    operands = ["if(excess_ret is null, 0d, 1d)", *variables[1:]]
+def _factor_products(factors: Sequence[str]) -> dict[str, str]:
+    """The name and SQL of each product of two factors, or of one and the constant."""
+    variables = ["one", *factors]
+    operands = ["if(excess_ret is null, 0d, 1d)", *factors]
     return {
         f"sum_{variables[i]}_{variables[j]}": f"{operands[i]} * {operands[j]}"
         for i, j in product_terms(len(variables))
     }
 
 
+def _sum_names(factors: Sequence[str]) -> list[str]:
+    """The sums in the order of `least_squares`. `deviation` is the return less its mean."""
+    variables = ["one", *factors, "deviation"]
+    return [f"sum_{variables[i]}_{variables[j]}" for i, j in product_terms(len(variables))]
+
+
 def regression_sums(factors: Sequence[str]) -> list[Column]:
-    """Aggregates over aligned returns that hold all a regression needs to know about them."""
-    sums = [F.expr(f"sum({product}) as {name}") for name, product in _products(factors).items()]
-    return [*sums, F.min("excess_ret").alias("lowest"), F.max("excess_ret").alias("highest")]
+    """Aggregates over aligned returns that hold all a regression needs to know about them.
+
+    Those of the return are kept around its running mean, so that no digits cancel later.
+    """
+    aggregates = {
+        **{name: f"sum({product})" for name, product in _factor_products(factors).items()},
+        **{f"sum_{name}_deviation": f"regr_sxy(excess_ret, {name})" for name in factors},
+        "sum_one_deviation": "0d",
+        "sum_deviation_deviation": "regr_syy(excess_ret, excess_ret)",
+        "level": "avg(excess_ret)",
+        "lowest": "min(excess_ret)",
+        "highest": "max(excess_ret)",
+    }
+    return [F.expr(f"{aggregate} as {name}") for name, aggregate in aggregates.items()]
 
 
-def merged_regression_sums(factors: Sequence[str]) -> list[Column]:
-    """Aggregates that combine the `regression_sums` of separate stretches of weeks."""
-    sums = [F.expr(f"sum({name}) as {name}") for name in _products(factors)]
-    return [*sums, F.min("lowest").alias("lowest"), F.max("highest").alias("highest")]
+def merge_regression_sums(
+    stretches: DataFrame, keys: Sequence[str], factors: Sequence[str]
+) -> DataFrame:
+    """Combine, per key, the `regression_sums` of a few separate stretches of weeks.
+
+    Each stretch's deviations are moved to the common mean (Chan, Golub and LeVeque, 1979).
+    """
+    group, n_weeks = Window.partitionBy(*keys), F.col("sum_one_one")
+    common = F.sum(n_weeks * F.col("level")).over(group) / F.sum(n_weeks).over(group)
+    aggregates = {
+        **{name: f"sum({name})" for name in _factor_products(factors)},
+        **{
+            f"sum_{name}_deviation": f"sum(sum_{name}_deviation + sum_one_{name} * gap)"
+            for name in ("one", *factors)
+        },
+        "sum_deviation_deviation": "sum(sum_deviation_deviation + sum_one_one * gap * gap)",
+        "level": "min(common)",
+        "lowest": "min(lowest)",
+        "highest": "max(highest)",
+    }
+    moved = stretches.withColumn("common", common).withColumn("gap", F.expr("level - common"))
+    return moved.groupBy(*keys).agg(*[F.expr(f"{a} as {name}") for name, a in aggregates.items()])
 
 
 def _solution(factors: Sequence[str]) -> Column:
@@ -91,14 +128,15 @@ def _solution(factors: Sequence[str]) -> Column:
     columns = [*coefficients, *(f"{name}_error" for name in coefficients), *scalars]
 
     @F.pandas_udf(", ".join(f"{name} double" for name in columns))
-    def solve(sums: pd.DataFrame, flat: pd.Series) -> pd.DataFrame:
+    def solve(sums: pd.DataFrame, flat: pd.Series, level: pd.Series) -> pd.DataFrame:
         fit = least_squares(sums.to_numpy(float), flat.to_numpy(bool), n_factors)
+        fit["coefficients"][:, 0] += level.to_numpy(float)
         parts = [fit[name] for name in ["coefficients", "standard_errors", *scalars]]
         return pd.DataFrame(np.column_stack(parts), columns=columns)
 
     # The result is deterministic; the flag only stops Spark from repeating the call in filters.
     once = solve.asNondeterministic()
-    return once(F.struct(*_products(factors)), F.equal_null("lowest", "highest"))
+    return once(F.struct(*_sum_names(factors)), F.equal_null("lowest", "highest"), "level")
 
 
 def _expectations(fit: Column, config: ScreenConfig) -> dict[str, Column]:
@@ -120,7 +158,7 @@ def solve_fits(sums: DataFrame, config: ScreenConfig) -> DataFrame:
     and `expected_sharpe`. All but `n_obs` are null with fewer weeks than factors plus two, or
     with linearly dependent factors. Returns that are all equal have no Sharpe ratio.
     """
-    spent = {*_products(config.factors), "lowest", "highest"}
+    spent = {*_sum_names(config.factors), "level", "lowest", "highest"}
     expectations = _expectations(F.col("fit"), config)
     return sums.withColumn("fit", _solution(config.factors)).select(
         *[name for name in sums.columns if name not in spent],

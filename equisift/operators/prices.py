@@ -7,6 +7,8 @@ the rows of a ticker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +38,38 @@ def last_bars(bars: DataFrame, *period: Column | str, **aggregates: Column) -> D
     )
 
 
-def daily_closes(bars: DataFrame) -> DataFrame:
-    """One row (ticker, trade_date, close_price, fetched_at) per ticker and day with a close."""
-    return last_bars(bars, "trade_date")
+def daily_closes(bars: DataFrame, config: ScreenConfig | None = None) -> DataFrame:
+    """(ticker, trade_date, close_price, fetched_at) per day with a close, ever or in a lookback."""
+    return last_bars(bars.where(config.in_lookback("trade_date")) if config else bars, "trade_date")
+
+
+def reduce_bars_of(
+    stocks: DataFrame, bars: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Reduce the bars to one row per ticker and period, for the tickers of `stocks` alone.
+
+    A short list is broadcast to filter the raw bars. A long one is shuffled to meet the reduced
+    rows, in which no ticker is hot.
+    """
+    tickers = stocks.select("ticker")
+    if tickers.count() <= MAX_BROADCAST_TICKERS:
+        return reduce(bars.join(F.broadcast(tickers), "ticker", "semi"))
+    return reduce(bars).join(tickers, "ticker", "semi")
+
+
+def with_entry_close(picks: DataFrame, closes: DataFrame) -> DataFrame:
+    """Add to each (run_date, ticker) its last close before the run: `entry_date`, `entry_close`.
+
+    Picks and closes are sorted into one line per ticker, so neither is repeated for the other.
+    """
+    bar = F.expr("struct(trade_date AS entry_date, close_price AS entry_close)")
+    events = picks.withColumn("trade_date", F.col("run_date")).unionByName(
+        closes.select("ticker", "trade_date", bar.alias("bar")), allowMissingColumns=True
+    )
+    earlier = Window.partitionBy("ticker").orderBy("trade_date", F.isnull("run_date"))
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = events.withColumn("entry", F.last("bar", ignorenulls=True).over(earlier))
+    return events.where(F.isnull("bar")).select(*picks.columns, "entry.*")
 
 
 def traded_weeks(bars: DataFrame) -> DataFrame:
@@ -93,18 +124,9 @@ def fill_weeks(traded: DataFrame) -> DataFrame:
 def weekly_series(
     bars: DataFrame, config: ScreenConfig, stocks: DataFrame | None = None
 ) -> DataFrame:
-    """`fill_weeks` over the lookback: the common source of all weekly figures.
-
-    Given `stocks`, only their tickers are kept. A short list is broadcast to filter the raw bars;
-    a long one is shuffled to meet the weekly rows, in which no ticker is hot.
-    """
+    """`fill_weeks` over the lookback, of all tickers or of `stocks`: the weekly figures' source."""
     bars = bars.where(config.in_lookback("trade_date"))
-    if stocks is None:
-        traded = traded_weeks(bars)
-    elif stocks.count() <= MAX_BROADCAST_TICKERS:
-        traded = traded_weeks(bars.join(F.broadcast(stocks.select("ticker")), "ticker", "semi"))
-    else:
-        traded = traded_weeks(bars).join(stocks, "ticker", "semi")
+    traded = traded_weeks(bars) if stocks is None else reduce_bars_of(stocks, bars, traded_weeks)
     return fill_weeks(traded)
 
 

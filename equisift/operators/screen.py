@@ -45,7 +45,8 @@ def ticker_metrics(
         )
     )
     figures = ["price_perf_3yr", "n_obs", "expected_sharpe", "expected_return", *extra]
-    return solve_fits(sums, config).select(*keys, *figures)
+    risks = [*(f"beta_{name}" for name in config.factors), "residual_sd"]
+    return solve_fits(sums, config).select(*keys, *figures, *risks)
 
 
 def price_warnings(series: DataFrame, factor_weeks: DataFrame, config: ScreenConfig) -> DataFrame:
