@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.errors import InputError
-from equisift.functions.numbers import finite_or_null
+from equisift.functions.numbers import clip, finite_or_null
 from equisift.sources.versions import current_version, new_version
 from equisift.toolkit.concurrency import side_by_side
+from equisift.toolkit.ranking import number_rows
 from equisift.toolkit.scratch import checkpoint
 
 _ROWS_PER_TASK = 25_000
@@ -32,29 +33,6 @@ class ForestSettings:
     seed: int = 42
 
 
-class _LazyTreesModel(RandomForestRegressionModel):
-    """PySpark's model wraps each tree in Python as it is created, which takes seconds per fit.
-
-    That happens because it evaluates cached properties while listing its parameters, so a plain
-    property puts the work off until someone asks for the trees.
-    """
-
-    @property
-    def trees(self):
-        return super().trees
-
-    @classmethod
-    def load(cls, path: str) -> _LazyTreesModel:
-        model = cls(RandomForestRegressionModel.read()._jread.load(path))
-        model._transfer_params_from_java()
-        return model
-
-
-class _Regressor(RandomForestRegressor):
-    def _create_model(self, java_model) -> RandomForestRegressionModel:
-        return _LazyTreesModel(java_model)
-
-
 def _feature_vector(fill_values: Mapping[str, float]) -> Column:
     filled = [F.coalesce(finite_or_null(name), F.lit(fill)) for name, fill in fill_values.items()]
     return array_to_vector(F.array(*filled))
@@ -62,10 +40,15 @@ def _feature_vector(fill_values: Mapping[str, float]) -> Column:
 
 @dataclass(frozen=True)
 class PeForest:
-    """A trained forest. `fill_values` lists its features, each with the value for a gap in it."""
+    """A trained forest. `fill_values` lists its features, each with the value for a gap in it.
+
+    The trees predict how far a P/E lies above the lowest in `label_range`. So a tree whose
+    resample of a few rows happens to be empty, and which predicts zero, stays within the range.
+    """
 
     trees: RandomForestRegressionModel
     fill_values: Mapping[str, float]
+    label_range: tuple[float, float]
 
     @classmethod
     def train(
@@ -75,37 +58,38 @@ class PeForest:
         settings: ForestSettings = ForestSettings(),
     ) -> PeForest:
         """Learn `actual_pe`. The same rows give the same forest, however they are partitioned."""
-        n_rows = labelled.count()
+        label = F.col("actual_pe")
+        n_rows, *label_range = labelled.agg(F.count("*"), F.min(label), F.max(label)).first()
         if n_rows == 0:
             raise InputError("no quote has the positive price and earnings that training needs")
         # The bootstrap draws per partition, so the layout has to follow from the data alone.
         n_tasks = max(_MIN_TRAINING_TASKS, math.ceil(n_rows / _ROWS_PER_TASK))
         laid_out = labelled.repartition(n_tasks, "ticker").sortWithinPartitions("ticker")
-        regressor = _Regressor(
-            labelCol="actual_pe",
+        regressor = RandomForestRegressor(
+            labelCol="_label",
             featuresCol="_features",
             predictionCol="predicted_pe",
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf,
             seed=settings.seed,
-            # A resample of a handful of rows can be empty, and its tree would predict zero.
-            bootstrap=n_rows >= 20,
         )
-        rows = laid_out.select("actual_pe", _feature_vector(fill_values).alias("_features"))
-        return cls(regressor.fit(rows), dict(fill_values))
+        rows = laid_out.select(label - label_range[0], _feature_vector(fill_values))
+        trees = regressor.fit(rows.toDF("_label", "_features"))
+        return cls(trees, dict(fill_values), tuple(label_range))
 
     def predict(self, quotes: DataFrame) -> DataFrame:
-        """Add `predicted_pe`, which is never null."""
+        """Add `predicted_pe`, which is never null and lies within the range of the labels."""
         if missing := [name for name in self.fill_values if name not in quotes.columns]:
             raise InputError(f"the valuation model needs the feature {', '.join(missing)}")
         vectors = quotes.withColumn("_features", _feature_vector(self.fill_values))
-        return self.trees.transform(vectors).drop("_features")
+        predicted = clip(F.col("predicted_pe") + self.label_range[0], *self.label_range)
+        return self.trees.transform(vectors).withColumn("predicted_pe", predicted).drop("_features")
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Make this the current model at a location, with its features and fill values."""
         notes = {"features": list(self.fill_values), "fill_values": list(self.fill_values.values())}
-        with new_version(spark, location, **notes) as version:
+        with new_version(spark, location, **notes, label_range=self.label_range) as version:
             self.trees.save(f"{version.path}/trees")
 
     @classmethod
@@ -115,12 +99,14 @@ class PeForest:
         if version is None:
             return None
         fill_values = dict(zip(version.notes["features"], version.notes["fill_values"]))
-        return cls(_LazyTreesModel.load(f"{version.path}/trees"), fill_values)
+        trees = RandomForestRegressionModel.load(f"{version.path}/trees")
+        return cls(trees, fill_values, tuple(version.notes.get("label_range", (0.0, math.inf))))
 
 
-def fold_of_ticker(n_folds: int) -> Column:
-    """A fold from 1 that depends on nothing but the ticker's name."""
-    return (F.pmod(F.xxhash64("ticker"), F.lit(n_folds)) + 1).cast("int")
+def deal_folds(labelled: DataFrame, n_folds: int) -> DataFrame:
+    """Add `fold`, dealt out from 1 in the order of a hash of the ticker, so folds are even."""
+    ranked = number_rows(labelled, [F.xxhash64("ticker"), "ticker"], "fold")
+    return ranked.withColumn("fold", ((F.col("fold") - 1) % n_folds + 1).cast("int"))
 
 
 def absolute_error(prediction: Column | float | None = None) -> Column:
@@ -135,7 +121,9 @@ def out_of_fold_predictions(
     n_folds: int = 3,
 ) -> DataFrame:
     """For each setting, every ticker's P/E as predicted by a forest that never saw its fold."""
-    folded = labelled.withColumn("fold", fold_of_ticker(n_folds))
+    folded = deal_folds(labelled, n_folds)
+    if folded.count() < 2:
+        raise InputError("cross-validation needs two quotes with a positive price and earnings")
 
     def predict_fold(settings: ForestSettings, fold: int) -> DataFrame:
         forest = PeForest.train(folded.where(F.col("fold") != fold), fill_values, settings)

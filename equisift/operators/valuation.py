@@ -12,7 +12,7 @@ from equisift.functions.numbers import exceeds, finite_or_null, percent_above
 from equisift.functions.text import empty_to_null
 from equisift.toolkit.ranking import medians
 from equisift.toolkit.scratch import checkpoint
-from equisift.toolkit.skew import salted_join
+from equisift.toolkit.skew import look_up
 
 # Return on capital and margin in percent; debt, reserves and assets in crore.
 OPERATING_METRICS = ("roce", "margin", "debt", "reserves", "assets")
@@ -75,7 +75,7 @@ def sector_median_pe(market: DataFrame) -> Appraiser:
     """A `ValuationModel` that anyone can audit: the median P/E of the stock's sector."""
     multiples = medians(market, ["sector"], ["actual_pe"], row_key="ticker")
     multiples = checkpoint(multiples.withColumnRenamed("actual_pe", "predicted_pe"))
-    return lambda stocks: salted_join(stocks, multiples, ["sector"], ["ticker"], how="left")
+    return lambda stocks: look_up(stocks, multiples, ["sector"], ["ticker"], how="left")
 
 
 def with_fair_value(predicted: DataFrame, config: ScreenConfig) -> DataFrame:

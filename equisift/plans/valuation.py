@@ -15,7 +15,7 @@ from equisift.operators.pe_forest import (
     ForestSettings,
     PeForest,
     absolute_error,
-    fold_of_ticker,
+    deal_folds,
     out_of_fold_predictions,
 )
 from equisift.sources.inputs import Inputs
@@ -49,10 +49,14 @@ def train_forest(
 ) -> Training:
     """Train on the latest quotes of about four tickers in five, check on the rest, and save."""
     held_out = F.col("held_out")
-    labelled = valuation.profitable(market)
-    labelled = labelled.withColumn("held_out", fold_of_ticker(HELD_OUT_ONE_IN) == 1)
+    labelled, fill_values = side_by_side(
+        market.sparkSession,
+        lambda: deal_folds(valuation.profitable(market), HELD_OUT_ONE_IN),
+        lambda: valuation.metric_fill_values(market),
+    )
+    labelled = labelled.withColumn("held_out", F.col("fold") == HELD_OUT_ONE_IN)
     training = labelled.where(~held_out)
-    forest = PeForest.train(training, valuation.metric_fill_values(market), settings)
+    forest = PeForest.train(training, fill_values, settings)
     predicted = forest.predict(labelled).select("ticker", "actual_pe", "held_out", "predicted_pe")
     _, predictions, mean_label = side_by_side(
         market.sparkSession,

@@ -13,7 +13,7 @@ from equisift.operators.pe_forest import (
     ForestSettings,
     PeForest,
     explain_predictions,
-    fold_of_ticker,
+    out_of_fold_predictions,
 )
 from equisift.operators.valuation import OPERATING_METRICS
 from equisift.plans.screen import Screen, run_monthly_screen, write_valuations
@@ -83,7 +83,8 @@ def test_the_forest_beats_the_mean_on_held_out_tickers(training):
 
 
 def test_neither_held_out_labels_nor_partitioning_affect_the_forest(market, training, tmp_path):
-    spoiled = F.when(fold_of_ticker(5) == 1, F.col("actual_pe") * 100).otherwise(F.col("actual_pe"))
+    held_out = [row.ticker for row in training.predictions.where("held_out").collect()]
+    spoiled = F.col("actual_pe") * F.when(F.col("ticker").isin(held_out), 100).otherwise(1)
     other = train_forest(market.withColumn("actual_pe", spoiled).repartition(7), str(tmp_path))
     columns = "ticker", "predicted_pe"
     assert dict(rows_of(other.predictions, *columns)) == dict(
@@ -112,6 +113,19 @@ def test_a_forest_can_learn_from_one_quote_but_not_from_none(spark):
     assert rows_of(forest.predict(market), "predicted_pe") == [(12.0,)]
     with pytest.raises(InputError):
         PeForest.train(market.limit(0), fill_values, settings)
+    with pytest.raises(InputError, match="needs two quotes"):
+        out_of_fold_predictions(market, fill_values, [settings])
+
+
+@pytest.mark.parametrize("n_tickers", [1, 2, 19, 20])
+def test_a_few_tickers_train_by_the_same_method_as_many(spark, tmp_path, n_tickers):
+    quotes = [(f"T{n}", None, None, 100.0 + n, 1.0, float(n)) for n in range(n_tickers)]
+    trained = train_forest(quotes_of(spark, quotes), str(tmp_path), ForestSettings(n_trees=10))
+    rows = trained.predictions.toPandas()
+    labels = rows.actual_pe[~rows.held_out]
+    assert (len(rows), rows.held_out.sum()) == (n_tickers, n_tickers // 5)
+    assert trained.forest.trees.getBootstrap()
+    assert rows.predicted_pe.between(labels.min(), labels.max()).all()
 
 
 def test_the_monthly_run_publishes_the_candidates_that_the_saved_forest_finds_cheap(
