@@ -15,8 +15,6 @@ from equisift.toolkit.scratch import checkpoint
 # Price spikes give absurd betas; clipping them stops such stocks from claiming styles of their own.
 MAX_ABS_BETA = 3.0
 
-_MAX_STARTS = 10
-
 
 def cluster_styles(
     fits: DataFrame, config: ScreenConfig, n_styles: int = 8, min_obs: int = WEEKS_PER_YEAR
@@ -32,7 +30,23 @@ def cluster_styles(
             "ticker", *[clip(beta, -MAX_ABS_BETA, MAX_ABS_BETA).alias(beta) for beta in betas]
         )
     )
-    labelled = _label(points, betas, n_styles)
+    distinct = points.select(*betas).distinct()
+    if distinct.count() <= n_styles:
+        styles = top_rows(distinct, [], betas, n_styles, "style_id")
+        styles = styles.withColumn("style_id", F.col("style_id").cast("int"))
+        return _around_centres(points.join(styles, betas), betas)
+
+    # K-means can end with an empty group. The point farthest from its centre then starts one.
+    labelled, n_filled = _k_means(points, betas, n_styles)
+    for style_id in range(n_filled + 1, n_styles + 1):
+        members, _ = _around_centres(labelled, betas)
+        farthest = members.orderBy(F.desc("distance"), "ticker").select(*betas).first()
+        moved = F.when(F.array(*betas) == F.lit(list(farthest)), style_id)
+        labelled = labelled.withColumn("style_id", F.coalesce(moved, "style_id"))
+    return _around_centres(labelled, betas)
+
+
+def _around_centres(labelled: DataFrame, betas: list[str]) -> tuple[DataFrame, DataFrame]:
     centres = checkpoint(
         labelled.groupBy("style_id").agg(
             F.count("*").alias("n_stocks"), *[F.avg(beta).alias(beta) for beta in betas]
@@ -45,19 +59,10 @@ def cluster_styles(
     return members.select("ticker", *betas, "style_id", distance.alias("distance")), centres
 
 
-def _label(points: DataFrame, betas: list[str], n_styles: int) -> DataFrame:
-    distinct = points.select(*betas).distinct()
-    if distinct.count() <= n_styles:
-        styles = top_rows(distinct, [], betas, n_styles, "style_id")
-        return points.join(styles, betas).withColumn("style_id", F.col("style_id").cast("int"))
-
+def _k_means(points: DataFrame, betas: list[str], n_styles: int) -> tuple[DataFrame, int]:
+    """The points with a `style_id` that counts the groups that are not empty, and their number."""
     vectors = points.withColumn("features", array_to_vector(F.array(*betas)))
-    # On rare starts k-means ends with an empty cluster; a more thorough start fills them all.
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=n_styles, seed=seed, initSteps=2 + seed, maxIter=200).fit(vectors)
-        sizes = model.summary.clusterSizes
-        if all(sizes):
-            break
-    filled = F.lit([cluster for cluster, size in enumerate(sizes) if size])
-    style_id = F.array_position(filled, F.col("prediction")).cast("int")
-    return model.transform(vectors).select(*points.columns, style_id.alias("style_id"))
+    model = KMeans(k=n_styles, seed=0, maxIter=200).fit(vectors)
+    filled = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
+    style_id = F.array_position(F.lit(filled), F.col("prediction")).cast("int").alias("style_id")
+    return model.transform(vectors).select(*points.columns, style_id), len(filled)

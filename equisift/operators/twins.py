@@ -8,6 +8,7 @@ the same buckets. Only series that share a bucket are compared, and they are com
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from datetime import timedelta
 
 import numpy as np
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from equisift.config import WEEKS_PER_YEAR, ScreenConfig
 from equisift.functions.numbers import is_finite
 from equisift.toolkit.scratch import checkpoint
-from equisift.toolkit.skew import tiled_join
+from equisift.toolkit.skew import salted_join, tiled_join
 
-# How often one hyperplane puts two ordinary stocks, which share the market's moves, on one side.
-_ORDINARY_AGREEMENT = 0.62
+# The band lengths to choose from, and the trial bands on which their collisions are counted.
+_BAND_BITS = range(8, 63, 3)
+_TRIAL_BANDS = 6
+_TRIAL_SERIES = 100_000
 
 
 def twin_series(
@@ -38,30 +41,21 @@ def twin_series(
     """
     tickers = checkpoint(_unit_vectors(returns, config, n_weeks))
     series = checkpoint(tickers.drop("ticker").dropDuplicates(["series"]))
-    n_bits, n_bands = band_layout(series.count(), min_correlation, miss_chance)
-    buckets = checkpoint(_buckets(series, n_weeks, n_bits, n_bands))
-
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.withColumnsRenamed({c: f"{c}_{suffix}" for c in ("series", "vector", "ticker")})
+    pairs = candidate_pairs(series, n_weeks, min_correlation, miss_chance)
+    for own, other in ("ab", "ba"):
+        pairs = salted_join(pairs, _side(series, own), [f"series_{own}"], [f"series_{other}"])
 
     dot_product = F.expr(" + ".join(f"vector_a[{i}] * vector_b[{i}]" for i in range(n_weeks)))
-    similar = (
-        tiled_join(side(buckets, "a"), side(buckets, "b"), ["band", "bucket"])
-        .where(F.col("series_a") < F.col("series_b"))
-        .select("series_a", "series_b")
-        .distinct()
-        .join(side(series, "a"), "series_a")
-        .join(side(series, "b"), "series_b")
-        .select("series_a", "series_b", F.least(dot_product, F.lit(1.0)).alias("correlation"))
-        .where(F.col("correlation") >= min_correlation)
-    )
+    correlation = F.least(dot_product, F.lit(1.0)).alias("correlation")
+    similar = pairs.select("series_a", "series_b", correlation)
+    similar = similar.where(F.col("correlation") >= min_correlation)
     members = tickers.select("series", "ticker")
     shared = members.groupBy("series").count().where(F.col("count") > 1)
     matches = checkpoint(similar.union(shared.select("series", "series", F.lit(1.0))))
 
-    half_named = checkpoint(tiled_join(matches, side(members, "a"), ["series_a"]))
+    half_named = checkpoint(tiled_join(matches, _side(members, "a"), ["series_a"]))
     return (
-        tiled_join(half_named, side(members, "b"), ["series_b"])
+        tiled_join(half_named, _side(members, "b"), ["series_b"])
         .where((F.col("series_a") != F.col("series_b")) | (F.col("ticker_a") < F.col("ticker_b")))
         .select(
             F.least("ticker_a", "ticker_b").alias("ticker_a"),
@@ -71,12 +65,50 @@ def twin_series(
     )
 
 
-def band_layout(n_series: int, min_correlation: float, miss_chance: float) -> tuple[int, int]:
-    """Bits per band, enough to keep chance collisions linear, and bands for the wanted recall."""
-    n_bits = min(max(math.ceil(math.log(max(n_series, 1), 1 / _ORDINARY_AGREEMENT)), 8), 62)
+def _side(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.withColumnsRenamed({c: f"{c}_{suffix}" for c in ("series", "vector", "ticker")})
+
+
+def candidate_pairs(
+    series: DataFrame, n_weeks: int, min_correlation: float, miss_chance: float
+) -> DataFrame:
+    """The distinct (series_a, series_b) whose unit `vector`s share a bucket."""
+    n_series = series.count()
+    collisions = _collisions_per_band(series, n_series, n_weeks)
+    n_bits, n_bands = band_layout(n_series, collisions, min_correlation, miss_chance)
+    buckets = checkpoint(_buckets(series, n_weeks, n_bits, n_bands))
+    pairs = tiled_join(_side(buckets, "a"), _side(buckets, "b"), ["band", "bucket"])
+    return checkpoint(pairs.where("series_a < series_b").select("series_a", "series_b").distinct())
+
+
+def band_layout(
+    n_series: int, collisions: Mapping[int, float], min_correlation: float, miss_chance: float
+) -> tuple[int, int]:
+    """The bits per band, and the bands, that reach the wanted recall with the fewest rows.
+
+    `collisions` has the pairs that share a bucket in one band, by its length. The more the stocks
+    move together, the longer the bands must be to keep those pairs near the number of series.
+    """
     agreement = 1 - math.acos(min_correlation) / math.pi
-    band_miss = max(1 - agreement**n_bits, miss_chance)
-    return n_bits, math.ceil(math.log(miss_chance, band_miss))
+
+    def n_bands(n_bits: int) -> int:
+        return math.ceil(math.log(miss_chance, max(1 - agreement**n_bits, miss_chance)))
+
+    n_bits = min(_BAND_BITS, key=lambda n: n_bands(n) * (n_series + collisions.get(n, 0)))
+    return n_bits, n_bands(n_bits)
+
+
+def _collisions_per_band(series: DataFrame, n_series: int, n_weeks: int) -> dict[int, float]:
+    """Estimated from the bucket sizes of a sample. They affect the cost, and never the recall."""
+    share = min(_TRIAL_SERIES / max(n_series, 1), 1.0)
+    longest = _buckets(series.sample(share, seed=0), n_weeks, _BAND_BITS[-1], _TRIAL_BANDS)
+    sizes = (
+        longest.withColumn("n_bits", F.explode(F.lit(list(_BAND_BITS))))
+        .groupBy("n_bits", "band", F.expr(f"shiftright(bucket, {_BAND_BITS[-1]} - n_bits)"))
+        .count()
+    )
+    pairs = F.sum(F.col("count") * (F.col("count") - 1)) / (2 * _TRIAL_BANDS * share**2)
+    return dict(sizes.groupBy("n_bits").agg(pairs).collect())
 
 
 def _unit_vectors(returns: DataFrame, config: ScreenConfig, n_weeks: int) -> DataFrame:
