@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Settings that Spark reads only while it starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,10 +22,6 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Price files compress so well that one megabyte is already a task's worth of rows.
     "spark.sql.files.openCostInBytes": "1m",
-    # No bar or edit is ever too late to count, so stream state has to be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

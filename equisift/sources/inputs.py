@@ -8,14 +8,14 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equisift.errors import InputError
 from equisift.exchanges import EXCHANGES
-from equisift.sources.listing_csv import read_listing_csv
-from equisift.sources.schemas import INPUT_SCHEMAS, empty_frame
+from equisift.sources.listing_csv import CSV_DIALECT, read_listing_csv
+from equisift.sources.schemas import INPUT_SCHEMAS, NEVER_NULL, empty_frame
 from equisift.sources.tables import read_table
 from equisift.toolkit import files
 from equisift.toolkit.concurrency import side_by_side
@@ -23,7 +23,10 @@ from equisift.toolkit.concurrency import side_by_side
 log = logging.getLogger(__name__)
 
 # Formats that carry names but no types: their values are read as text and then parsed.
-_TEXT_FORMATS = {"csv": {"header": "true"}, "json": {"primitivesAsString": "true"}}
+_TEXT_FORMATS = {
+    "csv": {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"},
+    "json": {"primitivesAsString": "true"},
+}
 
 _LISTING_TABLES = {exchange.table: exchange for exchange in EXCHANGES}
 
@@ -59,6 +62,10 @@ class Inputs:
         if unknown := sorted(self._sources.keys() - INPUT_SCHEMAS.keys()):
             raise InputError(f"there is no input called {', '.join(unknown)}")
 
+    def with_sources(self, **sources: Source | DataFrame) -> Inputs:
+        """The same inputs, but with some tables from elsewhere."""
+        return Inputs(self.spark, self.folder, self._sources | self._loaded | sources)
+
     def source(self, table: str) -> Source | DataFrame:
         """Where a table comes from."""
         return self._sources.get(table, Source(f"{self.folder}/{table}.parquet"))
@@ -109,15 +116,38 @@ class Inputs:
         if source.format == "csv" and table in _LISTING_TABLES:
             return read_listing_csv(self.spark, source.path, _LISTING_TABLES[table])
         options = {**_TEXT_FORMATS.get(source.format, {}), **source.options}
+        reader = self.spark.read.format(source.format).options(**options)
         try:
-            rows = self.spark.read.format(source.format).options(**options).load(source.path)
+            rows = reader.load(source.path)
+            if source.format == "csv" and any(name.endswith("\r") for name in rows.columns):
+                rows = reader.option("lineSep", "\r\n").load(source.path)
         except AnalysisException as error:
             raise InputError(f"input {table} cannot be read: {error}") from error
-        if source.format in _TEXT_FORMATS:
-            present = {name.lower() for name in rows.columns}
-            declared = [column for column in INPUT_SCHEMAS[table] if column.name in present]
-            rows = rows.withColumns({c.name: F.col(c.name).try_cast(c.dataType) for c in declared})
-        return rows
+        return _parse_values(rows, table) if source.format in _TEXT_FORMATS else rows
+
+
+def _parse_values(texts: DataFrame, table: str) -> DataFrame:
+    """Give text values their declared types, after a pass that counts what would be lost.
+
+    A value that does not parse is reported and becomes null. A row without a key stops the job.
+    """
+    present = {name.lower() for name in texts.columns}
+    declared = [column for column in INPUT_SCHEMAS[table] if column.name in present]
+    parsed = {column.name: F.col(column.name).try_cast(column.dataType) for column in declared}
+    losses = [
+        F.struct(F.count_if(value.isNull()), F.count_if(value.isNull() & _is_filled(name)))
+        for name, value in parsed.items()
+    ]
+    for name, (n_null, n_unparsed) in zip(parsed, texts.agg(*losses, F.count("*")).first()):
+        if n_null and name in NEVER_NULL[table]:
+            raise InputError(f"{table}.{name} is missing or unreadable in {n_null} rows")
+        if n_unparsed:
+            log.warning("%d values of %s.%s do not parse and become null", n_unparsed, table, name)
+    return texts.withColumns(parsed)
+
+
+def _is_filled(column: str) -> Column:
+    return F.col(column).cast("string") != ""
 
 
 def _mismatches(actual: T.DataType, expected: T.DataType, path: str) -> list[str]:

@@ -16,7 +16,7 @@ from equisift.toolkit.ranking import number_rows
 log = logging.getLogger(__name__)
 
 # RFC 4180 quoting. With a fixed line separator, line breaks inside a value stay as they are.
-_DIALECT = {
+CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
@@ -30,7 +30,7 @@ def write_listing_csv(lines: DataFrame, exchange: Exchange, folder: str) -> None
     headers = dict(exchange.csv_headers)
     others = [name for name in lines.columns if name.lower() not in headers]
     renamed = [F.col(column).alias(header) for column, header in headers.items()]
-    lines.select(*others, *renamed).write.options(**_DIALECT, quoteAll="true").csv(folder)
+    lines.select(*others, *renamed).write.options(**CSV_DIALECT, quoteAll="true").csv(folder)
 
 
 def read_listing_csv(spark: SparkSession, path: str, exchange: Exchange) -> DataFrame:
@@ -46,7 +46,7 @@ def read_listing_csv(spark: SparkSession, path: str, exchange: Exchange) -> Data
         return empty_frame(spark, schema)
 
     # Without `enforceSchema`, a file whose headers differ fails instead of swapping columns.
-    raw = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false").csv(path)
+    raw = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false").csv(path)
     found = {header.strip(): _column(header) for header in raw.columns}
     if missing := [header for _, header in exchange.csv_headers if header not in found]:
         raise InputError(f"{path} lacks the {exchange.code} header {', '.join(missing)}")

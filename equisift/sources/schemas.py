@@ -77,6 +77,38 @@ INPUT_SCHEMAS = {
         marked=T.BooleanType(),
         sector=_TEXT,
     ),
+    "corporate_actions": _struct(
+        action_id=_ID, ticker=_TEXT, ex_date=_DAY, split_ratio=_NUMBER, dividend=_NUMBER
+    ),
+    "company_filings": _struct(
+        filing_id=_ID,
+        symbol=_TEXT,
+        period_end=_DAY,
+        filed_on=_DAY,
+        market_cap=_NUMBER,
+        book_value=_NUMBER,
+        assets=_NUMBER,
+        operating_profit=_NUMBER,
+        prior_assets=_NUMBER,
+    ),
+}
+
+# The columns that identify or order a table's rows, and so must have a value in every row.
+NEVER_NULL = {
+    "nse_map": ("line_no",),
+    "bse_map": ("line_no",),
+    "companies": ("row_no",),
+    "key_metrics": ("row_no",),
+    "annual_profit_loss": ("row_no",),
+    "daily_prices": ("ticker", "trade_date", "fetched_at"),
+    "price_batches": ("response_id", "batch_id", "attempt", "fetched_at", "requested"),
+    "factor_returns": ("week_end", "origin"),
+    "valuation_inputs": ("quote_id", "ticker", "quoted_at"),
+    "snapshot_files": ("file_id", "run_date"),
+    "exclusions": ("symbol",),
+    "dashboard_edits": ("edit_id", "session_id", "edited_at", "kind"),
+    "corporate_actions": ("action_id", "ticker"),
+    "company_filings": ("filing_id", "period_end", "filed_on"),
 }
 
 # The fields of a published stock, in the order of the snapshot format.

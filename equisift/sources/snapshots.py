@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType
 from equisift.errors import PublishError
 from equisift.functions.numbers import nan_to_null
 from equisift.sources.schemas import INPUT_SCHEMAS, SNAPSHOT_DOCUMENT, STOCK_RECORD, empty_frame
-from equisift.sources.versions import current_version, new_version
+from equisift.sources.versions import Version, current_version, new_version
 from equisift.toolkit import files
 from equisift.toolkit.ranking import number_rows
 
@@ -31,6 +31,7 @@ NOT_AVAILABLE = "N/A"
 
 RECORDS_PER_DOCUMENT = 10_000
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "\u0004end of document"
 
 # Everything up to the next NaN token that is not inside a JSON string.
@@ -42,14 +43,16 @@ def publish_snapshot(
     order_by: str,
     location: str,
     run_time: datetime,
+    run_date: date | None = None,
     records_per_document: int = RECORDS_PER_DOCUMENT,
 ) -> str:
     """Make these stocks the current snapshot at a location, and return the folder written.
 
     Documents are bounded in size and written in parallel. No stocks still give one document,
-    with an empty list. Readers see the previous snapshot until the new one is complete.
+    with an empty list. Readers see the previous snapshot until the new one is complete. It is
+    stamped with `run_time`, and belongs to the run of `run_date`, by default of the same day.
     """
-    spark = stocks.sparkSession
+    spark, run_date = stocks.sparkSession, run_date or run_time.date()
     try:
         documents = _documents(stocks, order_by, records_per_document).select(
             "file_id", F.lit(run_time.strftime(TIME_FORMAT)).alias("last_updated"), "stocks"
@@ -57,7 +60,7 @@ def publish_snapshot(
         writer = documents.write.partitionBy("file_id").options(
             ignoreNullFields="false", writeNonAsciiCharacterAsCodePoint="true"
         )
-        with new_version(spark, location, run_date=run_time.date().isoformat()) as version:
+        with new_version(spark, location, run_date=run_date.isoformat()) as version:
             writer.json(version.path)
     except (PySparkException, Py4JJavaError, OSError) as error:
         raise PublishError(f"the snapshot at {location} was not replaced: {error}") from error
@@ -97,12 +100,18 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """
     if files.is_file(spark, location):
         documents = spark.read.text(location, wholetext=True).withColumn("file_id", F.lit(1))
-        run_date = None
-    elif version := current_version(spark, location):
-        documents = spark.read.text(version.path, wholetext=True)
-        run_date = date.fromisoformat(version.notes["run_date"])
-    else:
-        return empty_frame(spark, INPUT_SCHEMAS["snapshot_files"])
+        return _of_run(documents, None)
+    if version := current_version(spark, location):
+        return read_version(spark, version)
+    return empty_frame(spark, INPUT_SCHEMAS["snapshot_files"])
+
+
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    """The documents of one published snapshot, current or not."""
+    return _of_run(spark.read.text(version.path, wholetext=True), version.notes["run_date"])
+
+
+def _of_run(documents: DataFrame, run_date: str | None) -> DataFrame:
     return documents.select(
         F.col("file_id").cast("long"),
         F.lit(run_date).cast("date").alias("run_date"),
@@ -130,7 +139,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         F.lit("["), F.when(body.contains("NaN"), strict).otherwise(body), F.lit(f",{end}]")
     )
     schema = f"array<{SNAPSHOT_DOCUMENT.simpleString()}>"
-    parsed = F.from_json(framed, schema, {"allowSingleQuotes": "false"})
+    parsed = F.from_json(framed, schema, _STRICT_JSON)
 
     pair = F.col("_pair")
     complete = (F.size(pair) == 2) & (F.get(pair, 1)["last_updated"] == _END_MARK)

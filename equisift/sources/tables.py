@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,29 +21,41 @@ from equisift.sources.versions import (
 )
 from equisift.toolkit import files
 from equisift.toolkit.concurrency import side_by_side
+from equisift.toolkit.skew import broadcast_if_small
 
 _DELETED = "_deleted"
+_BUCKET = "key_bucket"
 
 
-def _read(spark: SparkSession, version: Version) -> DataFrame:
+def _read(spark: SparkSession, version: Version, buckets: list[int] | None = None) -> DataFrame:
     schema = StructType.fromJson(version.notes["schema"])
-    return spark.read.schema(schema).parquet(version.path).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(version.path)
+    if buckets is not None and _BUCKET in rows.columns:
+        rows = rows.where(F.col(_BUCKET).isin(buckets))
+    return rows.select(*schema.names)
 
 
 class Table:
     """A table that is replaced as a whole or, given never-null `keys`, changed row by row.
 
     An upsert writes only the changed rows, and `read` lays them over the last full version.
-    After `max_upserts` of them the table is rewritten, which keeps reads cheap.
+    After `max_upserts` of them the small recent ones are merged, which keeps reads cheap. With
+    `n_buckets`, which must never change, the files are grouped by a hash of the first key.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str] = (), max_upserts: int = 24
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str] = (),
+        max_upserts: int = 24,
+        n_buckets: int = 1,
     ) -> None:
         self.spark = spark
         self.location = location
         self.keys = list(keys)
         self.max_upserts = max_upserts
+        self.n_buckets = n_buckets
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -52,19 +66,18 @@ class Table:
         with new_version(self.spark, self.location, schema=schema.jsonValue(), empty=True):
             pass
 
-    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, expected_rows: int | None = None, **notes: Any) -> DataFrame:
         """Make these rows the whole table and return them as stored.
 
         If `expected_rows` is given and another number was written, the old table stays.
         """
-        with new_version(self.spark, self.location, schema=rows.schema.jsonValue()) as version:
-            rows.write.parquet(version.path)
+        with self._writing(rows, **notes) as version:
             stored = _read(self.spark, version)
             if expected_rows is not None and (written := stored.count()) != expected_rows:
                 raise EquisiftError(f"{version.path} has {written} rows, not {expected_rows}")
         return stored
 
-    def upsert(self, changes: DataFrame, deleted: str | None = None) -> DataFrame:
+    def upsert(self, changes: DataFrame, deleted: str | None = None, **notes: Any) -> DataFrame:
         """Insert or update one row per key, and return the changes as stored.
 
         Rows that are true in the column named by `deleted` remove their key instead. Applying
@@ -78,45 +91,80 @@ class Table:
             changes = changes.withColumn(_DELETED, F.lit(False))
         if not self.exists():
             self.clear(changes.drop(_DELETED).schema)
-        elif len(self.live_versions()) > self.max_upserts:
-            self.replace(self.read())
-        notes = {"schema": changes.schema.jsonValue(), "upsert_keys": self.keys}
-        with new_version(self.spark, self.location, **notes) as version:
-            changes.write.parquet(version.path)
-        return _read(self.spark, version).drop(_DELETED)
+        elif len(live := self.live_versions()) > self.max_upserts:
+            self._compact(live)
+        with self._writing(changes, upsert_keys=self.keys, **notes) as version:
+            return _read(self.spark, version).drop(_DELETED)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned frame."""
-        *upserts, full = self.live_versions()
-        base = _read(self.spark, full)
-        if full.notes.get("empty"):
-            base = base.limit(0)
-        if not upserts:
-            return base
-        aged = [
-            _read(self.spark, version).withColumn("_age", F.lit(age))
-            for age, version in enumerate(upserts)
-        ]
-        values = [name for name in base.columns if name not in self.keys]
-        newest = (
-            reduce(DataFrame.unionByName, aged)
-            .groupBy(*self.keys)
-            .agg(F.min_by(F.struct(*values, _DELETED), "_age").alias("row"))
-            .select(*self.keys, "row.*")
+        return self._overlay(partial(_read, self.spark))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key is in `wanted`, a stored table of that one column.
+
+        Each version is cut down to them before the versions meet, and other buckets stay unread.
+        """
+        buckets = [bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+        wanted = broadcast_if_small(wanted)
+        return self._overlay(
+            lambda version: _read(self.spark, version, buckets).join(wanted, self.keys[0], "semi")
         )
-        untouched = base.join(newest, self.keys, "left_anti")
-        changed = newest.where(~F.col(_DELETED)).drop(_DELETED)
-        return untouched.unionByName(changed).select(*base.columns)
 
     def live_versions(self) -> list[Version]:
-        """The upserts since the last full version, newest first, and then that version."""
-        live = []
-        for version in committed_versions(self.spark, self.location):
+        """The upserts that count, newest first, and then the full version under them."""
+        live, older = [], committed_versions(self.spark, self.location)
+        while version := next(older, None):
             live.append(version)
             if "upsert_keys" not in version.notes:
                 return live
+            if "lies_on" in version.notes:
+                older = committed_versions(self.spark, self.location, version.notes["lies_on"])
         raise InputError(f"there is no table at {self.location}")
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.n_buckets))
+
+    @contextmanager
+    def _writing(self, rows: DataFrame, **notes: Any) -> Iterator[Version]:
+        writer, schema = rows.write, rows.schema.jsonValue()
+        if self.n_buckets > 1:
+            grouped = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            writer = grouped.write.partitionBy(_BUCKET)
+        with new_version(self.spark, self.location, schema=schema, **notes) as version:
+            writer.parquet(version.path)
+            yield version
+
+    def _overlay(self, read: Callable[[Version], DataFrame]) -> DataFrame:
+        *upserts, full = self.live_versions()
+        base = read(full).limit(0) if full.notes.get("empty") else read(full)
+        if not upserts:
+            return base
+        newest = self._newest([read(version) for version in upserts])
+        untouched = base.join(newest, self.keys, "left_anti")
+        changed = newest.where(~F.col(_DELETED)).drop(_DELETED)
+        return untouched.unionByName(changed).select(*base.columns)
+
+    def _newest(self, upserts: Sequence[DataFrame]) -> DataFrame:
+        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)]
+        row = F.min_by(F.struct(*upserts[0].drop(*self.keys).columns), "_age").alias("row")
+        newest = reduce(DataFrame.unionByName, aged).groupBy(*self.keys).agg(row)
+        return newest.select(*self.keys, "row.*")
+
+    def _compact(self, live: Sequence[Version]) -> None:
+        """Merge the newer half of the versions, and older ones until one outweighs all of those.
+
+        So a large table is rewritten only once its changes have grown as large as it is.
+        """
+        layers = [_read(self.spark, version) for version in live]
+        sizes = side_by_side(self.spark, *[layer.count for layer in layers])
+        for kept in range(max(len(live) // 2, 2), len(live)):
+            if sizes[kept] > sum(sizes[:kept]):
+                notes = {"upsert_keys": self.keys, "lies_on": live[kept].name}
+                with self._writing(self._newest(layers[:kept]), **notes):
+                    return
+        self.replace(self.read())
+
 
 class PartitionedTable:
     """A table partitioned by a calendar column, whose partitions are replaced independently."""
@@ -134,12 +182,13 @@ class PartitionedTable:
         """The values written so far, as text, including those that were written empty."""
         return {value for _, values in self.live_partitions() for value in values}
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[Any] = (), **notes: Any) -> None:
         """Replace the partitions that the rows fall in, and empty any others among `values`."""
         prefix = f"{self.column}="
-        notes = {"schema": rows.schema.jsonValue(), "partition_column": self.column}
+        notes |= {"schema": rows.schema.jsonValue(), "partition_column": self.column}
         with new_version(self.spark, self.location, **notes) as version:
-            rows.write.partitionBy(self.column).parquet(version.path)
+            # Without the rebalance, every task would write a file into every partition.
+            rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(version.path)
             names = files.list_names(self.spark, version.path)
             written = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
             version.notes["partitions"] = sorted(written | {str(value) for value in values})
@@ -178,7 +227,11 @@ def _open(spark: SparkSession, location: str) -> Table | PartitionedTable:
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """The current rows of any table that a job has written."""
+    """The current rows of any table that a job has written, on its own or with others."""
+    folder, _, name = location.rstrip("/").rpartition("/")
+    together = current_version(spark, folder) if folder else None
+    if together and name in together.notes.get("tables", {}):
+        return _read_member(spark, together, name)
     return _open(spark, location).read()
 
 
@@ -196,3 +249,18 @@ def replace_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(Table(spark, f"{folder}/{name}").replace, tables[name]) for name in tables]
     return dict(zip(tables, side_by_side(spark, *writes)))
+
+
+def replace_together(location: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Like `replace_tables`, but in one version of the location: all of them change, or none."""
+    spark = next(iter(tables.values())).sparkSession
+    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+    with new_version(spark, location, tables=schemas) as version:
+        writes = [partial(tables[name].write.parquet, f"{version.path}/{name}") for name in tables]
+        side_by_side(spark, *writes)
+    return {name: _read_member(spark, version, name) for name in tables}
+
+
+def _read_member(spark: SparkSession, version: Version, name: str) -> DataFrame:
+    notes = {"schema": version.notes["tables"][name]}
+    return _read(spark, Version(f"{version.path}/{name}", notes))

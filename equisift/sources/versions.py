@@ -30,6 +30,11 @@ class Version:
     path: str
     notes: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        """The subfolder's own name. Later versions have greater names."""
+        return self.path.rpartition("/")[2]
+
 
 def version_paths(spark: SparkSession, location: str) -> list[str]:
     """All version folders at a location, finished or not, oldest first."""
@@ -37,11 +42,11 @@ def version_paths(spark: SparkSession, location: str) -> list[str]:
     return [f"{location}/{name}" for name in names]
 
 
-def committed_versions(spark: SparkSession, location: str) -> Iterator[Version]:
-    """The finished versions at a location, newest first."""
+def committed_versions(spark: SparkSession, location: str, up_to: str = "") -> Iterator[Version]:
+    """The finished versions at a location, newest first; all, or from the one named `up_to`."""
     for path in reversed(version_paths(spark, location)):
         commit = f"{path}/{_COMMIT_FILE}"
-        if files.exists(spark, commit):
+        if (not up_to or path <= f"{location}/{up_to}") and files.exists(spark, commit):
             yield Version(path, json.loads(files.read_text(spark, commit)))
 
 

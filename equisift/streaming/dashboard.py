@@ -10,7 +10,6 @@ from equisift.sources import snapshots
 from equisift.sources.tables import Table
 from equisift.streaming.live_table import LiveTable
 from equisift.toolkit.scratch import checkpoint
-from equisift.toolkit.skew import salted_join
 
 
 class LiveSessions(LiveTable):
@@ -26,7 +25,7 @@ class LiveSessions(LiveTable):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.actions = Table(spark, f"{location}/actions", ["session_id", "action", "symbol"])
+        self.actions = self.working_table("actions", ["session_id", "action", "symbol"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         latest = F.max(F.struct("edited_at", "edit_id", "sector"))
@@ -38,9 +37,8 @@ class LiveSessions(LiveTable):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        touched = self.actions.upsert(batch).select("session_id").distinct()
-        actions = salted_join(self.actions.read(), touched, ["session_id"], spread_by=["edit_id"])
-        self.table.upsert(sessions.session_states(checkpoint(actions)))
+        touched = checkpoint(self.actions.upsert(batch).select("session_id").distinct())
+        self.table.upsert(sessions.session_states(checkpoint(self.actions.read_matching(touched))))
 
 
 class LiveSnapshotCards(LiveTable):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,13 @@ from equisift.sources.tables import Table
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
+# No bar or edit is ever too late to count, so the state has to be able to outgrow the heap.
+_STATE_DEFAULTS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def size_state(rows: DataFrame) -> int:
     """A number of state partitions that suits a stream of about as many rows as these."""
@@ -35,12 +43,17 @@ class LiveTable:
 
     source: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
+    n_buckets: ClassVar[int] = 16
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
         self.table = Table(spark, f"{location}/table", self.keys)
 
+    def working_table(self, name: str, keys: Sequence[str]) -> Table:
+        """A table of history from which a batch reads only the buckets of the keys it touches."""
+        return Table(self.spark, f"{self.location}/{name}", keys, n_buckets=self.n_buckets)
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The stateful part of the job. Each batch of it holds the rows that changed."""
         return stream
@@ -67,6 +80,9 @@ class LiveTable:
         )
         # A stream copies the session's settings as it starts.
         with _STARTING:
+            for name, value in _STATE_DEFAULTS.items():
+                setting = f"spark.sql.streaming.stateStore.{name}"
+                self.spark.conf.set(setting, self.spark.conf.get(setting, value))
             usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
             self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
             try:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from equisift.config import ScreenConfig
 from equisift.functions.numbers import exceeds, percent_above
 from equisift.operators import downloads, factor_model, prices
-from equisift.sources.tables import Table
 from equisift.streaming.live_table import LiveTable
 from equisift.toolkit.scratch import checkpoint
 
@@ -42,15 +41,16 @@ class LiveExpectedSharpe(LiveTable):
         super().__init__(spark, f"{location}/{config.first_day}_{config.last_day}")
         self.config = config
         self.factor_weeks = checkpoint(factor_model.select_factors(factor_returns, config))
-        self.weeks = Table(spark, f"{self.location}/weeks", ["ticker", "week_end"])
+        self.weeks = self.working_table("weeks", ["ticker", "week_end"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return prices.traded_weeks(stream.where(self.config.in_lookback("trade_date")))
 
     def apply(self, batch: DataFrame) -> None:
         config = self.config
-        touched = self.weeks.upsert(batch.drop("fetched_at")).select("ticker").distinct()
-        series = prices.fill_weeks(self.weeks.read().join(touched, "ticker", "left_semi"))
+        changed = self.weeks.upsert(batch.drop("fetched_at"))
+        touched = checkpoint(changed.select("ticker").distinct())
+        series = prices.fill_weeks(self.weeks.read_matching(touched))
         returns = prices.weekly_returns(series, config)
         aligned = factor_model.align_factors(returns, self.factor_weeks, config)
         verdicts = touched.join(factor_model.fit_factors(aligned, config), "ticker", "left").select(

@@ -42,6 +42,8 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> str:
         "snapshot_files": _documents(rng),
         "exclusions": [(symbol,) for symbol in ["S01", "S01", "s02", " S03", "GONE", "A&B"]],
         "dashboard_edits": _edits(rng),
+        "corporate_actions": _notices(rng),
+        "company_filings": _filings(rng),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -250,3 +252,21 @@ def _edits(rng: random.Random) -> list[tuple]:
         )
     edits = _numbered(rng, rows)
     return edits + rng.sample(edits, 80)
+
+
+def _notices(rng: random.Random) -> list[tuple]:
+    days = [None, *FRIDAYS[::9], *(friday - timedelta(3) for friday in FRIDAYS[-40:])]
+    ratios = [None] * 5 + [2.0, 0.5, 1.1, 0.0, -2.0, NAN, INF]
+    terms = days, ratios, [None, 1.5, 0.0, 1e9, NAN]
+    rows = [(_ticker(_hot_symbol(rng)), *map(rng.choice, terms)) for _ in range(500)]
+    return _numbered(rng, rows)
+
+
+def _filings(rng: random.Random) -> list[tuple]:
+    rows = []
+    for _ in range(700):
+        period_end = date(rng.randint(2014, 2025), 3, 31)
+        filed_on = period_end + timedelta(rng.choice([45, 45, 91, 92, 500]))
+        figures = (_spoiled(rng, rng.uniform(1, 900), 0.1) for _ in range(5))
+        rows.append((_stored_symbol(rng), period_end, filed_on, *figures))
+    return _numbered(rng, rows)

@@ -1,5 +1,6 @@
 """Reading inputs against their schemas, listing files, result tables and scratch storage."""
 
+import re
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,7 @@ from equisift.sources.listing_csv import read_listing_csv, write_listing_csv
 from equisift.sources.schemas import INPUT_SCHEMAS
 from equisift.sources.tables import PartitionedTable, Table, read_table, superseded_versions
 from equisift.toolkit import scratch
-from tests.support import frame, rows_of, stopped_before_commit
+from tests.support import final_plan, frame, rows_of, session_settings, stopped_before_commit
 
 PAIRS = "key string, value int"
 
@@ -56,6 +57,23 @@ def test_columns_are_bound_by_name_in_every_format(spark, tmp_path, file_format)
     assert rows_of(rows) == [(1, "NA", 5.0)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_values_keep_quotes_and_line_breaks_and_bad_ones_are_reported(
+    spark, tmp_path, caplog, line_end
+):
+    def read(*lines):
+        path = tmp_path / f"{len(lines)}.csv"
+        path.write_bytes(line_end.join(["row_no,ticker,market_cap", *lines, ""]).encode())
+        source = {"key_metrics": Source(str(path), "csv")}
+        return rows_of(Inputs(spark, "unused", source).read("key_metrics"))
+
+    lines = ['1,"one\n""two"" \\",5', '2,B,"1,200"', "3,C,"]
+    assert read(*lines) == [(1, 'one\n"two" \\', 5.0), (2, "B", None), (3, "C", None)]
+    assert "1 values of key_metrics.market_cap do not parse" in caplog.text
+    with pytest.raises(InputError, match="key_metrics.row_no is missing or unreadable in 1 rows"):
+        read("first,A,5")
+
+
 def test_listing_lines_survive_a_csv_file(spark, tmp_path):
     names = [
         'a, "b"', "back\\slash\\", '\\"', "one\ntwo\r\nthree\r.", " कंपनी ", "#", "x" * 5000, None
@@ -113,6 +131,30 @@ def test_upserts_insert_update_and_delete_in_order(spark, tmp_path, max_upserts)
     assert rows_of(read_table(spark, str(tmp_path))) == expected
 
 
+def test_small_upserts_are_merged_without_rewriting_the_large_table_under_them(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["key"], max_upserts=3)
+    table.upsert(frame(spark, PAIRS, [(f"{n:03d}", 0) for n in range(100)]))
+    large = table.live_versions()[0]
+    for n in range(6):
+        changes = [("099", n, False), (f"{n:03d}", 0, True)]
+        table.upsert(frame(spark, f"{PAIRS}, drop boolean", changes), deleted="drop")
+    assert large in table.live_versions() and len(table.live_versions()) <= 4
+    assert rows_of(table.read()) == [*((f"{n:03d}", 0) for n in range(6, 99)), ("099", 5)]
+    assert large.path not in superseded_versions(spark, table.location)
+
+
+def test_reading_one_key_prunes_files_and_filters_before_the_merge(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["key"], n_buckets=8)
+    for value in range(2):
+        table.upsert(frame(spark, PAIRS, [(str(n), value) for n in range(100)]))
+    matching = table.read_matching(frame(spark, "key string", [("7",)]))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(matching)
+    assert rows_of(matching) == [("7", 1)]
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*key_bucket", plan)) == 2
+    assert plan.partition("partial_min_by")[2].count("LeftSemi") == 2
+
+
 def test_partitions_are_replaced_and_emptied_independently(spark, tmp_path):
     schema, days = "day date, value int", [date(2025, month, 1) for month in (1, 2, 3)]
     table = PartitionedTable(spark, str(tmp_path), "day")
