@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 from equisift.config import FACTORS, ScreenConfig
 from equisift.errors import EquisiftError
 from equisift.operators.dashboard import ALL_SECTORS
-from equisift.operators.valuation import sector_median_pe
+from equisift.operators.valuation import ValuationModel, sector_median_pe
 from equisift.plans import archive, dashboard, prices, research, screen, universe, valuation
+from equisift.plans.cycle import run_cycle
+from equisift.plans.replay import replay_run
 from equisift.queries.catalog import all_queries
 from equisift.session import create_session
 from equisift.sources.inputs import Inputs, Source
@@ -67,17 +69,30 @@ def _snapshot_location(args: Namespace) -> str:
     return args.snapshot or f"{args.output}/snapshot"
 
 
-def _valuing_run(inputs: Inputs, args: Namespace, limit: int | None = None) -> screen.Screen:
+def _model(args: Namespace) -> ValuationModel:
     use_forest = args.model == "forest"
-    model = valuation.saved_forest(_model_location(args)) if use_forest else sector_median_pe
-    return screen.Screen(inputs, _config(args), model, limit)
+    return valuation.saved_forest(_model_location(args)) if use_forest else sector_median_pe
+
+
+def _valuing_run(inputs: Inputs, args: Namespace, limit: int | None = None) -> screen.Screen:
+    return screen.Screen(inputs, _config(args), _model(args), limit)
+
+
+def _cycle(inputs: Inputs, args: Namespace) -> None:
+    """Merge downloads, screen, publish, archive, and write the history and the dashboard."""
+    run_cycle(inputs, _config(args), args.output, _model(args), args.run_time)
+
+
+def _replay(inputs: Inputs, args: Namespace) -> None:
+    """Reproduce the run of --run-time, and show what later prices have changed."""
+    replay_run(inputs, _config(args), args.output, args.run_time)
 
 
 def _screen(inputs: Inputs, args: Namespace) -> None:
     """Run the whole monthly screen and publish its snapshot."""
     run = _valuing_run(inputs, args, args.limit if args.trial else None)
     location = f"{args.output}/trial_snapshot" if args.trial else f"{args.output}/snapshot"
-    screen.run_monthly_screen(run, args.snapshot or location, args.run_time)
+    screen.run_monthly_screen(run, args.snapshot or location, args.run_time or datetime.now(UTC))
 
 
 def _candidates(inputs: Inputs, args: Namespace) -> None:
@@ -90,6 +105,11 @@ def _score(inputs: Inputs, args: Namespace) -> None:
     screen.write_valuations(_valuing_run(inputs, args), args.output)
 
 
+def _portfolio(inputs: Inputs, args: Namespace) -> None:
+    """Weigh the month's picks for the highest expected Sharpe ratio."""
+    research.write_portfolio(_valuing_run(inputs, args), args.output)
+
+
 def _train(inputs: Inputs, args: Namespace) -> None:
     """Train and save the valuation forest."""
     job = valuation.tune_forest if args.tune else valuation.train_and_verify_forest
@@ -120,9 +140,14 @@ def _ingest_prices(inputs: Inputs, args: Namespace) -> None:
     prices.refresh_weekly_closes(history.read(), _config(args), args.output)
 
 
+def _adjust_prices(inputs: Inputs, args: Namespace) -> None:
+    """Adjust the daily closes for splits and dividends."""
+    prices.write_adjusted_closes(inputs, _config(args), args.output)
+
+
 def _build_factors(inputs: Inputs, args: Namespace) -> None:
     """Approximate the factor series from the universe itself."""
-    screen.write_proxy_factors(screen.Screen(inputs, _config(args)), args.output)
+    screen.write_proxy_factors(screen.Screen(inputs, _config(args)), args.output, args.from_filings)
 
 
 def _styles(inputs: Inputs, args: Namespace) -> None:
@@ -140,8 +165,7 @@ def _backfill(inputs: Inputs, args: Namespace) -> None:
 def _dashboard(inputs: Inputs, args: Namespace) -> None:
     """Write the dashboard's tables for the current snapshot."""
     documents = read_snapshot(inputs.spark, _snapshot_location(args))
-    stored = dashboard.ExclusionList(inputs.spark, args.output).table
-    exclusions = stored.read() if stored.exists() else inputs.read_or_empty("exclusions")
+    exclusions = dashboard.current_exclusions(inputs, args.output)
     dashboard.write_dashboard(documents, exclusions, f"{args.output}/dashboard", args.sector)
 
 
@@ -156,10 +180,13 @@ def _exclusions(inputs: Inputs, args: Namespace) -> None:
 
 
 def _archive(inputs: Inputs, args: Namespace) -> None:
-    """Flatten the archived snapshots and bring the spells up to the latest run."""
-    documents = inputs.read("snapshot_files")
+    """Archive the published snapshots, and write their records and the history of the list."""
+    stored = archive.SnapshotArchive(inputs.spark, args.output)
+    stored.create_if_missing(inputs.read_or_empty("snapshot_files"))
+    stored.add_published(_snapshot_location(args))
+    documents, bars = stored.read(), inputs.read_or_empty("daily_prices")
     archive.flatten_archive(documents, args.output)
-    archive.update_spells(documents, args.output)
+    archive.write_list_history(documents, bars, _config(args), args.output)
 
 
 def _stream(inputs: Inputs, args: Namespace) -> None:
@@ -179,7 +206,7 @@ def _stream(inputs: Inputs, args: Namespace) -> None:
 
 def _query(inputs: Inputs, args: Namespace) -> None:
     """Run a ready-made query and store its result."""
-    result = all_queries()[args.name](inputs.spark, args.inputs)
+    result = all_queries()[args.name](inputs.spark, args.inputs, _config(args), dict(args.source))
     Table(inputs.spark, f"{args.output}/queries/{args.name}").replace(result).show()
 
 
@@ -210,16 +237,22 @@ def _parser() -> ArgumentParser:
         help="read one input from elsewhere, as parquet, orc, csv, json or table",
     )
 
-    settings = ArgumentParser(add_help=False)
-    today = datetime.now(UTC).date()
-    settings.add_argument("--run-date", type=date.fromisoformat, default=today, help="YYYY-MM-DD")
-    settings.add_argument("--lookback-days", type=int)
-    settings.add_argument(
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument("--lookback-days", type=int)
+    rules.add_argument(
         "--factors", type=lambda names: tuple(names.split(",")), help=",".join(FACTORS)
     )
-    settings.add_argument("--risk-free-rate", type=float, help="annual, as a fraction")
-    settings.add_argument("--min-sharpe", type=float)
-    settings.add_argument("--min-upside-pct", type=float)
+    rules.add_argument("--risk-free-rate", type=float, help="annual, as a fraction")
+    rules.add_argument("--min-sharpe", type=float)
+    rules.add_argument("--min-upside-pct", type=float)
+    settings = ArgumentParser(add_help=False, parents=[rules])
+    today = datetime.now(UTC).date()
+    settings.add_argument("--run-date", type=date.fromisoformat, default=today, help="YYYY-MM-DD")
+    run = ArgumentParser(add_help=False, parents=[settings])
+    run.add_argument("--adjust-closes", action="store_true", help="for splits and dividends")
+    run.add_argument("--approximate-factors", action="store_true", help="if none are usable")
+    clock = ArgumentParser(add_help=False)
+    clock.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
 
     forest = ArgumentParser(add_help=False)
     forest.add_argument("--model-location", help="default: <output>/model")
@@ -236,31 +269,35 @@ def _parser() -> ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    monthly = command("screen", _screen, settings, model, snapshot)
-    monthly.add_argument("--run-time", type=datetime.fromisoformat, help="stamp of the snapshot")
+    command("cycle", _cycle, run, model, clock)
+    monthly = command("screen", _screen, run, model, snapshot, clock)
     monthly.add_argument("--trial", action="store_true", help="publish to <output>/trial_snapshot")
     monthly.add_argument("--limit", type=int, default=screen.TRIAL_LIMIT, help="stocks in a trial")
-    command("candidates", _candidates, settings)
-    command("score", _score, settings, model)
+    command("replay", _replay, rules, clock).set_defaults(run_date=today)
+    command("candidates", _candidates, run)
+    command("score", _score, run, model)
+    command("portfolio", _portfolio, run, model)
     train = command("train", _train, forest)
     train.add_argument("--tune", action="store_true", help="cross-validate the regularisation")
     command("universe", _universe)
     command("ingest-listings", _ingest_listings)
     command("copy-fundamentals", _copy_fundamentals)
     command("ingest-prices", _ingest_prices, settings)
-    command("build-factors", _build_factors, settings)
-    command("styles", _styles, settings)
+    command("adjust-prices", _adjust_prices, settings)
+    factors = command("build-factors", _build_factors, run)
+    factors.add_argument("--from-filings", action="store_true", help="as known in each year")
+    command("styles", _styles, run)
     backfill = command("backfill", _backfill, settings)
     backfill.add_argument("--since", type=date.fromisoformat, required=True)
     backfill.add_argument("--redo", action="store_true", help="replace finished run dates")
     command("dashboard", _dashboard, snapshot).add_argument("--sector", default=ALL_SECTORS)
     command("exclusions", _exclusions).add_argument("--restore-all", action="store_true")
-    command("archive", _archive)
+    command("archive", _archive, settings, snapshot)
     stream = command("stream", _stream, settings, snapshot)
     stream.add_argument("table", choices=_LIVE_TABLES)
     stream.add_argument("--feed", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
-    command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")
+    command("query", _query, settings).add_argument("name", choices=all_queries(), metavar="NAME")
     command("superseded", _superseded).add_argument("result", help="such as price_history")
     return parser

@@ -22,6 +22,10 @@ class ScreenConfig:
 
     The history minimums are inclusive. Both thresholds are strict: a stock that sits exactly
     on `min_sharpe` or `min_upside_pct` fails.
+
+    With `adjust_closes`, a run takes returns and price changes from closes that are adjusted for
+    splits and dividends. With `approximate_factors`, a run that has no usable factor week builds
+    stand-ins from its own stocks. Backfills and live tables do neither.
     """
 
     run_date: date
@@ -32,6 +36,8 @@ class ScreenConfig:
     risk_free_rate: float = 0.065
     min_sharpe: float = 1.0
     min_upside_pct: float = 0.0
+    adjust_closes: bool = False
+    approximate_factors: bool = False
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:

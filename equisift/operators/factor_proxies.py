@@ -6,18 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import FACTORS, WEEKS_PER_YEAR, ScreenConfig
-from equisift.functions.numbers import clip, finite_or_null
+from equisift.functions.numbers import exceeds, finite_or_null
 from equisift.operators.factor_model import FALLBACK
-from equisift.toolkit.ranking import medians
+from equisift.toolkit.ranking import medians, number_rows_in_groups
 from equisift.toolkit.scratch import checkpoint
-
-# Moves beyond this are mostly spikes and unadjusted splits, and would swamp a portfolio's mean.
-MAX_WEEKLY_MOVE = 0.25
+from equisift.toolkit.skew import look_up
 
 # Momentum is the past year's return without its last month; the outer 30% win and lose.
 MOMENTUM_SKIPPED_WEEKS = 4
 MOMENTUM_TAIL = 0.3
 
+# Portfolios from filings are formed each 1 July, from a fiscal year that ended this recently.
+REBALANCING_MONTH = 7
+MAX_FILING_AGE_MONTHS = 24
+
 
 def portfolio_sides(stocks: DataFrame) -> DataFrame:
     """Per ticker and factor: true in the long half of the stocks, false in the short, else null.
@@ -41,54 +43,84 @@ def portfolio_sides(stocks: DataFrame) -> DataFrame:
     return scored.withColumns({name: F.col(name) > F.lit(middle[name]) for name in scores})
 
 
-def proxy_factors(returns: DataFrame, sides: DataFrame, config: ScreenConfig) -> DataFrame:
-    """Weekly returns of equally weighted portfolios, in the layout of the factor table.
+def yearly_sides(stocks: DataFrame, filings: DataFrame) -> DataFrame:
+    """Like `portfolio_sides`, but per ticker and `year`, from what had been filed by 1 July.
 
-    The market is the mean return of the week's `n_stocks` above the risk-free rate; the other
-    factors are long minus short, and null in a week in which either side is empty.
+    Of a company's filings by then, the latest of its latest fiscal year counts, so neither a
+    later restatement nor today's figures can leak into the past. Value is book to market value,
+    profitability is operating profit to book value, and investment is the growth of assets.
     """
-    ret = F.col("ret")
-    in_order = Window.partitionBy("ticker").orderBy(F.unix_date("week_end"))
-
-    def sum_over_past_year(values: Column) -> Column:
-        newer, older = (
-            F.sum(values).over(in_order.rangeBetween(Window.unboundedPreceding, -7 * (weeks + 1)))
-            for weeks in (MOMENTUM_SKIPPED_WEEKS, WEEKS_PER_YEAR)
-        )
-        return newer - F.zeroifnull(older)
-
-    past_log_pct = F.rint(100 * sum_over_past_year(F.log1p(ret))).cast("long")
-    has_past = sum_over_past_year(F.lit(1)) >= WEEKS_PER_YEAR // 2
-
-    # Whole percents of momentum bound a week's rows, so ranking them takes no second pass.
-    cells = (
-        returns.withColumn("ret", clip(ret, -MAX_WEEKLY_MOVE, MAX_WEEKLY_MOVE))
-        .withColumn("momentum", F.when(has_past, past_log_pct))
-        .join(sides.hint("merge"), "ticker")
-        .groupBy("week_end", "momentum", *sides.drop("ticker").columns)
-        .agg(F.count("*").alias("n"), F.sum(ret).alias("total"))
+    formed_on = F.make_date("year", F.lit(REBALANCING_MONTH), F.lit(1))
+    expires_on = F.add_months("period_end", MAX_FILING_AGE_MONTHS)
+    size, book, assets, prior_assets = (
+        F.when(exceeds(name, 0), F.col(name))
+        for name in ("market_cap", "book_value", "assets", "prior_assets")
     )
-    week = Window.partitionBy("week_end")
-    ranked = F.when(F.col("momentum").isNotNull(), F.col("n"))
+    scores = {
+        "smb": -size,
+        "hml": book / size,
+        "rmw": F.col("operating_profit") / book,
+        "cma": -assets / prior_assets,
+    }
+    figures = F.struct(*[finite_or_null(score).alias(name) for name, score in scores.items()])
+    scored = checkpoint(
+        filings.withColumn("year", F.explode(F.sequence(F.year("period_end"), F.year(expires_on))))
+        .where((F.greatest("period_end", "filed_on") < formed_on) & (formed_on <= expires_on))
+        .groupBy("symbol", "year")
+        .agg(F.max_by(figures, F.struct("period_end", "filed_on", "filing_id")).alias("figures"))
+        .join(stocks, "symbol")
+        .select("ticker", "year", "figures.*")
+    )
+    middles = medians(scored, ["year"], list(scores), row_key="ticker")
+    middles = checkpoint(middles.select("year", F.struct(*scores).alias("middle")))
+    compared = look_up(scored, middles, ["year"], spread_by=["ticker"])
+    return compared.withColumns({f: F.col(f) > F.col("middle")[f] for f in scores}).drop("middle")
 
-    def in_tail(order: Column) -> Column:
-        further_out = week.orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        n_further_out = F.coalesce(F.sum(ranked).over(further_out), F.lit(0))
-        return ranked.isNotNull() & (n_further_out < MOMENTUM_TAIL * F.sum(ranked).over(week))
 
-    wins, loses = in_tail(F.desc("momentum")), in_tail(F.asc("momentum"))
+def proxy_factors(returns: DataFrame, sides: DataFrame, config: ScreenConfig) -> DataFrame:
+    """Weekly returns of equally weighted portfolios, in the layout of the factor table.
+
+    `sides` has a row per ticker, or per ticker and `year`. The market is the mean return of the
+    week's `n_stocks` above the risk-free rate; the other factors are long minus short, and null
+    in a week in which either side is empty. Every return counts in full, however large.
+    """
+    ret, year = F.col("ret"), F.year(F.add_months("week_end", 1 - REBALANCING_MONTH))
+    keys = [name for name in sides.columns if name not in FACTORS]
+    weeks = _with_momentum_sides(returns).withColumn("year", year)
 
     def mean_return(held: Column) -> Column:
-        return F.sum(F.when(held, F.col("total"))) / F.sum(F.when(held, F.col("n")))
+        return F.avg(F.when(held, ret))
 
     market, *spreads = FACTORS
     return (
-        cells.withColumn("wml", F.when(wins != loses, wins))
+        weeks.join(sides.hint("merge"), keys, "left")
         .groupBy("week_end")
         .agg(
             F.lit(FALLBACK).alias("origin"),
-            (mean_return(F.lit(True)) - config.risk_free_rate / WEEKS_PER_YEAR).alias(market),
+            (F.avg(ret) - config.risk_free_rate / WEEKS_PER_YEAR).alias(market),
             *[(mean_return(F.col(f)) - mean_return(~F.col(f))).alias(f) for f in spreads],
-            F.sum("n").alias("n_stocks"),
+            F.count("*").alias("n_stocks"),
         )
     )
+
+
+def _with_momentum_sides(returns: DataFrame) -> DataFrame:
+    """Add `wml`: true for the week's winners, false for its losers. Ties go by ticker."""
+    in_order = Window.partitionBy("ticker").orderBy(F.unix_date("week_end"))
+
+    def sum_over_past_year(values: Column) -> Column:
+        newer, older = (
+            F.sum(values).over(in_order.rangeBetween(Window.unboundedPreceding, -7 * (weeks + 1)))
+            for weeks in (MOMENTUM_SKIPPED_WEEKS, WEEKS_PER_YEAR)
+        )
+        return newer - F.zeroifnull(older)
+
+    has_past = F.zeroifnull(sum_over_past_year(F.lit(1))) >= WEEKS_PER_YEAR // 2
+    momentum = sum_over_past_year(F.log1p("ret"))
+    weeks = checkpoint(returns.withColumns({"has_past": has_past, "momentum": momentum}))
+    ranked = number_rows_in_groups(
+        weeks, ["week_end", "has_past"], ["momentum", "ticker"], name="rank", size="n"
+    )
+    tail = MOMENTUM_TAIL * F.col("n")
+    wins, loses = F.col("n") - F.col("rank") < tail, F.col("rank") - 1 < tail
+    return ranked.withColumn("wml", F.when(F.col("has_past") & (wins != loses), wins))

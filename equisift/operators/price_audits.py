@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,6 +115,22 @@ def feed_quality(bars: DataFrame) -> DataFrame:
     )
 
 
+def revisions_since(bars: DataFrame, instant: datetime, config: ScreenConfig) -> DataFrame:
+    """Per ticker, the days of the lookback whose close came after an instant or has changed."""
+    version = F.struct("fetched_at", "close_price")
+    known_version = F.when(F.col("fetched_at") <= instant, version)
+    return (
+        bars.where(config.in_lookback("trade_date") & is_finite("close_price"))
+        .groupBy("ticker", "trade_date")
+        .agg(F.max(known_version).alias("known"), F.max(version).alias("latest"))
+        .groupBy("ticker")
+        .agg(
+            F.count_if(F.isnull("known")).alias("n_late"),
+            F.expr("count_if(known.close_price != latest.close_price) AS n_corrected"),
+        )
+    )
+
+
 def estimated_coverage(bars: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Bars, and estimated distinct tickers and ticker-days, per exchange and month or `All`.
 

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import ScreenConfig
+from equisift.functions.dates import month_number
 from equisift.functions.numbers import percent_above
-from equisift.operators.prices import last_bars
+from equisift.operators.prices import last_bars, reduce_bars_of, with_entry_close
+from equisift.toolkit.scratch import checkpoint
 
 HOLDING_DAYS = 91
 
@@ -114,6 +116,15 @@ def spell_changes(spells: DataFrame, holdings: DataFrame, run_date: date) -> Dat
     )
 
 
+def with_listed_since(changes: DataFrame, spells: DataFrame) -> DataFrame:
+    """Add to `list_changes` the start of the spell that each symbol is in, or has just left."""
+    spans = spells.selectExpr("symbol AS listed", "valid_from AS listed_since", "valid_to")
+    run_date = F.col("run_date")
+    reaches_run = run_date.between(F.col("listed_since"), F.coalesce("valid_to", run_date))
+    joined = changes.join(spans, (F.col("symbol") == F.col("listed")) & reaches_run, "left")
+    return joined.drop("listed", "valid_to")
+
+
 def pick_returns(
     records: DataFrame,
     runs: Sequence[date],
@@ -123,10 +134,11 @@ def pick_returns(
 ) -> DataFrame:
     """Each pick's realised return and the day it reached its fair price, if it did.
 
-    Only runs whose holding period is over by the end of the lookback are followed.
+    Only runs whose holding period is over by the end of the lookback are followed. A pick meets
+    only the closes of the months that it is held in, however long the archive is.
     """
     last_run = config.last_day - timedelta(days=holding_days)
-    picks = (
+    picks = checkpoint(
         records.where((F.col("run_date") <= last_run) & F.col("ticker").isNotNull())
         .groupBy("run_date", "ticker")
         .agg(_first_in_run("fair_price").alias("fair_price"))
@@ -134,20 +146,28 @@ def pick_returns(
     # Of the years before the first run only the last close matters, so they form one period.
     eve_of_first_run = min(runs, default=config.run_date) - timedelta(days=1)
     period = F.greatest("trade_date", F.lit(eve_of_first_run)).alias("period")
-    closes = last_bars(bars.where(config.in_lookback("trade_date")), period)
-    closes = closes.withColumnRenamed("ticker", "traded_as").hint("merge")
+    bars = bars.where(config.in_lookback("trade_date"))
+    picked = picks.select("ticker").distinct()
+    closes = checkpoint(reduce_bars_of(picked, bars, lambda own: last_bars(own, period)))
 
     day, close = F.col("trade_date"), F.col("close_price")
-    before_exit = day < F.date_add("run_date", holding_days)
-    held = day >= F.col("run_date")
-    entry_close, exit_close = (F.max_by(close, F.when(side, day)) for side in (~held, held))
-    return (
-        picks.join(closes, (F.col("ticker") == F.col("traded_as")) & before_exit, "left")
-        .groupBy("run_date", "ticker", "fair_price")
+    outcomes = (
+        closes_while_held(picks, closes, holding_days)
+        .groupBy("run_date", "ticker")
         .agg(
-            entry_close.alias("entry_close"),
-            exit_close.alias("exit_close"),
-            percent_above(exit_close, entry_close).alias("realised_pct"),
-            F.min(F.when(held & (close >= F.col("fair_price")), day)).alias("reached_on"),
+            F.max_by(close, day).alias("exit_close"),
+            F.min(F.when(close >= F.col("fair_price"), day)).alias("reached_on"),
         )
     )
+    realised = percent_above("exit_close", "entry_close").alias("realised_pct")
+    followed = with_entry_close(picks, closes).join(outcomes, ["run_date", "ticker"], "left")
+    return followed.select(*picks.columns, "entry_close", "exit_close", realised, "reached_on")
+
+
+def closes_while_held(picks: DataFrame, closes: DataFrame, holding_days: int) -> DataFrame:
+    """Each pick with its closes from the run date on, by an equi-join on ticker and month."""
+    last_day = F.date_add("run_date", holding_days - 1)
+    months = F.explode(F.sequence(month_number("run_date"), month_number(last_day)))
+    by_month = closes.withColumn("month", month_number("trade_date")).hint("merge")
+    held = picks.withColumn("month", months).join(by_month, ["ticker", "month"])
+    return held.where(F.col("trade_date").between(F.col("run_date"), last_day))

@@ -3,18 +3,53 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equisift.config import ScreenConfig
 from equisift.operators import snapshot_history
 from equisift.sources import snapshots
-from equisift.sources.tables import Table
+from equisift.sources.tables import PartitionedTable, Table, replace_tables
+from equisift.sources.versions import committed_versions, current_version
+from equisift.toolkit.concurrency import side_by_side
 from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 
+class SnapshotArchive:
+    """`<output>/snapshot_archive`: every run's documents, in the layout of `snapshot_files`."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self.table = PartitionedTable(spark, f"{output}/snapshot_archive", "run_date")
+
+    def read(self) -> DataFrame:
+        """All archived documents."""
+        return self.table.read()
+
+    def create_if_missing(self, documents: DataFrame) -> None:
+        """Start the archive from the documents of earlier runs, unless it exists."""
+        if not self.table.exists():
+            self.table.replace_partitions(documents)
+
+    def add_published(self, location: str) -> None:
+        """Archive the snapshots at a location that are new. A run's latest replaces any other."""
+        spark = self.table.spark
+        last = current_version(spark, self.table.location)
+        archived = last.notes.get("published", []) if last else []
+        latest = {}
+        for version in committed_versions(spark, location):
+            latest.setdefault(version.notes["run_date"], version)
+        if new := [version for version in latest.values() if version.path not in archived]:
+            documents = reduce(DataFrame.union, [snapshots.read_version(spark, v) for v in new])
+            # Each snapshot numbers its documents from 1, so the run's day goes before that.
+            file_id = F.shiftleft(F.unix_date("run_date").cast("long"), 32) + F.col("file_id")
+            paths = [version.path for version in latest.values()]
+            self.table.replace_partitions(documents.withColumn("file_id", file_id), published=paths)
+
+
 def flatten_archive(documents: DataFrame, output: str) -> DataFrame:
     """Store all stock records as `<output>/snapshot_records` and return them.
 
@@ -37,18 +72,44 @@ def archive_holdings(documents: DataFrame) -> DataFrame:
 def update_spells(documents: DataFrame, output: str) -> DataFrame:
     """Bring `<output>/spells` up to the latest run of the documents, and return the table.
 
-    The first call builds it from all runs. Later calls read only the runs that are newer than
-    anything the table has seen, and merge them in order.
+    The table notes the number and a hash of the documents of each run that it covers. Only newer
+    runs are parsed, and merged in order. If an earlier run has come late, or its documents have
+    changed, the table is built anew.
     """
     spells = Table(documents.sparkSession, f"{output}/spells", keys=["symbol", "valid_from"])
-    runs = snapshot_history.published_runs(documents)
-    if not spells.exists():
-        return spells.replace(snapshot_history.listing_spells(archive_holdings(documents), runs))
-
-    last_seen = spells.read().agg(F.max(F.coalesce("valid_to", "last_run"))).first()[0]
-    for run_date in runs:
-        if last_seen is None or run_date > last_seen:
-            holdings = archive_holdings(documents.where(F.col("run_date") == run_date))
-            spells.upsert(snapshot_history.spell_changes(spells.read(), holdings, run_date))
-            log.info("Merged the run of %s into the spells", run_date)
+    mark = F.concat_ws(" ", "run_date", F.count("*"), F.bit_xor(F.xxhash64("file_id", "body")))
+    marked = sorted(documents.groupBy("run_date").agg(mark).collect())
+    runs, marks = [run_date for run_date, _ in marked], [mark for _, mark in marked]
+
+    stored = current_version(spells.spark, spells.location)
+    covered = stored and stored.notes.get("runs")
+    if not covered or covered != marks[: len(covered)]:
+        built = snapshot_history.listing_spells(archive_holdings(documents), runs)
+        return spells.replace(built, runs=marks)
+
+    for n_runs, run_date in enumerate(runs[len(covered) :], len(covered) + 1):
+        holdings = archive_holdings(documents.where(F.col("run_date") == run_date))
+        changes = snapshot_history.spell_changes(spells.read(), holdings, run_date)
+        spells.upsert(changes, runs=marks[:n_runs])
+        log.info("Merged the run of %s into the spells", run_date)
     return spells.read()
+
+
+def write_list_history(
+    documents: DataFrame, bars: DataFrame, config: ScreenConfig, output: str
+) -> dict[str, DataFrame]:
+    """Store the list's `changes`, `spells` and `pick_returns` under `output`, and return them."""
+
+    def changes_and_returns() -> dict[str, DataFrame]:
+        runs = snapshot_history.published_runs(documents)
+        records = checkpoint(snapshots.stock_records(snapshots.parse_documents(documents)))
+        return replace_tables(
+            output,
+            changes=snapshot_history.list_changes(snapshot_history.run_holdings(records), runs),
+            pick_returns=snapshot_history.pick_returns(records, runs, bars, config),
+        )
+
+    tables, spells = side_by_side(
+        documents.sparkSession, changes_and_returns, lambda: update_spells(documents, output)
+    )
+    return {**tables, "spells": spells}

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from equisift.operators import dashboard, sessions
 from equisift.sources import snapshots
+from equisift.sources.inputs import Inputs
 from equisift.sources.schemas import INPUT_SCHEMAS
-from equisift.sources.tables import Table, replace_tables
+from equisift.sources.tables import Table, replace_together
+from equisift.toolkit.concurrency import side_by_side
 from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -27,18 +29,25 @@ def write_dashboard(
 ) -> dict[str, DataFrame]:
     """Store each view of the latest snapshot as `<output>/<view>`, and return them by name.
 
-    A missing or empty snapshot is reported and gives empty views; it is not a failure.
+    The views change together or not at all. A missing or empty snapshot is reported and gives
+    empty views; it is not a failure.
     """
     records = current_records(documents)
     if records.isEmpty():
         log.warning("No screened stocks: the snapshot is missing, unreadable or empty")
     visible = checkpoint(dashboard.apply_exclusions(records, exclusions))
     shown = dashboard.filter_sector(visible, sector)
-    return replace_tables(
+    table, sectors = side_by_side(
+        documents.sparkSession,
+        lambda: dashboard.report_table(shown),
+        lambda: dashboard.sector_choices(visible),
+    )
+    return replace_together(
         output,
-        table=dashboard.report_table(shown),
+        table=table,
+        formatted_table=dashboard.format_table(table),
         cards=dashboard.summary_cards(records, exclusions),
-        sectors=dashboard.sector_choices(visible),
+        sectors=sectors,
         scatter=dashboard.scatter_points(shown),
         top_undervalued=dashboard.most_undervalued(visible, sector),
     )
@@ -73,3 +82,9 @@ class ExclusionList:
     def restore_all(self) -> None:
         """Empty the list, so that the report shows every stock again."""
         self.table.clear(INPUT_SCHEMAS["exclusions"])
+
+
+def current_exclusions(inputs: Inputs, output: str) -> DataFrame:
+    """The stored exclusion list or, until there is one, the input that it would start from."""
+    stored = ExclusionList(inputs.spark, output).table
+    return stored.read() if stored.exists() else inputs.read_or_empty("exclusions")

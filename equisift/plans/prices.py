@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.config import ScreenConfig
-from equisift.operators import downloads, prices
+from equisift.operators import adjustments, downloads, prices
 from equisift.sources.inputs import Inputs
 from equisift.sources.tables import PartitionedTable, Table
+from equisift.toolkit.concurrency import side_by_side
 from equisift.toolkit.scratch import checkpoint
+from equisift.toolkit.skew import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -33,17 +35,17 @@ def ingest_downloads(inputs: Inputs, output: str) -> DataFrame:
 
 
 class PriceHistory:
-    """`<output>/price_history`: one close per ticker and day, partitioned by year.
+    """`<output>/price_history`: one close per ticker and day, partitioned by month.
 
-    A merge reads and rewrites only the years that the new bars fall in.
+    A merge reads and rewrites only the months that the new bars fall in.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.table = PartitionedTable(spark, f"{output}/price_history", "trade_year")
+        self.table = PartitionedTable(spark, f"{output}/price_history", "trade_month")
 
     def read(self) -> DataFrame:
         """The stored closes, which can serve wherever daily bars are expected."""
-        return self.table.read().drop("trade_year")
+        return self.table.read().drop("trade_month")
 
     def create_if_missing(self, bars: DataFrame) -> None:
         """Start the history from raw bars, unless it exists."""
@@ -56,28 +58,47 @@ class PriceHistory:
         A stored close competes with the new bars like any other version of its day, so merging
         the same bars again, or older ones, changes nothing.
         """
-        years = [year for (year,) in bars.select(F.year("trade_date")).distinct().collect()]
-        touched = F.col("trade_year").isin(years)
-        before = self.table.read().where(touched).drop("trade_year")
-        self._store(before.unionByName(bars.select(*before.columns)))
-        log.info("Merged new prices into the years %s", sorted(years))
-
-        after = self.table.read()
-        old = before.select(*_DAY_KEYS, F.col("close_price").alias("old_close"))
-        outcome = (
-            F.when(F.isnull("old_close"), "inserted")
-            .when(F.col("old_close") != F.col("close_price"), "updated")
-            .otherwise("unchanged")
+        new = checkpoint(prices.daily_closes(bars))
+        months = sorted(month for (month,) in new.select(_month()).distinct().collect())
+        before = self.table.read().where(F.col("trade_month").isin(months)).drop("trade_month")
+        changes, _ = side_by_side(
+            bars.sparkSession,
+            lambda: broadcast_if_small(checkpoint(_changed_days(before, new))),
+            lambda: self._store(before.unionByName(new)),
         )
-        merged = after.where(touched).join(old, _DAY_KEYS, "left").withColumn("outcome", outcome)
-        others = after.where(~touched).withColumn("outcome", F.lit("unchanged"))
-        return others.unionByName(merged.drop("old_close")).drop("trade_year")
+        log.info("Merged new prices into %s", ", ".join(f"{month:%Y-%m}" for month in months))
+
+        after, touched = self.table.read(), F.col("trade_month").isin(months)
+        merged = after.where(touched).join(changes, _DAY_KEYS, "left")
+        history = after.where(~touched).unionByName(merged, allowMissingColumns=True)
+        return history.fillna({"outcome": "unchanged"}).drop("trade_month")
 
     def _store(self, bars: DataFrame) -> None:
-        closes = prices.daily_closes(bars).withColumn("trade_year", F.year("trade_date"))
+        closes = prices.daily_closes(bars).withColumn("trade_month", _month())
         self.table.replace_partitions(closes)
 
 
+def _month() -> Column:
+    return F.trunc("trade_date", "month")
+
+
+def _changed_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The days whose close the new ones insert or update."""
+    version = F.struct("fetched_at", "close_price")
+    compared = new.join(stored.select(*_DAY_KEYS, version.alias("old")), _DAY_KEYS, "left")
+    replaces = (version > F.col("old")) & (F.col("close_price") != F.col("old.close_price"))
+    outcome = F.when(F.isnull("old"), "inserted").when(replaces, "updated")
+    return compared.select(*_DAY_KEYS, outcome.alias("outcome")).dropna()
+
+
+def write_adjusted_closes(inputs: Inputs, config: ScreenConfig, output: str) -> DataFrame:
+    """Store the closes, adjusted for splits and dividends, as `<output>/adjusted_closes`."""
+    closes = prices.daily_closes(inputs.read("daily_prices"), config).drop("fetched_at")
+    actions = adjustments.effective_actions(inputs.read("corporate_actions"), config)
+    adjusted = adjustments.adjust_closes(closes, actions)
+    return Table(inputs.spark, f"{output}/adjusted_closes").replace(adjusted)
+
+
 def refresh_weekly_closes(bars: DataFrame, config: ScreenConfig, output: str) -> DataFrame:
     """Bring `<output>/weekly_closes` to this run's lookback, and return the changes made.
 

@@ -1,4 +1,4 @@
-"""Jobs that store the factor model's history and its style groups."""
+"""Studies around the screen: its history, style groups, and portfolios of its picks."""
 
 from __future__ import annotations
 
@@ -8,13 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equisift.config import ScreenConfig
+from equisift.config import WEEKS_PER_YEAR, ScreenConfig
 from equisift.errors import SettingsError
-from equisift.operators import factor_history, factor_model, styles
+from equisift.functions.numbers import is_finite
+from equisift.operators import adjustments, factor_history, factor_model, portfolio, prices, styles
+from equisift.operators.snapshot_history import published_runs
 from equisift.plans.screen import Screen
 from equisift.plans.universe import load_universe
+from equisift.sources import snapshots
 from equisift.sources.inputs import Inputs
 from equisift.sources.tables import PartitionedTable, Table
+from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -42,13 +46,13 @@ def backfill_factor_screen(
     pending = [run_date for run_date in run_dates if str(run_date) not in finished]
     log.info("%d of %d run dates are left to screen", len(pending), len(run_dates))
 
-    universe = load_universe(inputs)
+    universe = checkpoint(load_universe(inputs))
     bars, factor_returns = inputs.read("daily_prices"), inputs.read("factor_returns")
     for start in range(0, len(pending), runs_per_pass):
         dates = pending[start : start + runs_per_pass]
-        fits = factor_history.fits_by_run(bars, factor_returns, dates, config)
+        fits = factor_history.fits_by_run(bars, factor_returns, dates, config, universe)
         picks = factor_history.picks_by_run(universe, fits, config)
-        history.replace_partitions(picks.hint("rebalance", "run_date"), dates)
+        history.replace_partitions(picks, dates)
     return history.read().where(F.col("run_date").between(first_run, last_run))
 
 
@@ -58,3 +62,23 @@ def write_styles(run: Screen, output: str) -> DataFrame:
     members, centres = styles.cluster_styles(fits, run.config)
     Table(run.inputs.spark, f"{output}/style_centres").replace(centres)
     return Table(run.inputs.spark, f"{output}/styles").replace(members)
+
+
+def write_portfolio(run: Screen, output: str, min_obs: int = WEEKS_PER_YEAR) -> DataFrame:
+    """Store as `<output>/portfolio` the best weights of the picks whose risk could be measured."""
+    measurable = (F.col("n_obs") >= min_obs) & (F.col("residual_sd") > 0)
+    picks = run.valued_candidates.where(F.col("undervalued") & measurable)
+    weeks = run.factor_weeks.join(run.returns.select("week_end").distinct(), "week_end")
+    weights = portfolio.max_sharpe_weights(picks, weeks, run.config)
+    return Table(run.inputs.spark, f"{output}/portfolio").replace(weights)
+
+
+def follow_published_list(run: Screen, documents: DataFrame) -> DataFrame:
+    """The `track_record` of the snapshots' picks over the lookback, with splits and dividends."""
+    records = snapshots.stock_records(snapshots.parse_documents(documents))
+    picks = checkpoint(records.select("run_date", "ticker").dropna().distinct())
+    bars = run.inputs.read("daily_prices").where(run.config.in_lookback("trade_date"))
+    closes = prices.reduce_bars_of(picks.select("ticker").distinct(), bars, prices.daily_closes)
+    tradable = checkpoint(adjustments.tradable_prices(run.adjust(closes.drop("fetched_at"))))
+    days = bars.where(is_finite("close_price")).select("trade_date").distinct()
+    return portfolio.track_record(picks, published_runs(documents), tradable, days)

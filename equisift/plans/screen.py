@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, time
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equisift.config import ScreenConfig
-from equisift.operators import factor_model, factor_proxies, fundamentals, prices, screen, valuation
+from equisift.errors import InputError
+from equisift.operators import (
+    adjustments,
+    factor_model,
+    factor_proxies,
+    fundamentals,
+    prices,
+    screen,
+    valuation,
+)
 from equisift.operators.universe import (
     STOCK_COLUMNS,
     UNIVERSE_ORDER,
@@ -26,7 +35,7 @@ from equisift.sources.schemas import STOCK_RECORD
 from equisift.sources.snapshots import publish_snapshot
 from equisift.sources.tables import Table
 from equisift.toolkit.concurrency import side_by_side
-from equisift.toolkit.scratch import checkpoint
+from equisift.toolkit.scratch import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +46,8 @@ TRIAL_LIMIT = 10
 # Up to this many tickers of a trial run are named in the filter on the price scan.
 _MAX_NAMED_TICKERS = 1_000
 
-_REQUIRED_INPUTS = (
-    "daily_prices",
-    "factor_returns",
-    "valuation_inputs",
-    "key_metrics",
-    "annual_profit_loss",
-)
+_REQUIRED_INPUTS = ("daily_prices", "valuation_inputs", "key_metrics", "annual_profit_loss")
+_OPTIONAL_INPUTS = ("nse_map", "bse_map", "companies", "factor_returns")
 
 
 @dataclass
@@ -66,15 +70,23 @@ class Screen:
         stocks = load_universe(self.inputs)
         return checkpoint(stocks if self.limit is None else limit_universe(stocks, self.limit))
 
+    @cached_property
+    def bars(self) -> DataFrame:
+        """The daily bars that returns are taken from: as fetched or, if so set, adjusted."""
+        bars = self.inputs.read("daily_prices")
+        if not self.config.adjust_closes:
+            return bars
+        return self.adjust(prices.daily_closes(bars, self.config))
+
     @cached_property
     def series(self) -> DataFrame:
         """The weekly series of every ticker in the price table."""
-        return prices.weekly_series(self.inputs.read("daily_prices"), self.config)
+        return prices.weekly_series(self.bars, self.config)
 
     @cached_property
     def universe_series(self) -> DataFrame:
         """The weekly series of the universe's tickers."""
-        bars = self.inputs.read("daily_prices")
+        bars = self.bars
         if self.limit is not None and self.limit <= _MAX_NAMED_TICKERS:
             bars = bars.where(F.col("ticker").isin([row.ticker for row in self.universe.collect()]))
         return prices.weekly_series(bars, self.config, self.universe)
@@ -86,8 +98,14 @@ class Screen:
 
     @cached_property
     def factor_weeks(self) -> DataFrame:
-        """The factor series of this run, from the primary source or else the fallback."""
-        return factor_model.select_factors(self.inputs.read("factor_returns"), self.config)
+        """The run's factor series: the primary, else the fallback, else, if so set, stand-ins."""
+        if not self.config.approximate_factors:
+            return factor_model.select_factors(self.inputs.read("factor_returns"), self.config)
+        stored = self.inputs.read_or_empty("factor_returns")
+        if not (weeks := factor_model.select_factors(stored, self.config)).isEmpty():
+            return weeks
+        log.warning("No factor week is usable: approximating the factors from the universe")
+        return checkpoint(factor_model.usable_factor_weeks(self.proxy_factors(), self.config))
 
     @cached_property
     def aligned_returns(self) -> DataFrame:
@@ -110,11 +128,16 @@ class Screen:
         """The latest quote of every ticker, in the universe or not."""
         return load_market(self.inputs)
 
+    @cached_property
+    def appraiser(self) -> valuation.Appraiser:
+        """The valuation model, fitted to the market."""
+        return self.model(self.market)
+
     @cached_property
     def valued(self) -> DataFrame:
         """`measured` with each stock's quote, fair P/E, fair price, upside and verdict."""
         stocks, appraise = side_by_side(
-            self.inputs.spark, lambda: self.measured, lambda: self.model(self.market)
+            self.inputs.spark, lambda: self.measured, lambda: self.appraiser
         )
         return valuation.with_fair_value(appraise(self.quote(stocks)), self.config)
 
@@ -129,6 +152,32 @@ class Screen:
         enriched = self.enrich(self.valued_candidates.where("undervalued"))
         return checkpoint(enriched.select(*STOCK_RECORD.names, UNIVERSE_ORDER))
 
+    def with_bars(self, bars: DataFrame) -> Screen:
+        """This run on other daily bars. It shares the stages that prices have no part in."""
+        other = replace(self, inputs=self.inputs.with_sources(daily_prices=bars))
+        other.universe, other.market, other.appraiser = self.universe, self.market, self.appraiser
+        return other
+
+    def adjust(self, closes: DataFrame) -> DataFrame:
+        """Put daily closes on the terms after the last split or dividend of the lookback."""
+        actions = adjustments.effective_actions(self.inputs.read("corporate_actions"), self.config)
+        return adjustments.as_bars(adjustments.adjust_closes(closes, actions))
+
+    def proxy_factors(self, from_filings: bool = False) -> DataFrame:
+        """Stand-in factors from the universe, sorted on today's figures or each year's filings.
+
+        Closes that are no prices, being zero or a misprint, are left out; see `tradable_prices`.
+        """
+        if from_filings:
+            sides = factor_proxies.yearly_sides(self.universe, self.inputs.read("company_filings"))
+        else:
+            sides = factor_proxies.portfolio_sides(self.enrich(self.quote(self.universe)))
+        in_lookback = partial(prices.daily_closes, config=self.config)
+        closes = prices.reduce_bars_of(self.universe, self.bars, in_lookback)
+        series = prices.weekly_series(adjustments.tradable_prices(closes), self.config)
+        returns = prices.adjacent_week_returns(series, self.config)
+        return factor_proxies.proxy_factors(returns, sides, self.config)
+
     def quote(self, stocks: DataFrame) -> DataFrame:
         """Add the latest quote and `has_quote`."""
         quotes = self.market.withColumn("has_quote", F.lit(True))
@@ -151,6 +200,15 @@ class Screen:
             "high_sharpe": self.candidates,
         }
 
+    def stages(self) -> dict[str, DataFrame]:
+        """The rows that reach each stage of the whole run."""
+        undervalued = self.valued_candidates.where("undervalued")
+        return {**self.factor_stages(), "undervalued": undervalued}
+
+    def scratch(self, purpose: str) -> str:
+        """A new path in the shared scratch folder, for results that need no lasting place."""
+        return scratch_folder(self.inputs.spark, purpose)
+
 
 @dataclass(frozen=True)
 class MonthlyResult:
@@ -168,20 +226,29 @@ def _report_stages(stages: dict[str, DataFrame]) -> dict[str, int]:
     return counts
 
 
+def _require_screenable(run: Screen) -> None:
+    """Stop a run that could only find nothing, before it replaces a good result by that."""
+    require_stocks(run.universe)
+    if run.factor_weeks.isEmpty():
+        span = f"{run.config.first_day} to {run.config.last_day}"
+        raise InputError(f"no factor week from {span} is usable: supply or approximate the factors")
+
+
 def run_monthly_screen(
     run: Screen, snapshot_location: str, run_time: datetime | None = None
 ) -> MonthlyResult:
     """Screen the universe and replace the snapshot, also if no stock passes.
 
-    The inputs are checked before any work starts, and the snapshot changes only in the very
-    last step. By default it is stamped with the scheduled time, so a rerun publishes the same.
+    The inputs are checked before any work starts: without a stock or without a factor week, the
+    run fails. The snapshot changes only in the very last step. By default it is stamped with the
+    scheduled time, so a rerun publishes the same.
     """
-    run.inputs.check(_REQUIRED_INPUTS, optional=("nse_map", "bse_map", "companies"))
-    require_stocks(run.universe)
+    run.inputs.check(_REQUIRED_INPUTS, _OPTIONAL_INPUTS)
+    _require_screenable(run)
     picks = run.picks
     counts = _report_stages({**run.factor_stages(), "undervalued": picks})
     run_time = run_time or datetime.combine(run.config.run_date, RUN_TIME_OF_DAY)
-    path = publish_snapshot(picks, UNIVERSE_ORDER, snapshot_location, run_time)
+    path = publish_snapshot(picks, UNIVERSE_ORDER, snapshot_location, run_time, run.config.run_date)
     return MonthlyResult(picks.drop(UNIVERSE_ORDER), counts, path)
 
 
@@ -208,12 +275,10 @@ def write_valuations(run: Screen, output: str) -> DataFrame:
     return Table(run.inputs.spark, f"{output}/scored_candidates").replace(scored)
 
 
-def write_proxy_factors(run: Screen, output: str) -> DataFrame:
+def write_proxy_factors(run: Screen, output: str, from_filings: bool = False) -> DataFrame:
     """Approximate the factors from the universe, and store them as `<output>/proxy_factors`.
 
     The table can serve as the `factor_returns` input of a run that has no other source.
     """
-    sides = factor_proxies.portfolio_sides(run.enrich(run.quote(run.universe)))
-    returns = prices.adjacent_week_returns(run.universe_series, run.config)
-    factors = factor_proxies.proxy_factors(returns, sides, run.config)
+    factors = run.proxy_factors(from_filings)
     return Table(run.inputs.spark, f"{output}/proxy_factors").replace(factors)

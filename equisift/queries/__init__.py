@@ -1,24 +1,39 @@
 """Ready-made queries: each is a function of a session and a folder of input tables.
 
-They use the standard settings and the run date below, and those that store results do so in a
-new scratch folder. For other dates, settings or output locations, call `equisift.plans`.
+They also take a `config`, by default the one below, and `sources` for inputs that lie elsewhere.
+Those that store results do so in a new scratch folder; `equisift.plans` takes output locations.
 
 A `.sql` file beside a query states the same result in DuckDB's SQL; the tests compare the two.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from equisift.config import ScreenConfig
 from equisift.plans.screen import Screen
-from equisift.sources.inputs import Inputs
+from equisift.sources.inputs import Inputs, Source
 
 CONFIG = ScreenConfig(run_date=date(2026, 1, 1))
 
+Query = Callable[..., DataFrame]
 
-def standard_run(spark: SparkSession, data_dir: str) -> Screen:
-    """The stages of the standard run over a folder of input tables."""
-    return Screen(Inputs(spark, data_dir), CONFIG)
+
+def query(build: Callable[..., DataFrame]) -> Query:
+    """Turn a function of a run into one of a session and a folder. Other keywords are passed on."""
+
+    def ready_made(
+        spark: SparkSession,
+        sf_dir: str,
+        config: ScreenConfig = CONFIG,
+        sources: Mapping[str, Source | DataFrame] | None = None,
+        **options: object,
+    ) -> DataFrame:
+        return build(Screen(Inputs(spark, sf_dir, sources), config), **options)
+
+    for attribute in ("__module__", "__name__", "__qualname__", "__doc__"):
+        setattr(ready_made, attribute, getattr(build, attribute))
+    return ready_made

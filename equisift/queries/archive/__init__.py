@@ -2,42 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equisift.operators.snapshot_history import list_changes, pick_returns, published_runs
 from equisift.plans.archive import archive_holdings, flatten_archive, update_spells
-from equisift.queries import CONFIG
-from equisift.sources.inputs import Inputs
+from equisift.plans.research import follow_published_list
+from equisift.plans.screen import Screen
+from equisift.queries import query
 from equisift.sources.snapshots import parse_documents, stock_records
-from equisift.toolkit.scratch import scratch_folder
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read("snapshot_files")
+def _documents(run: Screen) -> DataFrame:
+    return run.inputs.read("snapshot_files")
 
 
-def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def snapshot_read(run: Screen) -> DataFrame:
     """Every stock record of every readable document, typed and stored as a table."""
-    return flatten_archive(_documents(spark, data_dir), scratch_folder(spark, "archive"))
+    return flatten_archive(_documents(run), run.scratch("archive"))
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def snapshot_changes(run: Screen) -> DataFrame:
     """The stocks that entered, stayed on or left the list in each run."""
-    documents = _documents(spark, data_dir)
+    documents = _documents(run)
     return list_changes(archive_holdings(documents), published_runs(documents))
 
 
-def snapshot_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def snapshot_spells(run: Screen) -> DataFrame:
     """Each stock's unbroken spells on the list, after the latest run is merged into them."""
-    documents, output = _documents(spark, data_dir), scratch_folder(spark, "archive")
+    documents, output = _documents(run), run.scratch("archive")
     earlier_runs = published_runs(documents)[:-1]
     update_spells(documents.where(F.col("run_date").isin(earlier_runs)), output)
     return update_spells(documents, output).drop("last_run")
 
 
-def snapshot_pick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def snapshot_pick_returns(run: Screen) -> DataFrame:
     """Each published pick's return over thirteen weeks, and when it reached its fair price."""
-    documents, bars = _documents(spark, data_dir), Inputs(spark, data_dir).read("daily_prices")
+    documents, bars = _documents(run), run.inputs.read("daily_prices")
     records = stock_records(parse_documents(documents))
-    return pick_returns(records, published_runs(documents), bars, CONFIG)
+    return pick_returns(records, published_runs(documents), bars, run.config)
+
+
+@query
+def published_track_record(run: Screen) -> DataFrame:
+    """The daily value and drawdown of a portfolio that is rebought at every snapshot."""
+    return follow_published_list(run, _documents(run))

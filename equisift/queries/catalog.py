@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import inspect
 import re
-from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
 from equisift.queries import (
+    Query,
     archive,
     dashboard,
     factors,
@@ -21,8 +19,6 @@ from equisift.queries import (
     valuation,
 )
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 _AREAS = (screen, universe, prices, factors, fundamentals, valuation, dashboard, archive, live)
 
 _USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)

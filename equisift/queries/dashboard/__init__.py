@@ -2,83 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from equisift.operators import dashboard, sessions
 from equisift.plans.dashboard import ExclusionList, current_records, write_dashboard
-from equisift.sources.inputs import Inputs
-from equisift.toolkit.scratch import scratch_folder
+from equisift.plans.screen import Screen
+from equisift.queries import query
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_records(Inputs(spark, data_dir).read_or_empty("snapshot_files"))
+def _records(run: Screen) -> DataFrame:
+    return current_records(run.inputs.read_or_empty("snapshot_files"))
 
 
-def _exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read_or_empty("exclusions")
+def _exclusions(run: Screen) -> DataFrame:
+    return run.inputs.read_or_empty("exclusions")
 
 
-def _visible(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.apply_exclusions(_records(spark, data_dir), _exclusions(spark, data_dir))
+def _visible(run: Screen) -> DataFrame:
+    return dashboard.apply_exclusions(_records(run), _exclusions(run))
 
 
-def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.edit_actions(Inputs(spark, data_dir).read("dashboard_edits"))
+def _actions(run: Screen) -> DataFrame:
+    return sessions.edit_actions(run.inputs.read("dashboard_edits"))
 
 
-def dashboard_report(
-    spark: SparkSession, data_dir: str, sector: str = dashboard.ALL_SECTORS
-) -> DataFrame:
+@query
+def dashboard_report(run: Screen, sector: str = dashboard.ALL_SECTORS) -> DataFrame:
     """The ranked table of the latest snapshot, stored with its cards, sector list and charts."""
-    documents = Inputs(spark, data_dir).read_or_empty("snapshot_files")
-    output = scratch_folder(spark, "dashboard")
-    return write_dashboard(documents, _exclusions(spark, data_dir), output, sector)["table"]
+    documents = run.inputs.read_or_empty("snapshot_files")
+    output = run.scratch("dashboard")
+    return write_dashboard(documents, _exclusions(run), output, sector)["table"]
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def dashboard_kpis(run: Screen) -> DataFrame:
     """The cards: the number of stocks, the highest upside with its symbol, and the update time."""
-    return dashboard.summary_cards(_records(spark, data_dir), _exclusions(spark, data_dir))
+    return dashboard.summary_cards(_records(run), _exclusions(run))
 
 
-def dashboard_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def dashboard_sectors(run: Screen) -> DataFrame:
     """The choices of the sector filter, in order, with the number of stocks behind each."""
-    return dashboard.sector_choices(_visible(spark, data_dir))
+    return dashboard.sector_choices(_visible(run))
 
 
-def dashboard_table_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def dashboard_table_formatted(run: Screen) -> DataFrame:
     """The ranked table with its numbers as display text."""
-    return dashboard.format_table(dashboard.report_table(_visible(spark, data_dir)))
+    return dashboard.format_table(dashboard.report_table(_visible(run)))
 
 
-def risk_return_points(
-    spark: SparkSession, data_dir: str, sector: str = "Industrials"
-) -> DataFrame:
+@query
+def risk_return_points(run: Screen, sector: str = "Industrials") -> DataFrame:
     """The points of the chart of Sharpe ratio against upside for one sector choice."""
-    return dashboard.scatter_points(dashboard.filter_sector(_visible(spark, data_dir), sector))
+    return dashboard.scatter_points(dashboard.filter_sector(_visible(run), sector))
 
 
-def top_undervalued(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def top_undervalued(run: Screen) -> DataFrame:
     """The fifteen most undervalued stocks under every choice of the sector filter."""
-    return dashboard.most_undervalued(_visible(spark, data_dir))
+    return dashboard.most_undervalued(_visible(run))
 
 
-def exclusions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def exclusions_merge(run: Screen) -> DataFrame:
     """The stored exclusion list after the sessions' deletions are merged into it."""
-    exclusions = ExclusionList(spark, scratch_folder(spark, "dashboard"))
-    exclusions.create_if_missing(_exclusions(spark, data_dir))
-    return exclusions.merge(Inputs(spark, data_dir).read("dashboard_edits"))
+    exclusions = ExclusionList(run.inputs.spark, run.scratch("dashboard"))
+    exclusions.create_if_missing(_exclusions(run))
+    return exclusions.merge(run.inputs.read("dashboard_edits"))
 
 
-def session_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def session_exclusions(run: Screen) -> DataFrame:
     """The symbols that each session ends up hiding, and since when."""
-    return sessions.hidden_symbols(_actions(spark, data_dir)).drop("sector_choice")
+    return sessions.hidden_symbols(_actions(run)).drop("sector_choice")
 
 
-def session_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def session_kpis(run: Screen) -> DataFrame:
     """The cards as each session finally sees them."""
-    return sessions.session_cards(_records(spark, data_dir), _actions(spark, data_dir))
+    return sessions.session_cards(_records(run), _actions(run))
 
 
-def session_top_undervalued(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def session_top_undervalued(run: Screen) -> DataFrame:
     """Each session's final bar chart, under its own deletions and sector choice."""
-    return sessions.session_charts(_records(spark, data_dir), _actions(spark, data_dir))
+    return sessions.session_charts(_records(run), _actions(run))

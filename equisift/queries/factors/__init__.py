@@ -4,108 +4,123 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from equisift.operators import factor_history, factor_model, factor_studies, prices
 from equisift.plans.research import backfill_factor_screen, write_styles
-from equisift.plans.screen import write_candidates, write_proxy_factors
-from equisift.plans.universe import load_universe
-from equisift.queries import CONFIG, standard_run
-from equisift.sources.inputs import Inputs
-from equisift.toolkit.scratch import checkpoint, scratch_folder
+from equisift.plans.screen import Screen, write_candidates, write_proxy_factors
+from equisift.queries import query
 
 HISTORY_RUNS = 24
 
-_BETAS = [f"beta_{name}" for name in CONFIG.factors]
 
+def _fits(run: Screen) -> DataFrame:
+    return factor_model.fit_factors(run.aligned_returns, run.config)
 
-def _fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return factor_model.fit_factors(standard_run(spark, data_dir).aligned_returns, CONFIG)
 
+def _recent_runs(run: Screen) -> list[date]:
+    early_enough = run.config.run_date - timedelta(days=31 * HISTORY_RUNS)
+    return factor_history.monthly_run_dates(early_enough, run.config.run_date)[-HISTORY_RUNS:]
 
-def _recent_runs() -> list[date]:
-    early_enough = CONFIG.run_date - timedelta(days=31 * HISTORY_RUNS)
-    return factor_history.monthly_run_dates(early_enough, CONFIG.run_date)[-HISTORY_RUNS:]
 
-
-def factor_aligned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_aligned_returns(run: Screen) -> DataFrame:
     """Every weekly return with the factors of its week."""
-    aligned = standard_run(spark, data_dir).aligned_returns
-    return aligned.select("ticker", "week_end", "ret", "excess_ret", "origin", *CONFIG.factors)
+    aligned = run.aligned_returns
+    return aligned.select("ticker", "week_end", "ret", "excess_ret", "origin", *run.config.factors)
 
 
-def factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_regression(run: Screen) -> DataFrame:
     """Each ticker's weekly alpha, factor exposures and volatility."""
-    return _fits(spark, data_dir).select("ticker", "n_obs", "alpha", *_BETAS, "volatility")
+    betas = [f"beta_{name}" for name in run.config.factors]
+    return _fits(run).select("ticker", "n_obs", "alpha", *betas, "volatility")
 
 
-def factor_expected_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_expected_sharpe(run: Screen) -> DataFrame:
     """The annual return and the Sharpe ratio that each ticker's exposures imply."""
-    fits = _fits(spark, data_dir)
+    fits = _fits(run)
     return fits.select("ticker", "n_obs", "expected_return", "annual_volatility", "expected_sharpe")
 
 
-def factor_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_screen(run: Screen) -> DataFrame:
     """The candidates: the stocks of the universe with an expected Sharpe ratio above 1."""
-    return write_candidates(standard_run(spark, data_dir), scratch_folder(spark, "screen"))
+    return write_candidates(run, run.scratch("screen"))
 
 
-def factor_screen_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_screen_fallback(run: Screen) -> DataFrame:
     """Which verdicts would change if only the fallback factors were available."""
-    run = standard_run(spark, data_dir)
-    returns = prices.weekly_returns(run.universe_series, CONFIG)
-    verdicts = factor_studies.fallback_verdicts(returns, run.inputs.read("factor_returns"), CONFIG)
+    returns = prices.weekly_returns(run.universe_series, run.config)
+    factor_returns = run.inputs.read("factor_returns")
+    verdicts = factor_studies.fallback_verdicts(returns, factor_returns, run.config)
     return verdicts.join(run.universe, "ticker").select("isin", *verdicts.columns)
 
 
-def factor_screen_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_screen_confidence(run: Screen) -> DataFrame:
     """How often each candidate would still pass on resampled weeks."""
-    run = standard_run(spark, data_dir)
-    returns = prices.weekly_returns(run.universe_series, CONFIG)
-    aligned = factor_model.align_factors(returns, run.factor_weeks, CONFIG)
-    return factor_studies.pass_chances(aligned, CONFIG)
+    returns = prices.weekly_returns(run.universe_series, run.config)
+    aligned = factor_model.align_factors(returns, run.factor_weeks, run.config)
+    return factor_studies.pass_chances(aligned, run.config)
 
 
-def factor_fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_fit_diagnostics(run: Screen) -> DataFrame:
     """Explained variance, residual risk and t statistics of each fit."""
-    return factor_model.fit_diagnostics(_fits(spark, data_dir), CONFIG)
+    return factor_model.fit_diagnostics(_fits(run), run.config)
 
 
-def factor_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_set_comparison(run: Screen) -> DataFrame:
     """Each ticker's expected Sharpe ratio under one, three, five and six factors."""
-    return factor_model.compare_factor_sets(standard_run(spark, data_dir).aligned_returns, CONFIG)
+    return factor_model.compare_factor_sets(run.aligned_returns, run.config)
 
 
-def rolling_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def rolling_market_beta(run: Screen) -> DataFrame:
     """Each ticker's market exposure and volatility over a moving year."""
-    return factor_studies.rolling_beta(standard_run(spark, data_dir).aligned_returns)
+    return factor_studies.rolling_beta(run.aligned_returns)
 
 
-def robust_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def robust_factor_regression(run: Screen) -> DataFrame:
     """Each ticker's exposures under the Huber loss, which gives extreme weeks less weight."""
-    return factor_studies.robust_fits(standard_run(spark, data_dir).aligned_returns, CONFIG)
+    return factor_studies.robust_fits(run.aligned_returns, run.config)
 
 
-def factor_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_style_clusters(run: Screen) -> DataFrame:
     """Eight groups of tickers with similar exposures, to spread picks over."""
-    return write_styles(standard_run(spark, data_dir), scratch_folder(spark, "styles"))
+    return write_styles(run, run.scratch("styles"))
 
 
-def fallback_factor_build(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def fallback_factor_build(run: Screen) -> DataFrame:
     """The six weekly factors, approximated from the universe's prices and fundamentals."""
-    return write_proxy_factors(standard_run(spark, data_dir), scratch_folder(spark, "factors"))
+    return write_proxy_factors(run, run.scratch("factors"))
+
+
+@query
+def point_in_time_factors(run: Screen) -> DataFrame:
+    """The six weekly factors, from portfolios sorted on what had been filed at the time."""
+    return write_proxy_factors(run, run.scratch("factors"), from_filings=True)
 
 
-def factor_screen_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_screen_backfill(run: Screen) -> DataFrame:
     """The candidates of each of the last 24 monthly runs."""
-    runs, output = _recent_runs(), scratch_folder(spark, "backfill")
-    return backfill_factor_screen(Inputs(spark, data_dir), CONFIG, runs[0], runs[-1], output)
+    runs, output = _recent_runs(run), run.scratch("backfill")
+    return backfill_factor_screen(run.inputs, run.config, runs[0], runs[-1], output)
 
 
-def factor_screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def factor_screen_backtest(run: Screen) -> DataFrame:
     """For each past monthly run: did its candidates beat the universe over the next month?"""
-    inputs, past_runs = Inputs(spark, data_dir), _recent_runs()[:-1]
-    universe, bars = checkpoint(load_universe(inputs)), inputs.read("daily_prices")
-    fits = factor_history.fits_by_run(bars, inputs.read("factor_returns"), past_runs, CONFIG)
-    picks = factor_history.picks_by_run(universe, fits, CONFIG)
-    return factor_history.backtest(universe, picks, bars, past_runs)
+    past_runs, bars = _recent_runs(run)[:-1], run.inputs.read("daily_prices")
+    factor_returns = run.inputs.read("factor_returns")
+    fits = factor_history.fits_by_run(bars, factor_returns, past_runs, run.config, run.universe)
+    picks = factor_history.picks_by_run(run.universe, fits, run.config)
+    return factor_history.backtest(run.universe, picks, bars, past_runs)

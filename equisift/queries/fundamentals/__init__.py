@@ -2,49 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from equisift.operators import fundamentals, prices
+from equisift.plans.screen import Screen
 from equisift.plans.universe import copy_fundamentals
-from equisift.queries import CONFIG, standard_run
-from equisift.sources.inputs import Inputs
-from equisift.toolkit.scratch import scratch_folder
+from equisift.queries import query
 
 
-def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fundamentals.usable_statements(Inputs(spark, data_dir).read("annual_profit_loss"))
+def _statements(run: Screen) -> DataFrame:
+    return fundamentals.usable_statements(run.inputs.read("annual_profit_loss"))
 
 
-def fundamentals_load(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def fundamentals_load(run: Screen) -> DataFrame:
     """A profile of the keys in fresh, verified copies of the three fundamentals tables."""
-    return copy_fundamentals(Inputs(spark, data_dir), scratch_folder(spark, "fundamentals"))
+    return copy_fundamentals(run.inputs, run.scratch("fundamentals"))
 
 
-def annual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def annual_statements(run: Screen) -> DataFrame:
     """The usable annual statements, ranked from each symbol's newest."""
-    return fundamentals.rank_statements(_statements(spark, data_dir))
+    return fundamentals.rank_statements(_statements(run))
 
 
-def revenue_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def revenue_cagr(run: Screen) -> DataFrame:
     """Each symbol's compound revenue growth over its last three periods, or as many as it has."""
-    return fundamentals.revenue_growth(_statements(spark, data_dir))
+    return fundamentals.revenue_growth(_statements(run))
 
 
-def net_margin_average(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def net_margin_average(run: Screen) -> DataFrame:
     """Each symbol's mean net profit margin over its last three statements."""
-    trends = fundamentals.statement_trends(_statements(spark, data_dir))
+    trends = fundamentals.statement_trends(_statements(run))
     return trends.select("symbol", "n_used", "npm_avg_3yr")
 
 
-def statement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def statement_audit(run: Screen) -> DataFrame:
     """The statements that growth and margin ignore, and how long each span really is."""
-    return fundamentals.audit_statements(Inputs(spark, data_dir).read("annual_profit_loss"))
+    return fundamentals.audit_statements(run.inputs.read("annual_profit_loss"))
 
 
-def universe_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def universe_enrichment(run: Screen) -> DataFrame:
     """Market value, revenue growth, net margin and price change of every stock of the universe."""
-    run = standard_run(spark, data_dir)
-    performance = prices.price_performance(run.universe_series, CONFIG)
+    performance = prices.price_performance(run.universe_series, run.config)
     stocks = run.enrich(run.universe).join(performance, "ticker", "left")
     figures = ("market_cap_cr", "revenue_cagr_3yr", "npm_avg_3yr", "price_perf_3yr")
     return stocks.select("isin", "ticker", "symbol", *figures)

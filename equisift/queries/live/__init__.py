@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from equisift.plans.dashboard import current_records
-from equisift.queries import CONFIG
-from equisift.sources.inputs import Inputs
+from equisift.plans.screen import Screen
+from equisift.queries import query
 from equisift.streaming.dashboard import LiveSessions, LiveSnapshotCards
 from equisift.streaming.feeds import replay
 from equisift.streaming.live_table import LiveTable, size_state
@@ -16,41 +16,44 @@ from equisift.streaming.prices import (
     LiveUpside,
     LiveWeeklyCloses,
 )
-from equisift.toolkit.scratch import scratch_folder
 
 
-def _rebuild(inputs: Inputs, kind: type[LiveTable], *arguments: object) -> DataFrame:
-    live = kind(inputs.spark, scratch_folder(inputs.spark, "live"), *arguments)
-    return live.catch_up(replay(inputs, live.source), size_state(inputs.read(live.source)))
+def _rebuild(run: Screen, kind: type[LiveTable], *arguments: object) -> DataFrame:
+    live = kind(run.inputs.spark, run.scratch("live"), *arguments)
+    return live.catch_up(replay(run.inputs, live.source), size_state(run.inputs.read(live.source)))
 
 
-def stream_weekly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def stream_weekly_closes(run: Screen) -> DataFrame:
     """The closing bar of every ticker and week, kept current through late corrections."""
-    return _rebuild(Inputs(spark, data_dir), LiveWeeklyCloses)
+    return _rebuild(run, LiveWeeklyCloses)
 
 
-def stream_expected_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def stream_expected_sharpe(run: Screen) -> DataFrame:
     """Each ticker's expected Sharpe ratio and verdict, refitted as its bars arrive."""
-    inputs = Inputs(spark, data_dir)
-    return _rebuild(inputs, LiveExpectedSharpe, inputs.read("factor_returns"), CONFIG)
+    return _rebuild(run, LiveExpectedSharpe, run.inputs.read("factor_returns"), run.config)
 
 
-def stream_live_upside(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def stream_live_upside(run: Screen) -> DataFrame:
     """The latest snapshot's picks at their newest close, and whether they are still undervalued."""
-    inputs = Inputs(spark, data_dir)
-    return _rebuild(inputs, LiveUpside, current_records(inputs.read("snapshot_files")))
+    return _rebuild(run, LiveUpside, current_records(run.inputs.read("snapshot_files")))
 
 
-def stream_download_health(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def stream_download_health(run: Screen) -> DataFrame:
     """Hourly signs of rate limiting by the price provider."""
-    return _rebuild(Inputs(spark, data_dir), LiveDownloadHealth)
+    return _rebuild(run, LiveDownloadHealth)
 
 
-def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def stream_session_state(run: Screen) -> DataFrame:
     """Each session's hidden symbols and sector choice, from late and redelivered edits."""
-    return _rebuild(Inputs(spark, data_dir), LiveSessions)
+    return _rebuild(run, LiveSessions)
 
 
-def stream_snapshot_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def stream_snapshot_feed(run: Screen) -> DataFrame:
     """Each run's cards, kept current as its documents are published."""
-    return _rebuild(Inputs(spark, data_dir), LiveSnapshotCards)
+    return _rebuild(run, LiveSnapshotCards)

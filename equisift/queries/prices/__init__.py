@@ -2,133 +2,159 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equisift.functions.dates import next_month
 from equisift.operators import downloads, price_audits, prices, twins
 from equisift.operators.universe import with_positions
-from equisift.plans.prices import PriceHistory, ingest_downloads, refresh_weekly_closes
+from equisift.plans.prices import (
+    PriceHistory,
+    ingest_downloads,
+    refresh_weekly_closes,
+    write_adjusted_closes,
+)
+from equisift.plans.screen import Screen
 from equisift.plans.universe import load_universe
-from equisift.queries import CONFIG, standard_run
-from equisift.sources.inputs import Inputs
+from equisift.queries import query
 from equisift.toolkit.ranking import top_rows
-from equisift.toolkit.scratch import scratch_folder
 
 TOP_PERFORMERS = 15
 
 
-def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read("daily_prices")
+def _bars(run: Screen) -> DataFrame:
+    return run.inputs.read("daily_prices")
 
 
-def download_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def download_requests(run: Screen) -> DataFrame:
     """The next download's batches: the stocks of the universe with missing or stale prices."""
-    inputs = Inputs(spark, data_dir)
-    return downloads.plan_requests(load_universe(inputs), inputs.read("daily_prices"), CONFIG)
+    inputs = run.inputs
+    return downloads.plan_requests(load_universe(inputs), inputs.read("daily_prices"), run.config)
 
 
-def download_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def download_attempts(run: Screen) -> DataFrame:
     """Whether each download batch was accepted, partial or failed after its retries."""
-    return downloads.batch_outcomes(Inputs(spark, data_dir).read("price_batches"))
+    return downloads.batch_outcomes(run.inputs.read("price_batches"))
 
 
-def price_download_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def price_download_ingest(run: Screen) -> DataFrame:
     """The provider's wide responses as a stored table of daily closes."""
-    return ingest_downloads(Inputs(spark, data_dir), scratch_folder(spark, "downloads"))
+    return ingest_downloads(run.inputs, run.scratch("downloads"))
 
 
-def price_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def price_history_upsert(run: Screen) -> DataFrame:
     """The stored price history after the downloads are merged in, with what changed."""
-    inputs, output = Inputs(spark, data_dir), scratch_folder(spark, "prices")
-    history = PriceHistory(spark, output)
+    inputs, output = run.inputs, run.scratch("prices")
+    history = PriceHistory(run.inputs.spark, output)
     history.create_if_missing(inputs.read("daily_prices"))
     return history.merge(ingest_downloads(inputs, output))
 
 
-def weekly_closes_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def weekly_closes_refresh(run: Screen) -> DataFrame:
     """The changes that roll the stored weekly closes forward to next month's run."""
-    inputs, output = Inputs(spark, data_dir), scratch_folder(spark, "prices")
+    inputs, output = run.inputs, run.scratch("prices")
     bars = inputs.read("daily_prices")
-    refresh_weekly_closes(bars, CONFIG, output)
+    refresh_weekly_closes(bars, run.config, output)
     merged = bars.unionByName(downloads.downloaded_closes(inputs.read("price_batches")))
-    return refresh_weekly_closes(merged, CONFIG.on(next_month(CONFIG.run_date)), output)
+    return refresh_weekly_closes(merged, run.config.on(next_month(run.config.run_date)), output)
 
 
-def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def daily_closes(run: Screen) -> DataFrame:
     """One close per ticker and day of the lookback."""
-    bars = _bars(spark, data_dir).where(CONFIG.in_lookback("trade_date"))
-    return prices.daily_closes(bars).drop("fetched_at")
+    return prices.daily_closes(_bars(run), run.config).drop("fetched_at")
 
 
-def weekly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def split_adjusted_closes(run: Screen) -> DataFrame:
+    """The daily closes adjusted for splits and dividends, stored as a table."""
+    return write_adjusted_closes(run.inputs, run.config, run.scratch("prices"))
+
+
+@query
+def weekly_closes(run: Screen) -> DataFrame:
     """Each ticker's Friday closes, null in the weeks without trading."""
-    return prices.weekly_closes(standard_run(spark, data_dir).series, CONFIG)
+    return prices.weekly_closes(run.series, run.config)
 
 
-def weekly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def weekly_returns(run: Screen) -> DataFrame:
     """The factor model's input: weekly returns, with prices carried over empty weeks."""
-    return standard_run(spark, data_dir).returns
+    return run.returns
 
 
-def weekly_returns_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def weekly_returns_unfilled(run: Screen) -> DataFrame:
     """Weekly returns between neighbouring traded weeks only."""
-    return prices.adjacent_week_returns(standard_run(spark, data_dir).series, CONFIG)
+    return prices.adjacent_week_returns(run.series, run.config)
 
 
-def price_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def price_performance(run: Screen) -> DataFrame:
     """Each ticker's three-year price change, with the two weeks that it compares."""
-    return prices.price_performance(standard_run(spark, data_dir).series, CONFIG)
+    return prices.price_performance(run.series, run.config)
 
 
-def top_price_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def top_price_performers(run: Screen) -> DataFrame:
     """The stocks of the universe whose price rose most over three years."""
-    run = standard_run(spark, data_dir)
-    performance = prices.price_performance(run.universe_series, CONFIG)
+    performance = prices.price_performance(run.universe_series, run.config)
     stocks = performance.where(F.col("price_perf_3yr").isNotNull()).join(run.universe, "ticker")
     best = top_rows(stocks, [], [F.desc("price_perf_3yr"), "ticker"], TOP_PERFORMERS)
     return best.select("row_rank", "ticker", "name", "anchor_week", "latest_week", "price_perf_3yr")
 
 
-def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def price_coverage(run: Screen) -> DataFrame:
     """The download batches of the universe, and whether enough of each has stored prices."""
-    inputs = Inputs(spark, data_dir)
+    inputs = run.inputs
     stocks = with_positions(load_universe(inputs))
-    return price_audits.batch_coverage(stocks, inputs.read("daily_prices"), CONFIG)
+    return price_audits.batch_coverage(stocks, inputs.read("daily_prices"), run.config)
 
 
-def history_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def history_gates(run: Screen) -> DataFrame:
     """Whether each stock of the universe has enough closes and returns to be modelled."""
-    run = standard_run(spark, data_dir)
     counts = prices.history_counts(run.universe_series)
-    return price_audits.history_status(run.universe, counts, CONFIG)
+    return price_audits.history_status(run.universe, counts, run.config)
 
 
-def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def trading_gaps(run: Screen) -> DataFrame:
     """Suspensions and other runs of empty weeks, which the model counts as zero returns."""
-    return price_audits.empty_week_runs(standard_run(spark, data_dir).series, CONFIG)
+    return price_audits.empty_week_runs(run.series, run.config)
 
 
-def price_jump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def price_jump_audit(run: Screen) -> DataFrame:
     """Zero closes, spikes and unadjusted splits."""
-    return price_audits.price_jumps(daily_closes(spark, data_dir))
+    return price_audits.price_jumps(prices.daily_closes(_bars(run), run.config))
 
 
-def price_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def price_feed_quality(run: Screen) -> DataFrame:
     """How often the feed voids, revises or delays each ticker's bars."""
-    return price_audits.feed_quality(_bars(spark, data_dir))
+    return price_audits.feed_quality(_bars(run))
 
 
-def approx_traded_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def approx_traded_tickers(run: Screen) -> DataFrame:
     """Estimated tickers and ticker-days with a price, per month and exchange."""
-    return price_audits.estimated_coverage(_bars(spark, data_dir))
+    return price_audits.estimated_coverage(_bars(run))
 
 
-def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def approx_return_quantiles(run: Screen) -> DataFrame:
     """Market breadth: estimated low, middle and high quantiles of each week's returns."""
-    return price_audits.return_quantiles(weekly_returns(spark, data_dir))
+    return price_audits.return_quantiles(run.returns)
 
 
-def duplicate_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def duplicate_price_series(run: Screen) -> DataFrame:
     """Pairs of tickers whose returns of the past year correlate at 0.99 or more."""
-    return twins.twin_series(weekly_returns(spark, data_dir), CONFIG)
+    return twins.twin_series(run.returns, run.config)

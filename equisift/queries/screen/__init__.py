@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equisift.functions.dates import next_month
 from equisift.operators import screen
 from equisift.operators.universe import with_positions
-from equisift.plans.screen import TRIAL_LIMIT, Screen, run_monthly_screen
+from equisift.plans.cycle import run_cycle
+from equisift.plans.replay import replay_run
+from equisift.plans.research import write_portfolio
+from equisift.plans.screen import RUN_TIME_OF_DAY, TRIAL_LIMIT, Screen, run_monthly_screen
 from equisift.plans.valuation import saved_forest
-from equisift.queries import CONFIG, standard_run
-from equisift.sources.inputs import Inputs
-from equisift.toolkit.scratch import scratch_folder
+from equisift.queries import query
 
 
-def monthly_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def monthly_screen(run: Screen) -> DataFrame:
     """The published stocks: a high expected Sharpe ratio, and undervalued by the forest."""
-    output = scratch_folder(spark, "screen")
-    run = Screen(Inputs(spark, data_dir), CONFIG, saved_forest(f"{output}/model"))
+    output = run.scratch("screen")
+    run = replace(run, model=saved_forest(f"{output}/model"))
     return run_monthly_screen(run, f"{output}/snapshot").records
 
 
-def monthly_screen_peer_pe(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def monthly_screen_peer_pe(run: Screen) -> DataFrame:
     """The published stocks when the fair P/E is the sector's median, which can be audited."""
-    run = standard_run(spark, data_dir)
-    return run_monthly_screen(run, scratch_folder(spark, "snapshot")).records
+    return run_monthly_screen(run, run.scratch("snapshot")).records
 
 
-def monthly_screen_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def monthly_screen_trial(run: Screen) -> DataFrame:
     """A trial run over the first stocks of the universe, and how each of them fared."""
-    run = Screen(Inputs(spark, data_dir), CONFIG, limit=TRIAL_LIMIT)
-    run_monthly_screen(run, scratch_folder(spark, "snapshot"))
+    run = replace(run, limit=TRIAL_LIMIT)
+    run_monthly_screen(run, run.scratch("snapshot"))
     passed = F.col("undervalued").alias("passed")
     verdicts = run.valued_candidates.select("ticker", "valuation_upside_pct", passed)
     return (
@@ -41,32 +48,54 @@ def monthly_screen_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def monthly_cycle(run: Screen) -> DataFrame:
+    """The list's changes and the dashboard's ranks after this month's whole cycle and the next."""
+    output = run.scratch("cycle")
+    for run_date in (run.config.run_date, next_month(run.config.run_date)):
+        run_time = datetime.combine(run_date, RUN_TIME_OF_DAY)
+        changes = run_cycle(run.inputs, run.config.on(run_date), output, run.model, run_time)
+    return changes
+
+
+@query
+def past_run_replay(run: Screen, run_time: datetime | None = None) -> DataFrame:
+    """How each stock fared in an earlier run, by default the last monthly one, and would now."""
+    run_time = run_time or datetime.combine(run.config.last_day.replace(day=1), RUN_TIME_OF_DAY)
+    return replay_run(run.inputs, run.config, run.scratch("replay"), run_time)["stocks"]
+
+
+@query
+def pick_portfolio_weights(run: Screen) -> DataFrame:
+    """The weights of the picks, without short sales, with the highest expected Sharpe ratio."""
+    return write_portfolio(run, run.scratch("portfolio"))
+
+
+@query
+def screen_funnel(run: Screen) -> DataFrame:
     """The number of rows that reach each stage of the run."""
-    run = standard_run(spark, data_dir)
-    undervalued = run.valued_candidates.where("undervalued")
-    return screen.stage_counts({**run.factor_stages(), "undervalued": undervalued})
+    return screen.stage_counts(run.stages())
 
 
-def screen_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def screen_drop_reasons(run: Screen) -> DataFrame:
     """Why the run dropped each stock of the universe, or that it selected it."""
-    run = standard_run(spark, data_dir)
-    return screen.drop_reasons(run.valued, CONFIG)
+    return screen.drop_reasons(run.valued, run.config)
 
 
-def candidate_price_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def candidate_price_warnings(run: Screen) -> DataFrame:
     """Which candidates owe their place to stale, short, thin or jumpy price histories."""
-    run = standard_run(spark, data_dir)
-    return screen.price_warnings(run.universe_series, run.factor_weeks, CONFIG)
+    return screen.price_warnings(run.universe_series, run.factor_weeks, run.config)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def threshold_sweep(run: Screen) -> DataFrame:
     """The number and quality of the picks under twenty pairs of thresholds."""
-    run = standard_run(spark, data_dir)
     return screen.sweep_thresholds(run.valued)
 
 
-def sector_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def sector_profile(run: Screen) -> DataFrame:
     """Each sector's size, candidates and typical figures, as yardsticks for its picks."""
-    run = standard_run(spark, data_dir)
-    return screen.profile_sectors(run.enrich(run.quote(run.measured)), CONFIG)
+    return screen.profile_sectors(run.enrich(run.quote(run.measured)), run.config)

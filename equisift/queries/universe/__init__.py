@@ -2,56 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from equisift.exchanges import BSE, EXCHANGES, NSE
 from equisift.operators import issuers, listings, universe
+from equisift.plans.screen import Screen
 from equisift.plans.universe import ingest_listing_files, load_listing_lines, write_universe
-from equisift.sources.inputs import Inputs
+from equisift.queries import query
 from equisift.sources.listing_csv import write_listing_csv
 from equisift.sources.schemas import INPUT_SCHEMAS, empty_frame
-from equisift.toolkit.scratch import scratch_folder
 
 
-def universe_build(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def universe_build(run: Screen) -> DataFrame:
     """The stocks to screen, one per ISIN, numbered in the order of the company list."""
-    return write_universe(Inputs(spark, data_dir), scratch_folder(spark, "universe"))
+    return write_universe(run.inputs, run.scratch("universe"))
 
 
-def universe_nse_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def universe_nse_fallback(run: Screen) -> DataFrame:
     """The universe of a run that cannot reach the company list: every NSE symbol."""
-    no_companies = {"companies": empty_frame(spark, INPUT_SCHEMAS["companies"])}
-    return write_universe(Inputs(spark, data_dir, no_companies), scratch_folder(spark, "universe"))
+    nobody = empty_frame(run.inputs.spark, INPUT_SCHEMAS["companies"])
+    return write_universe(run.inputs.with_sources(companies=nobody), run.scratch("universe"))
 
 
-def listing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def listing_csv_ingest(run: Screen) -> DataFrame:
     """Every listing line, cleaned and classified, after an export to the exchanges' CSV layouts."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "listings")
+    inputs, folder = run.inputs, run.scratch("listings")
     paths = {exchange: f"{folder}/{exchange.table}.csv" for exchange in EXCHANGES}
     for exchange, path in paths.items():
         if inputs.exists(exchange.table):
             write_listing_csv(inputs.read_whole(exchange.table), exchange, path)
-    return ingest_listing_files(spark, paths[NSE], paths[BSE], folder)
+    return ingest_listing_files(run.inputs.spark, paths[NSE], paths[BSE], folder)
 
 
-def listing_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def listing_directory(run: Screen) -> DataFrame:
     """The current listing of each symbol on each exchange."""
-    lines = load_listing_lines(Inputs(spark, data_dir))
+    lines = load_listing_lines(run.inputs)
     return listings.current_listings(lines).drop("first_line_no")
 
 
-def company_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def company_resolution(run: Screen) -> DataFrame:
     """The listing that each available company matched, and which company kept each ISIN."""
-    inputs = Inputs(spark, data_dir)
+    inputs = run.inputs
     return universe.explain_resolution(inputs.read("companies"), load_listing_lines(inputs))
 
 
-def combined_exchange_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def combined_exchange_universe(run: Screen) -> DataFrame:
     """Every listed share once, with its cross-listing and whether fundamentals cover it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = run.inputs
     return universe.listed_shares(inputs.read("companies"), load_listing_lines(inputs))
 
 
-def issuer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def issuer_groups(run: Screen) -> DataFrame:
     """The symbols that belong to one issuer through any chain of symbol and ISIN changes."""
-    return issuers.group_issuers(load_listing_lines(Inputs(spark, data_dir)))
+    return issuers.group_issuers(load_listing_lines(run.inputs))

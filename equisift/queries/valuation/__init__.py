@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 
 from equisift.operators import pe_forest, valuation
 from equisift.plans.screen import Screen, write_valuations
@@ -12,45 +14,49 @@ from equisift.plans.valuation import (
     train_and_verify_forest,
     tune_forest,
 )
-from equisift.queries import CONFIG, standard_run
-from equisift.sources.inputs import Inputs
-from equisift.toolkit.scratch import scratch_folder
+from equisift.queries import query
 
 
-def valuation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def valuation_features(run: Screen) -> DataFrame:
     """Each ticker's latest quote, with its P/E and with medians in place of missing metrics."""
-    market = standard_run(spark, data_dir).market
+    market = run.market
     return valuation.fill_metrics(market, valuation.metric_fill_values(market))
 
 
-def peer_fair_value(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def peer_fair_value(run: Screen) -> DataFrame:
     """Each profitable ticker's fair price and upside at the median P/E of its sector."""
-    market = standard_run(spark, data_dir).market
+    market = run.market
     stocks = valuation.profitable(market).drop(*valuation.OPERATING_METRICS)
     predicted = valuation.sector_median_pe(market)(stocks).select(*stocks.columns, "predicted_pe")
-    return valuation.with_fair_value(predicted, CONFIG)
+    return valuation.with_fair_value(predicted, run.config)
 
 
-def pe_forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def pe_forest_train(run: Screen) -> DataFrame:
     """A newly trained forest's P/E for each profitable ticker, held out from training or not."""
-    market = standard_run(spark, data_dir).market
-    return train_and_verify_forest(market, scratch_folder(spark, "model")).predictions
+    market = run.market
+    return train_and_verify_forest(market, run.scratch("model")).predictions
 
 
-def pe_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def pe_forest_score(run: Screen) -> DataFrame:
     """The forest's fair price and verdict for each quoted candidate."""
-    output = scratch_folder(spark, "valuation")
-    run = Screen(Inputs(spark, data_dir), CONFIG, saved_forest(f"{output}/model"))
+    output = run.scratch("valuation")
+    run = replace(run, model=saved_forest(f"{output}/model"))
     return write_valuations(run, output)
 
 
-def pe_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def pe_forest_tuning(run: Screen) -> DataFrame:
     """Cross-validated predictions and errors under four strengths of regularisation."""
-    return tune_forest(standard_run(spark, data_dir).market, scratch_folder(spark, "model"))
+    return tune_forest(run.market, run.scratch("model"))
 
 
-def pe_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+@query
+def pe_feature_importance(run: Screen) -> DataFrame:
     """How much each operating metric moves the forest's P/E, per ticker and overall."""
-    market = standard_run(spark, data_dir).market
-    forest = load_or_train_forest(market, scratch_folder(spark, "model"))
+    market = run.market
+    forest = load_or_train_forest(market, run.scratch("model"))
     return pe_forest.explain_predictions(forest, market)

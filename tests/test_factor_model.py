@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -96,6 +97,28 @@ def test_planted_betas_are_recovered_and_degenerate_tickers_stop_nothing(spark):
     assert diagnostics["EXACT"][2:] == (1.0, 0.0, *[None] * 7)
 
 
+def test_returns_that_barely_vary_keep_their_digits_even_when_summed_in_stretches(spark):
+    series = {}
+    for growth, decimals in ((0.01, 4), (0.01, 6), (0.005, 6)):
+        closes = np.round(1000 * (1 + growth) ** np.arange(320, 521), decimals)
+        series[f"{growth}/{decimals}"] = closes[1:] / closes[:-1] - 1
+    rows = [row for name in series for row in aligned_rows(name, series[name])]
+    aligned = frame(spark, ALIGNED, rows + aligned_rows("FLAT", [0.1] * 200))
+    years = aligned.groupBy("ticker", F.year("week_end"))
+    stretches = years.agg(*factor_model.regression_sums(FACTORS))
+    merged = factor_model.merge_regression_sums(stretches, ["ticker"], FACTORS)
+    at_once = factor_model.fit_factors(aligned, CONFIG)
+    for result in (at_once, factor_model.solve_fits(merged, CONFIG)):
+        fits = by_key(result)
+        assert {fits["FLAT"][name] for name in [*BETAS, "volatility"]} == {0.0}
+        assert by_key(factor_model.fit_diagnostics(result, CONFIG)).keys() == series.keys()
+        for name, returns in series.items():
+            slopes = np.linalg.lstsq(with_intercept(FACTOR_VALUES), returns - returns[0])[0][1:]
+            found = [fits[name][column] for column in [*BETAS, "volatility"]]
+            np.testing.assert_allclose(found[:-1], slopes, atol=1e-6 * np.abs(slopes).max())
+            np.testing.assert_allclose(found[-1], returns.std(ddof=1), rtol=1e-6)
+
+
 def test_the_fallback_is_used_only_if_the_primary_has_no_row_in_the_lookback(spark, caplog):
     fallback = [(week, "fallback", *FACTOR_VALUES[0]) for week in WEEKS[:2]]
     incomplete = (WEEKS[0], "primary", NAN, *FACTOR_VALUES[0][1:])
@@ -195,7 +218,20 @@ def test_there_are_fewer_styles_only_with_fewer_distinct_points(spark, n_points)
     assert rows_of(centres, "style_id") == [(n + 1,) for n in range(min(n_points, 8))]
 
 
-def test_proxy_factors_recover_planted_premiums(spark):
+def test_groups_that_k_means_leaves_empty_start_anew_from_the_farthest_points(spark):
+    schema = "ticker string, n_obs long, " + doubles(["alpha", *BETAS])
+    places = [0.0, 0.1, 0.2, 0.3, 2.0, 2.0, -2.5]
+    fits = frame(spark, schema, [(f"T{n}", 60, 0.0, *[x] * 6) for n, x in enumerate(places)])
+
+    def one_group(points, *_):
+        return points.withColumn("style_id", F.lit(1)), 1
+
+    with mock.patch("equisift.operators.styles._k_means", one_group):
+        members, _ = cluster_styles(fits, CONFIG, n_styles=3)
+    assert [style for _, style in rows_of(members, "ticker", "style_id")] == [1, 1, 1, 1, 3, 3, 2]
+
+
+def test_proxy_factors_recover_planted_premiums_and_a_whole_crash(spark):
     # Sixteen stocks, one for each mix of long and short sides; a long side earns that factor.
     stocks, returns = [], []
     for n in range(16):
@@ -203,6 +239,7 @@ def test_proxy_factors_recover_planted_premiums(spark):
         size = 10.0 if small else 1000.0
         stocks.append((f"T{n}", size, size * (1 + cheap), 20.0 * profitable, -5.0 * slow))
         weekly = FACTOR_VALUES[:, 0] + FACTOR_VALUES[:, 1:5] @ sides
+        weekly[100] -= 0.4
         returns += [(f"T{n}", week, ret) for week, ret in zip(WEEKS, weekly)]
     schema = "ticker string, " + doubles(["market_cap_cr", "reserves", "roce", "revenue_cagr_3yr"])
     sides = factor_proxies.portfolio_sides(frame(spark, schema, [*stocks, ("NO_FIGURES", 0.0)]))
@@ -213,8 +250,8 @@ def test_proxy_factors_recover_planted_premiums(spark):
     np.testing.assert_allclose(proxies[list(FACTORS[1:5])], FACTOR_VALUES[:, 1:5], atol=1e-12)
     np.testing.assert_allclose(proxies.mkt_rf, by_stock.mean(axis=0) - 0.065 / 52, atol=1e-12)
     assert proxies.wml.iloc[:30].isna().all()
-    for week in (60, 130, 199):
-        past = np.rint(100 * np.log1p(by_stock[:, week - 52 : week - 4]).sum(axis=1))
+    for week in range(52, 200):
+        past = np.log1p(by_stock[:, week - 52 : week - 4]).sum(axis=1)
         wins, loses = (
             (beaten_by.sum(axis=1) < 0.3 * 16)
             for beaten_by in (past > past[:, None], past < past[:, None])
@@ -223,8 +260,24 @@ def test_proxy_factors_recover_planted_premiums(spark):
         assert proxies.wml.iloc[week] == pytest.approx(spread)
 
 
-def test_the_proxy_market_follows_the_primary_one_that_it_never_saw(spark, sample_dir):
-    proxies = queries.fallback_factor_build(spark, sample_dir)
+def test_yearly_sides_use_only_what_was_filed_before_july(spark):
+    def filing(number, symbol, year, filed_on, market_cap):
+        return number, symbol, date(year, 3, 31), filed_on, market_cap
+
+    filings = [
+        filing(1, "A", 2020, date(2020, 6, 30), 10.0),
+        filing(2, "B", 2020, date(2020, 5, 1), 20.0),
+        filing(3, "A", 2020, date(2020, 7, 1), 30.0),
+        filing(4, "A", 2019, date(2021, 1, 1), 1.0),
+    ]
+    stocks = frame(spark, "symbol string, ticker string", ["AA", "BB"])
+    sides = factor_proxies.yearly_sides(stocks, frame(spark, "company_filings", filings))
+    assert rows_of(sides.where("smb"), "year", "ticker") == [(2020, "A"), (2021, "B")]
+
+
+@pytest.mark.parametrize("build", [queries.fallback_factor_build, queries.point_in_time_factors])
+def test_the_proxy_market_follows_the_primary_one_that_it_never_saw(spark, sample_dir, build):
+    proxies = build(spark, sample_dir)
     primary = factor_model.select_factors(Inputs(spark, sample_dir).read("factor_returns"), CONFIG)
     paired = proxies.join(primary.select("week_end", F.col("mkt_rf").alias("truth")), "week_end")
     assert paired.corr("mkt_rf", "truth") > 0.85

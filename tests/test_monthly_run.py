@@ -5,6 +5,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from equisift import Inputs
 from equisift.cli import main
@@ -17,7 +18,15 @@ from equisift.queries.prices import download_attempts
 from equisift.sources.schemas import STOCK_RECORD
 from equisift.sources.snapshots import read_snapshot
 from equisift.sources.tables import read_table
-from tests.support import assert_same_rows, final_plan, rows_of, run_sql, session_settings
+from tests.support import (
+    assert_same_rows,
+    bars_of,
+    final_plan,
+    frame,
+    rows_of,
+    run_sql,
+    session_settings,
+)
 
 
 @pytest.fixture
@@ -36,7 +45,7 @@ def published(spark, location):
 def test_failed_runs_leave_the_snapshot_that_the_dashboard_reads(
     spark, run, awkward_dir, tmp_path, caplog
 ):
-    thresholds = "--min-sharpe 1.5 --min-upside-pct 10"
+    thresholds = "--min-sharpe 1.5 --min-upside-pct 10 --run-time 2026-01-01T03:00"
     assert run(f"screen --run-date 2026-01-01 --model sector-median {thresholds}") == 0
     assert re.findall(r"Stage (\w+): \d+", caplog.text)[3:] == [
         "universe",
@@ -50,6 +59,9 @@ def test_failed_runs_leave_the_snapshot_that_the_dashboard_reads(
     nowhere = f"parquet:{tmp_path}/nowhere"
     assert run(f"screen --source companies={nowhere} --source nse_map={nowhere}") == 1
     assert "the universe is empty" in caplog.text
+    frame(spark, "factor_returns", []).write.parquet(f"{tmp_path}/no_weeks")
+    assert run(f"screen --source factor_returns=parquet:{tmp_path}/no_weeks") == 1
+    assert "no factor week" in caplog.text and "using the fallback" not in caplog.text
 
     stricter = "WHERE expected_sharpe > 1.5 AND valuation_upside_pct > 10"
     expected = run_sql(f"FROM ({query_sql('monthly_screen_peer_pe')}) {stricter}", awkward_dir)
@@ -99,6 +111,9 @@ def test_the_stored_price_history_can_feed_the_screen(spark, run, awkward_dir, t
         ("backfill --since 2025-12-15 --run-date 2026-01-01", "screen_history"),
         ("exclusions", "exclusions"),
         ("archive", "spells"),
+        ("adjust-prices --run-date 2026-01-01", "adjusted_closes"),
+        ("replay --run-time 2025-11-01T03:00 --lookback-days 400", "replay/stocks"),
+        ("portfolio --run-date 2026-01-01 --model sector-median --adjust-closes", "portfolio"),
         ("query trading_gaps", "queries/trading_gaps"),
     ],
 )
@@ -133,6 +148,46 @@ def test_proxy_factors_can_stand_in_for_a_factor_source(spark, run, sample_dir,
     assert not read_table(spark, f"{tmp_path}/candidates").isEmpty()
 
 
+def test_a_run_without_factors_can_approximate_them(spark, run, sample_dir, tmp_path, caplog):
+    options = f"--approximate-factors --source factor_returns=parquet:{tmp_path}/nowhere"
+    assert run(f"screen --run-date 2026-01-01 --model sector-median {options}", sample_dir) == 0
+    assert "approximating the factors" in caplog.text
+    assert published(spark, tmp_path / "snapshot").num_rows > 0
+
+
+def test_what_two_runs_publish_reaches_the_archive_even_if_one_is_empty(spark, run, tmp_path):
+    assert run("screen --model sector-median --run-date 2026-01-01") == 0
+    symbols = sorted(published(spark, tmp_path / "snapshot")["symbol"].to_pylist())
+    assert run("screen --model sector-median --run-date 2026-02-01 --min-sharpe 1e9") == 0
+    assert run(f"archive --source snapshot_files=parquet:{tmp_path}/nowhere") == 0
+
+    changes, spells = (read_table(spark, f"{tmp_path}/{name}") for name in ("changes", "spells"))
+    assert symbols and rows_of(changes, "symbol", "movement") == [(s, "left") for s in symbols]
+    assert rows_of(spells, "symbol", "valid_from", "valid_to") == [
+        (symbol, date(2026, 1, 1), date(2026, 2, 1)) for symbol in symbols
+    ]
+
+
+def test_a_query_obeys_the_run_date_the_lookback_and_the_source(spark, run, tmp_path):
+    bars = frame(spark, "daily_prices", bars_of("OWN", range(1, 20), date(2001, 3, 1), step=1))
+    bars.write.orc(f"{tmp_path}/bars")
+    options = f"--run-date 2001-03-10 --lookback-days 2 --source daily_prices=orc:{tmp_path}/bars"
+    assert run(f"query daily_closes {options}") == 0
+    assert rows_of(read_table(spark, f"{tmp_path}/queries/daily_closes")) == [
+        ("OWN", date(2001, 3, 8), 8.0),
+        ("OWN", date(2001, 3, 9), 9.0),
+    ]
+
+
+def test_the_factor_model_can_be_swapped(spark, awkward_dir):
+    def by_length(series, factor_weeks, config):
+        return series.groupBy("ticker").agg((F.count("*") / 500).alias("expected_sharpe"))
+
+    stages = Screen(Inputs(spark, awkward_dir), CONFIG, measure=by_length)
+    long_series = stages.universe_series.groupBy("ticker").count().where("count > 500")
+    assert rows_of(stages.candidates, "ticker") == rows_of(long_series, "ticker") != []
+
+
 def price_scans(plan):
     return [line for line in plan.splitlines() if "FileScan" in line and "close_price" in line]
 

@@ -5,6 +5,7 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from equisift import Inputs
@@ -114,8 +115,8 @@ def test_a_repeated_ingest_adds_no_rows_and_reports_failed_batches(spark, tmp_pa
     assert "1 download batches failed" in caplog.text
 
 
-def test_a_stopped_merge_can_be_repeated_and_rewrites_only_its_years(spark, tmp_path):
-    history, old_day = PriceHistory(spark, str(tmp_path)), date(2016, 5, 6)
+def test_a_stopped_merge_can_be_repeated_and_rewrites_only_its_months(spark, tmp_path):
+    history, old_day = PriceHistory(spark, str(tmp_path)), date(2020, 5, 6)
     history.create_if_missing(
         frame(spark, "daily_prices", bars_of("A", [1], old_day) + bars_of("A", [2, 3], FRIDAY))
     )
@@ -129,7 +130,7 @@ def test_a_stopped_merge_can_be_repeated_and_rewrites_only_its_years(spark, tmp_
         (5.0, "inserted"),
     ]
     assert rows_of(history.merge(download), "outcome") == [("unchanged",)] * 4
-    assert len(list(tmp_path.glob("price_history/*/trade_year=2016"))) == 1
+    assert len(list(tmp_path.glob("price_history/*/trade_month=2020-05-01/*.parquet"))) == 1
 
 
 def test_refreshing_gives_the_table_of_a_fresh_run_even_after_a_stop(spark, awkward_dir, tmp_path):
@@ -219,6 +220,24 @@ def test_twins_are_found_among_copies_and_near_the_threshold(spark, spread_out):
 
 
 def test_bands_get_longer_and_more_numerous_with_the_number_of_series():
-    small, large = (twins.band_layout(n, 0.99, 0.001) for n in (10**3, 10**9))
+    def layout(n_series):
+        collisions = {n_bits: n_series**2 / 2 * 0.62**n_bits for n_bits in range(63)}
+        return twins.band_layout(n_series, collisions, 0.99, 0.001)
+
+    small, large = layout(10**3), layout(10**9)
     assert small[0] < large[0] <= 62 and small[1] < large[1]
-    assert twins.band_layout(0, 1.0, 0.001) == (8, 1)
+    assert twins.band_layout(0, {}, 1.0, 0.001) == (8, 1)
+
+
+def test_candidates_stay_near_linear_among_stocks_that_move_together(spark):
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+    rng, n_series = np.random.default_rng(6), 20_000
+    common, own = unit(rng.normal(size=52)), unit(rng.normal(size=(n_series, 52)))
+    vectors = unit(0.7**0.5 * common + 0.3**0.5 * own)
+    vectors[100:200] = unit(vectors[:100] + 0.14 * own[100:200])
+    table = pa.table({"series": np.arange(n_series), "vector": list(vectors)})
+    pairs = twins.candidate_pairs(spark.createDataFrame(table), 52, 0.99, 0.001)
+    assert pairs.count() < 25 * n_series
+    assert pairs.where("series_a < 100 AND series_b = series_a + 100").count() >= 98
