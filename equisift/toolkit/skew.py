@@ -17,14 +17,21 @@ from equisift.toolkit.scratch import checkpoint
 ROWS_PER_SALT = 500_000
 ROWS_PER_TILE = 2_000
 
-# A lookup holds a key and a few numbers per row, so this many rows are some tens of megabytes.
 BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 16 << 20
 BROADCAST_HOT_KEYS = 100_000
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    """Whether a stored lookup is within both bounds. Its values are measured as text."""
+    row_bytes = F.octet_length(F.struct("*").cast("string"))
+    n_rows, n_bytes = lookup.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Count a stored lookup, and mark it for broadcast if it is within the bound."""
-    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
+    """Measure a stored lookup, and mark it for broadcast if it is small."""
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
 
 
 def look_up(
@@ -35,7 +42,7 @@ def look_up(
     how: str = "inner",
 ) -> DataFrame:
     """Join skewed rows to a stored lookup: by broadcast if it is small, else by `salted_join`."""
-    if lookup.count() <= BROADCAST_ROWS:
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 
