@@ -21,6 +21,9 @@ LINKS_PER_TASK = 1_000_000
 BLOCK_MEMBERS = 1_000
 BLOCK_BYTES = 2 << 20
 
+# About so many of a group's nodes visit each of its blocks, in case some of them are outliers.
+GUESTS = 12
+
 # Given a batch's contents, a test that says which of some rows are linked to one row.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 LinkTester = Callable[[pa.Array], LinkTest]
@@ -82,16 +85,16 @@ def components_within_groups(members: DataFrame, tester: LinkTester) -> DataFram
 
     `members` has `group`, `node` and `content`. No pairs are listed: a task grows a spanning
     forest over a tile of a group, and never tests two nodes that it has already connected. First
-    each block is a tile, with the group's smallest node as a guest that ties the blocks together.
+    each block is a tile, with a few of the group's nodes as guests that tie the blocks together.
     That settles a large group of like nodes in linear time. Then the nodes left outside a group's
     largest component meet all its other nodes, two blocks to a tile, so no link is lost.
     """
     members = members.withColumn("bytes", F.octet_length("content"))
     members = materialize(members, "members")
-    groups = members.groupBy("group").agg(_blocks_for(F.lit(True)), F.min("node").alias("guest"))
+    groups = members.groupBy("group").agg(_blocks_for(F.lit(True)), F.count("*").alias("size"))
     groups = materialize(groups.where("blocks > 1"), "large-groups")
     blocks = F.coalesce("blocks", F.lit(1))
-    is_guest = F.col("node") == F.col("guest")
+    is_guest = F.pmod(F.xxhash64("group", "node"), F.col("size")) < GUESTS
     own_tiles = F.when(is_guest, _all_below(blocks)).otherwise(F.array(_block(blocks)))
     seated = look_up(members, groups, ["group"], spread_by=["node"], how="left")
     seated = seated.withColumn("tile", F.explode(own_tiles)).withColumn("component", F.col("node"))

@@ -5,6 +5,7 @@ from itertools import combinations
 from random import Random
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -69,7 +70,7 @@ def by_all_pairs(rows, width):
 
 
 def test_no_link_is_lost_when_groups_are_cut_into_tiles(spark):
-    with as_if_large(spark), mock.patch.object(components, "BLOCK_MEMBERS", 6):
+    with as_if_large(spark), mock.patch.multiple(components, BLOCK_MEMBERS=6, GUESTS=1):
         result = bag(near_duplicates(documents(spark, ROWS), Similarity(shingle_words=2)))
     assert result == by_all_pairs(ROWS, 2)
 
@@ -91,6 +92,19 @@ def test_the_query_finds_the_groups_of_the_sample(spark, sample_dir):
     assert bag(queries.near_copies(spark, sample_dir)) == expected
 
 
+def test_a_large_group_is_settled_in_linear_work_despite_an_outlier(spark):
+    def equal_contents(contents):
+        values = np.array(contents.to_pylist())
+        return lambda one, others: values[others] == values[one]
+
+    members = spark.range(6_000).selectExpr("1 AS group", "id AS node", "string(id > 0) AS content")
+    seating = mock.patch.object(components, "_spanning_links", wraps=components._spanning_links)
+    with mock.patch.object(components, "BLOCK_MEMBERS", 200), seating as spanning_links:
+        found = components.components_within_groups(members, equal_contents)
+    assert bag(found, "component") == {(1,): 5_999}
+    assert sum(call.args[0].count() for call in spanning_links.call_args_list) < 2.2 * 6_000
+
+
 def test_graphs_too_large_for_a_task_are_contracted(spark):
     order = Random(7).sample(range(120), 120)
     links = [*zip(order[:59], order[1:60]), *((order[60], n) for n in order[61:110])]
