@@ -48,7 +48,8 @@ def test_stages_pass_on_unchanged_rows_of_their_input(stages):
     assert all(docs.columns == frames[0].columns for docs in frames)
     given, good, distinct, clean, mixed = map(bag, frames)
     assert given > good > distinct > clean and clean.total() > 0.6 * given.total()
-    assert mixed.keys() < clean.keys() and set(mixed.values()) == {1, 2, 3}
+    # Twenty sources of like size weigh 55 together, so the heaviest give 5 * 20 / 55 = 1.8 epochs.
+    assert mixed.keys() < clean.keys() and set(mixed.values()) == {1, 2}
     assert bag(shards, *frames[0].columns) == mixed
 
     def n_words(rows):
