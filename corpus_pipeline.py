@@ -5,6 +5,8 @@ Each stage takes what the one before it kept. All but the last return the column
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from equisift.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from equisift.llm.near_dedup import drop_near_duplicates
 from equisift.llm.quality import drop_low_quality
 from equisift.llm.queries import N_SHARDS, RECIPE, document_site, standard_classifier, table
 from equisift.llm.sharding import assign_shards
+from equisift.session import create_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write a folder `shard=N` for each shard."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--inputs", required=True, help="folder of <table>.parquet inputs")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args()
+    shards = run(create_session(), args.inputs).sortWithinPartitions("shard", "slot")
+    shards.write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
