@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,9 @@ def _label_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "component": nodes[parent]})
 
 
-def components_within_groups(members: DataFrame, tester: LinkTester) -> DataFrame:
+def components_within_groups(
+    members: DataFrame, tester: LinkTester, max_outside_blocks: float = inf
+) -> tuple[DataFrame, DataFrame]:
     """The components that result from testing every two nodes that share a group.
 
     `members` has `group`, `node` and `content`. No pairs are listed: a task grows a spanning
@@ -88,6 +91,9 @@ def components_within_groups(members: DataFrame, tester: LinkTester) -> DataFram
     each block is a tile, with a few of the group's nodes as guests that tie the blocks together.
     That settles a large group of like nodes in linear time. Then the nodes left outside a group's
     largest component meet all its other nodes, two blocks to a tile, so no link is lost.
+
+    That is quadratic in a crowd of unlike nodes. A group with over `max_outside_blocks` of them is
+    therefore left to the caller: its nodes are the second result.
     """
     members = members.withColumn("bytes", F.octet_length("content"))
     members = materialize(members, "members")
@@ -100,16 +106,18 @@ def components_within_groups(members: DataFrame, tester: LinkTester) -> DataFram
     seated = seated.withColumn("tile", F.explode(own_tiles)).withColumn("component", F.col("node"))
     components = connected_components(_spanning_links(seated, tester))
     if groups.isEmpty():
-        return components
+        return components, members.select("node").limit(0)
 
     large = look_up(members, groups, ["group"], spread_by=["node"], how="left_semi")
     large = look_up(large, components, ["node"], spread_by=["group"], how="left")
     large = materialize(large.withColumn("component", F.coalesce("component", "node")), "unsettled")
     plans = materialize(_remaining_blocks(large), "remaining-blocks")
-    if plans.isEmpty():
-        return components
-    seated = _seat_remaining(look_up(large, plans, ["group"], spread_by=["node"]))
-    return connected_components(components.union(_spanning_links(seated, tester)))
+    large = look_up(large, plans, ["group"], spread_by=["node"])
+    is_crowd = F.col("outside") > max_outside_blocks
+    if not plans.where(~is_crowd).isEmpty():
+        links = _spanning_links(_seat_remaining(large.where(~is_crowd)), tester)
+        components = connected_components(components.union(links))
+    return components, large.where(is_crowd).select("node")
 
 
 def _blocks_for(counted: Column, name: str = "blocks") -> Column:

@@ -1,8 +1,8 @@
 """Finding benchmark text in a corpus with a prefix-filtered set join.
 
 Each window of a benchmark item is a set of word shingles, ordered by how rare they are in the
-corpus. To overlap in all of its n shingles, a stretch of text must have one of the first
-n - n + 1, so a window's prefix is its rarest shingle alone. The corpus is joined to these
+corpus. A text that has t of the n shingles has one of the first n - t + 1. Containment asks for
+all n, so a window's necessary prefix is its rarest shingle alone. The corpus is joined to these
 prefixes. The shingle's place in the window fixes where the window would start, which rules out
 documents that are too short and places too near an edge. What is left is compared word by word.
 
@@ -52,6 +52,7 @@ class OverlapRule:
     shingle_words: int = 3
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "min_share", Fraction(self.min_share).limit_denominator())
         if min(self.window_words, self.shingle_words) < 1 or not 0 <= self.min_share <= 1:
             raise SettingsError("windows and shingles need a word, and min_share is from 0 to 1")
 

@@ -7,6 +7,9 @@
    are confirmed on the full sets, and their components are the groups of near duplicates.
 
 Neither step lists the pairs of a bucket or neighbourhood; see `components_within_groups`.
+
+Documents that share a long passage, such as a site's template, crowd into the same buckets without
+being alike. Such a crowd goes through steps 2 and 3 again, in buckets by its rarest shingles.
 """
 
 from __future__ import annotations
@@ -16,20 +19,23 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import accumulate
-from math import comb
+from math import comb, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.errors import SettingsError
 from equisift.llm.arrays import pack, text_slices, unpack
-from equisift.llm.components import LinkTest, components_within_groups
+from equisift.llm.components import LinkTest, components_within_groups, connected_components
 from equisift.llm.frames import ROW_KEY_TYPE, materialize, one_row_per_keeper, row_key, whole_text
 from equisift.llm.minmax import band_keys, shingle_sets, signatures
 from equisift.toolkit.skew import broadcast_if_small, look_up
 
+# A bucket or neighbourhood is a crowd if so many blocks of it lie outside its largest component.
+CROWD_BLOCKS = 8
+
 # The chance that a pair right on the threshold is turned away for too little agreement.
 _AGREEMENT_RISK = Fraction(1, 10**7)
 
@@ -51,6 +57,7 @@ class Similarity:
     seed: int = 0
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator())
         sizes = (self.shingle_words, self.n_bands, self.permutations_per_band)
         if min(sizes) < 1 or not 0 < self.threshold <= 1:
             raise SettingsError("sizes must be at least 1, and the threshold above 0 and at most 1")
@@ -98,13 +105,16 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = look_up(signed, materialize(copied, "copies"), ["digest"], ["key"], "left")
     signed = signed.withColumn("node", F.when(can_link, F.coalesce("original", doc_id)))
 
-    least = similarity.least_agreement()
-    buckets = _buckets(signed.where(doc_id == F.col("node")))
-    neighbourhoods = components_within_groups(buckets, partial(_candidate_test, least))
-    neighbours = texts.select(doc_id.alias("node"), F.col("text").alias("content")).join(
-        broadcast_if_small(neighbourhoods.toDF("node", "group")), "node"
-    )
-    groups = components_within_groups(neighbours, partial(_exact_test, similarity, least))
+    representatives = signed.where(doc_id == F.col("node"))
+    sketches = representatives.select("node", F.col("sketch").alias("content"))
+    node_texts = texts.select(doc_id.alias("node"), "text")
+    link = partial(_link_within_buckets, sketches, node_texts, similarity)
+    seats = representatives.select(F.explode("buckets").alias("group"), "node")
+    groups, crowd = link(seats, CROWD_BLOCKS)
+    if not crowd.isEmpty():
+        crowd = broadcast_if_small(materialize(crowd.distinct(), "crowd"))
+        found, _ = link(_seats_by_rare_shingles(node_texts.join(crowd, "node"), similarity), inf)
+        groups = connected_components(groups.union(found))
 
     component_id = F.coalesce("component", "node", doc_id)
     return look_up(signed, groups, ["node"], spread_by=["key"], how="left").withColumns(
@@ -112,9 +122,22 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _buckets(representatives: DataFrame) -> DataFrame:
+def _link_within_buckets(
+    sketches: DataFrame, texts: DataFrame, similarity: Similarity, seats: DataFrame, crowd: float
+) -> tuple[DataFrame, DataFrame]:
+    """The groups of near duplicates among nodes that share a bucket, and the nodes of crowds."""
+    least = similarity.least_agreement()
+    is_candidate, is_link = partial(_candidate_test, least), partial(_exact_test, similarity, least)
+    buckets = _in_shared_buckets(seats).join(sketches.distinct(), "node")
+    neighbourhoods, in_buckets = components_within_groups(buckets, is_candidate, crowd)
+    wanted = broadcast_if_small(neighbourhoods.toDF("node", "group"))
+    neighbours = texts.toDF("node", "content").join(wanted, "node")
+    groups, in_neighbourhoods = components_within_groups(neighbours, is_link, crowd)
+    return groups, in_buckets.union(in_neighbourhoods)
+
+
+def _in_shared_buckets(seats: DataFrame) -> DataFrame:
     """The members of each bucket that has several. Buckets with the same members count once."""
-    seats = representatives.select(F.explode("buckets").alias("group"), "node")
     roster = F.struct(F.min("node"), F.sum(F.xxhash64("node").cast("decimal(20, 0)")))
     shared = (
         seats.groupBy("group")
@@ -124,9 +147,31 @@ def _buckets(representatives: DataFrame) -> DataFrame:
         .agg(F.min("group").alias("group"))
     )
     shared = materialize(shared.select("group"), "buckets")
-    seats = look_up(seats, shared, ["group"], spread_by=["node"], how="left_semi")
-    sketches = representatives.select("node", F.col("sketch").alias("content"))
-    return seats.distinct().join(sketches.distinct(), "node")
+    return look_up(seats, shared, ["group"], spread_by=["node"], how="left_semi").distinct()
+
+
+def _seats_by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seat each text at its rarest shingles, in such a way that any linked pair shares a seat.
+
+    A text shares at least `threshold` of its shingles with any that it is linked to. Counted from
+    the most frequent, the rarest of those they share has at least that rank, in both texts.
+    """
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch["text"], similarity.shingle_words)
+            shingles = pa.ListArray.from_arrays(sets.bounds, sets.hashes[sets.ids].view(np.int64))
+            yield batch.drop_columns("text").append_column("shingles", shingles)
+
+    listed = texts.mapInArrow(list_shingles, "node long, shingles array<long>")
+    listed = materialize(listed.withColumn("text_no", F.monotonically_increasing_id()), "shingles")
+    sized = listed.withColumn("size", F.size("shingles"))
+    shingles = sized.select("node", "text_no", "size", F.explode("shingles").alias("group"))
+    uses = materialize(shingles.groupBy("group").count().where("count > 1"), "shingle-uses")
+    rank = F.row_number().over(Window.partitionBy("text_no").orderBy(F.desc("count"), "group"))
+    ranked = look_up(shingles, uses, ["group"], spread_by=["node"]).withColumn("rank", rank)
+    numerator, denominator = similarity.threshold.as_integer_ratio()
+    return ranked.where(f"rank * {denominator}L >= size * {numerator}L").select("group", "node")
 
 
 def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

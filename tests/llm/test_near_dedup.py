@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from equisift.llm import components, queries
+from equisift.llm import components, near_dedup, queries
 from equisift.llm.components import connected_components
 from equisift.llm.minmax import shingle_sets, signatures
 from equisift.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
@@ -70,11 +70,29 @@ def by_all_pairs(rows, width):
 
 
 def test_no_link_is_lost_when_groups_are_cut_into_tiles(spark):
-    with as_if_large(spark), mock.patch.multiple(components, BLOCK_MEMBERS=6, GUESTS=1):
-        result = bag(near_duplicates(documents(spark, ROWS), Similarity(shingle_words=2)))
+    small_blocks = mock.patch.multiple(components, BLOCK_MEMBERS=6, GUESTS=1)
+    with as_if_large(spark), small_blocks, mock.patch.object(near_dedup, "CROWD_BLOCKS", 99):
+        result = bag(near_duplicates(documents(spark, ROWS), Similarity(2, threshold=0.8)))
     assert result == by_all_pairs(ROWS, 2)
 
 
+def test_no_link_is_lost_in_a_crowd_that_shares_a_template(spark):
+    random = Random(12)
+    template = " ".join(f"shared{n}" for n in range(70))
+    pages = [f"{template} " + " ".join(f"p{page}w{n}" for n in range(31)) for page in range(150)]
+    # Without 20 of its 100 shingles a page is right on the threshold, and without 21 below it.
+    texts = pages + [page.rsplit(" ", 20 + n % 2)[0] for n, page in enumerate(pages[:30])]
+    rows = list(zip(random.sample(range(999), len(texts)), texts))
+    regrouping = mock.Mock(wraps=near_dedup._seats_by_rare_shingles)
+    with (
+        mock.patch.multiple(components, BLOCK_MEMBERS=20, GUESTS=1),
+        mock.patch.multiple(near_dedup, CROWD_BLOCKS=0, _seats_by_rare_shingles=regrouping),
+    ):
+        result = bag(near_duplicates(documents(spark, rows), Similarity(shingle_words=2)))
+    assert regrouping.called and result == by_all_pairs(rows, 2)
+    assert sum(not kept for *_, kept in result) == 15
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_near_duplicates(docs)
@@ -100,7 +118,7 @@ def test_a_large_group_is_settled_in_linear_work_despite_an_outlier(spark):
     members = spark.range(6_000).selectExpr("1 AS group", "id AS node", "string(id > 0) AS content")
     seating = mock.patch.object(components, "_spanning_links", wraps=components._spanning_links)
     with mock.patch.object(components, "BLOCK_MEMBERS", 200), seating as spanning_links:
-        found = components.components_within_groups(members, equal_contents)
+        found, _ = components.components_within_groups(members, equal_contents)
     assert bag(found, "component") == {(1,): 5_999}
     assert sum(call.args[0].count() for call in spanning_links.call_args_list) < 2.2 * 6_000
 
