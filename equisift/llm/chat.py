@@ -2,9 +2,9 @@
 
 A turn has `conv_id`, `turn`, `role` and `text`, and may have two more columns:
 
-* `tool_calls`, a JSON array of objects with `id`, `name`, `arguments` and, optionally, the ids
-  that the call `depends_on`. Name and arguments may also sit in an inner object `function`, and
-  the arguments may be JSON within a string.
+* `tool_calls`, an array, nested or as JSON, of objects with `id`, `name`, `arguments` and,
+  optionally, the ids that the call `depends_on`. Name and arguments may also sit in an inner object
+  `function`, and the arguments may be JSON within a string.
 * `tool_call_id`, on a turn of role `tool`: the call that its text answers.
 
 Messages come out in a topological order. Turns keep theirs. A turn's calls follow its text in
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from equisift.errors import SettingsError
 from equisift.llm.frames import materialize, whole_text
@@ -80,7 +80,10 @@ def format_conversations(
 
 def _placed_turns(turns: DataFrame) -> DataFrame:
     def optional(name: str) -> Column:
-        return (F.col(name) if name in turns.columns else F.lit(None)).cast("string")
+        if name not in turns.columns:
+            return F.lit(None).cast("string")
+        is_nested = isinstance(turns.schema[name].dataType, ArrayType)
+        return F.to_json(name) if is_nested else F.col(name).cast("string")
 
     content = [
         F.coalesce(F.lower(F.trim("role")), F.lit("unknown")).alias("role"),

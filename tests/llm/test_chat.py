@@ -114,6 +114,13 @@ def test_a_long_conversation_without_tool_columns_goes_on_in_parts(spark):
     assert contents == [str(n) for n in range(35)]
 
 
+def test_calls_may_be_nested_values_instead_of_json(spark):
+    nested = F.expr("array(struct('c' AS id, 'add' AS name, struct(1 AS a) AS arguments))")
+    turns = frame(spark, PLAIN, [(1, 0, "assistant", "")]).withColumn("tool_calls", nested)
+    (row,) = format_conversations(turns, TOOLS).collect()
+    assert messages_of(row)[1]["arguments"] == {"a": 1} and row.problems == ["missing_result"]
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_conversations(frame(spark, TURNS, []), TOOLS).count() == 0
 
