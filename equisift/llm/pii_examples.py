@@ -35,7 +35,7 @@ _FORMS = {
         ["+# (###) ###-####", "+## ## #### ####", "+## ##########", "+#-###-###-####"]
         + ["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####"],
     ),
-    "national_id": (["", "SSN ", "ssn: ", "social security number "], ["###-##-####"]),
+    "ssn": (["", "SSN ", "ssn: ", "social security number "], ["###-##-####"]),
     "secret": (
         ["{credential} = ", '{credential} = "', "{credential}: ", "{credential}='", "Bearer "],
         ["{hex32}", "{hex40}", "{key}", "{word}_{key}", "{Word}####"],

@@ -99,7 +99,7 @@ def test_held_out_entities_get_their_exact_boundaries_and_kinds(model):
         ("mail joroe [at] example [dot] org today", "mail [EMAIL] today"),
         ("🙂 ring (202) 555-0143 or +44 20 7946 0958.", "🙂 ring [PHONE] or [PHONE]."),
         ("ask Dr. Jane Roe about it", "ask Dr. [PERSON] about it"),
-        ("the SSN 078-05-1120 is known", "the SSN [NATIONAL_ID] is known"),
+        ("the SSN 078-05-1120 is known", "the SSN [SSN] is known"),
         ('set token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9" now', 'set token = "[SECRET]" now'),
         ("paid by 4111 1111 1111 1111 from 192.0.2.7", "paid by [CARD] from [IP]"),
         ("order 4111111111111112 of 2024-03-09 cost $12.50 in version 3.10.2", None),
