@@ -244,7 +244,7 @@ def run_monthly_screen(
     scheduled time, so a rerun publishes the same.
     """
     run.inputs.check(_REQUIRED_INPUTS, _OPTIONAL_INPUTS)
-    _require_screenable(run)
+    side_by_side(run.inputs.spark, lambda: _require_screenable(run), lambda: run.market)
     picks = run.picks
     counts = _report_stages({**run.factor_stages(), "undervalued": picks})
     run_time = run_time or datetime.combine(run.config.run_date, RUN_TIME_OF_DAY)
