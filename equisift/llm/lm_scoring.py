@@ -31,13 +31,16 @@ TOKENS_PER_SHARD = 1_000_000
 
 _END_FINGERPRINT = np.uint64(0x9E3779B97F4A7C15)
 
+# Nearly all counts are small, so they travel as one byte. This one says that eight more follow.
+_LARGE = 255
+
 # The binary cells are packed arrays: int32 tokens, uint64 fingerprints, and counts.
 _BLOCKS = (
     "doc_ids array<long>, held_out array<boolean>, tokens binary, fingerprints binary,"
     " n_tokens long, train_tokens long"
 )
-_REQUESTS = "block long, shard long, fingerprints binary, counts binary"
-_TOTALS = "block long, shard long, counts binary, n_seen long"
+_REQUESTS = "block long, shard long, fingerprints binary, counts binary, large_counts binary"
+_TOTALS = "block long, shard long, n_seen long, counts binary, large_counts binary"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -131,35 +134,44 @@ def _request_counts(
                 "block": pa.repeat(block["block"][0], len(starts)),
                 "shard": shards[starts],
                 "fingerprints": pack(grams, pieces),
-                "counts": pack(counts.astype(np.int32), pieces),
+                **_pack_counts(counts, pieces),
             }
         )
 
 
+def _pack_counts(counts: np.ndarray, pieces: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "counts": pack(np.minimum(counts, _LARGE).astype(np.uint8), pieces),
+        "large_counts": pack(counts[large], np.searchsorted(large, pieces)),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = unpack(rows["counts"])[0].astype(np.int64)
+    counts[counts == _LARGE] = unpack(rows["large_counts"], np.int64)[0]
+    return counts
+
+
 def _add_counts(requests: pa.Table) -> pa.Table:
     """Answer a shard's requests. The first answer also says how many n-grams it saw in training."""
     fingerprints, pieces = unpack(requests["fingerprints"], np.uint64)
     gram_of, grams = pd.factorize(fingerprints)
     totals = np.zeros(len(grams), np.int64)
-    np.add.at(totals, gram_of, unpack(requests["counts"], np.int32)[0].astype(np.int64))
+    np.add.at(totals, gram_of, _unpack_counts(requests))
     n_seen = np.zeros(len(requests), np.int64)
     n_seen[0] = np.count_nonzero(totals)
-    answers = requests.select(["block", "shard"])
-    return answers.append_column("counts", pack(totals[gram_of], pieces)).append_column(
-        "n_seen", pa.array(n_seen)
-    )
+    address = {"block": requests["block"], "shard": requests["shard"], "n_seen": n_seen}
+    return pa.table(address | _pack_counts(totals[gram_of], pieces))
 
 
 def _score_block(
     block: pa.Table, answers: pa.Table, train_tokens: int, n_words: int, smoothing: Smoothing
 ) -> pa.Table:
     tokens, fingerprints, bounds = _open_block(block)
-    by_shard = np.argsort(answers["shard"].to_numpy())
-    orders = answers["n"].to_numpy()[by_shard]
-    counts = [
-        unpack(answers["counts"].take(by_shard[orders == n]), np.int64)[0]
-        for n in range(1, smoothing.order + 1)
-    ]
+    answers = answers.sort_by("shard")
+    orders = answers["n"].to_numpy()
+    counts = [_unpack_counts(answers.filter(orders == n + 1)) for n in range(smoothing.order)]
     root_mass = train_tokens + n_words + 1
     automaton = BackoffAutomaton(tokens, fingerprints, counts, root_mass, smoothing)
     base = np.log10((automaton.token_counts + 1) / root_mass)
