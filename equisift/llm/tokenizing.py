@@ -21,8 +21,8 @@ from equisift.llm.words import byte_class
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The cache of one worker stays under about 150 MB.
-_CACHED_PIECES = 1_000_000
+# The cache of one worker stays under about 100 MB.
+_CACHED_PIECES = 500_000
 _LONGEST_CACHED_PIECE = 32
 
 _PIECES_PER_CALL = 2_000
