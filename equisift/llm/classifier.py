@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equisift.llm.arrays import owners, pack, row_sums, text_slices, translate, unpack
-from equisift.llm.frames import materialize, whole_text
+from equisift.llm.frames import materialize, sample_by_id, whole_text
 from equisift.llm.words import ALPHANUMERIC, Words, byte_class, extend_fingerprints, split_words
 
 MAX_EXAMPLES = 20_000
@@ -67,8 +67,7 @@ def train_classifier(
     without words, are passed over. A text counts once, and as bad if any of its labels says so.
     Without examples of both kinds the model has no opinion: all its log odds are 0.
     """
-    chosen = labels.select("doc_id", "is_good").dropna()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "is_good").limit(max_examples)
+    chosen = sample_by_id(labels.select("doc_id", "is_good").dropna(), max_examples)
     examples = materialize(
         docs.select("doc_id", whole_text())
         .join(F.broadcast(chosen), "doc_id")

@@ -63,6 +63,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def sample_by_id(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows with the smallest hashes of their `doc_id`, `n_rows` at most, to fit a model on.
+
+    Large hashes are filtered out first. Otherwise every task would send on `n_rows` of its own.
+    """
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    wanted_share = (2 * n_rows + 100) / max(rows.count(), 1)
+    return rows.where(place <= wanted_share).orderBy(place, *rows.columns).limit(n_rows)
+
+
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `row_key` is not in the column `key`."""
     return _match_keys(docs, keys, "left_anti")

@@ -1,9 +1,9 @@
 """Finding and redacting personal data, with patterns and a semi-Markov conditional random field.
 
 Patterns find well-formed e-mail and IP addresses, card numbers and international phone numbers.
-The model adds what they cannot tell: disguised addresses, national phone and identity numbers,
-credentials, and names after a title. Its entities are at most `MAX_ENTITY_TOKENS` long and lie
-near a cue, so all of a text is searched for cues but only the stretches around them are decoded.
+The model adds what they cannot tell: disguised addresses, national phone numbers, social security
+numbers, credentials, and names after a title. Its entities are at most `MAX_ENTITY_TOKENS` long and
+lie near a cue, so a whole text is searched for cues but only the stretches around them are decoded.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equisift.llm.frames import whole_text
+from equisift.llm.frames import sample_by_id, whole_text
 from equisift.llm.pii_examples import KINDS, labelled_sentences
 from equisift.llm.pii_patterns import Span, digits_of, is_card_number, pattern_spans
 from equisift.llm.semi_crf import Candidates, Segment, SemiCrf
 
 MAX_ENTITY_TOKENS = 16
+MAX_ENTITY_WORDS = 5
 MAX_NAME_TOKENS = 3
 
 # Every match of a pattern holds a cue too.
@@ -92,9 +93,8 @@ def train_pii_model(docs: DataFrame, n_sentences: int = 2_000, n_passages: int =
     The passages are short runs of words without a cue, from documents chosen by a hash.
     """
     passage = F.regexp_extract(whole_text(), r"(?:\S{1,20}\s){8,24}", 0).alias("passage")
-    usable = (F.col("passage") != "") & ~F.col("passage").rlike(_CUE.pattern)
-    passages = docs.select(passage).where(usable).orderBy(F.xxhash64("passage"), "passage")
-    contexts = [row.passage for row in passages.take(n_passages)]
+    passages = sample_by_id(docs.select("doc_id", passage), n_passages).collect()
+    contexts = [row.passage for row in passages if not _CUE.search(row.passage)]
     return PiiModel(labelled_sentences(contexts, n_sentences))
 
 
@@ -173,14 +173,16 @@ def _lattice(tokens: Sequence[_Token]) -> Iterator[Candidates]:
     """By last token: the runs that hold a digit or an at sign, and those that look like a name."""
     padded = [_EDGE] * 4 + [*tokens] + [_EDGE] * 2
     for end, last in enumerate(tokens, 1):
-        starts, has_sign, is_name = [], False, True
+        starts, has_sign, is_name, n_words = [], False, True, 0
         for start in range(end - 1, max(end - 1 - MAX_ENTITY_TOKENS, -1), -1):
             first = tokens[start]
             has_sign = has_sign or bool(first.digits) or first.word in ("@", "at")
             is_name = is_name and first.form == "A" and end - start <= MAX_NAME_TOKENS
             if (has_sign or is_name) and first.form in "9xAa+(" and last.form in "9xAa":
                 starts.append(start)
-            if first.form == "a" and padded[start + 3].form in ("a", "A"):
+            n_words += bool(first.gap)
+            is_prose = first.form == "a" and padded[start + 3].form in ("a", "A")
+            if is_prose or n_words == MAX_ENTITY_WORDS:
                 break
         yield Candidates(starts, [_features(padded, start + 4, end + 4) for start in starts])
 
