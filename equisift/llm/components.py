@@ -92,8 +92,8 @@ def components_within_groups(
     That settles a large group of like nodes in linear time. Then the nodes left outside a group's
     largest component meet all its other nodes, two blocks to a tile, so no link is lost.
 
-    That is quadratic in a crowd of unlike nodes. A group with over `max_outside_blocks` of them is
-    therefore left to the caller: its nodes are the second result.
+    That is quadratic in a crowd of unlike nodes. If a group has over `max_outside_blocks` of them,
+    all groups with more than one such block are left to the caller, as a second result of nodes.
     """
     members = members.withColumn("bytes", F.octet_length("content"))
     members = materialize(members, "members")
@@ -113,7 +113,8 @@ def components_within_groups(
     large = materialize(large.withColumn("component", F.coalesce("component", "node")), "unsettled")
     plans = materialize(_remaining_blocks(large), "remaining-blocks")
     large = look_up(large, plans, ["group"], spread_by=["node"])
-    is_crowd = F.col("outside") > max_outside_blocks
+    has_crowds = not plans.where(F.col("outside") > max_outside_blocks).isEmpty()
+    is_crowd = (F.col("outside") > 1) & F.lit(has_crowds)
     if not plans.where(~is_crowd).isEmpty():
         links = _spanning_links(_seat_remaining(large.where(~is_crowd)), tester)
         components = connected_components(components.union(links))
