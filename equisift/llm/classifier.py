@@ -45,7 +45,7 @@ _CHARACTERS = tuple(
 
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """Weights for the style features and for using and for dwelling on each marker."""
+    """Weights for style, for all markers together, and for using and for dwelling on each."""
 
     markers: tuple[bytes, ...]
     weights: np.ndarray
@@ -66,6 +66,9 @@ def train_classifier(
     `labels` has `doc_id` and a boolean `is_good`. Null labels, and those without a document or
     without words, are passed over. A text counts once, and as bad if any of its labels says so.
     Without examples of both kinds the model has no opinion: all its log odds are 0.
+
+    Markers are sought twice: in all examples, and then in those that the first model passes. Few
+    bad ones are left there, so the words of a rare kind of bad text stand out from chance.
     """
     chosen = sample_by_id(labels.select("doc_id", "is_good").dropna(), max_examples)
     examples = materialize(
@@ -76,20 +79,39 @@ def train_classifier(
         .agg(F.bool_and("is_good").alias("is_good")),
         "examples",
     )
-    (good_share,) = examples.agg(F.avg(F.col("is_good").cast("int"))).first()
-    if good_share in (None, 0, 1):
+    bad_share = _bad_share(examples)
+    if not 0 < bad_share < 1:
         nothing = pa.array([""])
         return DocumentClassifier((), 0 * _features(nothing, split_words(nothing), ())[0], 0.0)
 
-    markers = _marker_words(examples, 1 - good_share)
+    model = _fit(examples, _marker_words(examples, bad_share))
+    passed = materialize(examples.mapInArrow(partial(_passed_by, model), examples.schema), "passed")
+    missed_share = _bad_share(passed)
+    rarer = _marker_words(passed, missed_share, model.markers) if 0 < missed_share < 1 else ()
+    return _fit(examples, model.markers + rarer) if rarer else model
+
+
+def _bad_share(examples: DataFrame) -> float:
+    return examples.agg(F.avg((~F.col("is_good")).cast("int"))).first()[0] or 0.0
+
+
+def _fit(examples: DataFrame, markers: tuple[bytes, ...]) -> DocumentClassifier:
     described = examples.mapInArrow(partial(_describe, markers), "is_good boolean, features binary")
     table = described.toArrow().sort_by([("features", "ascending"), ("is_good", "ascending")])
     features = unpack(table["features"], np.float32)[0].reshape(len(table), -1)
     return DocumentClassifier(markers, *_fit_logistic(features, table["is_good"].to_numpy()))
 
 
-def _marker_words(examples: DataFrame, bad_share: float) -> tuple[bytes, ...]:
-    """The words that most surely mark a bad document, by the Chernoff bound on their purity."""
+def _passed_by(
+    model: DocumentClassifier, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return (batch.filter(model.log_odds(batch["text"]) >= 0) for batch in text_slices(batches))
+
+
+def _marker_words(
+    examples: DataFrame, bad_share: float, known: Sequence[bytes] = ()
+) -> tuple[bytes, ...]:
+    """The new words that most surely mark a bad document, by the Chernoff bound on their purity."""
     counts = examples.mapInArrow(_count_documents, _STEM_COUNTS)
     counts = counts.groupBy("word", "dwells").sum("n_docs", "n_bad").toDF(*counts.columns)
     counts = materialize(counts, "word-counts")
@@ -100,11 +122,11 @@ def _marker_words(examples: DataFrame, bad_share: float) -> tuple[bytes, ...]:
     )
     beyond_chance = surprise > log(counts.count() / _CHANCE_MARKERS)
     markers = counts.where((n_bad >= max(_MARKER_PURITY, bad_share) * n_docs) & beyond_chance)
-    chosen = []
+    chosen = list(known)
     for row in markers.orderBy(-surprise, "word").take(16 * MAX_MARKERS):
         if not any(row.word.startswith(stem) or stem.startswith(row.word) for stem in chosen):
             chosen.append(bytes(row.word))
-    return tuple(chosen[:MAX_MARKERS])
+    return tuple(chosen[len(known) :][:MAX_MARKERS])
 
 
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +198,10 @@ def _features(texts: pa.Array, words: Words, markers: Sequence[bytes]) -> np.nda
     for stems in _stems(words.vocabulary):
         marker = pc.index_in(stems, pa.array(markers, pa.binary())).fill_null(-1).to_numpy()[word]
         np.add.at(marked, (doc[marker >= 0], marker[marker >= 0]), uses[marker >= 0])
-    columns = [np.column_stack(style), marked > 0, _dwells(marked, n_words[:, None])]
+    # Markers also count together, so that each profits from the examples of the others.
+    together = marked.sum(axis=1)
+    pooled = [_dwells(together, n_words), np.sqrt(together / n_words)]
+    columns = [np.column_stack([*style, *pooled]), marked > 0, _dwells(marked, n_words[:, None])]
     return np.hstack(columns, dtype=np.float32)
 
 

@@ -3,13 +3,14 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from equisift.llm import queries
 from equisift.llm.classifier import train_classifier
 from equisift.llm.quality import Site, drop_low_quality, quality_scores
-from tests.llm.corpora import ODD_ROWS, bag, documents
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tests.support import as_if_large, by_key, data_folder, frame
 
 
@@ -42,6 +43,21 @@ def test_held_out_documents_are_judged_rightly(spark):
     assert kept["clean"] > 0.99 and kept["junk"] < 0.05 and kept["toxic"] < 0.05
 
 
+def test_a_rare_kind_of_bad_text_is_learnt_beside_a_common_one(spark):
+    random = Random(4)
+
+    def text(insult):
+        return f"{prose(random, 40)} {insult} {prose(random, 40)} {insult}"
+
+    # Both insults are made up for this test.
+    insults = [""] * 300 + ["grumph"] * 150 + ["zwilch"] * 4
+    docs = documents(spark, enumerate(map(text, insults)))
+    labels = frame(spark, "doc_id long, is_good boolean", enumerate(not word for word in insults))
+    unseen = ["", "grumph", "zwilch"] * 50
+    log_odds = train_classifier(docs, labels).log_odds(pa.array(map(text, unseen)))
+    assert list(log_odds > 0) == [not word for word in unseen]
+
+
 def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(spark):
     hosts = {"good": 0.9, "fine": 0.8, "poor": 0.2, "spam": 0.1}
     sites = [(f"http://{h}.test/{p}/", 60, share) for h, share in hosts.items() for p in "abcd"]
