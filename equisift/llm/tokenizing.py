@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterable
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -17,26 +17,34 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from equisift.errors import SettingsError
 from equisift.llm.arrays import bounds_of, pack, translate, unpack
-from equisift.llm.words import byte_class
+from equisift.llm.words import byte_class, extend_fingerprints
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The cache of one worker stays under about 100 MB.
-_CACHED_PIECES = 500_000
-_LONGEST_CACHED_PIECE = 32
+# With 16-bit ids a slot takes 48 bytes, and the cache of one worker 72 MB.
+_CACHE_SLOTS = 1_500_000
+_KEY_BYTES = 24
+_CACHED_IDS = 11
 
-_PIECES_PER_CALL = 2_000
+_TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 64
+
+# A control character that follows each word of a joined text, and its byte-level spelling.
+_DIVIDER, _DIVIDER_TOKEN = b"\x01", "ā"
 
 _SPACE = byte_class(rb"[\x20\x09-\x0D]")
 _VISIBLE = byte_class(rb"[\x21-\x7E]")
 _LETTER = byte_class(rb"[A-Za-z]")
-_STOP = byte_class(rb"[.,]")
+_PUNCTUATION = byte_class(rb"[!-/:;?]")
 
 # No two-byte character that starts with one of these bytes is white space.
 _VISIBLE_LEAD = byte_class(rb"[\xC3-\xDF]")
 
-# Between two pieces of this form there is a safe cut, whichever of them comes first.
-_SPACED_WORD = r"\A[\x20\x09-\x0D]+([\x21-\x7E]|[\xC3-\xDF][\x80-\xBF])+\z"
+# Latin or Cyrillic letters in UTF-8 after at most one space, which the tokenizer never splits.
+_WORD = r"\A ?([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC9\xD0\xD1][\x80-\xBF])+\z"
+
+# Settings under which a word's ids do not follow from its merges alone.
+_SPECIAL_MERGING = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,8 +58,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids that the `tokenizers` library gives, without special tokens added.
 
-    A byte-level tokenizer never merges across the start of white space, nor a letter with a full
-    stop or comma. Texts are cut there, and each distinct piece is encoded once. Other tokenizers
+    A byte-level tokenizer never merges across the start of white space, nor a letter with
+    punctuation. Texts are cut there, and each distinct piece is encoded once. Other tokenizers
     get whole texts. The cache is part of a broadcast, so a worker keeps it from task to task.
     """
 
@@ -60,83 +68,128 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._shared = spark.sparkContext.broadcast((tokenizer, _token_sizes(tokenizer), {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, []))
         self._cuts_are_safe = _is_plain_byte_level(json.loads(definition))
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by `end_id`, and the texts' bounds in them."""
         data, offsets = unpack(texts)
-        is_cut = _safe_cuts(data) if self._cuts_are_safe else np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = pack(data, cuts).dictionary_encode()
-        encoded = self._recall_or_encode(pieces.dictionary)
-        ids, piece_bounds = unpack(encoded.take(pieces.indices), np.uint32)
-        bounds = piece_bounds[np.searchsorted(cuts, offsets)]
+        if self._cuts_are_safe:
+            is_cut = _safe_cuts(data)
+            is_cut[offsets] = True
+            cuts = np.flatnonzero(is_cut)
+            pieces = pack(data, cuts).dictionary_encode()
+            encoded = self._recall_or_encode(pieces.dictionary)
+            ids, piece_bounds = unpack(encoded.take(pieces.indices), np.uint32)
+            bounds = piece_bounds[np.searchsorted(cuts, offsets)]
+        else:
+            ids, bounds = unpack(_encode(self._shared.value[0], pack(data, offsets)), np.uint32)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _recall_or_encode(self, pieces: pa.Array) -> pa.Array:
-        *_, cache = self._shared.value
-        keys = pieces.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(cache.get, keys), object, len(keys))
-        new = np.flatnonzero([ids is None for ids in encoded])
-        is_word = pc.match_substring_regex(pieces.take(new), _SPACED_WORD)
-        is_word = is_word.to_numpy(zero_copy_only=False) & self._cuts_are_safe
-        for places, encode in ((new[is_word], self._encode_joined), (new[~is_word], self._encode)):
-            for start in range(0, len(places), _PIECES_PER_CALL):
-                some = places[start : start + _PIECES_PER_CALL]
-                encoded[some] = encode(keys[some]).to_numpy(zero_copy_only=False)
-
-        # Frequent pieces are met early, so it is the newer half that makes room.
-        if len(cache) > _CACHED_PIECES:
-            for _ in range(len(cache) // 2):
-                cache.popitem()
-        short = new[pc.binary_length(pieces).to_numpy()[new] <= _LONGEST_CACHED_PIECE]
-        cache.update(zip(keys[short], encoded[short], strict=True))
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode(self, pieces: Iterable[bytes]) -> pa.Array:
-        tokenizer, *_ = self._shared.value
-        texts = [piece.decode(errors="replace") for piece in pieces]
+        tokenizer, kept = self._shared.value
+        if not kept:
+            kept.append(_PieceCache(self.n_ids))
+        (cache,) = kept
+        is_known, recalled = cache.recall(pieces)
+        new = np.flatnonzero(~is_known)
+        is_word = pc.match_substring_regex(pieces.take(new), _WORD).to_numpy(zero_copy_only=False)
+        places, encoded = [np.flatnonzero(is_known), new[is_word], new[~is_word]], [recalled]
+        for some, encode in zip(map(pieces.take, places[1:]), (_encode_words, _encode)):
+            encoded.append(encode(tokenizer, some))
+            cache.remember(some, encoded[-1])
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(places), kind="stable"))
+
+
+class _PieceCache:
+    """The ids of short pieces, in a table of fixed size. A piece evicts the one in its slot."""
+
+    def __init__(self, n_ids: int) -> None:
+        id_type = np.min_scalar_type(n_ids)
+        slot = [("key", "u8", _KEY_BYTES // 8), ("n_ids", id_type), ("ids", id_type, _CACHED_IDS)]
+        self._table = np.zeros(_CACHE_SLOTS, slot)
+
+    def recall(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Whether each piece is held, and the packed ids of those that are."""
+        is_known = pc.binary_length(pieces).to_numpy() < _KEY_BYTES
+        keys, slots = self._locate(pieces.filter(is_known))
+        held = self._table.take(slots)
+        is_known[is_known] = matches = (held["key"] == keys).all(axis=1)
+        ids = held["ids"][_leading(held["n_ids"] * matches, _CACHED_IDS)]
+        return is_known, pack(ids.astype(np.uint32), bounds_of(held["n_ids"][matches]))
+
+    def remember(self, pieces: pa.Array, encoded: pa.Array) -> None:
+        """Hold the pieces that fit into a slot, with their packed ids."""
+        fits = pc.binary_length(pieces).to_numpy() < _KEY_BYTES
+        fits &= np.diff(unpack(encoded, np.uint32)[1]) <= _CACHED_IDS
+        ids, bounds = unpack(encoded.filter(fits), np.uint32)
+        entries = np.zeros(len(bounds) - 1, self._table.dtype)
+        entries["key"], slots = self._locate(pieces.filter(fits))
+        entries["n_ids"] = np.diff(bounds)
+        entries["ids"][_leading(entries["n_ids"], _CACHED_IDS)] = ids
+        self._table.put(slots, entries)
+
+    def _locate(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's key, which holds all its bytes and its length, and its slot."""
+        data, bounds = unpack(pieces)
+        keys = np.zeros((len(pieces), _KEY_BYTES), np.uint8)
+        keys[:, -1] = np.diff(bounds)
+        keys[_leading(keys[:, -1], _KEY_BYTES)] = data
+        keys = keys.view(np.uint64)
+        hashes = reduce(extend_fingerprints, keys.T) >> np.uint64(32)
+        return keys, hashes.view(np.int64) * len(self._table) >> 32
+
+
+def _leading(lengths: np.ndarray, width: int) -> np.ndarray:
+    """A mask for the first cells of each row of a table."""
+    return np.tri(width + 1, width, -1, bool).take(lengths, axis=0)
+
+
+def _encode(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+    encoded = []
+    for start in range(0, len(pieces), _TEXTS_PER_CALL):
+        some = pieces.slice(start, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False)
+        texts = [piece.decode(errors="replace") for piece in some]
         results = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([array("I", result.ids).tobytes() for result in results], pa.large_binary())
+        encoded += [array("I", result.ids).tobytes() for result in results]
+    return pa.array(encoded, pa.binary())
 
-    def _encode_joined(self, words: np.ndarray) -> pa.Array:
-        """Encode the words as one text, which is twice as fast, and part the ids by their bytes."""
-        _, token_sizes, _ = self._shared.value
-        ids, _ = unpack(self._encode([b"".join(words)]), np.uint32)
-        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
-        return pack(ids, np.searchsorted(bounds_of(token_sizes[ids]), word_bounds))
 
-
-def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
-    """How many bytes of text each id of a byte-level tokenizer stands for."""
-    vocabulary = tokenizer.get_vocab()
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-    for token_id, token in tokenizer.get_added_tokens_decoder().items():
-        sizes[token_id] = len(token.content.encode())
-    return sizes
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Words need no splitting, so they go straight to the merges, many to a text."""
+    merger = Tokenizer(tokenizer.model)
+    merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    data, bounds = unpack(pc.binary_join_element_wise(words, b"", _DIVIDER))
+    texts = pack(data, np.append(bounds[:-1:_WORDS_PER_TEXT], len(data)))
+    ids, _ = unpack(_encode(merger, texts), np.uint32)
+    divides = ids == merger.token_to_id(_DIVIDER_TOKEN)
+    return pack(ids[~divides], np.append(0, np.flatnonzero(divides) - np.arange(len(words))))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added_tokens_span_cuts = any(
-        token["lstrip"]
-        or token["rstrip"]
-        or token["single_word"]
-        or any(character.isspace() or character in ".," for character in token["content"])
-        for token in definition.get("added_tokens", [])
-    )
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and not definition.get("normalizer")
-        and not added_tokens_span_cuts
-        and definition["model"].get("type", "BPE") == "BPE"
-        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
+        and not any(map(_needs_whole_texts, definition.get("added_tokens", [])))
+        and model.get("type", "BPE") == "BPE"
+        and not any(map(model.get, _SPECIAL_MERGING))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and sum(_DIVIDER_TOKEN in token for token in model["vocab"]) == 1
+    )
+
+
+def _needs_whole_texts(added_token: dict) -> bool:
+    """Whether the token can reach across a cut, or hide in a word."""
+    content = added_token["content"]
+    return (
+        any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
+        or any(map(str.isspace, content))
+        or any(content.encode().translate(_PUNCTUATION))
+        or content.isalpha()
     )
 
 
@@ -144,7 +197,9 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each byte, and for the end, whether a piece may start there."""
     ends_visible = translate(data, _VISIBLE, bool).copy()
     ends_visible[1:] |= translate(data, _VISIBLE_LEAD, bool)[:-1]
-    is_cut = np.zeros(len(data) + 1, bool)
+    is_letter, is_cut = translate(data, _LETTER, bool), np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ends_visible[:-1] & translate(data, _SPACE, bool)[1:]
-    is_cut[1:-1] |= translate(data, _LETTER, bool)[:-1] & translate(data, _STOP, bool)[1:]
+    # A lone line break is never joined to the word after it.
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & is_letter[1:]
+    is_cut[1:-1] |= is_letter[:-1] & translate(data, _PUNCTUATION, bool)[1:]
     return is_cut

@@ -24,6 +24,7 @@ RANDOM = Random(5)
 ROWS = [(RANDOM.randrange(10**12), prose(RANDOM, 60) + ".\n") for _ in range(150)] + ODD_ROWS
 
 FRAGMENTS = [*" \n\t\r.,'!1aZé漢🙂 \u0085 　\x1c", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS += [*"×÷ŁжЁ*?-\x00\x01", "\nA", " word", "counterrevolutionaries", "qzxj" * 4]
 
 
 def plainly(name, texts):
@@ -51,13 +52,31 @@ def test_lengths_go_into_control_bytes_of_their_own():
 def test_cutting_and_caching_change_no_id(spark, name):
     texts = ["".join(RANDOM.choices(FRAGMENTS, k=RANDOM.randrange(14))) for _ in range(6_000)]
     encoder, encoded = TextEncoder(spark, tokenizer_file(name)), []
-    with mock.patch.object(tokenizing, "_CACHED_PIECES", 500):
+    with mock.patch.object(tokenizing, "_CACHE_SLOTS", 500):
         for start in range(0, len(texts), 1_000):
             ids, bounds = encoder.encode(pa.array(texts[start : start + 1_000]), END)
             encoded += [tuple(part) for part in np.split(ids, bounds[1:-1])]
     assert encoded == plainly(name, texts)
 
 
+@pytest.mark.parametrize("added", ["nure", "ko.", "ba ko", "<x>"])
+def test_added_tokens_are_found_in_words_and_across_cuts(spark, tmp_path, added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL))
+    tokenizer.add_tokens([added])
+    tokenizer.save(f"{tmp_path}/extended.json")
+    text = "minuresa ba ko. ti<x>vo\nle"
+    ids, _ = TextEncoder(spark, f"{tmp_path}/extended.json").encode(pa.array([text]), END)
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, END]
+
+
+def test_every_two_byte_character_is_encoded_as_in_a_whole_text(spark):
+    texts = [f"a {chr(point)}b{chr(point)}!\n{chr(point)}" for point in range(0x800)]
+    encoder = TextEncoder(spark, tokenizer_file(BYTE_LEVEL))
+    for batch in (texts, [""], ["a"], texts):
+        ids, bounds = encoder.encode(pa.array(batch), END)
+        assert list(map(tuple, np.split(ids, bounds[1:-1]))) == plainly(BYTE_LEVEL, batch)
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("files") / "tokens"
