@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from equisift.errors import SettingsError
 from equisift.llm.frames import materialize, whole_text
-from equisift.llm.tool_calls import Schema, canonical_json, read_calls, require_supported
+from equisift.llm.tool_calls import Schema, canonical_json, read_calls, read_schema
 from equisift.toolkit.ranking import number_rows_in_groups
 from equisift.toolkit.skew import look_up
 
@@ -59,8 +59,7 @@ def format_conversations(
     """
     if messages_per_record < 1:
         raise SettingsError("messages_per_record must be at least 1")
-    for schema in tools.values():
-        require_supported(schema)
+    tools = {name: read_schema(schema) for name, schema in tools.items()}
     messages = materialize(_messages(_placed_turns(turns), tools), "messages")
 
     in_order = F.sort_array(F.collect_list(F.struct("order", "message")))["message"]

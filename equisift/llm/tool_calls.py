@@ -47,15 +47,35 @@ def canonical_json(value: Any) -> str:
     )
 
 
-def require_supported(schema: Schema | bool) -> None:
-    """Refuse a schema with a keyword that `violations` would not enforce."""
+def read_schema(schema: Schema | bool) -> Schema | bool:
+    """The schema with its numbers read as those of arguments are, so that 1.0 in it matches 1.
+
+    A schema that `violations` could not enforce is refused here, before any task meets it.
+    """
+    try:
+        schema = _parse(json.dumps(schema, default=dict))
+        _require_supported(schema)
+    except (AttributeError, TypeError, ValueError, re.error) as error:
+        raise SettingsError(f"a tool's schema cannot be used: {error}") from error
+    return schema
+
+
+def _type_names(schema: Schema) -> list[str]:
+    types = schema.get("type", list(_TYPES))
+    return [types] if isinstance(types, str) else types
+
+
+def _require_supported(schema: Schema | bool) -> None:
     if isinstance(schema, bool):
         return
     if unknown := schema.keys() - _LIMITS.keys() - _OTHER_KEYWORDS - _ANNOTATIONS:
-        raise SettingsError(f"unsupported schema keywords: {', '.join(sorted(unknown))}")
+        raise ValueError(f"unsupported keywords {', '.join(sorted(unknown))}")
+    if unknown := set(_type_names(schema)) - _TYPES.keys():
+        raise ValueError(f"unknown types {', '.join(sorted(unknown))}")
+    re.compile(schema.get("pattern", ""))
     inner = [schema.get("items", True), schema.get("additionalProperties", True)]
     for part in [*inner, *schema.get("properties", {}).values()]:
-        require_supported(part)
+        _require_supported(part)
 
 
 def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[str]:
@@ -63,8 +83,7 @@ def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[s
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path} not allowed"]
         return
-    types = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([types] if type(types) is str else types)):
+    if not any(type(value) in _TYPES[name] for name in _type_names(schema)):
         yield f"{path} type"
     if "enum" in schema and canonical_json(value) not in map(canonical_json, schema["enum"]):
         yield f"{path} enum"

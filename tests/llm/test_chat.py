@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equisift.errors import SettingsError
 from equisift.llm.chat import format_conversations
-from equisift.llm.tool_calls import read_calls, violations
+from equisift.llm.tool_calls import read_calls, read_schema, violations
 from tests.llm.corpora import LONG_TEXT
 from tests.support import as_if_large, by_key, frame
 
@@ -148,3 +148,16 @@ def test_unreadable_calls_are_kept_as_malformed(listing):
 def test_a_keyword_that_is_not_enforced_is_refused(spark):
     with pytest.raises(SettingsError, match="oneOf"):
         format_conversations(frame(spark, TURNS, []), {"t": {"properties": {"a": {"oneOf": []}}}})
+
+
+@pytest.mark.parametrize(("speed", "is_valid"), [("1.0", True), ("1", True), ("true", False)])
+def test_a_whole_number_matches_its_choice_however_either_is_written(speed, is_valid):
+    tools = {"play": read_schema({"properties": {"speed": {"enum": [0.5, 1.0]}}})}
+    (call,) = read_calls(f'[{{"id": 1, "name": "play", "arguments": {{"speed": {speed}}}}}]', tools)
+    assert call["problems"] == ([] if is_valid else ["invalid_arguments: $.speed enum"])
+
+
+@pytest.mark.parametrize("broken", [{"type": "float"}, {"pattern": "("}, {"items": [True]}])
+def test_a_broken_schema_is_refused_before_any_call_is_read(broken):
+    with pytest.raises(SettingsError):
+        read_schema({"properties": {"a": broken}})
