@@ -2,99 +2,154 @@
 
 Patterns find well-formed e-mail and IP addresses, card numbers and international phone numbers.
 The model adds what they cannot tell: disguised addresses, national phone numbers, social security
-numbers, credentials, and names after a title. Its entities are at most `MAX_ENTITY_TOKENS` long and
-lie near a cue, so a whole text is searched for cues but only the stretches around them are decoded.
+numbers, credentials, and names after a title. Every run of up to `MAX_ENTITY_TOKENS` tokens of
+every text is a candidate. One is set aside only if the fitted weights prove that it cannot win.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equisift.llm.arrays import text_slices
 from equisift.llm.frames import sample_by_id, whole_text
 from equisift.llm.pii_examples import KINDS, labelled_sentences
-from equisift.llm.pii_patterns import Span, digits_of, is_card_number, pattern_spans
+from equisift.llm.pii_features import Tokens, checksum_feature, summary_features
+from equisift.llm.pii_patterns import Span, pattern_spans
 from equisift.llm.semi_crf import Candidates, Segment, SemiCrf
 
 MAX_ENTITY_TOKENS = 16
 MAX_ENTITY_WORDS = 5
-MAX_NAME_TOKENS = 3
 
-# Every match of a pattern holds a cue too.
-_CUE = re.compile(r"[0-9@]+|[\[(]at[\])]|\b(?:Mrs?|Ms|Dr|Prof)\b|name is", re.ASCII)
-_CUE_REACH = 48
-
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by": pa.string()})
+# Passages go into the examples as harmless context, so those that may not be are kept out.
+_SUSPECT_CONTEXT = re.compile(
+    r"[0-9@]|[\[(]at[\])]|name is"
+    r"|\b(?:mrs?|ms|dr|doctor|prof|professor|dot|password|secret|token|api_key|bearer)\b",
+    re.ASCII | re.IGNORECASE,
 )
 
+# The scores of so much text stay in the processor's cache.
+_SLICE_BYTES = 256 << 10
 
-class _Token(NamedTuple):
-    start: int
-    end: int
-    word: str
-    form: str
-    shape: str
-    gap: str
-    digits: str
+# Far more than single precision can lose in a sum of weights.
+_ROUNDING = 1e-2
 
+_SPANS = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by": pa.string()})
+)
 
-_EDGE = _Token(0, 0, "", "", "", " ", "")
+# A candidate's first token, the token after its last, and its features.
+_Run = tuple[int, int, np.ndarray]
 
 
 class PiiModel:
     """A tagger fitted to texts whose personal data is known, all of it of the `KINDS`."""
 
     def __init__(self, labelled: Iterable[tuple[str, Sequence[Span]]]) -> None:
+        labelled = list(labelled)
+        tokens = Tokens([text for text, _ in labelled])
+        self._vocabulary = tokens.repeated_words()
+        runs, bounds = [[] for _ in labelled], tokens.bounds.tolist()
+        for run in self._runs(tokens, prune=False):
+            runs[tokens.text[run[0]]].append(run)
         examples = (
-            (list(_lattice(tokens)), _as_segments(tokens, spans))
-            for text, spans in labelled
-            for tokens in _stretches(text)
+            (_lattice(own, first, end), _as_segments(tokens, first, end, spans))
+            for own, (first, end), (_, spans) in zip(runs, pairwise(bounds), labelled)
         )
         self._crf = SemiCrf(len(KINDS), examples)
 
+        features, weights = self._crf.feature_weights()
+        features = np.array([0, *features], np.uint64)
+        order = np.argsort(features)
+        self._features, self._weights = features[order], weights[order].astype(np.float32)
+        self._needed = [self._needed_score(tokens, n + 1) for n in range(MAX_ENTITY_TOKENS)]
+
     def tag(self, text: str) -> list[Span]:
         """The entities of the best segmentation, by the model alone."""
-        return [
-            Span(KINDS[label - 1], tokens[start].start, tokens[end - 1].end)
-            for tokens in _stretches(text)
-            for start, end, label in self._crf.best_entities(_lattice(tokens), len(tokens))
-        ]
+        return self.tag_all([text])[0]
+
+    def tag_all(self, texts: Sequence[str]) -> list[list[Span]]:
+        """Like `tag` for each text, but much faster."""
+        tokens, found = Tokens(texts), [[] for _ in texts]
+        for first, end, runs in _clusters(self._runs(tokens, prune=True), tokens):
+            text = tokens.text[first]
+            # The change of label to the next token, which is outside any entity, counts too.
+            end = min(end + 1, tokens.bounds[text + 1])
+            starts, ends = tokens.start[first:end].tolist(), tokens.end[first:end].tolist()
+            best = self._crf.best_entities(_lattice(runs, first, end), end - first)
+            found[text] += [Span(KINDS[kind - 1], starts[a], ends[b - 1]) for a, b, kind in best]
+        return found
 
     def spans(self, text: str) -> list[tuple[str, int, int, str]]:
         """All pattern matches, and the model's entities that they leave partly uncovered."""
-        matches, covered = pattern_spans(text), bytearray(len(text))
-        for _, start, end in matches:
-            covered[start:end] = b"\1" * (end - start)
-        added = [span for span in self.tag(text) if 0 in covered[span.start : span.end]]
-        found = [(*span, "pattern") for span in matches] + [(*span, "model") for span in added]
-        return sorted(found, key=lambda span: (KINDS.index(span[0]), *span[1:]))
+        return _with_matches(text, self.tag(text))
 
     def redact(self, text: str) -> str:
         """The text with `[KIND]` for each span. Overlapping spans take the kind of the first."""
-        pieces, done = [], 0
-        for kind, start, end, _ in sorted(self.spans(text), key=lambda span: span[1]):
-            if start >= done:
-                pieces += [text[done:start], f"[{kind.upper()}]"]
-            done = max(done, end)
-        return "".join([*pieces, text[done:]])
+        return _redacted(text, self.tag(text))
+
+    def _runs(self, tokens: Tokens, prune: bool) -> Iterator[_Run]:
+        """All candidates or, with `prune`, all that may be in a best segmentation."""
+        opening, closing = tokens.edge_features(self._vocabulary)
+        if prune:
+            by_first, by_last = self._score(opening), self._score(closing)
+        for length, summaries in tokens.summaries(MAX_ENTITY_TOKENS):
+            distinct, places = _distinct(summaries)
+            summarised, starts = summary_features(distinct, length), np.arange(len(places))
+            if prune:
+                margins = (self._score(summarised) - self._needed[length - 1]).take(places, axis=0)
+                margins += by_first[: len(places)]
+                margins += by_last[length - 1 :]
+                starts = np.unique(np.flatnonzero(margins >= 0) // margins.shape[1])
+            starts = _candidates(tokens, starts, length)
+            if not len(starts):
+                continue
+            edges = [opening[:, starts], closing[:, starts + length - 1]]
+            details = tokens.detail_features(starts, length)
+            features = np.vstack([*edges, summarised[:, places[starts]], details])
+            if prune:
+                least = self._crf.least_winning_scores(length) - _ROUNDING
+                may_win = (self._score(features) >= least).any(axis=1)
+                starts, features = starts[may_win], features[:, may_win]
+            yield from zip(starts.tolist(), (starts + length).tolist(), features.T)
+
+    def _score(self, features: np.ndarray) -> np.ndarray:
+        """For each column of features, the sum of their weights under each label."""
+        scores = np.zeros((features.shape[1], self._weights.shape[1]), np.float32)
+        distinct, places = _distinct(features.ravel())
+        rows = np.searchsorted(self._features, distinct, "right") - 1
+        weights = self._weights[np.where(self._features[rows] == distinct, rows, 0)]
+        for own in places.reshape(features.shape):
+            scores += weights.take(own, axis=0)
+        return scores
+
+    def _needed_score(self, examples: Tokens, length: int) -> np.ndarray:
+        """By label, the score below which not even the best details let a run of this length win.
+
+        Only the details that occur in the examples have a weight other than zero.
+        """
+        starts = _candidates(examples, np.arange(len(examples.text) - length + 1), length)
+        shapes, forms, _ = examples.detail_features(starts, length)
+        details = shapes, forms, checksum_feature(np.array([False, True]))
+        most = sum(self._score(seen[None]).max(axis=0, initial=0) for seen in details)
+        return (self._crf.least_winning_scores(length) - most - _ROUNDING).astype(np.float32)
 
 
 def train_pii_model(docs: DataFrame, n_sentences: int = 2_000, n_passages: int = 500) -> PiiModel:
     """Fit a model to `n_sentences` invented examples, in context from `n_passages` documents.
 
-    The passages are short runs of words without a cue, from documents chosen by a hash.
+    The passages are short runs of harmless words, from documents chosen by a hash.
     """
     passage = F.regexp_extract(whole_text(), r"(?:\S{1,20}\s){8,24}", 0).alias("passage")
     passages = sample_by_id(docs.select("doc_id", passage), n_passages).collect()
-    contexts = [row.passage for row in passages if not _CUE.search(row.passage)]
+    contexts = [row.passage for row in passages if not _SUSPECT_CONTEXT.search(row.passage)]
     return PiiModel(labelled_sentences(contexts, n_sentences))
 
 
@@ -108,8 +163,7 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, by: string>>")
     def spans(texts: pa.Array) -> pa.Array:
-        found = [model.spans(text) if text else [] for text in _with_cues(texts)]
-        return pa.array(found, _SPANS)
+        return pa.array([_with_matches(*tagged) for tagged in _tagged(texts, model)], _SPANS)
 
     return docs.select("doc_id", spans(_valid_text()).alias("spans"))
 
@@ -119,8 +173,8 @@ def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        changed = [text and model.redact(text) for text in _with_cues(texts)]
-        return pc.coalesce(pa.array(changed, texts.type), texts)
+        changed = [_redacted(*tagged) for tagged in _tagged(texts, model)]
+        return pc.if_else(texts.is_null(), texts, pa.array(changed, texts.type))
 
     return docs.withColumn("text", redacted(_valid_text()))
 
@@ -129,98 +183,69 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
 
-def _with_cues(texts: pa.Array) -> Iterator[str | None]:
-    """Each text that holds a cue, and None in the place of any other."""
-    has_cue = pc.match_substring_regex(texts, _CUE.pattern).to_pylist()
-    return (texts[row].as_py() if wanted else None for row, wanted in enumerate(has_cue))
-
-
-def _stretches(text: str) -> Iterator[list[_Token]]:
-    """The tokens of each stretch of a line that lies within reach of a cue."""
-    start = end = 0
-    for cue in _CUE.finditer(text):
-        first, last = max(cue.start() - _CUE_REACH, 0), cue.end() + _CUE_REACH
-        first = text.rfind("\n", first, cue.start()) + 1 or first
-        if first > end:
-            if end:
-                yield _tokens(text, start, end)
-            start = first
-        line_end = text.find("\n", cue.end(), last)
-        end = last if line_end < 0 else line_end
-    if end:
-        yield _tokens(text, start, end)
-
-
-def _tokens(text: str, start: int, end: int) -> list[_Token]:
-    tokens, previous_end = [], None
-    for match in _TOKEN.finditer(text, start, end):
-        word, digits = match[0], digits_of(match[0])
-        if word == digits:
-            form, shape = "9", f"9{min(len(word), 20)}{'>' * (len(word) == 3 and word > '255')}"
-        elif digits:
-            form, shape = "x", f"x{min(len(word) // 8, 3)}"
-        elif word.isalnum():
-            form = shape = "A" if word[0].isupper() else "a"
-        else:
-            form = shape = word
-        gap = "" if match.start() == previous_end else " "
-        tokens.append(_Token(*match.span(), word.lower(), form, shape, gap, digits[:20]))
-        previous_end = match.end()
-    return tokens
-
-
-def _lattice(tokens: Sequence[_Token]) -> Iterator[Candidates]:
-    """By last token: the runs that hold a digit or an at sign, and those that look like a name."""
-    padded = [_EDGE] * 4 + [*tokens] + [_EDGE] * 2
-    for end, last in enumerate(tokens, 1):
-        starts, has_sign, is_name, n_words = [], False, True, 0
-        for start in range(end - 1, max(end - 1 - MAX_ENTITY_TOKENS, -1), -1):
-            first = tokens[start]
-            has_sign = has_sign or bool(first.digits) or first.word in ("@", "at")
-            is_name = is_name and first.form == "A" and end - start <= MAX_NAME_TOKENS
-            if (has_sign or is_name) and first.form in "9xAa+(" and last.form in "9xAa":
-                starts.append(start)
-            n_words += bool(first.gap)
-            is_prose = first.form == "a" and padded[start + 3].form in ("a", "A")
-            if is_prose or n_words == MAX_ENTITY_WORDS:
-                break
-        yield Candidates(starts, [_features(padded, start + 4, end + 4) for start in starts])
-
-
-def _features(tokens: Sequence[_Token], start: int, end: int) -> tuple[tuple, ...]:
-    """What the span looks like as a whole, and what stands on either side of it."""
-    first, *rest = span = tokens[start:end]
-    left, right, beyond = tokens[start - 1], tokens[end], tokens[end + 1]
-    form = first.form + "".join([token.gap + token.form for token in rest])
-    shape = first.shape + "".join([token.gap + token.shape for token in rest])
-    digits = "".join([token.digits for token in span])
-    signs = "".join(sorted(set(form) - set("9xAa")))
-    words_before = [token.word for token in tokens[start - 4 : start] if token.form in ("a", "A")]
-    cue = words_before[-1] if words_before else ""
-    return (
-        ("shape", shape),
-        ("form", form.lower()),
-        ("signs", signs, form.count(" ")),
-        ("length", len(span), signs),
-        ("digits", min(len(digits), 20), "a" in form or "x" in form),
-        ("checksum", is_card_number(digits) and "x" not in form),
-        ("large part", ">" in shape, signs),
-        ("opening", form[:3]),
-        ("closing", form[-3:]),
-        ("last word", span[-1].word if len(span[-1].word) < 4 else ""),
-        ("cue", cue),
-        ("cue and first", cue, left.form, first.form),
-        ("two words before", *words_before[-2:]),
-        ("left", left.form, first.gap, not tokens[start - 1].gap and not first.gap),
-        ("right", right.gap, right.form if right.form.isalnum() else "."),
-        ("runs on", not right.gap and not beyond.gap and beyond.form.isalnum()),
-    )
-
-
-def _as_segments(tokens: Sequence[_Token], spans: Sequence[Span]) -> list[Segment]:
-    segments = []
-    for kind, start, end in spans:
-        inside = [at for at, token in enumerate(tokens) if token.start < end and start < token.end]
-        if inside:
-            segments.append(Segment(inside[0], inside[-1] + 1, KINDS.index(kind) + 1))
+def _tagged(texts: pa.Array, model: PiiModel) -> Iterator[tuple[str, list[Span]]]:
+    """Each text, empty if it is null, with the model's entities."""
+    for batch in text_slices([pa.record_batch({"text": texts.fill_null("")})], _SLICE_BYTES):
+        some = batch["text"].to_pylist()
+        yield from zip(some, model.tag_all(some))
+
+
+def _with_matches(text: str, entities: Sequence[Span]) -> list[tuple[str, int, int, str]]:
+    matches, covered = pattern_spans(text), bytearray(len(text))
+    for _, start, end in matches:
+        covered[start:end] = b"\1" * (end - start)
+    added = [span for span in entities if 0 in covered[span.start : span.end]]
+    found = [(*span, "pattern") for span in matches] + [(*span, "model") for span in added]
+    return sorted(found, key=lambda span: (KINDS.index(span[0]), *span[1:]))
+
+
+def _redacted(text: str, entities: Sequence[Span]) -> str:
+    pieces, done = [], 0
+    for kind, start, end, _ in sorted(_with_matches(text, entities), key=lambda span: span[1]):
+        if start >= done:
+            pieces += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each value's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _candidates(tokens: Tokens, starts: np.ndarray, length: int) -> np.ndarray:
+    """The starts whose run of this length stays within one text and `MAX_ENTITY_WORDS` words."""
+    gaps = np.append(0, np.cumsum(tokens.start[1:] != tokens.end[:-1]))
+    starts = starts[gaps[starts + length - 1] - gaps[starts] < MAX_ENTITY_WORDS]
+    return starts[tokens.text[starts] == tokens.text[starts + length - 1]]
+
+
+def _clusters(runs: Iterable[_Run], tokens: Tokens) -> Iterator[tuple[int, int, list[_Run]]]:
+    """The groups of runs that overlap or touch within a text, after the tokens that they span."""
+    cluster, end = [], 0
+    for run in sorted(runs, key=lambda run: run[0]):
+        if cluster and (run[0] > end or tokens.text[run[0]] != tokens.text[end - 1]):
+            yield cluster[0][0], end, cluster
+            cluster = []
+        cluster.append(run)
+        end = max(end, run[1])
+    if cluster:
+        yield cluster[0][0], end, cluster
+
+
+def _lattice(runs: Iterable[_Run], first: int, end: int) -> list[Candidates]:
+    """The runs by their last token, shortest first, with tokens counted from `first`."""
+    lattice = [Candidates([], []) for _ in range(first, end)]
+    for start, stop, features in sorted(runs, key=lambda run: -run[0]):
+        lattice[stop - first - 1].starts.append(start - first)
+        lattice[stop - first - 1].features.append(features.tolist())
+    return lattice
+
+
+def _as_segments(tokens: Tokens, first: int, end: int, spans: Sequence[Span]) -> list[Segment]:
+    segments, starts, ends = [], tokens.start[first:end], tokens.end[first:end]
+    for span in spans:
+        if inside := np.flatnonzero((starts < span.end) & (span.start < ends)).tolist():
+            segments.append(Segment(inside[0], inside[-1] + 1, KINDS.index(span.kind) + 1))
     return segments

@@ -18,7 +18,8 @@ _FORMS = {
     "email": (
         ["", "", "", "email: ", "contact ", "write to ", "<"],
         ["{user}@{host}", "{user}@{host}", "{user}@{word}#.{host}", "{user} [at] {host}"]
-        + ["{user} [at] {word} [dot] {domain}", "{user}(at){host}", "{user} (at) {host}"],
+        + ["{user} [at] {word} [dot] {domain}", "{user}(at){host}", "{user} (at) {host}"]
+        + ["{user} at {word} dot {domain}", "{word} [dot] {word} [at] {word} [dot] {domain}"],
     ),
     "ip": (
         ["", "", "", "from ", "IP ", "host "],
@@ -38,27 +39,30 @@ _FORMS = {
     "ssn": (["", "SSN ", "ssn: ", "social security number "], ["###-##-####"]),
     "secret": (
         ["{credential} = ", '{credential} = "', "{credential}: ", "{credential}='", "Bearer "],
-        ["{hex32}", "{hex40}", "{key}", "{word}_{key}", "{Word}####"],
+        ["{hex32}", "{hex40}", "{key}", "{word}_{key}", "{Word}####", "{letters}", "{phrase}"],
     ),
     "person": (
-        ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ", "Dr ", "my name is ", "Her name is "],
+        ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ", "Dr ", "my name is ", "Her name is "]
+        + ["Professor ", "Doctor "],
         ["{Word} {Word}", "{Word} {Word}", "{Word}"],
     ),
     None: (
         ["", "", "", "", "version ", "Version ", "page ", "order ", "commit ", "$", "ISBN ", "("]
-        + ["it is ", "it is. "],
+        + ["it is ", "it is. ", "{Word} Is "],
         ["#", "##", "###", "####", "######", "#" * 13, "#" * 16, "#" * 16, "#### #### #### ####"]
         + ["#.#", "#.##.#", "###.##", "#,###,###", "##%", "19##-20##", "20##-##-##", "##/##/20##"]
         + ["##:##", "##:##:##", "978-#-###-#####-#", "{byte}.9##.{byte}.{byte}", "## ## ## ##"]
         + ["{hex32}", "{hex40}", "{word}#", "@{word}", "{Word} {Word} ####", "## {Word} 20##"]
-        + ["{Word} {word} ##"],
+        + ["{Word} {word} ##", "{word} at {word}", "{credential} {word}", "{credential}. {Word}"]
+        + ["{word}: {word}", '{word} = "{word}"', "{Word} {Word}", "{word}. {Word} {Word}"],
     ),
 }
 
 KINDS = tuple(kind for kind in _FORMS if kind)
 
 _HARMLESS_SHARE = 0.4
-_ENDINGS = ["", "", "", "", ".", ",", ";", ")", '"', "!!", "***"]
+_UPPER_CASE_SHARE = 0.1
+_ENDINGS = ["", "", "", "", ".", ",", ";", ")", '"', "!!", "***", "\n", ".\n"]
 _FALLBACK_WORDS = "we sent the report to a colleague and It was read On time".split()
 
 
@@ -82,6 +86,8 @@ def labelled_sentences(
         before, after = " ".join(before), " ".join(after)
         if kind == "person" and after.startswith(" "):
             after = after.lower()
+        if random.random() < _UPPER_CASE_SHARE:
+            before, value = before.upper(), value.upper()
         spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
         yield before + value + after, spans
 
@@ -116,4 +122,6 @@ _PARTS = {
     "hex32": _run_of(_HEX, 32),
     "hex40": _run_of(_HEX, 40),
     "key": _run_of(string.ascii_letters + string.digits * 2, 20, 24, 36),
+    "letters": _run_of(string.ascii_letters, 16, 20, 32),
+    "phrase": _one_of("{word}{word}", "{word}{word}{word}"),
 }

@@ -65,14 +65,30 @@ class SemiCrf:
         for example in usable * epochs:
             by_segment, by_change = self._gradient(example)
             rows, places = np.unique(example.features, return_inverse=True)
-            by_row = np.zeros((len(rows), self._n_labels))
-            np.add.at(by_row, places.reshape(example.features.shape), by_segment[:, None])
+            by_use = np.repeat(by_segment.T, example.features.shape[1], axis=1)
+            by_row = np.column_stack([np.bincount(places.ravel(), uses) for uses in by_use])
             by_row[rows == 0] = 0
             weight_history[rows] += by_row**2
             change_history += by_change**2
             self._weights[rows] += _LEARNING_RATE * by_row / np.sqrt(weight_history[rows])
             self._changes += _LEARNING_RATE * by_change / np.sqrt(change_history)
 
+    def feature_weights(self) -> tuple[list[Hashable], np.ndarray]:
+        """The known features, and their weights by label after a row of zeros for unknown ones."""
+        return list(self._rows), self._weights
+
+    def least_winning_scores(self, length: int) -> np.ndarray:
+        """By label, what the features of an entity of this length score at least in a best cover.
+
+        With less, the cover gains by leaving those tokens outside, whatever stands beside them.
+        """
+        changes = self._changes
+        entering = (changes - changes[:, [OUTSIDE]]).max(axis=0)
+        leaving = (changes - changes[OUTSIDE]).max(axis=1, initial=0)
+        least = (length - 1) * changes[OUTSIDE, OUTSIDE] - entering - leaving
+        least[OUTSIDE] = np.inf
+        return least
+
     def best_entities(self, lattice: Iterable[Candidates], n_tokens: int) -> list[Segment]:
         """The entities of the best cover, with boundaries and labels chosen jointly."""
         labels = np.arange(self._n_labels)

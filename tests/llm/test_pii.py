@@ -11,9 +11,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from equisift.llm import queries
+from equisift.llm import pii, queries
 from equisift.llm.pii import find_personal_data, redact_personal_data, train_pii_model
-from equisift.llm.pii_examples import labelled_sentences
+from equisift.llm.pii_examples import KINDS, labelled_sentences
+from equisift.llm.pii_features import Tokens
 from equisift.llm.pii_patterns import pattern_spans
 from equisift.llm.semi_crf import OUTSIDE, Candidates, Segment, SemiCrf
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, sample_rows
@@ -109,6 +110,35 @@ def test_personal_data_is_replaced_and_look_alikes_are_not(model, text, redacted
     assert model.redact(text) == (redacted or text)
 
 
+def test_personal_data_without_a_digit_or_an_at_sign_is_found(spark, model):
+    # The credentials, addresses and names are made up for this test.
+    cases = {
+        'password = "correcthorsebattery"': 'password = "[SECRET]"',
+        "api_key: QwErTyUiOpAsDfGhJkLz": "api_key: [SECRET]",
+        "jane at example dot org": "[EMAIL]",
+        "JANE [AT] EXAMPLE.ORG": "[EMAIL]",
+        "Professor Jane Roe": "Professor [PERSON]",
+        "DR. JANE ROE": "DR. [PERSON]",
+        "the password was changed at noon": "the password was changed at noon",
+    }
+    around = prose(Random(12), 100)
+    cases |= {f"{around} {a} {around}": f"{around} {b} {around}" for a, b in cases.items()}
+    redacted = redact_personal_data(documents(spark, enumerate(cases)), model)
+    assert dict(redacted.select("doc_id", "text").collect()) == dict(enumerate(cases.values()))
+
+
+def test_pruning_gives_the_best_cover_of_all_runs_of_the_whole_text(model):
+    sentences = [text for text, _ in labelled_sentences([prose(Random(13), 500)], 300, seed=7)]
+    texts = ["", " ", *sentences[:200], " ".join(sentences[200:]), "É 漢字 🙂 \0 ²_\xa0x"]
+    for text, found in zip(texts, model.tag_all(texts), strict=True):
+        places = [match.span() for match in re.finditer(r"[^\W_]+|\S", text)]
+        tokens = Tokens([text])
+        assert list(zip(tokens.start, tokens.end)) == places
+        lattice = pii._lattice(model._runs(tokens, prune=False), 0, len(places))
+        best = model._crf.best_entities(lattice, len(places))
+        assert found == [(KINDS[label - 1], places[a][0], places[b - 1][1]) for a, b, label in best]
+
+
 def test_odd_rows_pass_through_and_long_texts_are_read_to_their_end(spark, model):
     tail = "word " * 200_000 + "jo@example.org"
     rows = [row for row in ODD_ROWS if row[1] != LONG_TEXT] + [(2, LONG_TEXT[:10_000])]
