@@ -26,7 +26,6 @@ from equisift.llm.pii_patterns import Span, pattern_spans
 from equisift.llm.semi_crf import Candidates, Segment, SemiCrf
 
 MAX_ENTITY_TOKENS = 16
-MAX_ENTITY_WORDS = 5
 
 # Passages go into the examples as harmless context, so those that may not be are kept out.
 _SUSPECT_CONTEXT = re.compile(
@@ -215,9 +214,7 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidates(tokens: Tokens, starts: np.ndarray, length: int) -> np.ndarray:
-    """The starts whose run of this length stays within one text and `MAX_ENTITY_WORDS` words."""
-    gaps = np.append(0, np.cumsum(tokens.start[1:] != tokens.end[:-1]))
-    starts = starts[gaps[starts + length - 1] - gaps[starts] < MAX_ENTITY_WORDS]
+    """The starts whose run of this length stays within one text."""
     return starts[tokens.text[starts] == tokens.text[starts + length - 1]]
 
 

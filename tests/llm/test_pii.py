@@ -127,6 +127,11 @@ def test_personal_data_without_a_digit_or_an_at_sign_is_found(spark, model):
     assert dict(redacted.select("doc_id", "text").collect()) == dict(enumerate(cases.values()))
 
 
+def test_an_entity_may_have_many_words(model):
+    # The address is made up for this test.
+    assert model.redact("mail jane [dot] roe [at] example [dot] org today") == "mail [EMAIL] today"
+
+
 def test_pruning_gives_the_best_cover_of_all_runs_of_the_whole_text(model):
     sentences = [text for text, _ in labelled_sentences([prose(Random(13), 500)], 300, seed=7)]
     texts = ["", " ", *sentences[:200], " ".join(sentences[200:]), "É 漢字 🙂 \0 ²_\xa0x"]
