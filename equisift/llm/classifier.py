@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 from math import log
@@ -11,6 +11,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,14 @@ from equisift.llm.frames import materialize, sample_by_id, whole_text
 from equisift.llm.words import ALPHANUMERIC, Words, byte_class, extend_fingerprints, split_words
 
 MAX_EXAMPLES = 20_000
+
+# So many markers of each search get weights of their own. All markers count together.
 MAX_MARKERS = 128
 
+# The Bloom filter of all markers. With 100,000 in it, 3 in 10 million other stems pass as well.
+_POOL_BITS = 1 << 24
+_POOL_PROBES = 4
+
 # A marker is a word, or the stem that its inflections share, whose documents are mostly bad, and
 # more so than chance gives any word. Stems are of these lengths; a whole word ends in a space.
 _STEM_BYTES = (4, 5, 6, 7, 8, 32)
@@ -43,11 +50,26 @@ _CHARACTERS = tuple(
 )
 
 
+@dataclass(frozen=True)
+class Markers:
+    """The stems with weights of their own, and the bits of a Bloom filter that holds all stems."""
+
+    weighted: tuple[bytes, ...] = ()
+    pool: np.ndarray = field(default_factory=lambda: np.zeros(_POOL_BITS // 64, np.int64))
+
+    def hold(self, stems: pa.Array) -> np.ndarray:
+        """Whether each stem is in the pool."""
+        stems = pc.dictionary_encode(stems)
+        cells, bits = _pool_places(stems.dictionary)
+        is_stem = pc.binary_length(stems.dictionary).to_numpy() > 0
+        return (is_stem & (self.pool[cells] & bits).all(axis=0))[stems.indices.to_numpy()]
+
+
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """Weights for style, for all markers together, and for using and for dwelling on each."""
+    """Weights for style, for all markers together, and for using and dwelling on the surest."""
 
-    markers: tuple[bytes, ...]
+    markers: Markers
     weights: np.ndarray
     bias: float
 
@@ -82,20 +104,24 @@ def train_classifier(
     bad_share = _bad_share(examples)
     if not 0 < bad_share < 1:
         nothing = pa.array([""])
-        return DocumentClassifier((), 0 * _features(nothing, split_words(nothing), ())[0], 0.0)
+        weights = 0 * _features(nothing, split_words(nothing), Markers())[0]
+        return DocumentClassifier(Markers(), weights, 0.0)
 
-    model = _fit(examples, _marker_words(examples, bad_share))
+    model = _fit(examples, _marker_words(examples, bad_share, Markers()))
     passed = materialize(examples.mapInArrow(partial(_passed_by, model), examples.schema), "passed")
     missed_share = _bad_share(passed)
-    rarer = _marker_words(passed, missed_share, model.markers) if 0 < missed_share < 1 else ()
-    return _fit(examples, model.markers + rarer) if rarer else model
+    if not 0 < missed_share < 1:
+        return model
+    known, markers = model.markers, _marker_words(passed, missed_share, model.markers)
+    is_same = markers.weighted == known.weighted and np.array_equal(markers.pool, known.pool)
+    return model if is_same else _fit(examples, markers)
 
 
 def _bad_share(examples: DataFrame) -> float:
     return examples.agg(F.avg((~F.col("is_good")).cast("int"))).first()[0] or 0.0
 
 
-def _fit(examples: DataFrame, markers: tuple[bytes, ...]) -> DocumentClassifier:
+def _fit(examples: DataFrame, markers: Markers) -> DocumentClassifier:
     described = examples.mapInArrow(partial(_describe, markers), "is_good boolean, features binary")
     table = described.toArrow().sort_by([("features", "ascending"), ("is_good", "ascending")])
     features = unpack(table["features"], np.float32)[0].reshape(len(table), -1)
@@ -108,10 +134,8 @@ def _passed_by(
     return (batch.filter(model.log_odds(batch["text"]) >= 0) for batch in text_slices(batches))
 
 
-def _marker_words(
-    examples: DataFrame, bad_share: float, known: Sequence[bytes] = ()
-) -> tuple[bytes, ...]:
-    """The new words that most surely mark a bad document, by the Chernoff bound on their purity."""
+def _marker_words(examples: DataFrame, bad_share: float, known: Markers) -> Markers:
+    """Add all words that mark a bad document, by the Chernoff bound on their purity."""
     counts = examples.mapInArrow(_count_documents, _STEM_COUNTS)
     counts = counts.groupBy("word", "dwells").sum("n_docs", "n_bad").toDF(*counts.columns)
     counts = materialize(counts, "word-counts")
@@ -122,11 +146,29 @@ def _marker_words(
     )
     beyond_chance = surprise > log(counts.count() / _CHANCE_MARKERS)
     markers = counts.where((n_bad >= max(_MARKER_PURITY, bad_share) * n_docs) & beyond_chance)
-    chosen = list(known)
+    chosen = list(known.weighted)
     for row in markers.orderBy(-surprise, "word").take(16 * MAX_MARKERS):
         if not any(row.word.startswith(stem) or stem.startswith(row.word) for stem in chosen):
             chosen.append(bytes(row.word))
-    return tuple(chosen[len(known) :][:MAX_MARKERS])
+    cells = markers.select("word").mapInArrow(_pool_cells, "cell long, bits long")
+    cells = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    pool = known.pool.copy()
+    pool[cells["cell"].to_numpy()] |= cells["bits"].to_numpy()
+    return Markers(tuple(chosen[: len(known.weighted) + MAX_MARKERS]), pool)
+
+
+def _pool_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells, bits = _pool_places(batch["word"])
+        yield pa.record_batch({"cell": cells.ravel(), "bits": bits.ravel()})
+
+
+def _pool_places(stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each probe and stem, a 64-bit cell of the pool and the bit in it."""
+    hashes = map(xxhash.xxh3_64_intdigest, stems.to_numpy(zero_copy_only=False))
+    hashes = np.fromiter(hashes, np.uint64, len(stems)).view(np.int64)
+    places = (hashes + np.arange(_POOL_PROBES)[:, None] * (hashes >> 32 | 1)) & (_POOL_BITS - 1)
+    return places >> 6, 1 << (places & 63)
 
 
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,9 +201,7 @@ def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(is_new, pc.binary_slice(closed, 0, length), b"")
 
 
-def _describe(
-    markers: Sequence[bytes], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _describe(markers: Markers, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         rows = _features(batch["text"], split_words(batch["text"], ALPHANUMERIC), markers)
         cells = pack(rows.ravel(), np.arange(len(batch) + 1) * rows.shape[1])
@@ -174,7 +214,7 @@ def _uses(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF, uses
 
 
-def _features(texts: pa.Array, words: Words, markers: Sequence[bytes]) -> np.ndarray:
+def _features(texts: pa.Array, words: Words, markers: Markers) -> np.ndarray:
     """A row per text, with all values on a scale of about 0 to 1, or 2 for markers."""
     data, offsets = unpack(texts)
     n_bytes, n_words = np.maximum(np.diff(offsets), 1), np.maximum(np.diff(words.bounds), 1)
@@ -194,12 +234,15 @@ def _features(texts: pa.Array, words: Words, markers: Sequence[bytes]) -> np.nda
         np.log1p(row_sums(lengths, words.bounds) / n_words) / 3,
         n_words**-0.5,
     ]
-    marked = np.zeros((len(texts), len(markers)), np.float32)
+    weighted = pa.array(markers.weighted, pa.binary())
+    marked = np.zeros((len(texts), len(weighted)), np.float32)
+    is_marker = np.zeros(len(words.vocabulary), bool)
     for stems in _stems(words.vocabulary):
-        marker = pc.index_in(stems, pa.array(markers, pa.binary())).fill_null(-1).to_numpy()[word]
+        marker = pc.index_in(stems, weighted).fill_null(-1).to_numpy()[word]
         np.add.at(marked, (doc[marker >= 0], marker[marker >= 0]), uses[marker >= 0])
+        is_marker |= markers.hold(stems)
     # Markers also count together, so that each profits from the examples of the others.
-    together = marked.sum(axis=1)
+    together = row_sums(is_marker[words.ids], words.bounds)
     pooled = [_dwells(together, n_words), np.sqrt(together / n_words)]
     columns = [np.column_stack([*style, *pooled]), marked > 0, _dwells(marked, n_words[:, None])]
     return np.hstack(columns, dtype=np.float32)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equisift.llm import queries
-from equisift.llm.classifier import train_classifier
+from equisift.llm.classifier import MAX_MARKERS, train_classifier
 from equisift.llm.quality import Site, drop_low_quality, quality_scores
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tests.support import as_if_large, by_key, data_folder, frame
@@ -58,6 +58,23 @@ def test_a_rare_kind_of_bad_text_is_learnt_beside_a_common_one(spark):
     assert list(log_odds > 0) == [not word for word in unseen]
 
 
+def test_markers_beyond_those_with_their_own_weight_still_count(spark):
+    random = Random(5)
+
+    def text(insult):
+        word = insult or "".join(random.choices("cfghjpqwxz", k=8))
+        return f"{prose(random, 20)} {word} {prose(random, 20)} {word}"
+
+    # The insults are made up for this test, and good texts repeat a harmless word of the same look.
+    insults = ["".join(random.choices("cfghjpqwxz", k=8)) for _ in range(3 * MAX_MARKERS)]
+    seen = insults * 8 + [""] * 12_000
+    docs = documents(spark, enumerate(map(text, seen)))
+    labels = frame(spark, "doc_id long, is_good boolean", enumerate(not word for word in seen))
+    model = train_classifier(docs, labels)
+    assert (model.log_odds(pa.array(map(text, insults))) > 0).sum() == 0
+    assert (model.log_odds(pa.array(map(text, [""] * 500))) > 0).mean() > 0.95
+
+
 def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(spark):
     hosts = {"good": 0.9, "fine": 0.8, "poor": 0.2, "spam": 0.1}
     sites = [(f"http://{h}.test/{p}/", 60, share) for h, share in hosts.items() for p in "abcd"]
