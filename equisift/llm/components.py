@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
-from math import inf
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from equisift.llm.arrays import SLICE_BYTES, bounds_of, run_starts, unpack
 from equisift.llm.frames import materialize
 from equisift.toolkit.skew import look_up
 
+# A task labels about so many links at a time.
 LINKS_PER_TASK = 1_000_000
 
 # A group is cut into blocks that have about this many members and bytes of content at most.
@@ -35,24 +36,37 @@ _LINKS = "node long, component long"
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     """Each `node` of a table of pairs, with the smallest node that it reaches as its `component`.
 
-    Graphs are contracted by random mating, which merges at least a quarter of the nodes per pass
-    on average and never gathers a hub's links, until `LINKS_PER_TASK` links are left at most.
+    Each partition labels its own links. A node that gets several labels links them, and those
+    links are contracted and labelled in turn, until none is left.
     """
-    ends = links.toDF("a", "b")
-    ends = ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = materialize(ends.where("a > b").distinct(), "links")
-    if edges.count() <= LINKS_PER_TASK:
-        return materialize(edges.coalesce(1).mapInArrow(_label_nodes, _LINKS), "components")
+    ends = materialize(links.toDF("a", "b").where("a != b"), "links")
+    labels = materialize(ends.mapInArrow(partial(_label_nodes, LINKS_PER_TASK), _LINKS), "labels")
+    least = materialize(labels.groupBy("node").agg(F.min("component").alias("label")), "least")
+    edges = look_up(labels, least, ["node"], spread_by=["component"]).where("component != label")
+    edges = materialize(edges.select("component", "label").toDF("a", "b").distinct(), "label-links")
+    if not (n_edges := edges.count()):
+        return least.toDF("node", "component")
 
+    merged = _contract(edges, ceil(n_edges / LINKS_PER_TASK), seed).toDF("label", "component")
+    nodes = look_up(least, merged, ["label"], spread_by=["node"], how="left")
+    component = F.coalesce("component", "label").alias("component")
+    return materialize(nodes.select("node", component), "components")
+
+
+def _contract(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
+    """The components by way of a pass of random mating, whose remaining links fill `n_tasks`.
+
+    A pass merges at least a quarter of the nodes on average and never gathers a hub's links.
+    """
     mates = materialize(_random_mates(edges, seed), "mates")
     for end, other in ("ab", "ba"):
         edges = look_up(edges, mates.toDF(end, "mate"), [end], spread_by=[other])
         edges = edges.select(F.col("mate").alias(end), other)
-    merged = connected_components(edges, seed + 1).toDF("mate", "root")
+    merged = connected_components(edges.repartition(n_tasks), seed + 1).toDF("mate", "root")
     roots = look_up(mates, merged, ["mate"], spread_by=["node"], how="left")
     roots = materialize(roots.select("node", F.coalesce("root", "mate").alias("root")), "roots")
     smallest = materialize(roots.groupBy("root").agg(F.min("node").alias("component")), "smallest")
-    return materialize(look_up(roots, smallest, ["root"], ["node"]).drop("root"), "components")
+    return materialize(look_up(roots, smallest, ["root"], ["node"]).drop("root"), "merged")
 
 
 def _random_mates(edges: DataFrame, seed: int) -> DataFrame:
@@ -66,10 +80,18 @@ def _random_mates(edges: DataFrame, seed: int) -> DataFrame:
     return both_ways.groupBy("node").agg(F.coalesce(mate, "node").alias("mate"))
 
 
-def _label_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not pairs:
-        return
+def _label_nodes(max_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = []
+    for batch in batches:
+        pairs.append(np.column_stack([batch["a"], batch["b"]]))
+        if sum(map(len, pairs)) >= max_links:
+            yield _smallest_reached(pairs)
+            pairs = []
+    if pairs:
+        yield _smallest_reached(pairs)
+
+
+def _smallest_reached(pairs: list[np.ndarray]) -> pa.RecordBatch:
     nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
     ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
     while len(ends):
@@ -78,7 +100,7 @@ def _label_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parent = grandparent
         ends = parent[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})
+    return pa.record_batch({"node": nodes, "component": nodes[parent]})
 
 
 def components_within_groups(

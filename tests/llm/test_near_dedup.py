@@ -132,6 +132,21 @@ def test_graphs_too_large_for_a_task_are_contracted(spark):
     assert dict(found.collect()) == dict(enumerate(smallest_reachable(120, links)))
 
 
+def test_small_graphs_are_labelled_by_partition_and_merged(spark):
+    order = Random(8).sample(range(300), 300)
+    links = [*zip(order[:199], order[1:200]), *((order[200], n) for n in order[201:])]
+    label_nodes, tasks = components._label_nodes, spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        tasks.add(1)
+        return label_nodes(*arguments)
+
+    with mock.patch.object(components, "_label_nodes", counted):
+        found = connected_components(frame(spark, "x long, y long", links * 2).repartition(4))
+    assert sorted(found.collect()) == list(enumerate(smallest_reachable(300, links)))
+    assert tasks.value > 1
+
+
 def test_minima_and_maxima_estimate_similarity_without_bias():
     pairs = [[f"p{pair}w{n}" for n in range(10)] for pair in range(1_500)]
     texts = [" ".join(part) for words in pairs for part in (words[:9], words[1:])]
