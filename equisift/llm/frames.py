@@ -73,6 +73,11 @@ def sample_by_id(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.where(place <= wanted_share).orderBy(place, *rows.columns).limit(n_rows)
 
 
+def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose `row_key` is in the column `key`."""
+    return _match_keys(docs, keys, "left_semi")
+
+
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `row_key` is not in the column `key`."""
     return _match_keys(docs, keys, "left_anti")
