@@ -37,15 +37,15 @@ class Words(NamedTuple):
         return np.fromiter(hashes, np.uint64, len(self.vocabulary))
 
 
-def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> Words:
-    """The longest runs of `word_bytes` in each text, with A to Z in lower case."""
+def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE, fold_case: bool = True) -> Words:
+    """The longest runs of `word_bytes` in each text, by default with A to Z in lower case."""
     data, offsets = unpack(texts)
     inside = translate(data, word_bytes, bool)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:] = inside
     continues[offsets] = False
     is_first = inside & ~continues[:-1]
-    letters = translate(data[inside], _LOWER_CASE)
+    letters = translate(data[inside], _LOWER_CASE) if fold_case else data[inside]
     word_bounds = np.append(np.flatnonzero(is_first[inside]), len(letters))
     encoded = pack(letters, word_bounds).dictionary_encode()
     bounds = np.searchsorted(np.flatnonzero(is_first), offsets)
