@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.llm.classifier import DocumentClassifier, train_classifier
+from equisift.llm.columns import word_array
 from equisift.llm.decontamination import benchmark_overlap
 from equisift.llm.exact_dedup import exact_duplicates
 from equisift.llm.frames import whole_text
+from equisift.llm.importance import TargetModel, rank_draws
 from equisift.llm.lm_scoring import score_documents
 from equisift.llm.mixing import Mix, Recipe, prose_share
 from equisift.llm.near_dedup import Similarity, near_duplicates
+from equisift.llm.periodic_runs import periodic_runs, strongest_run
 from equisift.llm.pii import find_personal_data, train_pii_model
 from equisift.llm.pii_patterns import PATTERN_KINDS
 from equisift.llm.quality import Site, quality_scores
+from equisift.llm.quality_rules import apply_rules
 from equisift.llm.sharding import assign_shards
 from equisift.llm.token_files import read_token_files, write_token_files
 from equisift.llm.tokenizing import tokenizer_file
@@ -30,6 +34,8 @@ END_ID = 2
 # The same results in DuckDB's SQL, which the tests compare with the queries.
 EXACT_COPIES_SQL = Path(__file__).with_name("exact_copies.sql").read_text()
 BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql").read_text()
+RULE_VERDICTS_SQL = Path(__file__).with_name("rule_verdicts.sql").read_text(encoding="utf-8")
+TARGET_DRAW_SQL = Path(__file__).with_name("target_draw.sql").read_text()
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -134,3 +140,45 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts and verdict. `base_failed` marks the short and the repetitive ones."""
+    base_failed = F.arrays_overlap("failed", F.lit(["too_short", "repetitive"]))
+    return apply_rules(table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        "kept",
+        F.array_join("failed", ",").alias("failed_rules"),
+    )
+
+
+def target_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank in a draw of a quarter."""
+    docs = table(spark, sf_dir, "documents")
+    model = TargetModel.fit(docs, table(spark, sf_dir, "benchmark"))
+    return rank_draws(docs, model).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its strongest, and digests of all and of the words kept."""
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+    )
+    return (
+        periodic_runs(docs)
+        .withColumn("strongest", strongest_run(F.col("runs")))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "strongest.*",
+            F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+            F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+            F.sha2(F.concat_ws(" ", word_array(F.col("collapsed"))), 256).alias("collapsed_sha256"),
+        )
+    )
