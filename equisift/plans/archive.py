@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from equisift.config import ScreenConfig
 from equisift.operators import snapshot_history
 from equisift.sources import snapshots
-from equisift.sources.tables import PartitionedTable, Table, replace_tables
+from equisift.sources.partitioned import KeyedTable, PartitionedTable
+from equisift.sources.tables import Table, replace_tables
 from equisift.sources.versions import committed_versions, current_version
 from equisift.toolkit.concurrency import side_by_side
 from equisift.toolkit.scratch import checkpoint
@@ -36,9 +37,7 @@ class SnapshotArchive:
 
     def add_published(self, location: str) -> None:
         """Archive the snapshots at a location that are new. A run's latest replaces any other."""
-        spark = self.table.spark
-        last = current_version(spark, self.table.location)
-        archived = last.notes.get("published", []) if last else []
+        spark, archived = self.table.spark, self.table.notes().get("published", [])
         latest = {}
         for version in committed_versions(spark, location):
             latest.setdefault(version.notes["run_date"], version)
@@ -76,7 +75,7 @@ def update_spells(documents: DataFrame, output: str) -> DataFrame:
     runs are parsed, and merged in order. If an earlier run has come late, or its documents have
     changed, the table is built anew.
     """
-    spells = Table(documents.sparkSession, f"{output}/spells", keys=["symbol", "valid_from"])
+    spells = KeyedTable(documents.sparkSession, f"{output}/spells", keys=["symbol", "valid_from"])
     mark = F.concat_ws(" ", "run_date", F.count("*"), F.bit_xor(F.xxhash64("file_id", "body")))
     marked = sorted(documents.groupBy("run_date").agg(mark).collect())
     runs, marks = [run_date for run_date, _ in marked], [mark for _, mark in marked]

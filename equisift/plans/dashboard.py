@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from equisift.operators import dashboard, sessions
 from equisift.sources import snapshots
 from equisift.sources.inputs import Inputs
-from equisift.sources.schemas import INPUT_SCHEMAS
-from equisift.sources.tables import Table, replace_together
+from equisift.sources.partitioned import KeyedTable
+from equisift.sources.schemas import INPUT_SCHEMAS, empty_frame
+from equisift.sources.tables import replace_together
 from equisift.toolkit.concurrency import side_by_side
 from equisift.toolkit.scratch import checkpoint
 
@@ -24,21 +25,32 @@ def current_records(documents: DataFrame) -> DataFrame:
     return checkpoint(snapshots.stock_records(parsed))
 
 
+def current_line_records(lines: DataFrame) -> DataFrame:
+    """The `current_records` of snapshots in their flat form."""
+    return checkpoint(snapshots.latest_run(lines).where(F.col("pos") > 0))
+
+
 def write_dashboard(
     documents: DataFrame, exclusions: DataFrame, output: str, sector: str = dashboard.ALL_SECTORS
 ) -> dict[str, DataFrame]:
-    """Store each view of the latest snapshot as `<output>/<view>`, and return them by name.
+    """`write_views` for the latest snapshot among these documents."""
+    return write_views(current_records(documents), exclusions, output, sector)
+
+
+def write_views(
+    records: DataFrame, exclusions: DataFrame, output: str, sector: str = dashboard.ALL_SECTORS
+) -> dict[str, DataFrame]:
+    """Store each view of a snapshot's records as `<output>/<view>`, and return them by name.
 
     The views change together or not at all. A missing or empty snapshot is reported and gives
     empty views; it is not a failure.
     """
-    records = current_records(documents)
     if records.isEmpty():
         log.warning("No screened stocks: the snapshot is missing, unreadable or empty")
     visible = checkpoint(dashboard.apply_exclusions(records, exclusions))
     shown = dashboard.filter_sector(visible, sector)
     table, sectors = side_by_side(
-        documents.sparkSession,
+        records.sparkSession,
         lambda: dashboard.report_table(shown),
         lambda: dashboard.sector_choices(visible),
     )
@@ -57,7 +69,7 @@ class ExclusionList:
     """`<output>/exclusions`: the symbols that are hidden from the shared report, each once."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.table = Table(spark, f"{output}/exclusions", keys=["symbol"])
+        self.table = KeyedTable(spark, f"{output}/exclusions", keys=["symbol"])
 
     def create_if_missing(self, symbols: DataFrame) -> None:
         """Start the list from these symbols, unless it exists."""
@@ -81,7 +93,7 @@ class ExclusionList:
 
     def restore_all(self) -> None:
         """Empty the list, so that the report shows every stock again."""
-        self.table.clear(INPUT_SCHEMAS["exclusions"])
+        self.table.replace(empty_frame(self.table.spark, INPUT_SCHEMAS["exclusions"]))
 
 
 def current_exclusions(inputs: Inputs, output: str) -> DataFrame:

@@ -93,6 +93,9 @@ INPUT_SCHEMAS = {
     ),
 }
 
+# Stored bars may be partitioned by this date column: the first day of their month.
+TRADE_MONTH = "trade_month"
+
 # The columns that identify or order a table's rows, and so must have a value in every row.
 NEVER_NULL = {
     "nse_map": ("line_no",),
@@ -135,6 +138,10 @@ STOCK_RECORD = _struct(
 
 SNAPSHOT_DOCUMENT = _struct(last_updated=_TEXT, stocks=T.ArrayType(STOCK_RECORD))
 
+SNAPSHOT_LINE = T.StructType(
+    [*_struct(run_date=_DAY, file_id=_ID, pos=_ID, last_updated=_TEXT), *STOCK_RECORD]
+)
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows of a schema, in a form that the optimizer knows to be empty."""

@@ -2,228 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial, reduce
-from typing import Any
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from equisift.errors import EquisiftError, InputError
+from equisift.errors import EquisiftError
+from equisift.sources.partitioned import KeyedTable, PartitionedTable
 from equisift.sources.versions import (
     Version,
-    committed_versions,
     current_version,
     new_version,
+    required_version,
     version_paths,
 )
-from equisift.toolkit import files
 from equisift.toolkit.concurrency import side_by_side
-from equisift.toolkit.skew import broadcast_if_small
 
-_DELETED = "_deleted"
-_BUCKET = "key_bucket"
 
-
-def _read(spark: SparkSession, version: Version, buckets: list[int] | None = None) -> DataFrame:
-    schema = StructType.fromJson(version.notes["schema"])
-    rows = spark.read.schema(schema).parquet(version.path)
-    if buckets is not None and _BUCKET in rows.columns:
-        rows = rows.where(F.col(_BUCKET).isin(buckets))
-    return rows.select(*schema.names)
+def _read(spark: SparkSession, version: Version) -> DataFrame:
+    return spark.read.schema(version.schema).parquet(version.path)
 
 
 class Table:
-    """A table that is replaced as a whole or, given never-null `keys`, changed row by row.
-
-    An upsert writes only the changed rows, and `read` lays them over the last full version.
-    After `max_upserts` of them the small recent ones are merged, which keeps reads cheap. With
-    `n_buckets`, which must never change, the files are grouped by a hash of the first key.
-    """
+    """A table that is replaced as a whole. Those in `partitioned` can change in part."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        keys: Sequence[str] = (),
-        max_upserts: int = 24,
-        n_buckets: int = 1,
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self.keys = list(keys)
-        self.max_upserts = max_upserts
-        self.n_buckets = n_buckets
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return current_version(self.spark, self.location) is not None
-
-    def clear(self, schema: StructType) -> None:
-        """Leave the table without rows."""
-        with new_version(self.spark, self.location, schema=schema.jsonValue(), empty=True):
-            pass
 
-    def replace(self, rows: DataFrame, expected_rows: int | None = None, **notes: Any) -> DataFrame:
+    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
         """Make these rows the whole table and return them as stored.
 
         If `expected_rows` is given and another number was written, the old table stays.
         """
-        with self._writing(rows, **notes) as version:
+        with new_version(self.spark, self.location, schema=rows.schema.jsonValue()) as version:
+            rows.write.parquet(version.path)
             stored = _read(self.spark, version)
             if expected_rows is not None and (written := stored.count()) != expected_rows:
                 raise EquisiftError(f"{version.path} has {written} rows, not {expected_rows}")
         return stored
 
-    def upsert(self, changes: DataFrame, deleted: str | None = None, **notes: Any) -> DataFrame:
-        """Insert or update one row per key, and return the changes as stored.
-
-        Rows that are true in the column named by `deleted` remove their key instead. Applying
-        the same changes twice gives the same table, so a restarted job may simply repeat them.
-        """
-        if not self.keys:
-            raise ValueError("an upsert needs the table's keys")
-        if deleted:
-            changes = changes.withColumnRenamed(deleted, _DELETED)
-        else:
-            changes = changes.withColumn(_DELETED, F.lit(False))
-        if not self.exists():
-            self.clear(changes.drop(_DELETED).schema)
-        elif len(live := self.live_versions()) > self.max_upserts:
-            self._compact(live)
-        with self._writing(changes, upsert_keys=self.keys, **notes) as version:
-            return _read(self.spark, version).drop(_DELETED)
-
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned frame."""
-        return self._overlay(partial(_read, self.spark))
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose first key is in `wanted`, a stored table of that one column.
-
-        Each version is cut down to them before the versions meet, and other buckets stay unread.
-        """
-        buckets = [bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
-        wanted = broadcast_if_small(wanted)
-        return self._overlay(
-            lambda version: _read(self.spark, version, buckets).join(wanted, self.keys[0], "semi")
-        )
-
-    def live_versions(self) -> list[Version]:
-        """The upserts that count, newest first, and then the full version under them."""
-        live, older = [], committed_versions(self.spark, self.location)
-        while version := next(older, None):
-            live.append(version)
-            if "upsert_keys" not in version.notes:
-                return live
-            if "lies_on" in version.notes:
-                older = committed_versions(self.spark, self.location, version.notes["lies_on"])
-        raise InputError(f"there is no table at {self.location}")
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.n_buckets))
-
-    @contextmanager
-    def _writing(self, rows: DataFrame, **notes: Any) -> Iterator[Version]:
-        writer, schema = rows.write, rows.schema.jsonValue()
-        if self.n_buckets > 1:
-            grouped = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-            writer = grouped.write.partitionBy(_BUCKET)
-        with new_version(self.spark, self.location, schema=schema, **notes) as version:
-            writer.parquet(version.path)
-            yield version
-
-    def _overlay(self, read: Callable[[Version], DataFrame]) -> DataFrame:
-        *upserts, full = self.live_versions()
-        base = read(full).limit(0) if full.notes.get("empty") else read(full)
-        if not upserts:
-            return base
-        newest = self._newest([read(version) for version in upserts])
-        untouched = base.join(newest, self.keys, "left_anti")
-        changed = newest.where(~F.col(_DELETED)).drop(_DELETED)
-        return untouched.unionByName(changed).select(*base.columns)
-
-    def _newest(self, upserts: Sequence[DataFrame]) -> DataFrame:
-        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)]
-        row = F.min_by(F.struct(*upserts[0].drop(*self.keys).columns), "_age").alias("row")
-        newest = reduce(DataFrame.unionByName, aged).groupBy(*self.keys).agg(row)
-        return newest.select(*self.keys, "row.*")
-
-    def _compact(self, live: Sequence[Version]) -> None:
-        """Merge the newer half of the versions, and older ones until one outweighs all of those.
-
-        So a large table is rewritten only once its changes have grown as large as it is.
-        """
-        layers = [_read(self.spark, version) for version in live]
-        sizes = side_by_side(self.spark, *[layer.count for layer in layers])
-        for kept in range(max(len(live) // 2, 2), len(live)):
-            if sizes[kept] > sum(sizes[:kept]):
-                notes = {"upsert_keys": self.keys, "lies_on": live[kept].name}
-                with self._writing(self._newest(layers[:kept]), **notes):
-                    return
-        self.replace(self.read())
-
-
-class PartitionedTable:
-    """A table partitioned by a calendar column, whose partitions are replaced independently."""
-
-    def __init__(self, spark: SparkSession, location: str, column: str) -> None:
-        self.spark = spark
-        self.location = location
-        self.column = column
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return current_version(self.spark, self.location) is not None
-
-    def partitions(self) -> set[str]:
-        """The values written so far, as text, including those that were written empty."""
-        return {value for _, values in self.live_partitions() for value in values}
-
-    def replace_partitions(self, rows: DataFrame, values: Iterable[Any] = (), **notes: Any) -> None:
-        """Replace the partitions that the rows fall in, and empty any others among `values`."""
-        prefix = f"{self.column}="
-        notes |= {"schema": rows.schema.jsonValue(), "partition_column": self.column}
-        with new_version(self.spark, self.location, **notes) as version:
-            # Without the rebalance, every task would write a file into every partition.
-            rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(version.path)
-            names = files.list_names(self.spark, version.path)
-            written = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-            version.notes["partitions"] = sorted(written | {str(value) for value in values})
-
-    def read(self) -> DataFrame:
-        """The newest version of every partition. Later writes do not affect the frame."""
-        parts = [
-            _read(self.spark, version).where(F.col(self.column).cast("string").isin(values))
-            for version, values in self.live_partitions()
-        ]
-        if not parts:
-            raise InputError(f"there is no table at {self.location}")
-        return reduce(DataFrame.unionByName, parts)
-
-    def live_partitions(self) -> list[tuple[Version, list[str]]]:
-        """The newest version and the older ones still in use, each with the values it supplies."""
-        live, seen = [], set()
-        for version in committed_versions(self.spark, self.location):
-            values = sorted(set(version.notes["partitions"]) - seen)
-            if values or not live:
-                live.append((version, values))
-            seen.update(values)
-        return live
-
-    def live_versions(self) -> list[Version]:
-        """The versions that `read` uses, newest first."""
-        return [version for version, _ in self.live_partitions()]
-
-
-def _open(spark: SparkSession, location: str) -> Table | PartitionedTable:
-    version = current_version(spark, location)
-    notes = version.notes if version else {}
-    if "partition_column" in notes:
-        return PartitionedTable(spark, location, notes["partition_column"])
-    return Table(spark, location, notes.get("upsert_keys", ()))
+        return _read(self.spark, required_version(self.spark, self.location))
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
@@ -232,7 +52,12 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     together = current_version(spark, folder) if folder else None
     if together and name in together.notes.get("tables", {}):
         return _read_member(spark, together, name)
-    return _open(spark, location).read()
+    current = required_version(spark, location)
+    if "keys" in current.notes:
+        return KeyedTable(spark, location, current.notes["keys"]).read()
+    if "partition_column" in current.notes:
+        return PartitionedTable(spark, location, current.notes["partition_column"]).read()
+    return _read(spark, current)
 
 
 def superseded_versions(spark: SparkSession, location: str) -> list[str]:
@@ -240,8 +65,10 @@ def superseded_versions(spark: SparkSession, location: str) -> list[str]:
 
     They include the remains of stopped writes, but never a write that may still be under way.
     """
-    live = [version.path for version in _open(spark, location).live_versions()]
-    return [path for path in version_paths(spark, location) if path < live[0] and path not in live]
+    current = required_version(spark, location)
+    in_use = {f"{location}/{name}" for name in current.notes.get("partitions", {}).values()}
+    older = [path for path in version_paths(spark, location) if path < current.path]
+    return [path for path in older if path not in in_use]
 
 
 def replace_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from equisift.errors import InputError
 from equisift.toolkit import files
 
 _COMMIT_FILE = "_commit.json"
@@ -35,6 +37,11 @@ class Version:
         """The subfolder's own name. Later versions have greater names."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of the table that this is a version of."""
+        return StructType.fromJson(self.notes["schema"])
+
 
 def version_paths(spark: SparkSession, location: str) -> list[str]:
     """All version folders at a location, finished or not, oldest first."""
@@ -42,11 +49,11 @@ def version_paths(spark: SparkSession, location: str) -> list[str]:
     return [f"{location}/{name}" for name in names]
 
 
-def committed_versions(spark: SparkSession, location: str, up_to: str = "") -> Iterator[Version]:
-    """The finished versions at a location, newest first; all, or from the one named `up_to`."""
+def committed_versions(spark: SparkSession, location: str) -> Iterator[Version]:
+    """The finished versions at a location, newest first."""
     for path in reversed(version_paths(spark, location)):
         commit = f"{path}/{_COMMIT_FILE}"
-        if (not up_to or path <= f"{location}/{up_to}") and files.exists(spark, commit):
+        if files.exists(spark, commit):
             yield Version(path, json.loads(files.read_text(spark, commit)))
 
 
@@ -55,6 +62,13 @@ def current_version(spark: SparkSession, location: str) -> Version | None:
     return next(committed_versions(spark, location), None)
 
 
+def required_version(spark: SparkSession, location: str) -> Version:
+    """The newest finished version, which there has to be."""
+    if version := current_version(spark, location):
+        return version
+    raise InputError(f"there is no table at {location}")
+
+
 @contextmanager
 def new_version(spark: SparkSession, location: str, **notes: Any) -> Iterator[Version]:
     """Yield an unused version to write to, and commit it if the block ends without an error."""

@@ -1,7 +1,5 @@
 """Reading inputs against their schemas, listing files, result tables and scratch storage."""
 
-import re
-from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -11,9 +9,9 @@ from equisift import EquisiftError, InputError, Inputs, Source
 from equisift.exchanges import BSE, NSE
 from equisift.sources.listing_csv import read_listing_csv, write_listing_csv
 from equisift.sources.schemas import INPUT_SCHEMAS
-from equisift.sources.tables import PartitionedTable, Table, read_table, superseded_versions
+from equisift.sources.tables import Table, read_table, superseded_versions
 from equisift.toolkit import scratch
-from tests.support import final_plan, frame, rows_of, session_settings, stopped_before_commit
+from tests.support import frame, rows_of, stopped_before_commit
 
 PAIRS = "key string, value int"
 
@@ -119,54 +117,6 @@ def test_a_stopped_or_short_write_leaves_the_old_table(spark, tmp_path):
     assert [path[-1] for path in superseded_versions(spark, table.location)] == ["1", "2", "3"]
 
 
-@pytest.mark.parametrize("max_upserts", [1, 24])
-def test_upserts_insert_update_and_delete_in_order(spark, tmp_path, max_upserts):
-    table = Table(spark, str(tmp_path), ["key"], max_upserts)
-    table.replace(frame(spark, PAIRS, [("kept", 1), ("emptied", 1), ("gone", 1), ("back", 1)]))
-    changes = [("emptied", None, False), ("gone", 1, True), ("back", 1, True), ("new", 2, False)]
-    for _ in range(2):
-        table.upsert(frame(spark, f"{PAIRS}, drop boolean", changes), deleted="drop")
-    table.upsert(frame(spark, PAIRS, [("back", 3)]))
-    expected = [("back", 3), ("emptied", None), ("kept", 1), ("new", 2)]
-    assert rows_of(read_table(spark, str(tmp_path))) == expected
-
-
-def test_small_upserts_are_merged_without_rewriting_the_large_table_under_them(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ["key"], max_upserts=3)
-    table.upsert(frame(spark, PAIRS, [(f"{n:03d}", 0) for n in range(100)]))
-    large = table.live_versions()[0]
-    for n in range(6):
-        changes = [("099", n, False), (f"{n:03d}", 0, True)]
-        table.upsert(frame(spark, f"{PAIRS}, drop boolean", changes), deleted="drop")
-    assert large in table.live_versions() and len(table.live_versions()) <= 4
-    assert rows_of(table.read()) == [*((f"{n:03d}", 0) for n in range(6, 99)), ("099", 5)]
-    assert large.path not in superseded_versions(spark, table.location)
-
-
-def test_reading_one_key_prunes_files_and_filters_before_the_merge(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ["key"], n_buckets=8)
-    for value in range(2):
-        table.upsert(frame(spark, PAIRS, [(str(n), value) for n in range(100)]))
-    matching = table.read_matching(frame(spark, "key string", [("7",)]))
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(matching)
-    assert rows_of(matching) == [("7", 1)]
-    assert len(re.findall(r"PartitionFilters: \[[^\]]*key_bucket", plan)) == 2
-    assert plan.partition("partial_min_by")[2].count("LeftSemi") == 2
-
-
-def test_partitions_are_replaced_and_emptied_independently(spark, tmp_path):
-    schema, days = "day date, value int", [date(2025, month, 1) for month in (1, 2, 3)]
-    table = PartitionedTable(spark, str(tmp_path), "day")
-    table.replace_partitions(frame(spark, schema, [(day, 1) for day in days]))
-    table.replace_partitions(frame(spark, schema, [(days[1], 2)]), values=days[1:])
-    assert rows_of(read_table(spark, str(tmp_path))) == [(days[0], 1), (days[1], 2)]
-    assert table.partitions() == set(map(str, days))
-    assert superseded_versions(spark, table.location) == []
-    table.replace_partitions(frame(spark, schema, [(days[0], 3)]))
-    assert [path[-1] for path in superseded_versions(spark, table.location)] == ["1"]
-
-
 def test_checkpoints_go_to_the_configured_shared_folder(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     before = set(shared.glob("*/rdd-*"))
