@@ -29,6 +29,11 @@ def week_ending(day: Column | str) -> Column:
     return F.date_add(day, F.pmod(_FIRST_FRIDAY_OF_EPOCH - F.unix_date(day), F.lit(7)))
 
 
+def day_bit(day: Column | str) -> Column:
+    """Bit n, for a day that lies n days before its week's Friday."""
+    return F.call_function("shiftleft", F.lit(1), F.datediff(week_ending(day), day))
+
+
 def month_number(day: Column | str) -> Column:
     """A running number of the day's month, so that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

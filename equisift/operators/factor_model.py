@@ -139,7 +139,7 @@ def _solution(factors: Sequence[str]) -> Column:
     return once(F.struct(*_sum_names(factors)), F.equal_null("lowest", "highest"), "level")
 
 
-def _expectations(fit: Column, config: ScreenConfig) -> dict[str, Column]:
+def annual_figures(fit: Column, config: ScreenConfig) -> dict[str, Column]:
     """Annual figures. Alpha is left out: with it, the expected return would be the past mean."""
     premium = fit["premium"] * WEEKS_PER_YEAR
     volatility = fit["volatility"] * math.sqrt(WEEKS_PER_YEAR)
@@ -159,7 +159,7 @@ def solve_fits(sums: DataFrame, config: ScreenConfig) -> DataFrame:
     with linearly dependent factors. Returns that are all equal have no Sharpe ratio.
     """
     spent = {*_sum_names(config.factors), "level", "lowest", "highest"}
-    expectations = _expectations(F.col("fit"), config)
+    expectations = annual_figures(F.col("fit"), config)
     return sums.withColumn("fit", _solution(config.factors)).select(
         *[name for name in sums.columns if name not in spent],
         F.col("sum_one_one").cast("long").alias("n_obs"),
@@ -200,7 +200,7 @@ def compare_factor_sets(
     ]
     return (
         solved.select("ticker", F.explode(F.array(*models)).alias("fit"))
-        .withColumns(_expectations(F.col("fit"), config))
+        .withColumns(annual_figures(F.col("fit"), config))
         .select("ticker", "fit.n_factors", "expected_return", "expected_sharpe")
         .withColumn("passed", passes_sharpe(config))
     )

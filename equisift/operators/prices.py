@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import ScreenConfig
-from equisift.functions.dates import week_ending
+from equisift.functions.dates import day_bit, week_ending
 from equisift.functions.numbers import is_finite, percent_above
 
 # The three-year performance compares the last weekly row with the 156th from the end.
@@ -78,9 +78,8 @@ def traded_weeks(bars: DataFrame) -> DataFrame:
     Bit n of `day_mask` is set if the day n days before the Friday has a close. That counts the
     daily closes without a shuffle of daily rows.
     """
-    friday = week_ending("trade_date")
-    day_bit = F.call_function("shiftleft", F.lit(1), F.datediff(friday, "trade_date"))
-    return last_bars(bars, friday.alias("week_end"), day_mask=F.bit_or(day_bit))
+    friday = week_ending("trade_date").alias("week_end")
+    return last_bars(bars, friday, day_mask=F.bit_or(day_bit("trade_date")))
 
 
 def fill_weeks(traded: DataFrame) -> DataFrame:

@@ -67,25 +67,6 @@ def hidden_symbols(actions: DataFrame) -> DataFrame:
     )
 
 
-def session_states(actions: DataFrame) -> DataFrame:
-    """One row per session with its final state, from actions that each stand for `n_edits` edits.
-
-    `excluded` lists the hidden symbols in order, joined by commas. It is assembled only after
-    the edits are reduced to distinct symbols, so a task holds no more than the cell it returns.
-    """
-    activity = actions.groupBy("session_id").agg(
-        F.sum("n_edits").alias("n_edits"),
-        F.max("edited_at").alias("last_edit_at"),
-        _sector_choice(),
-    )
-    hidden = hidden_symbols(actions)
-    lists = hidden.groupBy("session_id").agg(
-        F.count("*").alias("n_excluded"),
-        F.array_join(F.sort_array(F.collect_list("symbol")), ",").alias("excluded"),
-    )
-    return activity.join(lists, "session_id", "left").fillna({"n_excluded": 0, "excluded": ""})
-
-
 def _first_free_ranks(sessions: DataFrame, taken: DataFrame, limit: int) -> DataFrame:
     """Per row of `sessions`, the lowest `limit` values of `rank` not taken, with their `row_rank`.
 

@@ -9,7 +9,7 @@ from equisift.plans.screen import Screen
 from equisift.queries import query
 from equisift.streaming.dashboard import LiveSessions, LiveSnapshotCards
 from equisift.streaming.feeds import replay
-from equisift.streaming.live_table import LiveTable, size_state
+from equisift.streaming.live_table import LiveTable
 from equisift.streaming.prices import (
     LiveDownloadHealth,
     LiveExpectedSharpe,
@@ -20,7 +20,8 @@ from equisift.streaming.prices import (
 
 def _rebuild(run: Screen, kind: type[LiveTable], *arguments: object) -> DataFrame:
     live = kind(run.inputs.spark, run.scratch("live"), *arguments)
-    return live.catch_up(replay(run.inputs, live.source), size_state(run.inputs.read(live.source)))
+    state_partitions = live.size_state(run.inputs.read(live.source).count())
+    return live.catch_up(replay(run.inputs, live.source), state_partitions)
 
 
 @query

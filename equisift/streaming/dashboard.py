@@ -7,39 +7,39 @@ from pyspark.sql import functions as F
 
 from equisift.operators import dashboard, sessions
 from equisift.sources import snapshots
-from equisift.sources.tables import Table
+from equisift.sources.partitioned import KeyedTable
+from equisift.streaming.folds import SessionEdits
+from equisift.streaming.keyed_state import fold_by_key
 from equisift.streaming.live_table import LiveTable
 from equisift.toolkit.scratch import checkpoint
 
+# A quarantined document is kept whole, and can be megabytes long.
+_DOCUMENTS_PER_PARTITION = 100
+
 
 class LiveSessions(LiveTable):
     """Each dashboard session's hidden symbols and sector choice.
 
-    Only a session's latest restore, latest sector choice and latest mark of each symbol can
-    matter, whatever arrives later. The state holds those as separate keys, so a very busy
-    session is spread over tasks like many quiet ones.
+    Redeliveries are dropped by their id. The other edits are folded into their session's state, so
+    a batch reads and rewrites the sessions that it touches, and no earlier edit.
     """
 
     source = "dashboard_edits"
     keys = ("session_id",)
-
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
-        self.actions = self.working_table("actions", ["session_id", "action", "symbol"])
+    rows_per_core = 2_000
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("edited_at", "edit_id", "sector"))
-        return (
-            sessions.edit_actions(stream.dropDuplicates(["edit_id"]))
-            .groupBy(*self.actions.keys)
-            .agg(F.count("*").alias("n_edits"), latest.alias("latest"))
-            .select(*self.actions.keys, "n_edits", "latest.*")
+        actions = sessions.edit_actions(stream.dropDuplicates(["edit_id"]))
+        actions = actions.withColumn("edited_at", F.unix_micros("edited_at"))
+        return fold_by_key(actions, "session_id", SessionEdits()).select(
+            "session_id",
+            "n_edits",
+            F.timestamp_micros("last_edit_at").alias("last_edit_at"),
+            F.coalesce("sector", F.lit(dashboard.ALL_SECTORS)).alias("sector_choice"),
+            "n_excluded",
+            "excluded",
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        touched = checkpoint(self.actions.upsert(batch).select("session_id").distinct())
-        self.table.upsert(sessions.session_states(checkpoint(self.actions.read_matching(touched))))
-
 
 class LiveSnapshotCards(LiveTable):
     """The cards of every run, from its documents. Unreadable ones go to `<location>/quarantine`.
@@ -53,8 +53,10 @@ class LiveSnapshotCards(LiveTable):
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.summaries = Table(spark, f"{location}/documents", ["file_id"])
-        self.quarantine = Table(spark, f"{location}/quarantine", ["file_id"])
+        self.summaries = KeyedTable(spark, f"{location}/documents", ["file_id"])
+        self.quarantine = KeyedTable(
+            spark, f"{location}/quarantine", ["file_id"], _DOCUMENTS_PER_PARTITION
+        )
 
     def apply(self, batch: DataFrame) -> None:
         parsed = checkpoint(snapshots.parse_documents(batch))

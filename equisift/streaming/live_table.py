@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from equisift.sources.partitioned import KeyedTable
 from equisift.sources.schemas import empty_frame
-from equisift.sources.tables import Table
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
@@ -23,14 +22,6 @@ _STATE_DEFAULTS = {
 }
 
 
-def size_state(rows: DataFrame) -> int:
-    """A number of state partitions that suits a stream of about as many rows as these."""
-    n_rows, n_cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    to_use_the_cores = min(n_cores, 1 + n_rows // 100_000)
-    to_bound_their_size = min(n_rows // 5_000_000, 20 * n_cores)
-    return max(to_use_the_cores, to_bound_their_size)
-
-
 class LiveTable:
     """A table at `<location>/table` that a stream keeps current, batch by batch.
 
@@ -43,16 +34,19 @@ class LiveTable:
 
     source: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
-    n_buckets: ClassVar[int] = 16
+    rows_per_core: ClassVar[int] = 100_000
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self.table = Table(spark, f"{location}/table", self.keys)
-
-    def working_table(self, name: str, keys: Sequence[str]) -> Table:
-        """A table of history from which a batch reads only the buckets of the keys it touches."""
-        return Table(self.spark, f"{self.location}/{name}", keys, n_buckets=self.n_buckets)
+        self.table = KeyedTable(spark, f"{location}/table", self.keys)
+
+    def size_state(self, n_rows: int) -> int:
+        """A number of state partitions that suits a stream of about so many rows."""
+        n_cores = self.spark.sparkContext.defaultParallelism
+        to_use_the_cores = min(n_cores, 1 + n_rows // self.rows_per_core)
+        to_bound_their_size = min(n_rows // (50 * self.rows_per_core), 20 * n_cores)
+        return max(to_use_the_cores, to_bound_their_size)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         """The stateful part of the job. Each batch of it holds the rows that changed."""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisift.config import ScreenConfig
-from equisift.functions.numbers import exceeds, percent_above
+from equisift.config import WEEKS_PER_YEAR, ScreenConfig
+from equisift.functions.dates import day_bit, week_ending
+from equisift.functions.numbers import exceeds, is_finite, percent_above
 from equisift.operators import downloads, factor_model, prices
+from equisift.streaming.folds import TickerWeeks
+from equisift.streaming.keyed_state import fold_by_key
 from equisift.streaming.live_table import LiveTable
 from equisift.toolkit.scratch import checkpoint
 
@@ -26,8 +30,8 @@ class LiveExpectedSharpe(LiveTable):
     """Every modelled ticker's expected Sharpe ratio and verdict over a fixed lookback.
 
     A late bar can fill an empty week, change the returns around it and move a ticker across a
-    history minimum in either direction. So each ticker that a batch touches is refitted from
-    its stored weeks, and leaves the table if it no longer qualifies.
+    history minimum in either direction. So a ticker's state holds all its weeks. A batch refits
+    the tickers whose weeks it changes, reads no others, and removes those that no longer qualify.
 
     Each lookback has a subfolder of its own, so a new run date starts a new table.
     """
@@ -40,28 +44,35 @@ class LiveExpectedSharpe(LiveTable):
     ) -> None:
         super().__init__(spark, f"{location}/{config.first_day}_{config.last_day}")
         self.config = config
-        self.factor_weeks = checkpoint(factor_model.select_factors(factor_returns, config))
-        self.weeks = self.working_table("weeks", ["ticker", "week_end"])
+        weeks = factor_model.select_factors(factor_returns, config)
+        weeks = weeks.where(F.col("week_end") == week_ending("week_end"))
+        # The lookback's Fridays bound these rows, however many tickers there are.
+        rows = sorted(weeks.select(F.unix_date("week_end"), *config.factors).collect())
+        matrix = np.array(rows, float).reshape(-1, 1 + len(config.factors))
+        self.fold = TickerWeeks(
+            factor_fridays=matrix[:, 0].astype(np.int32),
+            factors=matrix[:, 1:],
+            weekly_risk_free=config.risk_free_rate / WEEKS_PER_YEAR,
+            min_closes=config.min_daily_closes,
+            min_returns=config.min_weekly_returns,
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return prices.traded_weeks(stream.where(self.config.in_lookback("trade_date")))
-
-    def apply(self, batch: DataFrame) -> None:
-        config = self.config
-        changed = self.weeks.upsert(batch.drop("fetched_at"))
-        touched = checkpoint(changed.select("ticker").distinct())
-        series = prices.fill_weeks(self.weeks.read_matching(touched))
-        returns = prices.weekly_returns(series, config)
-        aligned = factor_model.align_factors(returns, self.factor_weeks, config)
-        verdicts = touched.join(factor_model.fit_factors(aligned, config), "ticker", "left").select(
+        bars = stream.where(self.config.in_lookback("trade_date") & is_finite("close_price")).select(
             "ticker",
-            "n_obs",
-            "expected_return",
-            "expected_sharpe",
-            factor_model.passes_sharpe(config).alias("passed"),
-            F.isnull("n_obs").alias("dropped_out"),
+            F.unix_date(week_ending("trade_date")).alias("friday"),
+            F.unix_date("trade_date").alias("day"),
+            F.unix_micros("fetched_at").alias("fetched_at"),
+            F.col("close_price").alias("close"),
+            day_bit("trade_date").alias("days"),
         )
-        self.table.upsert(verdicts, deleted="dropped_out")
+        figures = factor_model.annual_figures(F.struct("premium", "volatility"), self.config)
+        fits = fold_by_key(bars, "ticker", self.fold).withColumns(figures)
+        passed = factor_model.passes_sharpe(self.config).alias("passed")
+        return fits.select("ticker", "n_obs", "expected_return", "expected_sharpe", passed)
+
+    def apply(self, batch: DataFrame) -> None:
+        self.table.upsert(batch.withColumn("dropped_out", F.col("n_obs") == 0), "dropped_out")
 
 
 class LiveUpside(LiveTable):
