@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -15,8 +16,9 @@ from pyspark.sql import types as T
 from equisift.errors import InputError
 from equisift.exchanges import EXCHANGES
 from equisift.sources.listing_csv import CSV_DIALECT, read_listing_csv
-from equisift.sources.schemas import INPUT_SCHEMAS, NEVER_NULL, empty_frame
+from equisift.sources.schemas import INPUT_SCHEMAS, NEVER_NULL, TRADE_MONTH, empty_frame
 from equisift.sources.tables import read_table
+from equisift.sources.wide_frames import read_wide_table
 from equisift.toolkit import files
 from equisift.toolkit.concurrency import side_by_side
 
@@ -35,7 +37,8 @@ _LISTING_TABLES = {exchange.table: exchange for exchange in EXCHANGES}
 class Source:
     """One input in any format of `spark.read`, or in the format `table` that the jobs write.
 
-    Database sources have options but no path.
+    Database sources have options but no path. Daily prices may also be `wide`: a provider's frame
+    in Parquet, which needs the option `ticker` if it is flat.
     """
 
     path: str | None = None
@@ -89,6 +92,14 @@ class Inputs:
         is_exact = all(column in rows.schema.fields for column in schema)
         return rows.selectExpr(*schema.names) if is_exact else rows.to(schema)
 
+    def read_bars(self, first_day: date, last_day: date) -> DataFrame:
+        """`daily_prices`. If it is stored by `trade_month`, months outside a range stay unread."""
+        stored = self.read_whole("daily_prices")
+        if (TRADE_MONTH, "date") not in stored.dtypes:
+            return self.read("daily_prices")
+        in_range = F.col(TRADE_MONTH).between(first_day.replace(day=1), last_day)
+        return self.with_sources(daily_prices=stored.where(in_range)).read("daily_prices")
+
     def read_or_empty(self, table: str) -> DataFrame:
         """Like `read`, but a table that does not exist has no rows."""
         if not self.exists(table):
@@ -113,6 +124,8 @@ class Inputs:
             raise InputError(f"input {table} does not exist at {source.path}")
         if source.format == "table":
             return read_table(self.spark, source.path)
+        if source.format == "wide":
+            return read_wide_table(self.spark, source.path, source.options.get("ticker"))
         if source.format == "csv" and table in _LISTING_TABLES:
             return read_listing_csv(self.spark, source.path, _LISTING_TABLES[table])
         options = {**_TEXT_FORMATS.get(source.format, {}), **source.options}
