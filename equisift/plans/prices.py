@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import logging
+import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.config import ScreenConfig
+from equisift.errors import SettingsError
 from equisift.operators import adjustments, downloads, prices
 from equisift.sources.inputs import Inputs
-from equisift.sources.tables import PartitionedTable, Table
-from equisift.toolkit.concurrency import side_by_side
+from equisift.sources.partitioned import Buckets, KeyedTable, PartitionedTable
+from equisift.sources.schemas import TRADE_MONTH
+from equisift.sources.tables import Table
+from equisift.sources.wide_frames import read_frame_files
+from equisift.toolkit.metrics import Metrics
 from equisift.toolkit.scratch import checkpoint
-from equisift.toolkit.skew import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
+# One task fits the tickers of a bucket. Spark allows no more buckets than this by default.
+BARS_PER_BUCKET = 10_000_000
+MAX_BUCKETS = 100_000
+
 _DAY_KEYS = ["ticker", "trade_date"]
 
 
@@ -34,61 +42,77 @@ def ingest_downloads(inputs: Inputs, output: str) -> DataFrame:
     return Table(inputs.spark, f"{output}/downloaded_closes").replace(closes)
 
 
+def ingest_frames(
+    spark: SparkSession, folder: str, output: str, flat_tickers: DataFrame | None = None
+) -> DataFrame:
+    """Merge the closes of `read_frame_files` into `<output>/frame_closes`, and return that table.
+
+    It has one row per response, ticker and day, so ingesting the same frames again adds none.
+    """
+    table = KeyedTable(spark, f"{output}/frame_closes", ["response_id", *_DAY_KEYS])
+    table.upsert(read_frame_files(spark, folder, flat_tickers))
+    return table.read()
+
+
 class PriceHistory:
-    """`<output>/price_history`: one close per ticker and day, partitioned by month.
+    """`<output>/price_history`: one close per ticker and day, by month and by bucket of tickers.
 
-    A merge reads and rewrites only the months that the new bars fall in.
+    A merge reads and rewrites only the months that the new bars fall in. A screen reads only the
+    months of its lookback, and fits each bucket where it reads it, without shuffling a price.
+    A history that needs only one bucket gets none, so that many tasks can still share it.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.table = PartitionedTable(spark, f"{output}/price_history", "trade_month")
+        self.table = PartitionedTable(spark, f"{output}/price_history", TRADE_MONTH)
 
     def read(self) -> DataFrame:
-        """The stored closes, which can serve wherever daily bars are expected."""
-        return self.table.read().drop("trade_month")
+        """The stored closes with their month. They can serve wherever daily bars are expected."""
+        return self.table.read()
 
-    def create_if_missing(self, bars: DataFrame) -> None:
-        """Start the history from raw bars, unless it exists."""
+    def create_if_missing(self, bars: DataFrame, min_buckets: int = 1) -> None:
+        """Start the history from raw bars, in as many buckets as they need, unless it exists."""
         if not self.table.exists():
-            self._store(bars)
+            needed = min(math.ceil(bars.count() / BARS_PER_BUCKET), MAX_BUCKETS)
+            self.table.replace(_monthly_closes(bars), _ticker_buckets(max(needed, min_buckets)))
+
+    def rebucket(self, n_buckets: int) -> None:
+        """Rewrite the history with this many buckets, unless it has them."""
+        if (buckets := _ticker_buckets(n_buckets)) != self.table.buckets():
+            self.table.replace(self.read(), buckets)
 
     def merge(self, bars: DataFrame) -> DataFrame:
         """Upsert bars, and return the whole history with each row's `outcome` of this merge.
 
         A stored close competes with the new bars like any other version of its day, so merging
-        the same bars again, or older ones, changes nothing.
+        the same bars again, or older ones, changes nothing. Outcomes cost nothing until read.
         """
-        new = checkpoint(prices.daily_closes(bars))
-        months = sorted(month for (month,) in new.select(_month()).distinct().collect())
-        before = self.table.read().where(F.col("trade_month").isin(months)).drop("trade_month")
-        changes, _ = side_by_side(
-            bars.sparkSession,
-            lambda: broadcast_if_small(checkpoint(_changed_days(before, new))),
-            lambda: self._store(before.unionByName(new)),
-        )
+        seen = Metrics()
+        new = checkpoint(seen.watch(_monthly_closes(bars), months=F.collect_set(TRADE_MONTH)))
+        months = sorted(seen["months"])
+        before = self.table.read(months)
+        self.table.replace_partitions(_monthly_closes(before.unionByName(new)))
         log.info("Merged new prices into %s", ", ".join(f"{month:%Y-%m}" for month in months))
 
-        after, touched = self.table.read(), F.col("trade_month").isin(months)
-        merged = after.where(touched).join(changes, _DAY_KEYS, "left")
-        history = after.where(~touched).unionByName(merged, allowMissingColumns=True)
-        return history.fillna({"outcome": "unchanged"}).drop("trade_month")
-
-    def _store(self, bars: DataFrame) -> None:
-        closes = prices.daily_closes(bars).withColumn("trade_month", _month())
-        self.table.replace_partitions(closes)
+        after, is_touched = self.read(), F.col(TRADE_MONTH).isin(months)
+        old = before.select(*_DAY_KEYS, F.col("close_price").alias("old_close"))
+        outcome = (
+            F.when(F.isnull("old_close"), "inserted")
+            .when(F.col("old_close") != F.col("close_price"), "updated")
+            .otherwise("unchanged")
+        )
+        merged = after.where(is_touched).join(old, _DAY_KEYS, "left").withColumn("outcome", outcome)
+        untouched = after.where(~is_touched).withColumn("outcome", F.lit("unchanged"))
+        return untouched.unionByName(merged.drop("old_close")).drop(TRADE_MONTH)
 
 
-def _month() -> Column:
-    return F.trunc("trade_date", "month")
+def _monthly_closes(bars: DataFrame) -> DataFrame:
+    return prices.daily_closes(bars).withColumn(TRADE_MONTH, F.trunc("trade_date", "month"))
 
 
-def _changed_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The days whose close the new ones insert or update."""
-    version = F.struct("fetched_at", "close_price")
-    compared = new.join(stored.select(*_DAY_KEYS, version.alias("old")), _DAY_KEYS, "left")
-    replaces = (version > F.col("old")) & (F.col("close_price") != F.col("old.close_price"))
-    outcome = F.when(F.isnull("old"), "inserted").when(replaces, "updated")
-    return compared.select(*_DAY_KEYS, outcome.alias("outcome")).dropna()
+def _ticker_buckets(count: int) -> Buckets | None:
+    if not 1 <= count <= MAX_BUCKETS:
+        raise SettingsError(f"a price history takes 1 to {MAX_BUCKETS} buckets")
+    return Buckets(count, _DAY_KEYS) if count > 1 else None
 
 
 def write_adjusted_closes(inputs: Inputs, config: ScreenConfig, output: str) -> DataFrame:
@@ -103,15 +127,16 @@ def refresh_weekly_closes(bars: DataFrame, config: ScreenConfig, output: str) ->
     """Bring `<output>/weekly_closes` to this run's lookback, and return the changes made.
 
     The weeks are worked out from all bars, since a revision of any age can change one, but only
-    those that differ are written. The first refresh inserts the whole table.
+    the years with a change are rewritten. The first refresh inserts the whole table.
     """
-    table = Table(bars.sparkSession, f"{output}/weekly_closes", keys=["ticker", "week_end"])
+    table = PartitionedTable(bars.sparkSession, f"{output}/weekly_closes", "year")
     wanted = prices.weekly_closes(prices.weekly_series(bars, config), config)
+    keys, year = ["ticker", "week_end"], F.year("week_end").alias("year")
     if not table.exists():
-        stored = table.replace(wanted)
-        return prices.weekly_close_changes(stored.limit(0), stored)
+        table.replace(wanted.select("*", year))
+        return prices.weekly_close_changes(wanted.limit(0), table.read())
 
     changes = checkpoint(prices.weekly_close_changes(table.read(), wanted))
     close, expired = F.col("new_close").alias("close_price"), F.col("outcome") == "deleted"
-    table.upsert(changes.select(*table.keys, close, expired.alias("expired")), deleted="expired")
+    table.merge(changes.select(*keys, close, year, expired.alias("expired")), keys, "expired")
     return changes

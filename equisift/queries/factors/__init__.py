@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from equisift.operators import factor_history, factor_model, factor_studies, prices
+from equisift.plans.prices import PriceHistory
 from equisift.plans.research import backfill_factor_screen, write_styles
 from equisift.plans.screen import Screen, write_candidates, write_proxy_factors
 from equisift.queries import query
@@ -124,3 +125,13 @@ def factor_screen_backtest(run: Screen) -> DataFrame:
     fits = factor_history.fits_by_run(bars, factor_returns, past_runs, run.config, run.universe)
     picks = factor_history.picks_by_run(run.universe, fits, run.config)
     return factor_history.backtest(run.universe, picks, bars, past_runs)
+
+
+@query
+def stored_history_screen(run: Screen, min_buckets: int = 4) -> DataFrame:
+    """The factor screen from a price history that is bucketed by ticker, which shuffles no price."""
+    output = run.scratch("history")
+    history = PriceHistory(run.inputs.spark, output)
+    history.create_if_missing(run.inputs.read("daily_prices"), min_buckets)
+    stored = run.inputs.with_sources(daily_prices=history.read())
+    return write_candidates(Screen(stored, run.config), output)

@@ -17,6 +17,7 @@ from equisift.plans.prices import (
 from equisift.plans.screen import Screen
 from equisift.plans.universe import load_universe
 from equisift.queries import query
+from equisift.toolkit.concurrency import side_by_side
 from equisift.toolkit.ranking import top_rows
 
 TOP_PERFORMERS = 15
@@ -50,8 +51,12 @@ def price_history_upsert(run: Screen) -> DataFrame:
     """The stored price history after the downloads are merged in, with what changed."""
     inputs, output = run.inputs, run.scratch("prices")
     history = PriceHistory(run.inputs.spark, output)
-    history.create_if_missing(inputs.read("daily_prices"))
-    return history.merge(ingest_downloads(inputs, output))
+    downloaded, _ = side_by_side(
+        inputs.spark,
+        lambda: ingest_downloads(inputs, output),
+        lambda: history.create_if_missing(inputs.read("daily_prices")),
+    )
+    return history.merge(downloaded)
 
 
 @query

@@ -146,7 +146,7 @@ def test_refreshing_gives_the_table_of_a_fresh_run_even_after_a_stop(spark, awkw
     assert {row.outcome for row in changes.collect()} == {"inserted", "updated", "deleted"}
     assert refresh_weekly_closes(bars, later, str(tmp_path)).isEmpty()
     fresh = prices.weekly_closes(prices.weekly_series(bars, later), later)
-    assert rows_of(read_table(spark, f"{tmp_path}/weekly_closes")) == rows_of(fresh)
+    assert rows_of(read_table(spark, f"{tmp_path}/weekly_closes"), *fresh.columns) == rows_of(fresh)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
