@@ -12,6 +12,7 @@ from equisift.operators.snapshot_history import with_listed_since
 from equisift.operators.valuation import ValuationModel, sector_median_pe
 from equisift.plans.archive import SnapshotArchive, write_list_history
 from equisift.plans.dashboard import current_exclusions, write_dashboard
+from equisift.plans.export import Export
 from equisift.plans.prices import PriceHistory, ingest_downloads
 from equisift.plans.screen import Screen, run_monthly_screen
 from equisift.sources.inputs import Inputs
@@ -25,11 +26,13 @@ def run_cycle(
     output: str,
     model: ValuationModel = sector_median_pe,
     run_time: datetime | None = None,
+    export: Export | None = None,
 ) -> DataFrame:
     """Merge the downloads, screen, publish, archive, and write the history and the dashboard.
 
     The snapshot is stamped with `run_time`, by default now. Every step replaces its own earlier
-    result for the run date, so after a stop the cycle is simply run again.
+    result for the run date, so after a stop the cycle is simply run again. A run that the gate
+    refuses ends the cycle with only the prices merged. `export` delivers the whole archive.
 
     Returns each run's changes to the list, with the date that each symbol was `listed_since`.
     This run's symbols also have their `row_rank` and `upside_text` in the dashboard's table.
@@ -47,6 +50,8 @@ def run_cycle(
     run = Screen(inputs.with_sources(daily_prices=closes), config, model)
     run_monthly_screen(run, snapshot, run_time or datetime.now(UTC))
     archive.add_published(snapshot)
+    if export:
+        export.write(archive.read())
 
     published, exclusions = read_snapshot(spark, snapshot), current_exclusions(inputs, output)
     history, views = side_by_side(

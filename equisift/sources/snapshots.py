@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -31,6 +33,7 @@ NOT_AVAILABLE = "N/A"
 
 RECORDS_PER_DOCUMENT = 10_000
 
+JSON_STYLE = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "\u0004end of document"
 
@@ -38,6 +41,15 @@ _END_MARK = "\u0004end of document"
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 
+@contextmanager
+def reporting_failure(location: str) -> Iterator[None]:
+    """Turn the failure of a write into a `PublishError`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError, OSError) as error:
+        raise PublishError(f"the snapshot at {location} was not replaced: {error}") from error
+
+
 def publish_snapshot(
     stocks: DataFrame,
     order_by: str,
@@ -45,25 +57,22 @@ def publish_snapshot(
     run_time: datetime,
     run_date: date | None = None,
     records_per_document: int = RECORDS_PER_DOCUMENT,
+    **notes: object,
 ) -> str:
     """Make these stocks the current snapshot at a location, and return the folder written.
 
     Documents are bounded in size and written in parallel. No stocks still give one document,
     with an empty list. Readers see the previous snapshot until the new one is complete. It is
     stamped with `run_time`, and belongs to the run of `run_date`, by default of the same day.
+    `notes` go into its commit file, for the next run to read.
     """
     spark, run_date = stocks.sparkSession, run_date or run_time.date()
-    try:
+    with reporting_failure(location):
         documents = _documents(stocks, order_by, records_per_document).select(
             "file_id", F.lit(run_time.strftime(TIME_FORMAT)).alias("last_updated"), "stocks"
         )
-        writer = documents.write.partitionBy("file_id").options(
-            ignoreNullFields="false", writeNonAsciiCharacterAsCodePoint="true"
-        )
-        with new_version(spark, location, run_date=run_date.isoformat()) as version:
-            writer.json(version.path)
-    except (PySparkException, Py4JJavaError, OSError) as error:
-        raise PublishError(f"the snapshot at {location} was not replaced: {error}") from error
+        with new_version(spark, location, run_date=run_date.isoformat(), **notes) as version:
+            documents.write.partitionBy("file_id").options(**JSON_STYLE).json(version.path)
     log.info("Published the snapshot of %s to %s", run_time, version.path)
     return version.path
 
@@ -160,15 +169,19 @@ def unreadable_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def stock_records(parsed: DataFrame) -> DataFrame:
-    """One typed row per stock in the rows of `parse_documents`; `pos` is its place in the list."""
-    listed = parsed.select(
+def stock_records(parsed: DataFrame, mark_empty_lists: bool = False) -> DataFrame:
+    """One typed row per stock in the rows of `parse_documents`; `pos` is its place in the list.
+
+    With `mark_empty_lists`, a readable document without a stock gives one row with `pos` 0.
+    """
+    explode = F.posexplode_outer if mark_empty_lists else F.posexplode
+    listed = parsed.where(F.col("document").isNotNull()).select(
         "file_id",
         "run_date",
         F.coalesce("document.last_updated", F.lit(NOT_AVAILABLE)).alias("last_updated"),
-        F.posexplode("document.stocks").alias("index", "stock"),
+        explode("document.stocks").alias("index", "stock"),
     )
-    pos = (F.col("index") + 1).cast("long").alias("pos")
+    pos = F.zeroifnull(F.col("index") + 1).cast("long").alias("pos")
     return listed.select("file_id", pos, "run_date", "last_updated", *_record_fields("stock."))
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -60,3 +64,35 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+@contextmanager
+def replacing_file(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new folder for Spark to write one part file to, which then takes a file's place.
+
+    Readers see the old file or the new one, whole. Of the draft folder nothing is left.
+    """
+    file_system, target = _locate(spark, path)
+    if exists(spark, path) and not is_file(spark, path):
+        raise OSError(f"{path} is a folder")
+    if file_system.getUri().getScheme() == "file":
+        # The raw file system leaves no checksum file beside a file that other programs use.
+        file_system = file_system.getRawFileSystem()
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    try:
+        yield draft
+        (part,) = [name for name in list_names(spark, draft) if name.startswith("part-")]
+        _, source = _locate(spark, f"{draft}/{part}")
+        if not file_system.rename(source, target):
+            _rename_over(spark, source, target)
+    finally:
+        file_system.delete(_locate(spark, draft)[1], True)
+
+
+def _rename_over(spark: SparkSession, source, target) -> None:
+    """For file systems such as HDFS, whose plain rename refuses a target that exists."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
