@@ -26,6 +26,10 @@ class ScreenConfig:
     With `adjust_closes`, a run takes returns and price changes from closes that are adjusted for
     splits and dividends. With `approximate_factors`, a run that has no usable factor week builds
     stand-ins from its own stocks. Backfills and live tables do neither.
+
+    A run publishes only if some stock has prices and some stock has a quote. `min_priced_pct` and
+    `min_quoted_pct` ask for shares of the universe, and `max_coverage_loss_pct` limits how far
+    either number of stocks may fall below that of the published snapshot.
     """
 
     run_date: date
@@ -38,12 +42,18 @@ class ScreenConfig:
     min_upside_pct: float = 0.0
     adjust_closes: bool = False
     approximate_factors: bool = False
+    min_priced_pct: float = 0.0
+    min_quoted_pct: float = 0.0
+    max_coverage_loss_pct: float = 100.0
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:
             raise SettingsError("lookback_days must be at least 1")
         if not self.factors or len(set(self.factors) & set(FACTORS)) != len(self.factors):
             raise SettingsError(f"factors must be distinct names out of {', '.join(FACTORS)}")
+        shares = self.min_priced_pct, self.min_quoted_pct, self.max_coverage_loss_pct
+        if not all(0 <= share <= 100 for share in shares):
+            raise SettingsError("limits on coverage must be percentages from 0 to 100")
 
     @property
     def first_day(self) -> date:

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.config import WEEKS_PER_YEAR, ScreenConfig
@@ -76,14 +75,14 @@ def price_warnings(series: DataFrame, factor_weeks: DataFrame, config: ScreenCon
     return passing.select("ticker", *figures, warnings.alias("warnings"))
 
 
-def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """(stage_no, stage, n_rows) for each named stage, in the order given."""
-    n_rows = F.count("*").alias("n_rows")
-    counts = [
-        rows.agg(F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), n_rows)
-        for number, (name, rows) in enumerate(stages.items(), start=1)
+def stage_counts(spark: SparkSession, funnel: Mapping[str, int]) -> DataFrame:
+    """(stage_no, stage, n_rows) for each counted stage, in the order given."""
+    rows = [
+        F.struct(F.lit(number), F.lit(stage), F.lit(n_rows).cast("long"))
+        for number, (stage, n_rows) in enumerate(funnel.items(), start=1)
     ]
-    return reduce(DataFrame.unionByName, counts)
+    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    return listed.toDF("stage_no", "stage", "n_rows")
 
 
 def drop_reasons(valued: DataFrame, config: ScreenConfig) -> DataFrame:

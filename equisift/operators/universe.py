@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from equisift.exchanges import BSE, NSE
 from equisift.functions.text import clean_symbol
 from equisift.operators.listings import current_listings, valid_lines
+from equisift.toolkit.metrics import Metrics
 from equisift.toolkit.ranking import number_rows
 from equisift.toolkit.scratch import checkpoint
 from equisift.toolkit.skew import salted_join
@@ -73,19 +74,23 @@ def one_stock_per_isin(resolved: DataFrame) -> DataFrame:
     )
 
 
-def build_universe(companies: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `STOCK_COLUMNS` and `UNIVERSE_ORDER` of every stock to screen.
+def build_universe(companies: DataFrame, lines: DataFrame, counts: Metrics) -> DataFrame:
+    """The `STOCK_COLUMNS` and `UNIVERSE_ORDER` of every stock to screen, computed once.
 
     Without any available company it is every NSE symbol, even those that share an ISIN.
+    `counts` gets the sizes of `available` and of the `universe`.
     """
-    available = available_companies(companies)
-    if available.isEmpty():
-        log.warning("No company is available: the universe falls back to all NSE listings")
-        stocks = current_listings(lines.where(F.col("exchange") == NSE.code))
-        stocks = stocks.withColumnRenamed("first_line_no", UNIVERSE_ORDER)
-    else:
-        stocks = one_stock_per_isin(resolve_listings(available, lines))
-    return stocks.select(*STOCK_COLUMNS, UNIVERSE_ORDER)
+
+    def stored(stocks: DataFrame) -> DataFrame:
+        return checkpoint(counts.watch(stocks.select(*STOCK_COLUMNS, UNIVERSE_ORDER), "universe"))
+
+    available = counts.watch(available_companies(companies), "available")
+    stocks = stored(one_stock_per_isin(resolve_listings(available, lines)))
+    if counts["universe"]:
+        return stocks
+    log.warning("No company is available: the universe falls back to all NSE listings")
+    listed = current_listings(lines.where(F.col("exchange") == NSE.code))
+    return stored(listed.withColumnRenamed("first_line_no", UNIVERSE_ORDER))
 
 
 def with_positions(stocks: DataFrame) -> DataFrame:

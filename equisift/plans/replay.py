@@ -50,6 +50,6 @@ def replay_run(
     return replace_together(
         f"{output}/replay",
         stocks=stocks.select("isin", *stocks.drop("isin").columns),
-        stage_counts=screen.stage_counts(original.stages()),
+        stage_counts=screen.stage_counts(inputs.spark, original.funnel()),
         batch_coverage=price_audits.batch_coverage(numbered, known_bars, config),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, time
 from functools import cached_property, partial
 
@@ -22,19 +22,17 @@ from equisift.operators import (
     screen,
     valuation,
 )
-from equisift.operators.universe import (
-    STOCK_COLUMNS,
-    UNIVERSE_ORDER,
-    available_companies,
-    limit_universe,
-)
+from equisift.operators.universe import STOCK_COLUMNS, UNIVERSE_ORDER, limit_universe
+from equisift.plans.export import Export
+from equisift.plans.gate import Coverage, Gate
 from equisift.plans.universe import load_universe, require_stocks
 from equisift.plans.valuation import load_market
 from equisift.sources.inputs import Inputs
 from equisift.sources.schemas import STOCK_RECORD
-from equisift.sources.snapshots import publish_snapshot
+from equisift.sources.snapshots import publish_snapshot, read_snapshot
 from equisift.sources.tables import Table
 from equisift.toolkit.concurrency import side_by_side
+from equisift.toolkit.metrics import Metrics
 from equisift.toolkit.scratch import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -49,6 +47,17 @@ _MAX_NAMED_TICKERS = 1_000
 _REQUIRED_INPUTS = ("daily_prices", "valuation_inputs", "key_metrics", "annual_profit_loss")
 _OPTIONAL_INPUTS = ("nse_map", "bse_map", "companies", "factor_returns")
 
+# The stages of a run in order, each with the step that counts its rows on the way.
+_COUNTED_BY = {
+    "nse_listings": "universe",
+    "bse_listings": "universe",
+    "available": "universe",
+    "universe": "universe",
+    "with_returns": "measured",
+    "high_sharpe": "measured",
+    "undervalued": "undervalued",
+}
+
 
 @dataclass
 class Screen:
@@ -63,17 +72,20 @@ class Screen:
     model: valuation.ValuationModel = valuation.sector_median_pe
     limit: int | None = None
     measure: Callable[[DataFrame, DataFrame, ScreenConfig], DataFrame] = screen.ticker_metrics
+    _counts: Metrics = field(default_factory=Metrics, init=False, repr=False)
 
     @cached_property
     def universe(self) -> DataFrame:
         """The stocks that this run screens."""
-        stocks = load_universe(self.inputs)
-        return checkpoint(stocks if self.limit is None else limit_universe(stocks, self.limit))
+        stocks = load_universe(self.inputs, self._counts)
+        if self.limit is None:
+            return stocks
+        return checkpoint(self._counts.watch(limit_universe(stocks, self.limit), "universe"))
 
     @cached_property
     def bars(self) -> DataFrame:
         """The daily bars that returns are taken from: as fetched or, if so set, adjusted."""
-        bars = self.inputs.read("daily_prices")
+        bars = self.inputs.read_bars(self.config.first_day, self.config.last_day)
         if not self.config.adjust_closes:
             return bars
         return self.adjust(prices.daily_closes(bars, self.config))
@@ -116,7 +128,15 @@ class Screen:
     def measured(self) -> DataFrame:
         """The universe with its `ticker_metrics`, null for stocks without prices."""
         metrics = self.measure(self.universe_series, self.factor_weeks, self.config)
-        return checkpoint(self.universe.join(metrics, "ticker", "left"))
+        if "n_closes" not in metrics.columns:
+            metrics = prices.history_counts(self.universe_series).join(metrics, "ticker", "left")
+        stocks = self._counts.watch(
+            self.universe.join(metrics, "ticker", "left"),
+            priced=F.count("n_closes"),
+            with_returns=F.count_if(prices.has_enough_history(self.config)),
+            high_sharpe=F.count_if(factor_model.passes_sharpe(self.config)),
+        )
+        return checkpoint(stocks)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -146,16 +166,45 @@ class Screen:
         """The candidates with their valuation. Spark filters first, so it values no other stock."""
         return self.valued.where(factor_model.passes_sharpe(self.config))
 
+    @cached_property
+    def undervalued(self) -> DataFrame:
+        """The valued candidates that pass the valuation too."""
+        passing = self.valued_candidates.where("undervalued")
+        return checkpoint(self._counts.watch(passing, "undervalued"))
+
     @cached_property
     def picks(self) -> DataFrame:
         """The snapshot record and the universe order of each stock that passes both stages."""
-        enriched = self.enrich(self.valued_candidates.where("undervalued"))
-        return checkpoint(enriched.select(*STOCK_RECORD.names, UNIVERSE_ORDER))
+        return checkpoint(self.enrich(self.undervalued).select(*STOCK_RECORD.names, UNIVERSE_ORDER))
+
+    @cached_property
+    def n_quoted(self) -> int:
+        """The number of the universe's stocks whose latest quote has a P/E."""
+        return self.universe.join(valuation.profitable(self.market), "ticker", "semi").count()
+
+    @property
+    def coverage(self) -> Coverage:
+        """How many stocks the run has prices and quotes for."""
+        return Coverage(self.n_rows("universe"), self._counted("priced", "measured"), self.n_quoted)
+
+    def n_rows(self, stage: str) -> int:
+        """The number of rows that reach a stage. The run counts them as it goes."""
+        return self._counted(stage, _COUNTED_BY[stage])
+
+    def funnel(self, last_stage: str = "undervalued") -> dict[str, int]:
+        """The `n_rows` of every stage up to this one, in order."""
+        stages = list(_COUNTED_BY)
+        return {stage: self.n_rows(stage) for stage in stages[: stages.index(last_stage) + 1]}
+
+    def _counted(self, name: str, step: str) -> int:
+        getattr(self, step)
+        return self._counts[name]
 
     def with_bars(self, bars: DataFrame) -> Screen:
         """This run on other daily bars. It shares the stages that prices have no part in."""
         other = replace(self, inputs=self.inputs.with_sources(daily_prices=bars))
         other.universe, other.market, other.appraiser = self.universe, self.market, self.appraiser
+        other._counts = Metrics(self._counts)
         return other
 
     def adjust(self, closes: DataFrame) -> DataFrame:
@@ -189,22 +238,6 @@ class Screen:
             stocks, self.inputs.read("key_metrics"), self.inputs.read("annual_profit_loss")
         )
 
-    def factor_stages(self) -> dict[str, DataFrame]:
-        """The rows that reach each stage up to the factor screen's verdict."""
-        return {
-            "nse_listings": self.inputs.read_or_empty("nse_map"),
-            "bse_listings": self.inputs.read_or_empty("bse_map"),
-            "available": available_companies(self.inputs.read_or_empty("companies")),
-            "universe": self.universe,
-            "with_returns": self.measured.where(prices.has_enough_history(self.config)),
-            "high_sharpe": self.candidates,
-        }
-
-    def stages(self) -> dict[str, DataFrame]:
-        """The rows that reach each stage of the whole run."""
-        undervalued = self.valued_candidates.where("undervalued")
-        return {**self.factor_stages(), "undervalued": undervalued}
-
     def scratch(self, purpose: str) -> str:
         """A new path in the shared scratch folder, for results that need no lasting place."""
         return scratch_folder(self.inputs.spark, purpose)
@@ -212,50 +245,78 @@ class Screen:
 
 @dataclass(frozen=True)
 class MonthlyResult:
-    """The published records, the row count of each stage and the folder of the new snapshot."""
+    """The published records, each stage's row count, the coverage and the snapshot's folder."""
 
     records: DataFrame
     stage_counts: dict[str, int]
+    coverage: Coverage
     snapshot_path: str
 
 
-def _report_stages(stages: dict[str, DataFrame]) -> dict[str, int]:
-    counts = {row.stage: row.n_rows for row in sorted(screen.stage_counts(stages).collect())}
+def _report_stages(counts: dict[str, int]) -> None:
     for stage, n_rows in counts.items():
         log.info("Stage %s: %d", stage, n_rows)
-    return counts
 
 
 def _require_screenable(run: Screen) -> None:
-    """Stop a run that could only find nothing, before it replaces a good result by that."""
-    require_stocks(run.universe)
-    if run.factor_weeks.isEmpty():
+    """Stop a run without a stock or without a factor week, before it reads any price."""
+    *_, lacks_factors = side_by_side(
+        run.inputs.spark,
+        lambda: require_stocks(run.n_rows("universe")),
+        lambda: run.market,
+        lambda: run.factor_weeks.isEmpty(),
+    )
+    if lacks_factors:
         span = f"{run.config.first_day} to {run.config.last_day}"
         raise InputError(f"no factor week from {span} is usable: supply or approximate the factors")
 
 
+def _pass_gate(run: Screen, gate: Gate) -> None:
+    """The valuation model is fitted while the prices are measured, but never to refused quotes."""
+
+    def fit_valuation() -> valuation.Appraiser | None:
+        return None if gate.quote_shortfall(run.n_quoted, run.n_rows("universe")) else run.appraiser
+
+    side_by_side(run.inputs.spark, lambda: run.measured, fit_valuation)
+    log.info("Coverage: %s", run.coverage)
+    gate.admit(run.coverage)
+
+
 def run_monthly_screen(
-    run: Screen, snapshot_location: str, run_time: datetime | None = None
+    run: Screen,
+    snapshot_location: str,
+    run_time: datetime | None = None,
+    export: Export | None = None,
 ) -> MonthlyResult:
     """Screen the universe and replace the snapshot, also if no stock passes.
 
-    The inputs are checked before any work starts: without a stock or without a factor week, the
-    run fails. The snapshot changes only in the very last step. By default it is stamped with the
-    scheduled time, so a rerun publishes the same.
+    A run that could only find nothing fails instead: one without a stock or a factor week and,
+    with `CoverageError`, one short of prices or quotes. A trial's few stocks may all lack those,
+    so its coverage is not judged. The snapshot changes only in the very last step. By default it
+    is stamped with the scheduled time, so a rerun publishes the same. `export` then delivers it.
     """
     run.inputs.check(_REQUIRED_INPUTS, _OPTIONAL_INPUTS)
-    side_by_side(run.inputs.spark, lambda: _require_screenable(run), lambda: run.market)
-    picks = run.picks
-    counts = _report_stages({**run.factor_stages(), "undervalued": picks})
-    run_time = run_time or datetime.combine(run.config.run_date, RUN_TIME_OF_DAY)
-    path = publish_snapshot(picks, UNIVERSE_ORDER, snapshot_location, run_time, run.config.run_date)
-    return MonthlyResult(picks.drop(UNIVERSE_ORDER), counts, path)
+    _require_screenable(run)
+    if run.limit is None:
+        _pass_gate(run, Gate.before(run.inputs.spark, snapshot_location, run.config))
+    _report_stages(run.funnel())
+    path = publish_snapshot(
+        run.picks,
+        UNIVERSE_ORDER,
+        snapshot_location,
+        run_time or datetime.combine(run.config.run_date, RUN_TIME_OF_DAY),
+        run.config.run_date,
+        coverage=asdict(run.coverage),
+    )
+    if export:
+        export.write(read_snapshot(run.inputs.spark, snapshot_location))
+    return MonthlyResult(run.picks.drop(UNIVERSE_ORDER), run.funnel(), run.coverage, path)
 
 
 def write_candidates(run: Screen, output: str) -> DataFrame:
     """Run only the factor screen, and store the stocks that pass as `<output>/candidates`."""
-    require_stocks(run.universe)
-    _report_stages(run.factor_stages())
+    require_stocks(run.n_rows("universe"))
+    _report_stages(run.funnel("high_sharpe"))
     candidates = run.candidates.select(*STOCK_COLUMNS, "expected_sharpe", "expected_return")
     return Table(run.inputs.spark, f"{output}/candidates").replace(candidates)
 

@@ -15,6 +15,7 @@ from equisift.sources.inputs import Inputs
 from equisift.sources.listing_csv import read_listing_csv
 from equisift.sources.tables import Table, replace_tables
 from equisift.toolkit.concurrency import side_by_side
+from equisift.toolkit.metrics import Metrics
 from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -27,23 +28,32 @@ def load_listing_lines(inputs: Inputs) -> DataFrame:
     return listings.listing_lines(inputs.read_or_empty(NSE.table), inputs.read_or_empty(BSE.table))
 
 
-def load_universe(inputs: Inputs) -> DataFrame:
-    """The stocks to screen. A missing company list leads to the NSE fallback."""
+def load_universe(inputs: Inputs, counts: Metrics | None = None) -> DataFrame:
+    """The stocks to screen, computed once. A missing company list leads to the NSE fallback.
+
+    `counts` gets the rows of `nse_listings` and `bse_listings`, and what `build_universe` counts.
+    """
     inputs.check(optional=[NSE.table, BSE.table, "companies"])
-    return universe.build_universe(inputs.read_or_empty("companies"), load_listing_lines(inputs))
+    counts = counts or Metrics()
+    lines = listings.listing_lines(
+        counts.watch(inputs.read_or_empty(NSE.table), "nse_listings"),
+        counts.watch(inputs.read_or_empty(BSE.table), "bse_listings"),
+    )
+    return universe.build_universe(inputs.read_or_empty("companies"), lines, counts)
 
 
-def require_stocks(stocks: DataFrame) -> None:
+def require_stocks(n_stocks: int) -> None:
     """Stop the job on an empty universe, so that it never replaces a good result by nothing."""
-    if stocks.isEmpty():
+    if n_stocks == 0:
         raise EmptyUniverseError("the universe is empty: no available company and no NSE listing")
 
 
 def write_universe(inputs: Inputs, output: str) -> DataFrame:
     """Build and number the universe, and store it as `<output>/universe`."""
-    stocks = universe.with_positions(load_universe(inputs))
-    require_stocks(stocks)
-    return Table(inputs.spark, f"{output}/universe").replace(stocks)
+    counts = Metrics()
+    stocks = load_universe(inputs, counts)
+    require_stocks(counts["universe"])
+    return Table(inputs.spark, f"{output}/universe").replace(universe.with_positions(stocks))
 
 
 def ingest_listing_files(spark: SparkSession, nse_csv: str, bse_csv: str, output: str) -> DataFrame:

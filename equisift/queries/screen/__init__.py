@@ -74,7 +74,7 @@ def pick_portfolio_weights(run: Screen) -> DataFrame:
 @query
 def screen_funnel(run: Screen) -> DataFrame:
     """The number of rows that reach each stage of the run."""
-    return screen.stage_counts(run.stages())
+    return screen.stage_counts(run.inputs.spark, run.funnel())
 
 
 @query
