@@ -5,102 +5,131 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.errors import InputError
-from equisift.functions.numbers import clip, finite_or_null
+from equisift.operators.valuation import OPERATING_METRICS
 from equisift.sources.versions import current_version, new_version
 from equisift.toolkit.concurrency import side_by_side
+from equisift.toolkit.imputer import ExactMedianImputer
 from equisift.toolkit.ranking import number_rows
 from equisift.toolkit.scratch import checkpoint
 
 _ROWS_PER_TASK = 25_000
 _MIN_TRAINING_TASKS = 2
+_FILLED = "_filled_"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest and how strongly it is regularised."""
+    """The size of the forest, how strongly it is regularised, and what it learns from."""
 
     max_depth: int = 8
     min_leaf: int = 5
     n_trees: int = 100
     seed: int = 42
+    features: tuple[str, ...] = OPERATING_METRICS
 
-
-def _feature_vector(fill_values: Mapping[str, float]) -> Column:
-    filled = [F.coalesce(finite_or_null(name), F.lit(fill)) for name, fill in fill_values.items()]
-    return array_to_vector(F.array(*filled))
+    def imputer(self) -> ExactMedianImputer:
+        """The pipeline's first stage, not yet fitted."""
+        filled = [_FILLED + name for name in self.features]
+        return ExactMedianImputer(inputCols=self.features, outputCols=filled, keyCol="ticker")
 
 
 @dataclass(frozen=True)
 class PeForest:
-    """A trained forest. `fill_values` lists its features, each with the value for a gap in it.
+    """A trained pipeline: fill the gaps, assemble the features, ask the trees, bound the answer.
 
-    The trees predict how far a P/E lies above the lowest in `label_range`. So a tree whose
-    resample of a few rows happens to be empty, and which predicts zero, stays within the range.
+    The trees predict how far a P/E lies above the lowest label. So a tree whose resample of a few
+    rows happens to be empty, and which predicts zero, stays within the range of the labels.
     """
 
-    trees: RandomForestRegressionModel
-    fill_values: Mapping[str, float]
-    label_range: tuple[float, float]
+    pipeline: PipelineModel
 
     @classmethod
     def train(
         cls,
         labelled: DataFrame,
-        fill_values: Mapping[str, float],
         settings: ForestSettings = ForestSettings(),
+        imputer: Transformer | None = None,
     ) -> PeForest:
-        """Learn `actual_pe`. The same rows give the same forest, however they are partitioned."""
+        """Learn `actual_pe`. The same rows give the same forest, however they are partitioned.
+
+        Gaps take the medians of these rows, unless `settings.imputer()` is given fitted to others.
+        """
         label = F.col("actual_pe")
-        n_rows, *label_range = labelled.agg(F.count("*"), F.min(label), F.max(label)).first()
+        n_rows, lowest, highest = labelled.agg(F.count("*"), F.min(label), F.max(label)).first()
         if n_rows == 0:
             raise InputError("no quote has the positive price and earnings that training needs")
         # The bootstrap draws per partition, so the layout has to follow from the data alone.
         n_tasks = max(_MIN_TRAINING_TASKS, math.ceil(n_rows / _ROWS_PER_TASK))
-        laid_out = labelled.repartition(n_tasks, "ticker").sortWithinPartitions("ticker")
-        regressor = RandomForestRegressor(
-            labelCol="_label",
-            featuresCol="_features",
-            predictionCol="predicted_pe",
-            numTrees=settings.n_trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf,
-            seed=settings.seed,
-        )
-        rows = laid_out.select(label - label_range[0], _feature_vector(fill_values))
-        trees = regressor.fit(rows.toDF("_label", "_features"))
-        return cls(trees, dict(fill_values), tuple(label_range))
+        rows = labelled.select("ticker", *settings.features, (label - lowest).alias("_label"))
+        laid_out = rows.repartition(n_tasks, "ticker").sortWithinPartitions("ticker")
+        filler = imputer.copy() if imputer else settings.imputer()
+        return cls(Pipeline(stages=[filler, *_stages(settings, lowest, highest)]).fit(laid_out))
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model reads, in the order in which the trees number them."""
+        return [name.removeprefix(_FILLED) for name in self.pipeline.stages[1].getInputCols()]
+
+    @property
+    def trees(self) -> RandomForestRegressionModel:
+        """The forest itself."""
+        return self.pipeline.stages[2]
+
+    @cached_property
+    def fill_values(self) -> dict[str, float]:
+        """What the model takes for a gap in each feature."""
+        gaps = [F.lit(None).cast("double").alias(name) for name in self.features]
+        unknown = SparkSession.active().range(1, numPartitions=1).select(*gaps)
+        filled = self.pipeline.stages[0].transform(unknown).first()
+        return {name: filled[_FILLED + name] for name in self.features}
 
     def predict(self, quotes: DataFrame) -> DataFrame:
         """Add `predicted_pe`, which is never null and lies within the range of the labels."""
-        if missing := [name for name in self.fill_values if name not in quotes.columns]:
+        if missing := [name for name in self.features if name not in quotes.columns]:
             raise InputError(f"the valuation model needs the feature {', '.join(missing)}")
-        vectors = quotes.withColumn("_features", _feature_vector(self.fill_values))
-        predicted = clip(F.col("predicted_pe") + self.label_range[0], *self.label_range)
-        return self.trees.transform(vectors).withColumn("predicted_pe", predicted).drop("_features")
+        return self.pipeline.transform(quotes)
 
-    def save(self, spark: SparkSession, location: str) -> None:
-        """Make this the current model at a location, with its features and fill values."""
-        notes = {"features": list(self.fill_values), "fill_values": list(self.fill_values.values())}
-        with new_version(spark, location, **notes, label_range=self.label_range) as version:
-            self.trees.save(f"{version.path}/trees")
+    def save(self, spark: SparkSession, location: str) -> str:
+        """Make this the current model at a location, and return the folder written.
+
+        All stages are Spark's own, so `PipelineModel.load` reads that folder without this library.
+        """
+        with new_version(spark, location) as version:
+            self.pipeline.save(version.path)
+        return version.path
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> PeForest | None:
         """The current model at a location, if one has been saved."""
         version = current_version(spark, location)
-        if version is None:
-            return None
-        fill_values = dict(zip(version.notes["features"], version.notes["fill_values"]))
-        trees = RandomForestRegressionModel.load(f"{version.path}/trees")
-        return cls(trees, fill_values, tuple(version.notes.get("label_range", (0.0, math.inf))))
+        return cls(PipelineModel.load(version.path)) if version else None
+
+
+def _stages(settings: ForestSettings, lowest: float, highest: float) -> list[Estimator | Transformer]:
+    filled = [_FILLED + name for name in settings.features]
+    regressor = RandomForestRegressor(
+        labelCol="_label",
+        featuresCol="_features",
+        predictionCol="_above_lowest",
+        numTrees=settings.n_trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf,
+        seed=settings.seed,
+    )
+    bounded = f"least(double('{lowest!r}') + greatest(_above_lowest, 0), double('{highest!r}'))"
+    working = ", ".join([*filled, "_features", "_above_lowest"])
+    finish = f"SELECT * EXCEPT ({working}), {bounded} AS predicted_pe FROM __THIS__"
+    assembler = VectorAssembler(inputCols=filled, outputCol="_features")
+    return [assembler, regressor, SQLTransformer(statement=finish)]
 
 
 def deal_folds(labelled: DataFrame, n_folds: int) -> DataFrame:
@@ -116,7 +145,7 @@ def absolute_error(prediction: Column | float | None = None) -> Column:
 
 def out_of_fold_predictions(
     labelled: DataFrame,
-    fill_values: Mapping[str, float],
+    imputer: Transformer,
     grid: Sequence[ForestSettings],
     n_folds: int = 3,
 ) -> DataFrame:
@@ -126,7 +155,7 @@ def out_of_fold_predictions(
         raise InputError("cross-validation needs two quotes with a positive price and earnings")
 
     def predict_fold(settings: ForestSettings, fold: int) -> DataFrame:
-        forest = PeForest.train(folded.where(F.col("fold") != fold), fill_values, settings)
+        forest = PeForest.train(folded.where(F.col("fold") != fold), settings, imputer)
         predictions = forest.predict(folded.where(F.col("fold") == fold)).select(
             F.lit(settings.max_depth).alias("max_depth"),
             F.lit(settings.min_leaf).alias("min_leaf"),
@@ -151,7 +180,7 @@ def explain_predictions(forest: PeForest, quotes: DataFrame) -> DataFrame:
     ticker's contributions add up to `predicted_pe - baseline_pe`. `overall_share` is the metric's
     part of all absolute contributions, and `split_share` its part of the trees' variance reduction.
     """
-    features, pe = list(forest.fill_values), F.col("predicted_pe")
+    features, pe = forest.features, F.col("predicted_pe")
     effects = [
         F.struct(
             F.lit(name).alias("feature"),

@@ -49,14 +49,14 @@ def train_forest(
 ) -> Training:
     """Train on the latest quotes of about four tickers in five, check on the rest, and save."""
     held_out = F.col("held_out")
-    labelled, fill_values = side_by_side(
+    labelled, imputer = side_by_side(
         market.sparkSession,
         lambda: deal_folds(valuation.profitable(market), HELD_OUT_ONE_IN),
-        lambda: valuation.metric_fill_values(market),
+        lambda: settings.imputer().fit(market),
     )
     labelled = labelled.withColumn("held_out", F.col("fold") == HELD_OUT_ONE_IN)
     training = labelled.where(~held_out)
-    forest = PeForest.train(training, fill_values, settings)
+    forest = PeForest.train(training, settings, imputer)
     predicted = forest.predict(labelled).select("ticker", "actual_pe", "held_out", "predicted_pe")
     _, predictions, mean_label = side_by_side(
         market.sparkSession,
@@ -102,8 +102,8 @@ def tune_forest(
     Returns the out-of-fold predictions with each setting's mean absolute error, `mae`, and
     `is_best`. Between equal errors the more strongly regularised setting wins.
     """
-    labelled, fill_values = valuation.profitable(market), valuation.metric_fill_values(market)
-    predictions = out_of_fold_predictions(labelled, fill_values, grid)
+    labelled, imputer = valuation.profitable(market), grid[0].imputer().fit(market)
+    predictions = out_of_fold_predictions(labelled, imputer, grid)
 
     def made_with(settings: ForestSettings) -> Column:
         return (F.col("max_depth") == settings.max_depth) & (F.col("min_leaf") == settings.min_leaf)
@@ -112,7 +112,7 @@ def tune_forest(
     errors = dict(zip(grid, means.first()))
     best = min(grid, key=lambda s: (errors[s], s.max_depth, -s.min_leaf))
     log.info("Best setting: %s, with a mean absolute P/E error of %s", best, errors[best])
-    PeForest.train(labelled, fill_values, best).save(market.sparkSession, location)
+    PeForest.train(labelled, best, imputer).save(market.sparkSession, location)
 
     mae = F.coalesce(*[F.when(made_with(settings), error) for settings, error in errors.items()])
     return predictions.withColumns({"mae": mae, "is_best": made_with(best)})

@@ -1,10 +1,12 @@
 """Both valuation models: peer medians by hand, and the forest by its held-out accuracy."""
 
+import shutil
 from datetime import date
 from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from equisift import InputError, Inputs
@@ -26,7 +28,8 @@ from equisift.plans.valuation import (
 )
 from equisift.queries import CONFIG
 from equisift.queries.catalog import query_sql
-from tests.support import NAN, assert_same_rows, at, by_key, doubles, frame, rows_of, run_sql
+from equisift.toolkit.imputer import ExactMedianImputer
+from tests.support import INF, NAN, assert_same_rows, at, by_key, doubles, frame, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -107,14 +110,41 @@ def test_the_saved_forest_predicts_the_same_and_knows_its_features(
 
 def test_a_forest_can_learn_from_one_quote_but_not_from_none(spark):
     market = quotes_of(spark, [("ONLY", None, None, 120.0, 10.0)])
-    fill_values, settings = valuation.metric_fill_values(market), ForestSettings(n_trees=20)
-    assert set(fill_values.values()) == {0.0}
-    forest = PeForest.train(market, fill_values, settings)
+    settings = ForestSettings(n_trees=20)
+    forest = PeForest.train(market, settings)
+    assert set(forest.fill_values.values()) == {0.0}
     assert rows_of(forest.predict(market), "predicted_pe") == [(12.0,)]
     with pytest.raises(InputError):
-        PeForest.train(market.limit(0), fill_values, settings)
+        PeForest.train(market.limit(0), settings)
     with pytest.raises(InputError, match="needs two quotes"):
-        out_of_fold_predictions(market, fill_values, [settings])
+        out_of_fold_predictions(market, forest.pipeline.stages[0], [settings])
+
+
+def test_one_pipeline_load_reproduces_the_predictions(spark, market, training, model_dir, tmp_path):
+    without_notes = shutil.ignore_patterns("*_commit*")
+    shutil.copytree(model_dir / "v0000000001", tmp_path / "copy", ignore=without_notes)
+    pipeline = PipelineModel.load(f"{tmp_path}/copy")
+    assert all(type(stage).__module__.startswith("pyspark.ml") for stage in pipeline.stages)
+    predicted = pipeline.transform(market)
+    assert predicted.columns == [*market.columns, "predicted_pe"]
+    assert rows_of(predicted) == rows_of(training.forest.predict(market))
+
+
+def test_the_imputer_takes_exact_medians_and_can_itself_be_saved(spark, spread_out, tmp_path):
+    values = [1.0, 2.0, 4.1, 1e-7, NAN, INF, -INF, None]
+    rows = frame(spark, "id long, x double, y double", enumerate(values))
+    imputer = ExactMedianImputer(inputCols=["x", "y"], outputCols=["full", "zero"], keyCol="id")
+    imputer.save(f"{tmp_path}/imputer")
+    filled = ExactMedianImputer.load(f"{tmp_path}/imputer").fit(rows).transform(rows)
+    expected = [(n, value, 0.0) for n, value in enumerate(values[:4] + [1.5] * 4)]
+    assert rows_of(filled, "id", "full", "zero") == expected
+
+
+def test_the_features_can_be_chosen(market):
+    settings = ForestSettings(max_depth=2, n_trees=3, features=("margin", "roce"))
+    forest = PeForest.train(valuation.profitable(market), settings)
+    assert forest.features == ["margin", "roce"] and forest.trees.numFeatures == 2
+    assert forest.predict(market.drop("debt")).where("predicted_pe > 0").count() == market.count()
 
 
 @pytest.mark.parametrize("n_tickers", [1, 2, 19, 20])
