@@ -12,12 +12,14 @@ from equisift.config import WEEKS_PER_YEAR, ScreenConfig
 from equisift.errors import SettingsError
 from equisift.functions.numbers import is_finite
 from equisift.operators import adjustments, factor_history, factor_model, portfolio, prices, styles
+from equisift.operators.attribution import attribute_returns
 from equisift.operators.snapshot_history import published_runs
 from equisift.plans.screen import Screen
 from equisift.plans.universe import load_universe
 from equisift.sources import snapshots
 from equisift.sources.inputs import Inputs
-from equisift.sources.tables import PartitionedTable, Table
+from equisift.sources.partitioned import PartitionedTable
+from equisift.sources.tables import Table
 from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -46,7 +48,7 @@ def backfill_factor_screen(
     pending = [run_date for run_date in run_dates if str(run_date) not in finished]
     log.info("%d of %d run dates are left to screen", len(pending), len(run_dates))
 
-    universe = checkpoint(load_universe(inputs))
+    universe = load_universe(inputs)
     bars, factor_returns = inputs.read("daily_prices"), inputs.read("factor_returns")
     for start in range(0, len(pending), runs_per_pass):
         dates = pending[start : start + runs_per_pass]
@@ -75,10 +77,22 @@ def write_portfolio(run: Screen, output: str, min_obs: int = WEEKS_PER_YEAR) ->
 
 def follow_published_list(run: Screen, documents: DataFrame) -> DataFrame:
     """The `track_record` of the snapshots' picks over the lookback, with splits and dividends."""
-    records = snapshots.stock_records(snapshots.parse_documents(documents))
-    picks = checkpoint(records.select("run_date", "ticker").dropna().distinct())
+    picks = _published_picks(documents)
     bars = run.inputs.read("daily_prices").where(run.config.in_lookback("trade_date"))
     closes = prices.reduce_bars_of(picks.select("ticker").distinct(), bars, prices.daily_closes)
     tradable = checkpoint(adjustments.tradable_prices(run.adjust(closes.drop("fetched_at"))))
     days = bars.where(is_finite("close_price")).select("trade_date").distinct()
     return portfolio.track_record(picks, published_runs(documents), tradable, days)
+
+
+def explain_published_returns(run: Screen, documents: DataFrame) -> DataFrame:
+    """`attribute_returns` for the picks of all snapshots. Only their tickers' bars are reduced."""
+    picks = _published_picks(documents)
+    series = prices.weekly_series(run.bars, run.config, picks.select("ticker").distinct())
+    returns = prices.weekly_returns(series, run.config)
+    return attribute_returns(picks, published_runs(documents), returns, run.factor_weeks, run.config)
+
+
+def _published_picks(documents: DataFrame) -> DataFrame:
+    records = snapshots.stock_records(snapshots.parse_documents(documents))
+    return checkpoint(records.select("run_date", "ticker").dropna().distinct())

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from equisift.operators.snapshot_history import list_changes, pick_returns, published_runs
 from equisift.plans.archive import archive_holdings, flatten_archive, update_spells
-from equisift.plans.research import follow_published_list
+from equisift.plans.export import Export
+from equisift.plans.research import explain_published_returns, follow_published_list
 from equisift.plans.screen import Screen
 from equisift.queries import query
+from equisift.sources.exports import read_lines, read_single_file
 from equisift.sources.snapshots import parse_documents, stock_records
 
 
@@ -51,3 +53,19 @@ def snapshot_pick_returns(run: Screen) -> DataFrame:
 def published_track_record(run: Screen) -> DataFrame:
     """The daily value and drawdown of a portfolio that is rebought at every snapshot."""
     return follow_published_list(run, _documents(run))
+
+
+@query
+def pick_return_attribution(run: Screen) -> DataFrame:
+    """What each published pick earned until the next run, through each factor and on its own."""
+    return explain_published_returns(run, _documents(run))
+
+
+@query
+def snapshot_export(run: Screen) -> DataFrame:
+    """The archive as JSON Lines and its latest run as one JSON file, both as read back."""
+    spark, export = run.inputs.spark, Export(run.scratch("export"))
+    latest_run = F.lit(export.write(_documents(run))).cast("date")
+    whole = {"form": F.lit("file"), "run_date": latest_run, "file_id": F.lit(0)}
+    lines = read_lines(spark, export.lines).select(F.lit("lines").alias("form"), "*")
+    return lines.unionByName(read_single_file(spark, export.file).withColumns(whole))

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from equisift.operators import pe_forest, valuation
+from equisift.operators import comparables, pe_forest, valuation
 from equisift.plans.screen import Screen, write_valuations
 from equisift.plans.valuation import (
     load_or_train_forest,
@@ -60,3 +60,9 @@ def pe_feature_importance(run: Screen) -> DataFrame:
     market = run.market
     forest = load_or_train_forest(market, run.scratch("model"))
     return pe_forest.explain_predictions(forest, market)
+
+
+@query
+def comparable_companies(run: Screen) -> DataFrame:
+    """Each ticker's five most similar profitable companies of its sector, with their P/Es."""
+    return comparables.comparable_companies(run.market)
