@@ -5,20 +5,23 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from equisift.config import FACTORS, ScreenConfig
-from equisift.errors import EquisiftError
+from equisift.errors import EquisiftError, SettingsError
+from equisift.operators.comparables import N_PEERS, comparable_companies
 from equisift.operators.dashboard import ALL_SECTORS
 from equisift.operators.valuation import ValuationModel, sector_median_pe
 from equisift.plans import archive, dashboard, prices, research, screen, universe, valuation
 from equisift.plans.cycle import run_cycle
+from equisift.plans.export import FORMS, Export
 from equisift.plans.replay import replay_run
 from equisift.queries.catalog import all_queries
 from equisift.session import create_session
+from equisift.sources.exports import read_lines
 from equisift.sources.inputs import Inputs, Source
 from equisift.sources.snapshots import read_snapshot
 from equisift.sources.tables import Table, superseded_versions
@@ -49,13 +52,26 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("equisift").setLevel(logging.INFO)
     try:
-        args.job(Inputs(spark or create_session(), args.inputs, dict(args.source)), args)
+        args.job(Inputs(spark or create_session(), args.inputs, _sources(args)), args)
     except EquisiftError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _sources(args: Namespace) -> dict[str, Source]:
+    sources = dict(args.source)
+    for table, name, value in args.source_option:
+        if table not in sources:
+            raise SettingsError(f"there is no --source {table} to take the option {name}")
+        sources[table] = replace(sources[table], options={**sources[table].options, name: value})
+    return sources
+
+
+def _delivery(args: Namespace) -> Export | None:
+    return Export(args.output, args.export) if args.export else None
+
+
 def _config(args: Namespace) -> ScreenConfig:
     given = {field.name: getattr(args, field.name, None) for field in fields(ScreenConfig)}
     return ScreenConfig(**{name: value for name, value in given.items() if value is not None})
@@ -80,7 +96,7 @@ def _valuing_run(inputs: Inputs, args: Namespace, limit: int | None = None) -> s
 
 def _cycle(inputs: Inputs, args: Namespace) -> None:
     """Merge downloads, screen, publish, archive, and write the history and the dashboard."""
-    run_cycle(inputs, _config(args), args.output, _model(args), args.run_time)
+    run_cycle(inputs, _config(args), args.output, _model(args), args.run_time, _delivery(args))
 
 
 def _replay(inputs: Inputs, args: Namespace) -> None:
@@ -90,9 +106,12 @@ def _replay(inputs: Inputs, args: Namespace) -> None:
 
 def _screen(inputs: Inputs, args: Namespace) -> None:
     """Run the whole monthly screen and publish its snapshot."""
+    if args.trial and args.export:
+        raise SettingsError("a trial is not exported: it would replace the real list")
     run = _valuing_run(inputs, args, args.limit if args.trial else None)
     location = f"{args.output}/trial_snapshot" if args.trial else f"{args.output}/snapshot"
-    screen.run_monthly_screen(run, args.snapshot or location, args.run_time or datetime.now(UTC))
+    run_time = args.run_time or datetime.now(UTC)
+    screen.run_monthly_screen(run, args.snapshot or location, run_time, _delivery(args))
 
 
 def _candidates(inputs: Inputs, args: Namespace) -> None:
@@ -110,6 +129,12 @@ def _portfolio(inputs: Inputs, args: Namespace) -> None:
     research.write_portfolio(_valuing_run(inputs, args), args.output)
 
 
+def _peers(inputs: Inputs, args: Namespace) -> None:
+    """Find each quoted company's most similar profitable peers."""
+    peers = comparable_companies(valuation.load_market(inputs), args.count)
+    Table(inputs.spark, f"{args.output}/peers").replace(peers)
+
+
 def _train(inputs: Inputs, args: Namespace) -> None:
     """Train and save the valuation forest."""
     job = valuation.tune_forest if args.tune else valuation.train_and_verify_forest
@@ -135,11 +160,22 @@ def _copy_fundamentals(inputs: Inputs, args: Namespace) -> None:
 def _ingest_prices(inputs: Inputs, args: Namespace) -> None:
     """Merge the downloaded batches into the price history and refresh the weekly closes."""
     history = prices.PriceHistory(inputs.spark, args.output)
-    history.create_if_missing(inputs.read_or_empty("daily_prices"))
+    history.create_if_missing(inputs.read_or_empty("daily_prices"), args.buckets or 1)
+    if args.buckets:
+        history.rebucket(args.buckets)
     history.merge(prices.ingest_downloads(inputs, args.output))
     prices.refresh_weekly_closes(history.read(), _config(args), args.output)
 
 
+def _ingest_frames(inputs: Inputs, args: Namespace) -> None:
+    """Merge a folder of the provider's wide and flat frames into the price history."""
+    flat_tickers = inputs.spark.read.parquet(args.flat_tickers) if args.flat_tickers else None
+    closes = prices.ingest_frames(inputs.spark, args.frames, args.output, flat_tickers)
+    history = prices.PriceHistory(inputs.spark, args.output)
+    history.create_if_missing(inputs.read_or_empty("daily_prices"))
+    history.merge(closes)
+
+
 def _adjust_prices(inputs: Inputs, args: Namespace) -> None:
     """Adjust the daily closes for splits and dividends."""
     prices.write_adjusted_closes(inputs, _config(args), args.output)
@@ -164,9 +200,17 @@ def _backfill(inputs: Inputs, args: Namespace) -> None:
 
 def _dashboard(inputs: Inputs, args: Namespace) -> None:
     """Write the dashboard's tables for the current snapshot."""
-    documents = read_snapshot(inputs.spark, _snapshot_location(args))
+    if args.from_lines:
+        records = dashboard.current_line_records(read_lines(inputs.spark, args.from_lines))
+    else:
+        records = dashboard.current_records(read_snapshot(inputs.spark, _snapshot_location(args)))
     exclusions = dashboard.current_exclusions(inputs, args.output)
-    dashboard.write_dashboard(documents, exclusions, f"{args.output}/dashboard", args.sector)
+    dashboard.write_views(records, exclusions, f"{args.output}/dashboard", args.sector)
+
+
+def _export(inputs: Inputs, args: Namespace) -> None:
+    """Export snapshot_files: the latest run as one JSON file, and all runs as JSON Lines."""
+    Export(args.output, args.export or FORMS).write(inputs.read("snapshot_files"))
 
 
 def _exclusions(inputs: Inputs, args: Namespace) -> None:
@@ -206,7 +250,7 @@ def _stream(inputs: Inputs, args: Namespace) -> None:
 
 def _query(inputs: Inputs, args: Namespace) -> None:
     """Run a ready-made query and store its result."""
-    result = all_queries()[args.name](inputs.spark, args.inputs, _config(args), dict(args.source))
+    result = all_queries()[args.name](inputs.spark, args.inputs, _config(args), _sources(args))
     Table(inputs.spark, f"{args.output}/queries/{args.name}").replace(result).show()
 
 
@@ -219,9 +263,17 @@ def _superseded(inputs: Inputs, args: Namespace) -> None:
 def _source(text: str) -> tuple[str, Source]:
     table, _, rest = text.partition("=")
     file_format, _, path = rest.partition(":")
-    if not path:
-        raise ArgumentTypeError("expected TABLE=FORMAT:PATH")
-    return table, Source(path, file_format)
+    if not path and file_format != "jdbc":
+        raise ArgumentTypeError("expected TABLE=FORMAT:PATH or TABLE=jdbc")
+    return table, Source(path or None, file_format)
+
+
+def _source_option(text: str) -> tuple[str, str, str]:
+    setting, equals, value = text.partition("=")
+    table, _, name = setting.partition(".")
+    if not (equals and name):
+        raise ArgumentTypeError("expected TABLE.OPTION=VALUE")
+    return table, name, value
 
 
 def _parser() -> ArgumentParser:
@@ -234,7 +286,15 @@ def _parser() -> ArgumentParser:
         action="append",
         default=[],
         metavar="TABLE=FORMAT:PATH",
-        help="read one input from elsewhere, as parquet, orc, csv, json or table",
+        help="read one input from elsewhere, as parquet, orc, csv, json, jdbc, wide or table",
+    )
+    places.add_argument(
+        "--source-option",
+        type=_source_option,
+        action="append",
+        default=[],
+        metavar="TABLE.OPTION=VALUE",
+        help="an option for reading a --source, such as companies.dbtable=companies",
     )
 
     rules = ArgumentParser(add_help=False)
@@ -260,6 +320,12 @@ def _parser() -> ArgumentParser:
     model.add_argument("--model", choices=["forest", "sector-median"], default="forest")
     snapshot = ArgumentParser(add_help=False)
     snapshot.add_argument("--snapshot", help="default: <output>/snapshot")
+    delivery = ArgumentParser(add_help=False)
+    delivery.add_argument("--export", action="append", choices=FORMS, help="a form to deliver")
+    gate = ArgumentParser(add_help=False, parents=[delivery])
+    gate.add_argument("--min-priced-pct", type=float, help="of the universe, or nothing is published")
+    gate.add_argument("--min-quoted-pct", type=float, help="of the universe, or nothing is published")
+    gate.add_argument("--max-coverage-loss-pct", type=float, help="against the published snapshot")
 
     parser = ArgumentParser(prog="equisift", description="Equity screening jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -269,20 +335,25 @@ def _parser() -> ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("cycle", _cycle, run, model, clock)
-    monthly = command("screen", _screen, run, model, snapshot, clock)
+    command("cycle", _cycle, run, model, clock, gate)
+    monthly = command("screen", _screen, run, model, snapshot, clock, gate)
     monthly.add_argument("--trial", action="store_true", help="publish to <output>/trial_snapshot")
     monthly.add_argument("--limit", type=int, default=screen.TRIAL_LIMIT, help="stocks in a trial")
     command("replay", _replay, rules, clock).set_defaults(run_date=today)
     command("candidates", _candidates, run)
     command("score", _score, run, model)
     command("portfolio", _portfolio, run, model)
+    command("peers", _peers).add_argument("--count", type=int, default=N_PEERS)
     train = command("train", _train, forest)
     train.add_argument("--tune", action="store_true", help="cross-validate the regularisation")
     command("universe", _universe)
     command("ingest-listings", _ingest_listings)
     command("copy-fundamentals", _copy_fundamentals)
-    command("ingest-prices", _ingest_prices, settings)
+    ingest = command("ingest-prices", _ingest_prices, settings)
+    ingest.add_argument("--buckets", type=int, help="lay the history out anew in so many buckets")
+    frames = command("ingest-frames", _ingest_frames)
+    frames.add_argument("--frames", required=True, help="folder with subfolders response_id=N")
+    frames.add_argument("--flat-tickers", help="Parquet table of response_id and ticker")
     command("adjust-prices", _adjust_prices, settings)
     factors = command("build-factors", _build_factors, run)
     factors.add_argument("--from-filings", action="store_true", help="as known in each year")
@@ -290,7 +361,10 @@ def _parser() -> ArgumentParser:
     backfill = command("backfill", _backfill, settings)
     backfill.add_argument("--since", type=date.fromisoformat, required=True)
     backfill.add_argument("--redo", action="store_true", help="replace finished run dates")
-    command("dashboard", _dashboard, snapshot).add_argument("--sector", default=ALL_SECTORS)
+    views = command("dashboard", _dashboard, snapshot)
+    views.add_argument("--sector", default=ALL_SECTORS)
+    views.add_argument("--from-lines", help="read the snapshot from exported JSON Lines")
+    command("export", _export, delivery)
     command("exclusions", _exclusions).add_argument("--restore-all", action="store_true")
     command("archive", _archive, settings, snapshot)
     stream = command("stream", _stream, settings, snapshot)
