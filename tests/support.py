@@ -32,6 +32,8 @@ def data_folder(name: str) -> str:
 def start_session(shared_folder: str) -> SparkSession:
     """A local session in a time zone other than UTC, on which no result may depend."""
     settings = {
+        # As on a cluster, Python workers cannot import the package from the current folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.checkpoint.dir": shared_folder,
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs run faster without the optimising compiler.
