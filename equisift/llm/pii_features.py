@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,9 @@ _LETTER_FORMS = 1 << _MIXED | 1 << _LOWER | 1 << _CAPITAL
 _ENCODING = "utf-32-le"
 _SPELT_SIGNS = pa.array([word.encode(_ENCODING) for word in ("at", "dot")])
 
+# Filled on first use. A function under `functools.cache` would travel to the tasks by name only.
+_CHARACTER_TABLES: list[np.ndarray] = []
+
 
 class Tokens:
     """Text `i` has the tokens `bounds[i]` up to `bounds[i + 1]`, each from `start` up to `end`."""
@@ -37,7 +39,9 @@ class Tokens:
     def __init__(self, texts: Sequence[str]) -> None:
         joined = "\n".join(["", *texts, ""]).encode(_ENCODING, "surrogatepass")
         points = np.frombuffer(joined, np.uint32)
-        form_of, lower_case_of = _character_tables()
+        if not _CHARACTER_TABLES:
+            _CHARACTER_TABLES[:] = _character_tables()
+        form_of, lower_case_of = _CHARACTER_TABLES
         forms = form_of.take(points)
         is_filled = forms != _EDGE
         in_word = is_filled & (forms <= _CAPITAL)
@@ -179,7 +183,6 @@ def _feature(name: str, *parts: np.ndarray) -> np.ndarray:
     return keys
 
 
-@cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """By code point: the form of a token of that one character, and its lower case."""
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
