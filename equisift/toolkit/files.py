@@ -9,32 +9,33 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     # Joining the paths in the JVM takes one call, however many entries there are.
@@ -45,7 +46,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small metadata file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -55,7 +56,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small metadata file that is never seen half written."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
@@ -72,7 +73,7 @@ def replacing_file(spark: SparkSession, path: str) -> Iterator[str]:
 
     Readers see the old file or the new one, whole. Of the draft folder nothing is left.
     """
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     if exists(spark, path) and not is_file(spark, path):
         raise OSError(f"{path} is a folder")
     if file_system.getUri().getScheme() == "file":
@@ -82,11 +83,11 @@ def replacing_file(spark: SparkSession, path: str) -> Iterator[str]:
     try:
         yield draft
         (part,) = [name for name in list_names(spark, draft) if name.startswith("part-")]
-        _, source = _locate(spark, f"{draft}/{part}")
+        _, source = locate(spark, f"{draft}/{part}")
         if not file_system.rename(source, target):
             _rename_over(spark, source, target)
     finally:
-        file_system.delete(_locate(spark, draft)[1], True)
+        file_system.delete(locate(spark, draft)[1], True)
 
 
 def _rename_over(spark: SparkSession, source, target) -> None:

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from equisift.toolkit import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _CHOOSING_FOLDER = threading.Lock()
+_RECORDED: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +46,30 @@ def _temporary_folder(master: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (recorded := _RECORDED.get()) is not None:
+        recorded.append(folder)
+    return folder
+
+
+class ScratchFolders:
+    """The scratch folders that this thread makes within a `with` block, to be released later."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folders = spark, []
+
+    def __enter__(self) -> ScratchFolders:
+        self._token = _RECORDED.set(self._folders)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _RECORDED.reset(self._token)
+
+    def release(self) -> None:
+        """Remove those folders. Call this once no frame that reads them is needed any more."""
+        while self._folders:
+            file_system, folder = files.locate(self._spark, self._folders.pop())
+            file_system.delete(folder, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from equisift.exchanges import BSE, NSE
 from equisift.sources.listing_csv import read_listing_csv, write_listing_csv
 from equisift.sources.schemas import INPUT_SCHEMAS
 from equisift.sources.tables import Table, read_table, superseded_versions
-from equisift.toolkit import scratch
+from equisift.toolkit import files, scratch
 from tests.support import frame, rows_of, stopped_before_commit
 
 PAIRS = "key string, value int"
@@ -131,3 +131,17 @@ def test_a_cluster_session_never_gets_a_machine_local_folder():
     session.sparkContext.master = "yarn"
     with pytest.raises(EquisiftError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_only_the_scratch_folders_of_a_block_are_released(spark):
+    def used_folder():
+        folder = scratch.scratch_folder(spark, "test")
+        files.write_text(spark, f"{folder}/note", "in use")
+        return folder
+
+    before = used_folder()
+    with scratch.ScratchFolders(spark) as working:
+        inside = used_folder()
+    after = used_folder()
+    working.release()
+    assert [files.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
