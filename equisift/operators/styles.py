@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,6 +14,10 @@ from equisift.functions.numbers import clip
 from equisift.toolkit.ranking import top_rows
 from equisift.toolkit.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
+
 # Price spikes give absurd betas; clipping them stops such stocks from claiming styles of their own.
 MAX_ABS_BETA = 3.0
 
@@ -62,7 +68,9 @@ def _around_centres(labelled: DataFrame, betas: list[str]) -> tuple[DataFrame, D
 def _k_means(points: DataFrame, betas: list[str], n_styles: int) -> tuple[DataFrame, int]:
     """The points with a `style_id` that counts the groups that are not empty, and their number."""
     vectors = points.withColumn("features", array_to_vector(F.array(*betas)))
-    model = KMeans(k=n_styles, seed=0, maxIter=200).fit(vectors)
+    model = KMeans(k=n_styles, seed=0, maxIter=MAX_ITERATIONS).fit(vectors)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The styles may not have settled after %d iterations", MAX_ITERATIONS)
     filled = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
     style_id = F.array_position(F.lit(filled), F.col("prediction")).cast("int").alias("style_id")
     return model.transform(vectors).select(*points.columns, style_id), len(filled)
