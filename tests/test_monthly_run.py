@@ -111,6 +111,8 @@ def test_the_stored_price_history_can_feed_the_screen(spark, run, awkward_dir, t
         ("backfill --since 2025-12-15 --run-date 2026-01-01", "screen_history"),
         ("exclusions", "exclusions"),
         ("archive", "spells"),
+        ("export", "export_quarantine"),
+        ("peers --count 2", "peers"),
         ("adjust-prices --run-date 2026-01-01", "adjusted_closes"),
         ("replay --run-time 2025-11-01T03:00 --lookback-days 400", "replay/stocks"),
         ("portfolio --run-date 2026-01-01 --model sector-median --adjust-closes", "portfolio"),
@@ -179,6 +181,14 @@ def test_a_query_obeys_the_run_date_the_lookback_and_the_source(spark, run, tmp_
     ]
 
 
+def test_options_reach_the_reader_of_a_source(spark, run, tmp_path):
+    (tmp_path / "companies.csv").write_text("row_no;ticker;data_available\n1;own;1\n")
+    assert run("universe --source-option companies.sep=;") == 1
+    source = f"--source companies=csv:{tmp_path}/companies.csv --source-option companies.sep=;"
+    assert run(f"universe {source}") == 0
+    assert rows_of(read_table(spark, f"{tmp_path}/universe"), "ticker") == [("OWN.NS",)]
+
+
 def test_the_factor_model_can_be_swapped(spark, awkward_dir):
     def by_length(series, factor_weeks, config):
         return series.groupBy("ticker").agg((F.count("*") / 500).alias("expected_sharpe"))
