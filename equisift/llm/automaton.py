@@ -6,10 +6,10 @@ after it, and a failure arc leads to the same history without its oldest token:
     P(w | h) = (c(h w) + s(h) * P(w | shorter h)) / (c(h) + s(h))     on an arc
     P(w | h) = s(h) / (c(h) + s(h)) * P(w | shorter h)                through the failure arc
 
-This is Witten-Bell interpolation in which the number of distinct successors s(h) is estimated
-from c(h) by Heaps' law. So every weight follows from n-gram counts alone, and the probabilities
-out of each state add up to 1. The root, the empty history, smooths by adding one and accepts any
-token.
+This is interpolation with a Dirichlet prior whose strength s(h) grows as a power of c(h), so a
+frequent history keeps room for new tokens. Every weight follows from n-gram counts alone, and the
+probabilities out of each state add up to 1. The root, the empty history, smooths by adding one and
+accepts any token.
 """
 
 from __future__ import annotations

@@ -70,7 +70,7 @@ def benchmark_overlap(
     A null or empty text has no words, as a document or as an item. Items that share an id count
     as one; an item without an id hits words but is not listed. Rows with null, reused or repeated
     document ids each get the result of their own text. With an empty benchmark nothing is hit,
-    and no documents give no rows.
+    and no documents give no rows. A very long text is searched whole.
     """
     overlap = _overlap(docs, benchmark, rule)
     return overlap.select("key.doc_id", "n_words", "n_hit", "item_ids", "spans", "contaminated")

@@ -44,7 +44,8 @@ def exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
 
     Of identical texts, the one with the largest id is kept. Different texts stay apart even if
     their digests are equal. Null and empty texts form one group. A null id loses to any other.
-    Repeated rows each count in `group_size` and get the same verdict. No rows give no rows.
+    Repeated rows each count in `group_size` and get the same verdict. Very long texts are compared
+    whole. No rows give no rows.
     """
     return _verdicts(docs, digest).select("key.doc_id", "keep_id", "group_size", "kept", "digest")
 

@@ -3,8 +3,8 @@
 The corpus is cut into blocks of a few megabytes. Each block sends its distinct n-grams, with its
 own training counts, to shards chosen by fingerprint. A shard adds the counts up and tells every
 block the totals that it asked for. The block then builds the part of the backoff automaton that
-it can reach and walks through it. A frequent n-gram is sent once per block, so it makes no shard
-hot, and no count is pruned.
+it can reach and walks through it. A frequent n-gram is sent once per block, so a shard gets at
+most one row from each block, and no count is pruned.
 
 N-grams are identified by 64-bit fingerprints, as is usual for large models. Among a million
 million distinct n-grams, one in twenty million shares its count with another.

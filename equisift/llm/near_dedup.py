@@ -83,7 +83,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A text with fewer words than a shingle has one shingle. A text without words, or null, has
     none and is linked with nothing. A row without an id is linked with nothing and kept. Rows
     that share an id each get the component of their own text, so repeated rows get the same
-    result. No rows give no rows.
+    result. A very long text is shingled whole. No rows give no rows.
     """
     return _verdicts(docs, similarity).select("key.doc_id", "n_shingles", "component_id", "kept")
 

@@ -59,7 +59,7 @@ def quality_scores(
 
     A text without words, or null, has quality 0 and says nothing about its site. A null host or
     path is the same as an empty one. Ids are only carried along, and repeated rows each count and
-    get the same result. No rows give no rows.
+    get the same result. A very long text is judged whole. No rows give no rows.
     """
     return _posteriors(docs, classifier, site).select(
         "key.doc_id",
