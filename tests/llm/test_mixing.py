@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from equisift.errors import SettingsError
+from equisift.llm import queries
 from equisift.llm.mixing import Mix, Recipe, prose_share
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, words_of
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample_rows, words_of
 from tests.support import as_if_large
 
 RANDOM = Random(3)
@@ -86,3 +87,10 @@ def test_no_rows_give_no_rows(spark):
 def test_senseless_weights_are_refused(weights):
     with pytest.raises(SettingsError):
         Recipe(weights)
+
+
+def test_the_query_meets_the_samples_targets(spark, sample_dir):
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text", "source")
+    weights = dict(zip(sorted({source for *_, source in rows}), cycle((5, 2, 1))))
+    ledger = queries.source_mix(spark, sample_dir).collect()
+    assert_meets_targets(ledger, rows, weights, Recipe((5, 2, 1), budget_share=1.0, max_epochs=3))

@@ -1,5 +1,6 @@
 """Token files against the tokenizer applied to whole texts, and the coding's round trip."""
 
+import zlib
 from collections import Counter
 from random import Random
 from unittest import mock
@@ -12,11 +13,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from equisift.errors import SettingsError
-from equisift.llm import tokenizing, vbyte
+from equisift.llm import queries, tokenizing, vbyte
 from equisift.llm.arrays import bounds_of, unpack
 from equisift.llm.token_files import decode_file, read_token_files, write_token_files
 from equisift.llm.tokenizing import TextEncoder, tokenizer_file
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 END = 2
@@ -120,3 +121,12 @@ def test_no_rows_read_back_as_no_rows(spark, tmp_path):
 def test_the_end_id_must_fit_the_vocabulary(spark, tmp_path):
     with pytest.raises(SettingsError):
         write_token_files(documents(spark, []), tokenizer_file(BYTE_LEVEL), f"{tmp_path}/no", -1)
+
+
+def test_the_query_describes_the_sample_as_the_tokenizer_encodes_it(spark, sample_dir):
+    doc_ids, texts = zip(*sorted(sample_rows(sample_dir, "documents", "doc_id", "text")))
+    encoded = plainly(BYTE_LEVEL, texts)
+    lengths = [len(ids) for ids in encoded]
+    checksums = [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in encoded]
+    expected = list(zip(doc_ids, bounds_of(lengths), lengths, checksums))
+    assert sorted(queries.token_file_round_trip(spark, sample_dir).collect()) == expected
