@@ -8,6 +8,7 @@ every text is a candidate. One is set aside only if the fitted weights prove tha
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -37,6 +38,12 @@ _SUSPECT_CONTEXT = re.compile(
 # The scores of so much text stay in the processor's cache.
 _SLICE_BYTES = 256 << 10
 
+# A longer text is tagged in overlapping stretches of so many characters.
+STRETCH_CHARS = 256 << 10
+
+# A run's features see four tokens before it and two after, and a stretch may end within a token.
+_TOKENS_BEFORE, _TOKENS_AHEAD = 4, MAX_ENTITY_TOKENS + 3
+
 # Far more than single precision can lose in a sum of weights.
 _ROUNDING = 1e-2
 
@@ -76,14 +83,10 @@ class PiiModel:
 
     def tag_all(self, texts: Sequence[str]) -> list[list[Span]]:
         """Like `tag` for each text, but much faster."""
-        tokens, found = Tokens(texts), [[] for _ in texts]
+        tokens = Tokens([text if len(text) <= STRETCH_CHARS else "" for text in texts])
+        found = [[] if len(text) <= STRETCH_CHARS else self._tag_long(text) for text in texts]
         for first, end, runs in _clusters(self._runs(tokens, prune=True), tokens):
-            text = tokens.text[first]
-            # The change of label to the next token, which is outside any entity, counts too.
-            end = min(end + 1, tokens.bounds[text + 1])
-            starts, ends = tokens.start[first:end].tolist(), tokens.end[first:end].tolist()
-            best = self._crf.best_entities(_lattice(runs, first, end), end - first)
-            found[text] += [Span(KINDS[kind - 1], starts[a], ends[b - 1]) for a, b, kind in best]
+            found[tokens.text[first]] += self._decode(tokens, first, end, runs)
         return found
 
     def spans(self, text: str) -> list[tuple[str, int, int, str]]:
@@ -94,6 +97,38 @@ class PiiModel:
         """The text with `[KIND]` for each span. Overlapping spans take the kind of the first."""
         return _redacted(text, self.tag(text))
 
+    def _tag_long(self, text: str) -> list[Span]:
+        """Decode the clusters that a stretch holds in full, and start the next before the others.
+
+        The result is that of the whole text. A stretch grows only if one token or cluster fills it.
+        """
+        found, offset, width, settled = [], 0, STRETCH_CHARS, 0
+        while True:
+            tokens, is_last = Tokens([text[offset : offset + width]]), offset + width >= len(text)
+            limit = resume = math.inf if is_last else len(tokens.text) - _TOKENS_AHEAD
+            sure = [run for run in self._runs(tokens, prune=True) if settled <= run[0] < limit]
+            for first, end, runs in _clusters(sure, tokens):
+                if end >= limit:
+                    resume = first
+                    break
+                found += self._decode(tokens, first, end, runs, offset)
+            if is_last:
+                return found
+            if resume > _TOKENS_BEFORE:
+                offset += int(tokens.start[resume - _TOKENS_BEFORE])
+                width, settled = STRETCH_CHARS, _TOKENS_BEFORE
+            else:
+                width, settled = 2 * width, max(settled, resume)
+
+    def _decode(
+        self, tokens: Tokens, first: int, end: int, runs: Sequence[_Run], offset: int = 0
+    ) -> list[Span]:
+        # The change of label to the next token, which is outside any entity, counts too.
+        end = min(end + 1, tokens.bounds[tokens.text[first] + 1])
+        starts, ends = ((edge[first:end] + offset).tolist() for edge in (tokens.start, tokens.end))
+        best = self._crf.best_entities(_lattice(runs, first, end), end - first)
+        return [Span(KINDS[kind - 1], starts[a], ends[b - 1]) for a, b, kind in best]
+
     def _runs(self, tokens: Tokens, prune: bool) -> Iterator[_Run]:
         """All candidates or, with `prune`, all that may be in a best segmentation."""
         opening, closing = tokens.edge_features(self._vocabulary)
@@ -156,8 +191,9 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """A row per document: doc_id, and `spans` with kind, start, end and `by` pattern or model.
 
     Spans are in code points with the end excluded, ordered by kind and then by start. Those of
-    different kinds may overlap. A null or empty text has none. Ids are only carried along, so
-    they may be null or repeated. Nothing is shuffled, and no rows give no rows.
+    different kinds may overlap. A null or empty text has none, and a very long one is tagged
+    whole, a stretch at a time. Ids are only carried along, so they may be null or repeated.
+    Nothing is shuffled, and no rows give no rows.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, by: string>>")

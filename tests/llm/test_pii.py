@@ -5,8 +5,10 @@ Every address, number, name and credential here is made up for the tests.
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -175,3 +177,23 @@ def test_the_query_reports_every_pattern_match_and_adds_no_look_alike(spark, sam
             passes_alone = kind in PATTERNS and is_valid(kind, text[int(start) : int(end)])
             added[kind] += not (widens_a_match or passes_alone)
     assert (+added).keys() == {"secret"}
+
+
+@pytest.mark.parametrize("stretch", [8, 300, 2_000])
+def test_a_text_in_stretches_is_tagged_like_the_whole(model, stretch):
+    sentences = [text for text, _ in labelled_sentences([prose(Random(6), 20)], 60)]
+    text = " ".join([*sentences[:30], "x" * 700, " " * 700, *sentences[30:]])
+    whole = model.tag(text)
+    with mock.patch.object(pii, "STRETCH_CHARS", stretch):
+        assert model.tag(text) == whole and len(whole) > 20
+
+
+def test_a_very_long_text_is_tagged_in_bounded_memory(model):
+    text = f"{prose(Random(7), 50_000)} My name is Jane Roe. " * 16
+    tracemalloc.start()
+    try:
+        names, (_, peak) = model.tag(text), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [text[start:end] for _, start, end in names] == ["Jane Roe"] * 16
+    assert len(text) > 3_000_000 and peak < 64 << 20
