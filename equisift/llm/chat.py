@@ -9,7 +9,7 @@ A turn has `conv_id`, `turn`, `role` and `text`, and may have two more columns:
 
 Messages come out in a topological order. Turns keep theirs. A turn's calls follow its text in
 layers, each layer followed by its results, so every call stands after the results that it needs
-and before its own, wherever the log had them.
+and before its own, wherever the log had them. A call that needs one of a later turn joins that turn.
 """
 
 from __future__ import annotations
@@ -24,48 +24,55 @@ from pyspark.sql.types import ArrayType, DataType
 
 from equisift.errors import SettingsError
 from equisift.llm.frames import materialize, whole_text
+from equisift.llm.prefix_sums import PrefixSums
 from equisift.llm.tool_calls import Schema, canonical_json, read_calls, read_schema
-from equisift.toolkit.ranking import number_rows_in_groups
 from equisift.toolkit.skew import look_up
 
 MESSAGES_PER_RECORD = 2_000
+BYTES_PER_RECORD = 8 << 20
 
 _CALLS = (
     "array<struct<call_id: string, name: string, level: int, index: int, needs: array<string>,"
     " message: string, problems: array<string>>>"
 )
 _LINK = ["conversation", "call_id"]
+_NODE = ["conversation", "node"]
 _MESSAGE = ["conversation", "order", "kind", "message", "problems"]
 _TEXT, _CALL, _RESULT = range(3)
 
 
 def format_conversations(
-    turns: DataFrame, tools: Mapping[str, Schema], messages_per_record: int = MESSAGES_PER_RECORD
+    turns: DataFrame,
+    tools: Mapping[str, Schema],
+    messages_per_record: int = MESSAGES_PER_RECORD,
+    bytes_per_record: int = BYTES_PER_RECORD,
 ) -> DataFrame:
     """A row per conversation: conv_id, part, n_messages, n_calls, n_results, problems and record.
 
     `tools` maps each tool's name to the JSON Schema of its arguments. `record` is the object
-    `{"messages": [...]}`. A conversation of more than `messages_per_record` messages goes on in
-    further rows, with `part` counting from 0, so that none is ever gathered whole.
+    `{"messages": [...]}`. A conversation with more messages or bytes than a record takes goes on in
+    further rows, with `part` counting from 0, so that none is ever gathered whole. Cuts fall between
+    exchanges, a turn with its calls and their results, so a record may reach twice the limits. Only
+    an exchange that alone exceeds them is cut, and its rows then report `split_exchange`.
 
     No message is dropped. `problems` lists, sorted, what is wrong in the row: malformed_call,
     unknown_tool, invalid_arguments (with the place), duplicate_id, missing_result, orphan_result,
-    duplicate_result, dependency_cycle and unmet_dependency (on no call, or on one of a later
-    turn). The results of a reused id follow its first call.
+    duplicate_result, dependency_cycle and unmet_dependency (on no call at all). The results of a
+    reused id follow its first call.
 
-    A null text is empty, a null role is `unknown`, and null is a `conv_id` like any other. Turns
-    without a number come last. Turns that share one are ordered by a hash of their content, and
-    repeated rows all appear. No rows give no rows.
+    A null text is empty and a very long one stays whole. A null role is `unknown`, and null is a
+    `conv_id` like any other. Turns without a number come last. Turns that share one are ordered by
+    a hash of their content, and repeated rows all appear. No rows give no rows.
     """
-    if messages_per_record < 1:
-        raise SettingsError("messages_per_record must be at least 1")
+    if min(messages_per_record, bytes_per_record) < 1:
+        raise SettingsError("a record must take at least one message and one byte")
     tools = {name: read_schema(schema) for name, schema in tools.items()}
     messages = materialize(_messages(_placed_turns(turns), tools), "messages")
 
     in_order = F.sort_array(F.collect_list(F.struct("order", "message")))["message"]
     problems = F.array_distinct(F.flatten(F.collect_set("problems")))
     return (
-        _with_parts(messages, messages_per_record)
+        _with_parts(messages, messages_per_record, bytes_per_record)
         .groupBy(F.col("conversation.conv_id").alias("conv_id"), "part")
         .agg(
             F.count("*").alias("n_messages"),
@@ -99,6 +106,11 @@ def _messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     calls = materialize(_calls(turns.where(has_calls), tools), "calls")
     results = turns.where(is_result)
     links = materialize(_links(calls, results), "call-links")
+    needs = materialize(_dependencies(calls, links), "call-needs")
+    ahead = needs.where(F.col("needed.place") > F.col("node.place")).select("conversation")
+    if not ahead.isEmpty():
+        calls = _behind_dependencies(calls, needs, materialize(ahead.distinct(), "reordered"))
+        links = materialize(_links(calls, results), "call-links")
     texts = turns.where(~is_result).withColumns(
         {
             "order": _order(F.col("place"), F.lit(-1), _TEXT, F.lit(0)),
@@ -106,7 +118,7 @@ def _messages(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
             "problems": F.array(),
         }
     )
-    calls, results = _linked_calls(calls, links), _linked_results(results, links)
+    calls, results = _linked_calls(calls, links, needs), _linked_results(results, links)
     kinds = {_TEXT: texts, _CALL: calls, _RESULT: results}
     texts, calls, results = (
         rows.withColumn("kind", F.lit(kind)).select(*_MESSAGE) for kind, rows in kinds.items()
@@ -121,7 +133,9 @@ def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     def read(listings: pa.Array) -> pa.Array:
         return pa.array([read_calls(listing, tools) for listing in listings.to_pylist()], layout)
 
-    return turns.select("conversation", "place", F.inline(read("tool_calls")))
+    # A call is known by its `node`, where the log had it, and is written at its `spot`.
+    listed = turns.select("conversation", "place", F.inline(read("tool_calls")))
+    return listed.withColumns({"node": F.struct("place", "index"), "spot": F.struct("place", "level")})
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -129,31 +143,62 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
 
     Each side is reduced to a row per identifier first, so the hash join meets no hot key.
     """
-    first_call = F.min(F.struct("place", "level", "index", "name")).alias("call")
+    first_call = F.min(F.struct("place", "level", "node", "name", "spot")).alias("call")
     made = calls.dropna(subset="call_id").groupBy(*_LINK)
     made = made.agg(first_call, F.count("*").alias("n_calls"))
     answered = results.groupBy(*_LINK).agg(F.count("*").alias("n_results"))
     return made.join(answered.hint("shuffle_hash"), _LINK, "left")
 
 
-def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
-    one_call = ["conversation", "place", "index"]
-    needs = calls.select(*one_call, F.explode("needs").alias("call_id"))
-    unmet = (
-        look_up(needs, links, _LINK, spread_by=one_call, how="left")
-        .where(F.col("call").isNull() | (F.col("call.place") > F.col("place")))
-        .select(*one_call, F.lit(True).alias("is_unmet"))
-        .distinct()
+def _dependencies(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """Each call's `node` with every node that it has `needed`; null for an id that no call has."""
+    needs = calls.select(*_NODE, F.explode("needs").alias("call_id"))
+    linked = look_up(needs, links, _LINK, spread_by=["node"], how="left")
+    return linked.select(*_NODE, F.col("call.node").alias("needed"))
+
+
+def _behind_dependencies(calls: DataFrame, needs: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Kahn's algorithm over whole conversations, a layer of all of them per round.
+
+    A call that waits for nothing pushes those that need it behind itself. Dependencies that are
+    left in the end lie on a cycle or behind one.
+    """
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return materialize(look_up(rows, conversations, ["conversation"], ["node"]), "call-graph")
+
+    waiting = chosen(needs.where(F.col("needed").isNotNull()))
+    spots, needed = chosen(calls.select(*_NODE, "spot").distinct()), ["conversation", "needed"]
+    behind = F.col("spot").withField("level", F.col("spot.level") + 1)
+    while True:
+        blocked = materialize(waiting.groupBy(*_NODE).agg(F.lit(True).alias("waits")), "blocked")
+        edges = look_up(waiting, blocked.toDF(*needed, "waits"), needed, ["node"], "left")
+        edges = materialize(edges, "call-graph")
+        if (ready := edges.where(F.isnull("waits"))).isEmpty():
+            break
+        pushed = look_up(ready, spots.toDF(*needed, "spot"), needed, ["node"]).select(*_NODE, behind)
+        latest = spots.union(pushed).groupBy(*_NODE).agg(F.max("spot").alias("spot"))
+        spots, waiting = materialize(latest, "spots"), edges.where("waits").drop("waits")
+
+    moves = materialize(spots.toDF(*_NODE, "moved").join(blocked, _NODE, "left"), "moves")
+    problems = F.concat("problems", _problems(dependency_cycle=F.col("waits")))
+    moved = look_up(calls, moves, _NODE, ["message"], "left").withColumns(
+        {"spot": F.coalesce("moved", "spot"), "problems": problems}
     )
+    return materialize(moved.select(*calls.columns), "calls")
+
+
+def _linked_calls(calls: DataFrame, links: DataFrame, needs: DataFrame) -> DataFrame:
+    unmet = needs.where(F.isnull("needed")).groupBy(*_NODE).agg(F.lit(True).alias("is_unmet"))
     problems = _problems(
         duplicate_id=F.col("n_calls") > 1,
         missing_result=F.col("n_results").isNull(),
         unmet_dependency=F.col("is_unmet"),
     )
-    linked = look_up(calls, links, _LINK, spread_by=one_call, how="left")
-    return linked.join(unmet, one_call, "left").withColumns(
+    linked = look_up(calls, links, _LINK, spread_by=["node"], how="left")
+    return linked.join(unmet, _NODE, "left").withColumns(
         {
-            "order": _order(F.col("place"), F.col("level"), _CALL, F.col("index")),
+            "order": _order(F.col("spot.place"), F.col("spot.level"), _CALL, F.col("index")),
             "problems": F.concat("problems", problems),
         }
     )
@@ -162,7 +207,8 @@ def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
 def _linked_results(results: DataFrame, links: DataFrame) -> DataFrame:
     """Results take their place behind their call. One without a call stays where it was."""
     is_orphan = F.col("call").isNull()
-    behind_call = _order(F.col("call.place"), F.col("call.level"), _RESULT, F.col("call.index"))
+    spot = F.col("call.spot")
+    behind_call = _order(spot["place"], spot["level"], _RESULT, F.col("call.node.index"))
     as_logged = _order(F.col("place"), F.lit(-1), _RESULT, F.lit(0))
     fields = {"role": "role", "content": "text", "id": "call_id", "name": "call.name"}
     return look_up(results, links, _LINK, spread_by=["place"], how="left").withColumns(
@@ -191,14 +237,40 @@ def _serialise(**fields: Column) -> Column:
     return as_json(F.struct(*[value.alias(key) for key, value in fields.items()]))
 
 
-def _with_parts(messages: DataFrame, messages_per_record: int) -> DataFrame:
-    """Number the messages of long conversations across tasks, and cut them into parts."""
-    long = messages.groupBy("conversation").count().where(F.col("count") > messages_per_record)
-    long = materialize(long.select("conversation"), "long-conversations")
+def _with_parts(messages: DataFrame, max_messages: int, max_bytes: int) -> DataFrame:
+    """Lay the messages of long conversations end to end, across tasks, and cut them into parts.
+
+    A message's `load` is its share of a record, by number or by bytes, out of `capacity`.
+    """
+    capacity, n_bytes = max_messages * max_bytes, F.octet_length("message").cast("long")
+    load = F.least(F.greatest(n_bytes * max_messages, F.lit(max_bytes)), F.lit(capacity))
+    long = messages.groupBy("conversation").agg(F.sum(load).alias("load"))
+    long = materialize(long.where(F.col("load") > capacity).drop("load"), "long-conversations")
+    first_parts = messages.withColumn("part", F.lit(0).cast("long"))
+    if long.isEmpty():
+        return first_parts
     whole, cut = (
-        look_up(messages, long, ["conversation"], spread_by=["order"], how=how)
+        look_up(first_parts, long, ["conversation"], spread_by=["order"], how=how)
         for how in ("left_anti", "left_semi")
     )
-    cut = number_rows_in_groups(cut, ["conversation"], ["order", "message"], "part")
-    cut = cut.withColumn("part", F.expr(f"(part - 1) div {messages_per_record}"))
-    return whole.withColumn("part", F.lit(0).cast("long")).unionByName(cut)
+    key = F.struct("conversation", "order", F.xxhash64("message").alias("tie"))
+    cut = cut.withColumns({"key": key, "load": load, "exchange": F.col("order.place")})
+    return whole.unionByName(_cut(materialize(cut, "long-messages"), capacity).select(whole.columns))
+
+
+def _cut(messages: DataFrame, capacity: int) -> DataFrame:
+    """An exchange joins the part in which it starts. The messages of too large a one go singly."""
+    placed = materialize(PrefixSums(messages, "key", {"before": "load"}).apply(messages), "placed")
+    exchanges = placed.groupBy("conversation", "exchange").agg(F.min("before"), F.sum("load"))
+    exchanges = materialize(exchanges.toDF("conversation", "exchange", "start", "size"), "exchanges")
+    origins = exchanges.groupBy("conversation").agg(F.min("start").alias("origin"))
+    placed = look_up(placed, exchanges, ["conversation", "exchange"], spread_by=["before"])
+    placed = look_up(placed, materialize(origins, "origins"), ["conversation"], spread_by=["before"])
+    is_split = F.col("size") > capacity
+    start = F.when(is_split, F.col("before")).otherwise(F.col("start")) - F.col("origin")
+    return placed.withColumns(
+        {
+            "part": F.call_function("div", start, F.lit(capacity)),
+            "problems": F.concat("problems", _problems(split_exchange=is_split)),
+        }
+    )

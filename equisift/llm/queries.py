@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equisift.llm.chat import format_conversations
 from equisift.llm.classifier import DocumentClassifier, train_classifier
 from equisift.llm.columns import word_array
 from equisift.llm.decontamination import benchmark_overlap
@@ -65,6 +66,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_documents(table(spark, sf_dir, "documents"), held_out)
 
 
+def conversation_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation, as it was logged, as canonical JSON."""
+    return format_conversations(table(spark, sf_dir, "conversations"), tools={})
+
+
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and describe each document as the files hold it."""
     location = scratch_folder(spark, "tokens")

@@ -102,8 +102,8 @@ def violations(value: Any, schema: Schema | bool, path: str = "$") -> Iterator[s
 def read_calls(listing: str, tools: Mapping[str, Schema]) -> list[dict]:
     """The calls in a JSON array, each with its level, its message and its problems.
 
-    A call's level is above that of every call of the array that it depends on. Dependencies that
-    the array does not hold are returned as `needs`.
+    A call's level is above that of every call of the array that it depends on. `needs` lists all
+    its dependencies, whether the array holds them or not.
     """
     try:
         listed = _parse(listing.strip() or "[]")
@@ -120,7 +120,7 @@ def read_calls(listing: str, tools: Mapping[str, Schema]) -> list[dict]:
             "name": call["name"],
             "level": levels.get(index, len(calls)),
             "index": index,
-            "needs": [name for name in call["depends_on"] if name not in index_of],
+            "needs": call["depends_on"],
             "message": canonical_json({**call, "role": "tool_call"}),
             "problems": problems + ["dependency_cycle"] * (index not in levels),
         }

@@ -1,14 +1,17 @@
 """Chat records worked out by hand. All turns and calls are made up for the tests."""
 
 import json
+from graphlib import TopologicalSorter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from equisift.errors import SettingsError
+from equisift.llm import queries
 from equisift.llm.chat import format_conversations
 from equisift.llm.tool_calls import read_calls, read_schema, violations
-from tests.llm.corpora import LONG_TEXT
+from tests.llm.corpora import LONG_TEXT, sample_rows
 from tests.support import as_if_large, by_key, frame
 
 PLAIN = "conv_id long, turn long, role string, text string"
@@ -114,6 +117,55 @@ def test_a_long_conversation_without_tool_columns_goes_on_in_parts(spark):
     assert contents == [str(n) for n in range(35)]
 
 
+def test_parts_are_cut_between_exchanges_and_by_bytes(spark):
+    rows = [(1, n, "user", "hello") for n in range(3)] + [(1, 9, "user", "thanks")]
+    rows += [(1, 3, "assistant", "", calls("a")), (1, 4, "tool", "A", None, "a")]
+    rows += [(2, n, "user", "x" * 990) for n in range(3)]
+    rows += [(3, 0, "assistant", "", calls("a")), *((3, n, "tool", "A", None, "a") for n in range(6))]
+    parts = sorted(format_conversations(frame(spark, TURNS, rows), TOOLS, 5, 1000).collect())
+    assert [(*row[:5], "split_exchange" in row.problems) for row in parts] == [
+        (1, 0, 6, 1, 1, False),
+        (1, 1, 1, 0, 0, False),
+        *((2, part, 1, 0, 0, False) for part in range(3)),
+        (3, 0, 5, 1, 3, True),
+        (3, 1, 3, 0, 3, True),
+    ]
+
+
+def test_random_call_graphs_are_ordered_across_turns(spark):
+    rows, expected = [], {}
+    for conv_id, random in enumerate(map(Random, range(40))):
+        names = random.sample("abcdef", 6)
+        needs = {own: random.sample(names[: n // 2 * 2], min(n // 2, 2)) for n, own in enumerate(names)}
+        turn_of, spots = {name: random.randrange(3) for name in names}, {}
+        for turn in range(3):
+            listed = calls(*([own, *needs[own]] for own in sorted(names) if turn_of[own] == turn))
+            rows.append((conv_id, turn, "assistant", str(turn), listed))
+        rows += [(conv_id, random.randrange(5), "tool", own.upper(), None, own) for own in names]
+        for own in TopologicalSorter(needs).static_order():
+            behind = [(spots[other][0], spots[other][1] + 1) for other in needs[own]]
+            spots[own] = max([(turn_of[own], 0), *behind])
+        results = {own.upper(): (*spot, "result") for own, spot in spots.items()}
+        expected[conv_id] = {str(turn): (turn, -1) for turn in range(3)} | spots | results
+    rows += [(99, 0, "assistant", "", calls("ab")), (99, 1, "assistant", "", calls("ba"))]
+
+    found = by_key(format_conversations(frame(spark, TURNS, rows), TOOLS), "conv_id")
+    assert found.pop(99).problems == ["dependency_cycle", "missing_result"]
+    for conv_id, steps in expected.items():
+        order = [message.get("content", message.get("id")) for message in messages_of(found[conv_id])]
+        assert [steps[name] for name in order] == sorted(steps.values())
+        assert found[conv_id].problems == []
+
+
+def test_the_query_keeps_every_logged_turn_in_order(spark, sample_dir):
+    expected = {}
+    turns = sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, _, role, text in sorted(turns):
+        expected.setdefault(conv_id, []).append({"content": text or "", "role": role})
+    records = by_key(queries.conversation_records(spark, sample_dir), "conv_id")
+    assert {conv_id: messages_of(row) for conv_id, row in records.items()} == expected
+
+
 def test_calls_may_be_nested_values_instead_of_json(spark):
     nested = F.expr("array(struct('c' AS id, 'add' AS name, struct(1 AS a) AS arguments))")
     turns = frame(spark, PLAIN, [(1, 0, "assistant", "")]).withColumn("tool_calls", nested)
