@@ -42,7 +42,6 @@ _DWELLING_RATE = 0.005
 _STEM_COUNTS = "word binary, dwells boolean, n_docs long, n_bad long"
 
 _RIDGE = 0.1
-_NEWTON_STEPS = 25
 
 # Capitals, digits, sentence punctuation, other symbols and line breaks.
 _CHARACTERS = tuple(
@@ -258,21 +257,23 @@ def _repeated_triples(words: Words) -> np.ndarray:
 
 
 def _fit_logistic(features: np.ndarray, is_good: np.ndarray) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by Newton's method, halving any step that does not help."""
+    """Ridge logistic regression by Newton's method, with halved steps, until it converges."""
     design = np.column_stack([features, np.ones(len(features))])
     signs, weights = np.where(is_good, 1.0, -1.0), np.zeros(design.shape[1])
 
     def loss(at: np.ndarray) -> float:
         return np.logaddexp(0, -signs * (design @ at)).sum() + _RIDGE * at @ at / 2
 
-    for _ in range(_NEWTON_STEPS):
+    before = np.inf
+    while loss(weights) < before:
+        before = loss(weights)
         wrong = np.exp(-np.logaddexp(0, signs * (design @ weights)))
         gradient = _RIDGE * weights - design.T @ (signs * wrong)
         curvature = (design.T * (wrong * (1 - wrong))) @ design + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         if gradient @ step < 1e-8:
             break
-        while loss(weights - step) > loss(weights):
+        while loss(weights - step) > before:
             step /= 2
         weights -= step
     return weights[:-1], float(weights[-1])
