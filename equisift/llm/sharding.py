@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.errors import SettingsError
@@ -10,7 +10,7 @@ from equisift.llm.frames import materialize, row_key, spare_name, whole_text
 from equisift.llm.prefix_sums import PrefixSums
 
 
-def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, seed: int | None = None) -> DataFrame:
     """Add `size`, `shard` and `slot` to the documents.
 
     A document's size is its UTF-8 bytes plus one for a separator. The documents are laid end to
@@ -19,17 +19,26 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
     the mean. Slots count a shard's documents from 0. The texts are shuffled once, and come out in
     the order of shard and slot.
 
+    With a `seed` the order is a repeatable random one, as training wants it, in which the repeats
+    of a row fall independently. Numbering those shuffles the texts once more.
+
     A null text has size 1, and null ids come first. Rows that share an id are ordered by a hash
     of their text, and repeated rows get a slot each. A very long document can leave shards
-    empty, as can a short table. Columns named like the three new ones are replaced.
+    empty, as can a short table. A column named like a new one stays, with a leading underscore.
     """
     if n_shards < 1:
         raise SettingsError("n_shards must be at least 1")
+    for name in docs.columns:
+        if name.lower() in ("size", "shard", "slot"):
+            docs = docs.withColumnRenamed(name, spare_name(docs, name.lower()))
     key, one, bytes_before, rows_before = (
         spare_name(docs, name) for name in ("key", "one", "bytes_before", "rows_before")
     )
     size = F.octet_length(whole_text()).cast("long") + 1
     sized = docs.withColumns({key: row_key(), "size": size, one: F.lit(1).cast("long")})
+    if seed is not None:
+        repeat = F.row_number().over(Window.partitionBy(key).orderBy(one))
+        sized = sized.withColumn(key, F.struct(F.xxhash64(F.lit(seed), key, repeat).alias("draw"), key))
     narrow = materialize(sized.select(key, "size", one), "sizes")
     sums = PrefixSums(narrow, key, {bytes_before: "size", rows_before: one})
 

@@ -1,13 +1,15 @@
 """Shards against a running total kept by hand."""
 
+import zlib
 from collections import Counter
 from random import Random
 
 import pytest
 
 from equisift.errors import SettingsError
+from equisift.llm import queries
 from equisift.llm.sharding import assign_shards, write_shards
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample_rows
 from tests.support import as_if_large, final_plan
 
 RANDOM = Random(2)
@@ -30,7 +32,7 @@ def test_each_document_joins_the_stretch_that_holds_its_middle(spark, rows):
     for row in placed:
         shard = (2 * before + size_of(row.text)) * 16 // (2 * total)
         assert (row.size, row.shard, row.slot) == (size_of(row.text), shard, filled[shard])
-        assert row.key == row["a.b"] == "mine"
+        assert row.key == row["a.b"] == row["_size"] == row["_shard"] == "mine"
         before += row.size
         filled[shard] += 1
 
@@ -54,3 +56,23 @@ def test_texts_are_shuffled_once_and_never_into_one_task(spark, sample_dir):
 def test_there_must_be_a_shard(spark):
     with pytest.raises(SettingsError):
         assign_shards(documents(spark, ROWS), 0)
+
+
+def test_a_seeded_order_parts_repeats_and_ignores_the_partitioning(spark):
+    docs = documents(spark, ROWS * 2)
+    placed = assign_shards(docs, 16, seed=1)
+    assert placed.groupBy("doc_id", "shard").count().where("count > 1").count() < 0.15 * len(ROWS)
+    assert bag(placed) == bag(assign_shards(docs.repartition(5), 16, seed=1))
+    assert bag(placed, "doc_id", "text") == Counter(ROWS * 2)
+
+
+def test_the_query_places_the_sample_by_its_bytes(spark, sample_dir):
+    rows = sorted(sample_rows(sample_dir, "documents", "doc_id", "text"))
+    total, before, filled, expected = sum(size_of(text) for _, text in rows), 0, Counter(), []
+    for doc_id, text in rows:
+        size, checksum = size_of(text), zlib.crc32((text or "").encode())
+        shard = (2 * before + size) * 16 // (2 * total)
+        expected.append((doc_id, size, checksum, "bytes", shard, filled[shard], None))
+        before += size
+        filled[shard] += 1
+    assert bag(queries.balanced_shards(spark, sample_dir)) == Counter(expected)
