@@ -1,6 +1,8 @@
 """From raw documents to balanced shards of training text.
 
 Each stage takes what the one before it kept. All but the last return the columns of `documents`.
+Every stage reads very long texts whole, carries further columns along whatever they are called, and
+gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -17,32 +19,50 @@ from equisift.llm.quality import drop_low_quality
 from equisift.llm.queries import N_SHARDS, RECIPE, document_site, standard_classifier, table
 from equisift.llm.sharding import assign_shards
 from equisift.session import create_session
+from equisift.toolkit.scratch import ScratchFolders
+
+SHUFFLE_SEED = 0
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects."""
+    """Drop what the quality classifier rejects, which includes null and wordless texts.
+
+    A null source or language is a site like any other, and repeated rows share their verdict.
+    """
     classifier = standard_classifier(docs, table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, classifier, document_site())
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of its five-word runs."""
+    """Keep the smallest id of each group that is linked by sharing 80% of its five-word runs.
+
+    Of repeated rows one stays. Rows without an id or without a word are linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Null and wordless texts stay, and repeated rows share their verdict.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until each source has its share of the words."""
+    """Repeat and sample documents until each source has its share of the words.
+
+    Null is a source like any other, a null text has no words, and repeated rows share their fate.
+    """
     return Mix(docs, RECIPE, prose_share()).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard and slot."""
-    return assign_shards(docs, N_SHARDS)
+    """Give every row a shard and a slot of its own, in a random order that parts the repeats.
+
+    A null text has size 1. An input column `size`, `shard` or `slot` gets a leading underscore.
+    """
+    return assign_shards(docs, N_SHARDS, SHUFFLE_SEED)
 
 
 STAGES = [
@@ -55,10 +75,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result for the next to read."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, storing each result for the next to read.
+
+    Once a result is stored, the stage's working tables and the result before it are released.
+    """
+    docs, earlier = table(spark, sf_dir, "documents"), ScratchFolders(spark)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with ScratchFolders(spark) as working:
+            result = stage(spark, docs, sf_dir)
+        with ScratchFolders(spark) as stored:
+            docs = materialize(result, name)
+        working.release()
+        earlier.release()
+        earlier = stored
     return docs
 
 
