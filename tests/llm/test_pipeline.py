@@ -1,14 +1,16 @@
 """The pipeline, stage by stage, on the sample with cases planted in it."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from equisift.llm.frames import materialize
 from equisift.llm.queries import table
-from tests.llm.corpora import bag, sample_rows, words_of
+from tests.llm.corpora import ODD_ROWS, bag, documents, sample_rows, words_of
 from tests.support import frame
 
 CLEAN, COPY, NEAR_COPY, LEAK, JUNK, NULLS = range(10**6, 10**6 + 6)
@@ -64,7 +66,35 @@ def test_repeated_documents_get_slots_of_their_own(stages):
     assert places == Counter((shard, slot) for shard in range(16) for slot in range(sizes[shard]))
 
 
-def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
+def test_the_repeats_of_a_document_are_spread_over_the_shards(stages):
+    spread = stages["sharding"].groupBy("doc_id").agg(F.count("*"), F.count_distinct("shard"))
+    n_shards = Counter(n_shards for _, n_rows, n_shards in spread.collect() if n_rows == 2)
+    assert n_shards[2] > 5 * n_shards[1]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality", ODD_ROWS[3:]),
+        ("near_dedup", set(ODD_ROWS)),
+        ("decontamination", ODD_ROWS),
+        ("mixing", ODD_ROWS),
+        ("sharding", ODD_ROWS),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_and_clashing_columns(spark, sample_dir, name, kept):
+    docs = documents(spark, ODD_ROWS, ", lang string, source string")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
+    own_values = (None, None, *["mine"] * (len(docs.columns) - 4))
+    rows = Counter(tuple(row)[: len(docs.columns)] for row in result.collect())
+    assert rows == Counter((*row, *own_values) for row in kept)
+
+
+def test_empty_tables_give_no_rows_and_a_run_leaves_only_its_result(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    left = [path.name.partition("-")[0] for path in set(shared.glob("*/*")) - before]
+    assert [name for name in left if name != "rdd"] == ["sharding"]
