@@ -21,8 +21,8 @@ from equisift.llm.words import ALPHANUMERIC, Words, byte_class, extend_fingerpri
 
 MAX_EXAMPLES = 20_000
 
-# So many markers of each search get weights of their own. All markers count together.
-MAX_MARKERS = 128
+# Every marker is hashed to one of so many weights. All markers also count together.
+MARKER_SLOTS = 128
 
 # The Bloom filter of all markers. With 100,000 in it, 3 in 10 million other stems pass as well.
 _POOL_BITS = 1 << 24
@@ -51,22 +51,22 @@ _CHARACTERS = tuple(
 
 @dataclass(frozen=True)
 class Markers:
-    """The stems with weights of their own, and the bits of a Bloom filter that holds all stems."""
+    """The bits of a Bloom filter that holds all marker stems."""
 
-    weighted: tuple[bytes, ...] = ()
     pool: np.ndarray = field(default_factory=lambda: np.zeros(_POOL_BITS // 64, np.int64))
 
-    def hold(self, stems: pa.Array) -> np.ndarray:
-        """Whether each stem is in the pool."""
+    def slots(self, stems: pa.Array) -> np.ndarray:
+        """The number of each stem's weight, or -1 if it is not in the pool."""
         stems = pc.dictionary_encode(stems)
         cells, bits = _pool_places(stems.dictionary)
         is_stem = pc.binary_length(stems.dictionary).to_numpy() > 0
-        return (is_stem & (self.pool[cells] & bits).all(axis=0))[stems.indices.to_numpy()]
+        is_held = is_stem & (self.pool[cells] & bits).all(axis=0)
+        return np.where(is_held, cells[0] % MARKER_SLOTS, -1)[stems.indices.to_numpy()]
 
 
 @dataclass(frozen=True)
 class DocumentClassifier:
-    """Weights for style, for all markers together, and for using and dwelling on the surest."""
+    """Weights for style, for all markers together, and for using and dwelling on each slot's."""
 
     markers: Markers
     weights: np.ndarray
@@ -111,9 +111,8 @@ def train_classifier(
     missed_share = _bad_share(passed)
     if not 0 < missed_share < 1:
         return model
-    known, markers = model.markers, _marker_words(passed, missed_share, model.markers)
-    is_same = markers.weighted == known.weighted and np.array_equal(markers.pool, known.pool)
-    return model if is_same else _fit(examples, markers)
+    markers = _marker_words(passed, missed_share, model.markers)
+    return model if np.array_equal(markers.pool, model.markers.pool) else _fit(examples, markers)
 
 
 def _bad_share(examples: DataFrame) -> float:
@@ -145,15 +144,11 @@ def _marker_words(examples: DataFrame, bad_share: float, known: Markers) -> Mark
     )
     beyond_chance = surprise > log(counts.count() / _CHANCE_MARKERS)
     markers = counts.where((n_bad >= max(_MARKER_PURITY, bad_share) * n_docs) & beyond_chance)
-    chosen = list(known.weighted)
-    for row in markers.orderBy(-surprise, "word").take(16 * MAX_MARKERS):
-        if not any(row.word.startswith(stem) or stem.startswith(row.word) for stem in chosen):
-            chosen.append(bytes(row.word))
     cells = markers.select("word").mapInArrow(_pool_cells, "cell long, bits long")
     cells = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     pool = known.pool.copy()
     pool[cells["cell"].to_numpy()] |= cells["bits"].to_numpy()
-    return Markers(tuple(chosen[: len(known.weighted) + MAX_MARKERS]), pool)
+    return Markers(pool)
 
 
 def _pool_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,13 +228,12 @@ def _features(texts: pa.Array, words: Words, markers: Markers) -> np.ndarray:
         np.log1p(row_sums(lengths, words.bounds) / n_words) / 3,
         n_words**-0.5,
     ]
-    weighted = pa.array(markers.weighted, pa.binary())
-    marked = np.zeros((len(texts), len(weighted)), np.float32)
+    marked = np.zeros((len(texts), MARKER_SLOTS), np.float32)
     is_marker = np.zeros(len(words.vocabulary), bool)
-    for stems in _stems(words.vocabulary):
-        marker = pc.index_in(stems, weighted).fill_null(-1).to_numpy()[word]
-        np.add.at(marked, (doc[marker >= 0], marker[marker >= 0]), uses[marker >= 0])
-        is_marker |= markers.hold(stems)
+    for slots in map(markers.slots, _stems(words.vocabulary)):
+        slot = slots[word]
+        np.add.at(marked, (doc[slot >= 0], slot[slot >= 0]), uses[slot >= 0])
+        is_marker |= slots >= 0
     # Markers also count together, so that each profits from the examples of the others.
     together = row_sums(is_marker[words.ids], words.bounds)
     pooled = [_dwells(together, n_words), np.sqrt(together / n_words)]
