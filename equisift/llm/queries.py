@@ -32,6 +32,9 @@ N_SHARDS = 16
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
+# What a browser does not show: scripts, styles, comments, tags and, for simplicity, entities.
+_MARKUP = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^<>]*+>|&#?\w++;"
+
 # The same results in DuckDB's SQL, which the tests compare with the queries.
 EXACT_COPIES_SQL = Path(__file__).with_name("exact_copies.sql").read_text()
 BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql").read_text()
@@ -87,6 +90,15 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_scores(docs, classifier, document_site())
 
 
+def page_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each web page's probability of being fit to train on, given its text, host and path."""
+    classifier = standard_classifier(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    text = F.trim(F.regexp_replace(F.regexp_replace("html", _MARKUP, " "), " {2,}", " "))
+    pages = table(spark, sf_dir, "pages").withColumns({"doc_id": F.col("page_id"), "text": text})
+    scores = quality_scores(pages, classifier, Site.of_url(F.col("url")))
+    return scores.withColumnRenamed("doc_id", "page_id")
+
+
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that are linked by sharing 80% of their word pairs."""
     return near_duplicates(table(spark, sf_dir, "documents"), Similarity(shingle_words=2))

@@ -3,12 +3,13 @@
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from equisift.llm import queries
-from equisift.llm.classifier import MAX_MARKERS, train_classifier
+from equisift.llm.classifier import MARKER_SLOTS, train_classifier
 from equisift.llm.quality import Site, drop_low_quality, quality_scores
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tests.support import as_if_large, by_key, data_folder, frame
@@ -58,7 +59,7 @@ def test_a_rare_kind_of_bad_text_is_learnt_beside_a_common_one(spark):
     assert list(log_odds > 0) == [not word for word in unseen]
 
 
-def test_markers_beyond_those_with_their_own_weight_still_count(spark):
+def test_more_markers_than_weights_all_count(spark):
     random = Random(5)
 
     def text(insult):
@@ -66,7 +67,7 @@ def test_markers_beyond_those_with_their_own_weight_still_count(spark):
         return f"{prose(random, 20)} {word} {prose(random, 20)} {word}"
 
     # The insults are made up for this test, and good texts repeat a harmless word of the same look.
-    insults = ["".join(random.choices("cfghjpqwxz", k=8)) for _ in range(3 * MAX_MARKERS)]
+    insults = ["".join(random.choices("cfghjpqwxz", k=8)) for _ in range(3 * MARKER_SLOTS)]
     seen = insults * 8 + [""] * 12_000
     docs = documents(spark, enumerate(map(text, seen)))
     labels = frame(spark, "doc_id long, is_good boolean", enumerate(not word for word in seen))
@@ -89,6 +90,46 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(spark):
     assert all(row.kept == (row.text_quality > 0.5) for n, row in scores.items() if n >= 6)
 
 
+def test_priors_and_posteriors_equal_a_plain_nested_analysis_of_variance(spark):
+    random, rows = Random(11), []
+    for host in range(12):
+        host_level = random.gauss(0.5, 1.5)
+        for path in range(random.randint(1, 4)):
+            level = random.gauss(host_level, 1)
+            rows += [(host, path, random.gauss(level, 1)) for _ in range(random.randint(1, 15))]
+    docs = pd.DataFrame(rows, columns=["host", "path", "evidence"])
+    own, n = 1 / (1 + np.exp(-docs.evidence)), len(docs)
+    hosts, paths = own.groupby(docs.host), own.groupby([docs.host, docs.path])
+    host_mean, path_mean, mean = hosts.transform("mean"), paths.transform("mean"), own.mean()
+    nesting = (paths.transform("size") / hosts.transform("size")).sum()
+    within = ((own - path_mean) ** 2).sum() / (n - len(paths))
+    of_paths = (((path_mean - host_mean) ** 2).sum() - (len(paths) - 12) * within) / (n - nesting)
+    of_hosts = ((host_mean - mean) ** 2).sum() - 11 * within
+    of_hosts -= (nesting - paths.transform("size").mean()) * of_paths
+    of_hosts /= n - hosts.transform("size").mean()
+    host_strength, path_strength = max(within / of_hosts, 1), max(within / of_paths, 1)
+
+    stated = [(doc_id, repr(row[2]), *row[:2]) for doc_id, row in enumerate(rows)]
+    stated = documents(spark, stated, ", h long, p long")
+    scores = by_key(quality_scores(stated, stated_evidence(), Site(F.col("h"), F.col("p"))), "doc_id")
+    for doc_id, (host, path, evidence) in enumerate(rows):
+        siblings = [values for (h, p), values in paths if h == host and p != path]
+        weights = [host_strength, *(1 / (1 / len(each) + 1 / path_strength) for each in siblings)]
+        host_prior = np.average([mean, *(each.mean() for each in siblings)], weights=weights)
+        others = paths.get_group((host, path)).drop(doc_id)
+        prior = (others.sum() + path_strength * host_prior) / (len(others) + path_strength)
+        odds = np.exp(evidence) * prior / (1 - prior) * (1 - mean) / mean
+        found = scores[doc_id].host_prior, scores[doc_id].path_prior, scores[doc_id].quality
+        assert found == pytest.approx((host_prior, prior, odds / (1 + odds)), abs=1e-9)
+
+
+def test_pages_are_scored_by_their_own_hosts(spark, sample_dir):
+    scores = by_key(queries.page_quality(spark, sample_dir), "page_id")
+    assert len(scores) == queries.table(spark, sample_dir, "pages").count()
+    assert all(0 <= row.quality <= 1 for row in scores.values())
+    assert {row.kept for row in scores.values()} == {True, False}
+
+
 def test_sites_that_differ_only_by_chance_hardly_matter(spark):
     sites = [(f"http://h{host}.test/{path}/", 8, 0.5) for host in range(100) for path in "ab"]
     scores = site_scores(spark, sites, [url for url, *_ in sites[:20]])
