@@ -3,8 +3,10 @@
 The corpus is cut into blocks of a few megabytes. Each block sends its distinct n-grams, with its
 own training counts, to shards chosen by fingerprint. A shard adds the counts up and tells every
 block the totals that it asked for. The block then builds the part of the backoff automaton that
-it can reach and walks through it. A frequent n-gram is sent once per block, so a shard gets at
-most one row from each block, and no count is pruned.
+it can reach and walks through it. No count is pruned.
+
+A frequent n-gram is sent once per block. So that no shard has to hear from all blocks, those of a
+large corpus are dealt into regions, which sum their requests and ask on their behalf, level by level.
 
 N-grams are identified by 64-bit fingerprints, as is usual for large models. Among a million
 million distinct n-grams, one in twenty million shares its count with another.
@@ -12,8 +14,10 @@ million distinct n-grams, one in twenty million shares its count with another.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,6 +33,9 @@ from equisift.llm.words import split_words
 BLOCK_BYTES = 4 << 20
 TOKENS_PER_SHARD = 1_000_000
 
+# A shard answers about so many blocks, or regions of them, at most.
+ASKERS_PER_SHARD = 4_096
+
 _END_FINGERPRINT = np.uint64(0x9E3779B97F4A7C15)
 
 # Nearly all counts are small, so they travel as one byte. This one says that eight more follow.
@@ -69,10 +76,11 @@ def score_documents(
     )
     blocks = texts.mapInArrow(partial(_cut_blocks, BLOCK_BYTES), _BLOCKS)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    n_tokens, train_tokens = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).fillna(0).first()
+    sizes = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("train_tokens"))
+    n_blocks, n_tokens, train_tokens = sizes.fillna(0).first()
 
-    n_shards = n_tokens // TOKENS_PER_SHARD + 1
-    totals = [_corpus_counts(blocks, n, n_shards) for n in range(1, smoothing.order + 1)]
+    levels = _levels(n_blocks, n_tokens)
+    totals = [_corpus_counts(blocks, n, levels) for n in range(1, smoothing.order + 1)]
     (n_words,) = totals[0].agg(F.sum("n_seen")).fillna(0).first()
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -82,12 +90,49 @@ def score_documents(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 
-def _corpus_counts(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
+class _Level(NamedTuple):
+    """Each of so many regions has so many shards. The last level has one region: the corpus."""
+
+    n_regions: int
+    n_shards: int
+
+
+def _levels(n_blocks: int, n_tokens: int) -> list[_Level]:
+    """Regions grow from level to level, and their shards are subdivided to keep their size."""
+    levels, n_regions, n_shards = [], max(n_blocks, 1), 1
+    while not levels or n_regions > 1:
+        n_regions = math.ceil(n_regions / ASKERS_PER_SHARD)
+        n_shards *= n_tokens // (n_regions * n_shards * TOKENS_PER_SHARD) + 1
+        levels.append(_Level(n_regions, n_shards))
+    return levels
+
+
+def _corpus_counts(blocks: DataFrame, n: int, levels: Sequence[_Level]) -> DataFrame:
     """For every block, the training counts of its n-grams in the whole corpus, shard by shard."""
     streams = blocks.select("block", "held_out", "tokens", "fingerprints")
-    requests = streams.mapInArrow(partial(_request_counts, n, n_shards), _REQUESTS)
-    totals = requests.groupBy("shard").applyInArrow(_add_counts, _TOTALS)
-    return materialize(totals, "ngram-counts").withColumn("n", F.lit(n))
+    requests = streams.mapInArrow(partial(_request_counts, n, levels[0].n_shards), _REQUESTS)
+    return materialize(_answer(requests, *levels), "ngram-counts").withColumn("n", F.lit(n))
+
+
+def _answer(requests: DataFrame, level: _Level, *higher: _Level) -> DataFrame:
+    """A row of totals for each request. At the next level, a region asks like one large block."""
+    if not higher:
+        return requests.groupBy("shard").applyInArrow(_add_counts, _TOTALS)
+    n_finer = higher[0].n_shards
+
+    def ask_together(asked: pa.Table) -> pa.Table:
+        grams, gram_of = np.unique(unpack(asked["fingerprints"], np.uint64)[0], return_inverse=True)
+        counts = np.zeros(len(grams), np.int64)
+        np.add.at(counts, gram_of, _unpack_counts(asked))
+        return pa.table(_requests(asked["region"][0], grams, counts, n_finer))
+
+    region = F.pmod(F.xxhash64("block"), F.lit(level.n_regions))
+    requests = materialize(requests.withColumn("region", region), "ngram-requests")
+    regional = requests.groupBy("region", "shard")
+    answers = _answer(regional.applyInArrow(ask_together, _REQUESTS), *higher)
+    answers = answers.withColumn("coarse", F.expr(f"shard div {n_finer // level.n_shards}"))
+    answers = materialize(answers, "ngram-counts").groupBy("block", "coarse")
+    return regional.cogroup(answers).applyInArrow(_hand_down, _TOTALS)
 
 
 def _cut_blocks(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,19 +169,18 @@ def _request_counts(
         unlearnt = np.sort(fingerprints[np.repeat(held_out, np.diff(bounds))[ends]])
         grams, counts = np.unique(fingerprints, return_counts=True)
         np.subtract.at(counts, np.searchsorted(grams, unlearnt), 1)
+        yield _requests(block["block"][0], grams, counts, n_shards)
 
-        # Shards are ranges of fingerprints, so their answers, in order, line up with `grams`.
-        shards = ((grams >> np.uint64(33)).astype(np.int64) * n_shards) >> 31
-        starts = run_starts(shards)
-        pieces = np.append(starts, len(grams))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "shard": shards[starts],
-                "fingerprints": pack(grams, pieces),
-                **_pack_counts(counts, pieces),
-            }
-        )
+
+def _requests(asker: pa.Scalar, grams: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Shards are ranges of fingerprints, so their answers, in order, line up with sorted `grams`."""
+    shards = ((grams >> np.uint64(33)).astype(np.int64) * n_shards) >> 31
+    starts = run_starts(shards)
+    pieces = np.append(starts, len(grams))
+    address = {"block": pa.repeat(asker, len(starts)), "shard": shards[starts]}
+    return pa.record_batch(
+        address | {"fingerprints": pack(grams, pieces)} | _pack_counts(counts, pieces)
+    )
 
 
 def _pack_counts(counts: np.ndarray, pieces: np.ndarray) -> dict[str, pa.Array]:
@@ -154,15 +198,26 @@ def _unpack_counts(rows: pa.Table) -> np.ndarray:
 
 
 def _add_counts(requests: pa.Table) -> pa.Table:
-    """Answer a shard's requests. The first answer also says how many n-grams it saw in training."""
+    """Answer the requests that a shard gets from the whole corpus."""
     fingerprints, pieces = unpack(requests["fingerprints"], np.uint64)
     gram_of, grams = pd.factorize(fingerprints)
     totals = np.zeros(len(grams), np.int64)
     np.add.at(totals, gram_of, _unpack_counts(requests))
-    n_seen = np.zeros(len(requests), np.int64)
-    n_seen[0] = np.count_nonzero(totals)
-    address = {"block": requests["block"], "shard": requests["shard"], "n_seen": n_seen}
-    return pa.table(address | _pack_counts(totals[gram_of], pieces))
+    return _answers(requests, totals[gram_of], pieces, np.count_nonzero(totals))
+
+
+def _hand_down(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer the requests of a region's shard from the answers to their sum."""
+    fingerprints, pieces = unpack(requests["fingerprints"], np.uint64)
+    totals = _unpack_counts(answers.sort_by("shard"))[np.unique(fingerprints, return_inverse=True)[1]]
+    return _answers(requests, totals, pieces, answers["n_seen"].to_numpy().sum())
+
+
+def _answers(requests: pa.Table, totals: np.ndarray, pieces: np.ndarray, n_seen: int) -> pa.Table:
+    """The first answer also carries a share of the number of n-grams seen in training."""
+    shares = np.append(n_seen, np.zeros(len(requests) - 1, np.int64))
+    address = {"block": requests["block"], "shard": requests["shard"], "n_seen": shares}
+    return pa.table(address | _pack_counts(totals, pieces))
 
 
 def _score_block(

@@ -73,6 +73,27 @@ def test_scores_do_not_depend_on_blocks_or_shards(spark, order):
     )
 
 
+def test_scores_are_the_same_when_regions_ask_for_their_blocks(spark):
+    smoothing, rows = Smoothing(order=2), ROWS[:83]
+    small = {"BLOCK_BYTES": 1_000, "TOKENS_PER_SHARD": 700, "ASKERS_PER_SHARD": 4}
+    answering = mock.Mock(wraps=lm_scoring._answer)
+    with mock.patch.multiple(lm_scoring, _answer=answering, **small):
+        result = score_documents(documents(spark, rows), F.col("doc_id") % 5 == 0, smoothing)
+    assert_scored_like_the_plain_model(result.collect(), rows, lambda n: n % 5 == 0, smoothing)
+    assert answering.call_count == 2 * 3
+    last_requests = answering.call_args.args[0]
+    assert max(n_askers for _, n_askers in last_requests.groupBy("shard").count().collect()) <= 4
+
+
+def test_no_shard_grows_with_a_corpus_of_a_hundred_terabytes():
+    n_askers, n_tokens = 25_000_000, 15 * 10**12
+    for n_regions, n_shards in lm_scoring._levels(n_askers, n_tokens):
+        assert n_askers / n_regions <= lm_scoring.ASKERS_PER_SHARD
+        assert n_tokens / n_regions / n_shards <= lm_scoring.TOKENS_PER_SHARD
+        n_askers = n_regions
+    assert n_askers == 1
+
+
 def test_the_probabilities_after_any_history_add_up_to_one():
     model = PlainModel([text for _, text in ROWS[:40]], Smoothing())
     tokens = [token for history, token in model.grams if not history] + ["never seen"]
