@@ -8,8 +8,8 @@ A turn has `conv_id`, `turn`, `role` and `text`, and may have two more columns:
 * `tool_call_id`, on a turn of role `tool`: the call that its text answers.
 
 Messages come out in a topological order. Turns keep theirs. A turn's calls follow its text in
-layers, each layer followed by its results, so every call stands after the results that it needs
-and before its own, wherever the log had them. A call that needs one of a later turn joins that turn.
+layers, each layer followed by its results, so every call stands after the results that it needs and
+before its own, wherever the log had them. A call that needs one of a later turn joins that turn.
 """
 
 from __future__ import annotations
@@ -51,9 +51,10 @@ def format_conversations(
 
     `tools` maps each tool's name to the JSON Schema of its arguments. `record` is the object
     `{"messages": [...]}`. A conversation with more messages or bytes than a record takes goes on in
-    further rows, with `part` counting from 0, so that none is ever gathered whole. Cuts fall between
-    exchanges, a turn with its calls and their results, so a record may reach twice the limits. Only
-    an exchange that alone exceeds them is cut, and its rows then report `split_exchange`.
+    further rows, with `part` counting from 0, so that none is ever gathered whole. Cuts fall
+    between exchanges, a turn with its calls and their results, so a record may reach twice the
+    limits. Only an exchange that alone exceeds them is cut, and its rows then report
+    `split_exchange`.
 
     No message is dropped. `problems` lists, sorted, what is wrong in the row: malformed_call,
     unknown_tool, invalid_arguments (with the place), duplicate_id, missing_result, orphan_result,
@@ -135,7 +136,8 @@ def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
     # A call is known by its `node`, where the log had it, and is written at its `spot`.
     listed = turns.select("conversation", "place", F.inline(read("tool_calls")))
-    return listed.withColumns({"node": F.struct("place", "index"), "spot": F.struct("place", "level")})
+    node, spot = F.struct("place", "index"), F.struct("place", "level")
+    return listed.withColumns({"node": node, "spot": spot})
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -176,7 +178,8 @@ def _behind_dependencies(calls: DataFrame, needs: DataFrame, conversations: Data
         edges = materialize(edges, "call-graph")
         if (ready := edges.where(F.isnull("waits"))).isEmpty():
             break
-        pushed = look_up(ready, spots.toDF(*needed, "spot"), needed, ["node"]).select(*_NODE, behind)
+        pushed = look_up(ready, spots.toDF(*needed, "spot"), needed, spread_by=["node"])
+        pushed = pushed.select(*_NODE, behind)
         latest = spots.union(pushed).groupBy(*_NODE).agg(F.max("spot").alias("spot"))
         spots, waiting = materialize(latest, "spots"), edges.where("waits").drop("waits")
 
@@ -255,17 +258,18 @@ def _with_parts(messages: DataFrame, max_messages: int, max_bytes: int) -> DataF
     )
     key = F.struct("conversation", "order", F.xxhash64("message").alias("tie"))
     cut = cut.withColumns({"key": key, "load": load, "exchange": F.col("order.place")})
-    return whole.unionByName(_cut(materialize(cut, "long-messages"), capacity).select(whole.columns))
+    parts = _cut(materialize(cut, "long-messages"), capacity)
+    return whole.unionByName(parts.select(whole.columns))
 
 
 def _cut(messages: DataFrame, capacity: int) -> DataFrame:
     """An exchange joins the part in which it starts. The messages of too large a one go singly."""
     placed = materialize(PrefixSums(messages, "key", {"before": "load"}).apply(messages), "placed")
     exchanges = placed.groupBy("conversation", "exchange").agg(F.min("before"), F.sum("load"))
-    exchanges = materialize(exchanges.toDF("conversation", "exchange", "start", "size"), "exchanges")
+    exchanges = materialize(exchanges.toDF("conversation", "exchange", "start", "size"), "sizes")
     origins = exchanges.groupBy("conversation").agg(F.min("start").alias("origin"))
     placed = look_up(placed, exchanges, ["conversation", "exchange"], spread_by=["before"])
-    placed = look_up(placed, materialize(origins, "origins"), ["conversation"], spread_by=["before"])
+    placed = look_up(placed, materialize(origins, "origins"), ["conversation"], ["before"])
     is_split = F.col("size") > capacity
     start = F.when(is_split, F.col("before")).otherwise(F.col("start")) - F.col("origin")
     return placed.withColumns(

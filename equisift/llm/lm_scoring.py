@@ -6,7 +6,8 @@ block the totals that it asked for. The block then builds the part of the backof
 it can reach and walks through it. No count is pruned.
 
 A frequent n-gram is sent once per block. So that no shard has to hear from all blocks, those of a
-large corpus are dealt into regions, which sum their requests and ask on their behalf, level by level.
+large corpus are dealt into regions, which sum their requests and ask on their behalf, level by
+level.
 
 N-grams are identified by 64-bit fingerprints, as is usual for large models. Among a million
 million distinct n-grams, one in twenty million shares its count with another.
@@ -172,8 +173,10 @@ def _request_counts(
         yield _requests(block["block"][0], grams, counts, n_shards)
 
 
-def _requests(asker: pa.Scalar, grams: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """Shards are ranges of fingerprints, so their answers, in order, line up with sorted `grams`."""
+def _requests(
+    asker: pa.Scalar, grams: np.ndarray, counts: np.ndarray, n_shards: int
+) -> pa.RecordBatch:
+    """Shards are ranges of fingerprints, so their answers line up with the sorted `grams`."""
     shards = ((grams >> np.uint64(33)).astype(np.int64) * n_shards) >> 31
     starts = run_starts(shards)
     pieces = np.append(starts, len(grams))
@@ -209,7 +212,8 @@ def _add_counts(requests: pa.Table) -> pa.Table:
 def _hand_down(requests: pa.Table, answers: pa.Table) -> pa.Table:
     """Answer the requests of a region's shard from the answers to their sum."""
     fingerprints, pieces = unpack(requests["fingerprints"], np.uint64)
-    totals = _unpack_counts(answers.sort_by("shard"))[np.unique(fingerprints, return_inverse=True)[1]]
+    _, gram_of = np.unique(fingerprints, return_inverse=True)
+    totals = _unpack_counts(answers.sort_by("shard"))[gram_of]
     return _answers(requests, totals, pieces, answers["n_seen"].to_numpy().sum())
 
 

@@ -66,9 +66,9 @@ class Mix:
     sources, and one of them may hold most of the corpus.
 
     Null is a source like any other. A null or empty text has no words and adds nothing, and a very
-    long one is taken whole or not at all. Repeated rows all count and, like any rows whose keys tie,
-    share one fate. If every source reaches its limit, the mix stays below its budget. No rows give
-    no rows.
+    long one is taken whole or not at all. Repeated rows all count and, like any rows whose keys
+    tie, share one fate. If every source reaches its limit, the mix stays below its budget. No rows
+    give no rows.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe, quality: Column | None = None) -> None:

@@ -115,7 +115,7 @@ class RuleTable:
         return bind(bind(parts, lambda of: self._counts(text, of["words"], of["lines"])), judge)
 
     def _counts(self, text: Column, words: Column, lines: Column) -> Column:
-        spellings = {form for word in self.stop_words for form in (word, word.title(), word.upper())}
+        spellings = {case(word) for word in self.stop_words for case in (str, str.title, str.upper)}
 
         def n_matching(items: Column, pattern: str) -> Column:
             return F.size(F.filter(items, lambda item: item.rlike(pattern)))
@@ -155,8 +155,8 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
 
     def covered(repeated: Column) -> Column:
         # A window adds the words up to the next one. `least` skips the null after the last.
-        added = F.transform(repeated, lambda s, i: F.least(F.get(repeated, i + 1) - s, F.lit(width)))
-        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+        steps = F.transform(repeated, lambda start, place: F.get(repeated, place + 1) - start)
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(width)))
 
     def entry(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))

@@ -92,7 +92,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each web page's probability of being fit to train on, given its text, host and path."""
-    classifier = standard_classifier(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    classifier = standard_classifier(docs, labels)
     text = F.trim(F.regexp_replace(F.regexp_replace("html", _MARKUP, " "), " {2,}", " "))
     pages = table(spark, sf_dir, "pages").withColumns({"doc_id": F.col("page_id"), "text": text})
     scores = quality_scores(pages, classifier, Site.of_url(F.col("url")))
@@ -186,7 +187,8 @@ def target_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
 def loop_report(docs: DataFrame) -> DataFrame:
     """Each document's number of runs, its strongest, and digests of all and of the words kept."""
     lines = F.transform(
-        "runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+        "runs",
+        lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]),
     )
     return (
         periodic_runs(docs)

@@ -38,7 +38,8 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int | None = None) -> Da
     sized = docs.withColumns({key: row_key(), "size": size, one: F.lit(1).cast("long")})
     if seed is not None:
         repeat = F.row_number().over(Window.partitionBy(key).orderBy(one))
-        sized = sized.withColumn(key, F.struct(F.xxhash64(F.lit(seed), key, repeat).alias("draw"), key))
+        draw = F.xxhash64(F.lit(seed), key, repeat).alias("draw")
+        sized = sized.withColumn(key, F.struct(draw, key))
     narrow = materialize(sized.select(key, "size", one), "sizes")
     sums = PrefixSums(narrow, key, {bytes_before: "size", rows_before: one})
 

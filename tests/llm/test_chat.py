@@ -121,7 +121,8 @@ def test_parts_are_cut_between_exchanges_and_by_bytes(spark):
     rows = [(1, n, "user", "hello") for n in range(3)] + [(1, 9, "user", "thanks")]
     rows += [(1, 3, "assistant", "", calls("a")), (1, 4, "tool", "A", None, "a")]
     rows += [(2, n, "user", "x" * 990) for n in range(3)]
-    rows += [(3, 0, "assistant", "", calls("a")), *((3, n, "tool", "A", None, "a") for n in range(6))]
+    rows += [(3, 0, "assistant", "", calls("a"))]
+    rows += [(3, n, "tool", "A", None, "a") for n in range(6)]
     parts = sorted(format_conversations(frame(spark, TURNS, rows), TOOLS, 5, 1000).collect())
     assert [(*row[:5], "split_exchange" in row.problems) for row in parts] == [
         (1, 0, 6, 1, 1, False),
@@ -136,7 +137,8 @@ def test_random_call_graphs_are_ordered_across_turns(spark):
     rows, expected = [], {}
     for conv_id, random in enumerate(map(Random, range(40))):
         names = random.sample("abcdef", 6)
-        needs = {own: random.sample(names[: n // 2 * 2], min(n // 2, 2)) for n, own in enumerate(names)}
+        earlier = {own: names[: n // 2 * 2] for n, own in enumerate(names)}
+        needs = {own: random.sample(some, len(some) // 2) for own, some in earlier.items()}
         turn_of, spots = {name: random.randrange(3) for name in names}, {}
         for turn in range(3):
             listed = calls(*([own, *needs[own]] for own in sorted(names) if turn_of[own] == turn))
@@ -152,7 +154,7 @@ def test_random_call_graphs_are_ordered_across_turns(spark):
     found = by_key(format_conversations(frame(spark, TURNS, rows), TOOLS), "conv_id")
     assert found.pop(99).problems == ["dependency_cycle", "missing_result"]
     for conv_id, steps in expected.items():
-        order = [message.get("content", message.get("id")) for message in messages_of(found[conv_id])]
+        order = [each.get("content", each.get("id")) for each in messages_of(found[conv_id])]
         assert [steps[name] for name in order] == sorted(steps.values())
         assert found[conv_id].problems == []
 

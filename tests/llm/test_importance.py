@@ -70,7 +70,8 @@ def test_matrix_checksums_are_those_of_zlib(cells):
 )
 def test_the_draw_equals_plain_python(spark, spread_out, ngrams, draw, block):
     random = Random(3)
-    rows = [(n, prose(random, n % 50).title().replace("a ", "a,_é-")) for n in range(300)] + ODD_ROWS
+    rows = [(n, prose(random, n % 50).title().replace("a ", "a,_é-")) for n in range(300)]
+    rows += ODD_ROWS
     target = [None, "", *(prose(random, 40, vocabulary=30) for _ in range(20))]
     docs = documents(spark, rows)
     with mock.patch.object(importance, "WORDS_PER_BLOCK", block):

@@ -111,7 +111,8 @@ def test_priors_and_posteriors_equal_a_plain_nested_analysis_of_variance(spark):
 
     stated = [(doc_id, repr(row[2]), *row[:2]) for doc_id, row in enumerate(rows)]
     stated = documents(spark, stated, ", h long, p long")
-    scores = by_key(quality_scores(stated, stated_evidence(), Site(F.col("h"), F.col("p"))), "doc_id")
+    site = Site(F.col("h"), F.col("p"))
+    scores = by_key(quality_scores(stated, stated_evidence(), site), "doc_id")
     for doc_id, (host, path, evidence) in enumerate(rows):
         siblings = [values for (h, p), values in paths if h == host and p != path]
         weights = [host_strength, *(1 / (1 / len(each) + 1 / path_strength) for each in siblings)]
