@@ -323,8 +323,8 @@ def _parser() -> ArgumentParser:
     delivery = ArgumentParser(add_help=False)
     delivery.add_argument("--export", action="append", choices=FORMS, help="a form to deliver")
     gate = ArgumentParser(add_help=False, parents=[delivery])
-    gate.add_argument("--min-priced-pct", type=float, help="of the universe, or nothing is published")
-    gate.add_argument("--min-quoted-pct", type=float, help="of the universe, or nothing is published")
+    gate.add_argument("--min-priced-pct", type=float, help="share of the universe needed")
+    gate.add_argument("--min-quoted-pct", type=float, help="share of the universe needed")
     gate.add_argument("--max-coverage-loss-pct", type=float, help="against the published snapshot")
 
     parser = ArgumentParser(prog="equisift", description="Equity screening jobs on Apache Spark.")

@@ -23,8 +23,8 @@ def attribute_returns(
     """Split the excess return of each distinct (run_date, ticker) that has a fit and a held week.
 
     Betas are fitted on the `n_obs` weeks that ended before the run. The pick is held for the
-    `n_weeks` that open from then until the next of the sorted `runs`. Over those, `from_<factor>` is
-    the beta times the factor's sum, and `stock_specific` is the rest of `excess_return`.
+    `n_weeks` that open from then until the next of the sorted `runs`. Over those, `from_<factor>`
+    is the beta times the factor's sum, and `stock_specific` is the rest of `excess_return`.
 
     A ticker's weeks are summed once, in stretches between runs. Its picks share those few sums.
     """
@@ -34,7 +34,10 @@ def attribute_returns(
         return F.size(F.filter(run_dates, lambda run_date: run_date <= day))
 
     weeks = factor_weeks.withColumns(
-        {"run_at_open": runs_by(F.date_sub("week_end", 6)), "run_at_close": runs_by(F.col("week_end"))}
+        {
+            "run_at_open": runs_by(F.date_sub("week_end", 6)),
+            "run_at_close": runs_by(F.col("week_end")),
+        }
     )
     stretches = checkpoint(
         factor_model.align_factors(returns, weeks, config)

@@ -29,7 +29,8 @@ def comparable_companies(market: DataFrame, n_peers: int = N_PEERS) -> DataFrame
     """Each ticker's nearest other tickers that have a P/E and the same sector.
 
     Companies are compared by their places on the operating metrics, so neither units nor outliers
-    matter, and missing metrics take the median. `distance` is Euclidean, over the number of tickers.
+    matter, and missing metrics take the median. `distance` is Euclidean, over the number of
+    tickers.
     """
     filled = valuation.fill_metrics(market, valuation.metric_fill_values(market))
     quotes = market.select("ticker", "sector", "actual_pe")

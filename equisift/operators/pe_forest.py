@@ -114,7 +114,9 @@ class PeForest:
         return cls(PipelineModel.load(version.path)) if version else None
 
 
-def _stages(settings: ForestSettings, lowest: float, highest: float) -> list[Estimator | Transformer]:
+def _stages(
+    settings: ForestSettings, lowest: float, highest: float
+) -> list[Estimator | Transformer]:
     filled = [_FILLED + name for name in settings.features]
     regressor = RandomForestRegressor(
         labelCol="_label",

@@ -23,7 +23,7 @@ FORMS = ("file", "lines")
 
 @dataclass(frozen=True)
 class Export:
-    """A delivery under a folder: the latest run as one JSON `file`, and all runs as JSON `lines`."""
+    """A delivery to a folder: the latest run as one JSON `file`, and all runs as JSON `lines`."""
 
     folder: str
     forms: Collection[str] = FORMS

@@ -90,7 +90,8 @@ def explain_published_returns(run: Screen, documents: DataFrame) -> DataFrame:
     picks = _published_picks(documents)
     series = prices.weekly_series(run.bars, run.config, picks.select("ticker").distinct())
     returns = prices.weekly_returns(series, run.config)
-    return attribute_returns(picks, published_runs(documents), returns, run.factor_weeks, run.config)
+    runs = published_runs(documents)
+    return attribute_returns(picks, runs, returns, run.factor_weeks, run.config)
 
 
 def _published_picks(documents: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def factor_screen_backtest(run: Screen) -> DataFrame:
 
 @query
 def stored_history_screen(run: Screen, min_buckets: int = 4) -> DataFrame:
-    """The factor screen from a price history that is bucketed by ticker, which shuffles no price."""
+    """The factor screen from a price history in buckets of tickers, which shuffles no price."""
     output = run.scratch("history")
     history = PriceHistory(run.inputs.spark, output)
     history.create_if_missing(run.inputs.read("daily_prices"), min_buckets)

@@ -52,7 +52,8 @@ class PartitionedTable:
 
     A table with `Buckets` is read through Spark's catalog, which alone can tell the planner how
     files are bucketed; grouping and joining by their column then need no shuffle. Each version is
-    entered as an external table of its own by whichever session reads it, so no metastore is needed.
+    entered as an external table of its own by whichever session reads it, so no metastore is
+    needed.
     """
 
     def __init__(self, spark: SparkSession, location: str, column: str) -> None:
@@ -88,7 +89,7 @@ class PartitionedTable:
         self._commit(rows, kept, self.buckets(), notes)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], deleted: str | None = None) -> None:
-        """`apply_changes` to the partitions that stored changes fall in. Keys decide a partition."""
+        """`apply_changes` to the partitions of these stored changes. A key never moves."""
         touched = [value for (value,) in changes.select(self.column).distinct().collect()]
         self.replace_partitions(apply_changes(self.read(touched), changes, keys, deleted), touched)
 
@@ -136,7 +137,7 @@ class PartitionedTable:
         writer.sortBy(*buckets.sort_by).saveAsTable(name, "parquet", path=path)
 
     def _register(self, current: Version) -> str:
-        """Enter a bucketed version in the catalog, as far as it is not there, and return its name."""
+        """Enter what the catalog lacks of a bucketed version, and return its name there."""
         name, buckets = current.notes["catalog_name"], Buckets(**current.notes["buckets"])
         root = files.qualified(self.spark, self.location).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
@@ -183,7 +184,8 @@ class KeyedTable:
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The current rows, or some partitions of them. Later writes do not affect the frame."""
         current = required_version(self.spark, self.location)
-        folders = [path for each in self._parts.folders(current, partitions).values() for path in each]
+        by_version = self._parts.folders(current, partitions)
+        folders = [folder for each in by_version.values() for folder in each]
         if not folders:
             return empty_frame(self.spark, current.schema).drop(_KEY_PARTITION)
         return self.spark.read.schema(current.schema).parquet(*folders).drop(_KEY_PARTITION)

@@ -48,7 +48,8 @@ def unpivot_closes(
         raise InputError(f"a price frame cannot be read: {_NO_TICKER}")
 
     # Labels hold dots and quotes and may repeat, so columns are addressed by position.
-    numbered = frame.toDF(*[name if name in keep else f"_{n}" for n, name in enumerate(frame.columns)])
+    names = [name if name in keep else f"_{n}" for n, name in enumerate(frame.columns)]
+    numbered = frame.toDF(*names)
     closes = close_columns(labels)
     cells = F.expr(f"array({', '.join(f'try_cast(_{n} AS double)' for n in closes)})")
     label = F.from_json(F.lit(json.dumps([labels[n] for n in closes])), "array<array<string>>")
@@ -57,7 +58,9 @@ def unpivot_closes(
         *keep, F.col(f"_{dated[0]}").alias("day"), F.posexplode(cells).alias("column", "cell")
     )
     own_ticker, heading = (label[F.col("column")][part] for part in (0, 1))
-    named = stacked.withColumns({"ticker": F.coalesce(own_ticker, F.lit(ticker)), "heading": heading})
+    named = stacked.withColumns(
+        {"ticker": F.coalesce(own_ticker, F.lit(ticker)), "heading": heading}
+    )
     return _closes(named, keep)
 
 
@@ -74,7 +77,8 @@ def read_frame_files(
 
     Each Parquet or CSV file under a subfolder `response_id=N` is one frame. Every file has columns
     of its own, so tasks find the closes in them, and nothing is planned per file. `flat_tickers`
-    has the `ticker` of each `response_id` with a flat frame. A file that cannot be used is an error.
+    has the `ticker` of each `response_id` with a flat frame. A file that cannot be used is an
+    error.
     """
     if not files.exists(spark, folder):
         raise InputError(f"there are no price frames at {folder}")
@@ -123,7 +127,10 @@ def _require_usable(frames: DataFrame) -> None:
 
 def _closes(cells: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     typed = cells.withColumns(
-        {"trade_date": F.col("day").try_cast("date"), "close_price": F.col("cell").try_cast("double")}
+        {
+            "trade_date": F.col("day").try_cast("date"),
+            "close_price": F.col("cell").try_cast("double"),
+        }
     )
     keys, values = [*keys, "ticker", "trade_date"], ["heading", "close_price", *carried]
     highest = F.max(F.struct("close_price", "heading", *carried)).alias("highest")

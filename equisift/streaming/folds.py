@@ -90,12 +90,15 @@ class SessionEdits:
     the session hides. Edits are ordered as lists [time, id], and the empty list comes before all.
     """
 
-    report_schema = "n_edits long, last_edit_at long, sector string, n_excluded long, excluded string"
+    report_schema = (
+        "n_edits long, last_edit_at long, sector string, n_excluded long, excluded string"
+    )
 
     def summarise(self, rows: pa.Table) -> dict[int, bytes]:
         sessions = defaultdict(list)
         names = ("session_id", "edited_at", "edit_id", "action", "symbol", "sector")
-        for session_id, *order, action, symbol, sector in zip(*(rows[n].to_pylist() for n in names)):
+        columns = [rows[name].to_pylist() for name in names]
+        for session_id, *order, action, symbol, sector in zip(*columns):
             restore = order if action == "restore" else []
             choice = [*order, sector] if action == "choose" else []
             marks = {symbol: order} if action == "hide" else {}

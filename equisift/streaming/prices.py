@@ -58,7 +58,8 @@ class LiveExpectedSharpe(LiveTable):
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        bars = stream.where(self.config.in_lookback("trade_date") & is_finite("close_price")).select(
+        is_close = self.config.in_lookback("trade_date") & is_finite("close_price")
+        bars = stream.where(is_close).select(
             "ticker",
             F.unix_date(week_ending("trade_date")).alias("friday"),
             F.unix_date("trade_date").alias("day"),

@@ -40,7 +40,8 @@ class ExactMedianImputer(
         values = dataset.select(key, *[finite_or_null(name).alias(name) for name in columns])
         middle = medians(values, [], columns, row_key=key).first()
         filled = [
-            f"if(abs(`{name}`) < double('inf'), `{name}`, double('{middle[name] or 0.0!r}')) AS `{to}`"
+            f"if(abs(`{name}`) < double('inf'), `{name}`, double('{middle[name] or 0.0!r}'))"
+            f" AS `{to}`"
             for name, to in zip(columns, self.getOutputCols(), strict=True)
         ]
         return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")

@@ -26,9 +26,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """(key, group, rank, neighbour, squared_distance) of each row's `k` nearest other candidates.
 
-    Both tables have a unique `key`, a `group` and whole numbers from 0 in `axes`, none of them null.
-    `neighbour` is a struct of the candidate's key and its further columns. Ties go to the smaller
-    key. A group, or even one point, may hold most of the rows.
+    Both tables have a unique `key`, a `group` and whole numbers from 0 in `axes`, none of them
+    null. `neighbour` is a struct of the candidate's key and its further columns. Ties go to the
+    smaller key. A group, or even one point, may hold most of the rows.
     """
     place, wanted = [group, *axes], k + 1
     neighbour = F.struct(key, *candidates.drop(key, *place).columns).alias("neighbour")
@@ -96,5 +96,6 @@ class _BoxTree:
         """The leading bits of all axes, interleaved."""
         n_bits = max(top.bit_length(), 1)
         bits = [(bit, axis) for bit in range(n_bits) for axis in self._axes][-63:]
-        terms = (f"shiftleft(bigint(getbit({axis}, {bit})), {n})" for n, (bit, axis) in enumerate(bits))
+        digits = (f"bigint(getbit({axis}, {bit}))" for bit, axis in bits)
+        terms = (f"shiftleft({digit}, {place})" for place, digit in enumerate(digits))
         return F.expr(" | ".join(terms))

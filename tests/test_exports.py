@@ -26,7 +26,7 @@ def stock(symbol, **fields):
 
 
 def documents(spark, *rows):
-    bodies = [(n, run, json.dumps(body) if isinstance(body, dict) else body) for n, run, body in rows]
+    bodies = [(*key, json.dumps(body) if isinstance(body, dict) else body) for *key, body in rows]
     return frame(spark, "snapshot_files", bodies)
 
 
@@ -52,7 +52,7 @@ def test_both_forms_are_plain_json_with_every_field(spark, tmp_path, caplog):
     texts = [part.read_text() for part in Path(export.lines).glob("*/part-*")]
     lines = [strict_json(line) for text in texts for line in text.splitlines()]
     places = [(2, 1), (2, 2), (3, 1), (9, 0)]
-    found = {(line["file_id"], line["pos"]): {name: line[name] for name in stocks[0]} for line in lines}
+    found = {(line["file_id"], line["pos"]): {n: line[n] for n in stocks[0]} for line in lines}
     assert found == dict(zip(places, [*stocks, stock(None)]))
 
 
@@ -69,7 +69,8 @@ def test_a_large_snapshot_is_read_in_pieces_and_keeps_its_order(spark, tmp_path)
 
 
 def test_an_export_replaces_the_last_one_whole_or_not_at_all(spark, tmp_path):
-    export, older = Export(str(tmp_path)), (1, NOVEMBER, {"last_updated": "x", "stocks": [stock("A")]})
+    export = Export(str(tmp_path))
+    older = (1, NOVEMBER, {"last_updated": "x", "stocks": [stock("A")]})
     export.write(documents(spark, older))
     before, lines = Path(export.file).read_text(), read_lines(spark, export.lines)
     with pytest.raises(PublishError, match="was not replaced"):
@@ -99,7 +100,8 @@ def test_the_monthly_run_delivers_both_forms_and_the_dashboard_reads_the_lines(
     spark, awkward_dir, tmp_path
 ):
     places, export = f"--inputs {awkward_dir} --output {tmp_path}", Export(str(tmp_path))
-    run = f"screen --run-date 2026-01-01 --model sector-median --export file --export lines {places}"
+    forms = "--export file --export lines"
+    run = f"screen --run-date 2026-01-01 --model sector-median {forms} {places}"
     assert main(f"{run} --trial".split(), spark) == 1
     assert main(run.split(), spark) == 0
     ((body,),) = rows_of(read_snapshot(spark, f"{tmp_path}/snapshot"), "body")

@@ -70,7 +70,7 @@ def test_a_return_is_split_by_the_betas_known_before_the_run(spark):
     market = [random.uniform(-0.05, 0.05) for _ in fridays]
     # Twice the market for ten weeks, and from then on one percent a week whatever the market does.
     earned = [2 * market[n] if n < 10 else 0.01 for n in range(20)]
-    runs = [fridays[1], fridays[9] + timedelta(days=1), fridays[13] - timedelta(days=5), fridays[19]]
+    runs = [fridays[1], fridays[9] + timedelta(1), fridays[13] - timedelta(5), fridays[19]]
     result = attribute_returns(
         frame(spark, "run_date date, ticker string", [(runs[n], "A") for n in (0, 1, 3)]),
         runs,

@@ -66,8 +66,8 @@ def test_by_default_one_priced_and_one_quoted_stock_are_enough():
 def test_a_run_reports_its_coverage(first_run, awkward_dir):
     statement = f"""
         SELECT count(*) AS n_universe,
-            count(*) FILTER (ticker IN (SELECT ticker FROM ({query_sql("daily_closes")}))) AS n_priced,
-            count(*) FILTER (ticker IN (SELECT ticker FROM ({query_sql("peer_fair_value")}))) AS n_quoted
+            count_if(ticker IN (SELECT ticker FROM ({query_sql("daily_closes")}))) AS n_priced,
+            count_if(ticker IN (SELECT ticker FROM ({query_sql("peer_fair_value")}))) AS n_quoted
         FROM ({query_sql("universe_build")})"""
     assert first_run.coverage == Coverage(**run_sql(statement, awkward_dir).to_pylist()[0])
 

@@ -9,7 +9,7 @@ from equisift import EquisiftError, InputError, Inputs, Source
 from equisift.exchanges import BSE, NSE
 from equisift.sources.listing_csv import read_listing_csv, write_listing_csv
 from equisift.sources.schemas import INPUT_SCHEMAS
-from equisift.sources.tables import Table, read_table, superseded_versions
+from equisift.sources.tables import Table, superseded_versions
 from equisift.toolkit import files, scratch
 from tests.support import frame, rows_of, stopped_before_commit
 
@@ -144,4 +144,4 @@ def test_only_the_scratch_folders_of_a_block_are_released(spark):
         inside = used_folder()
     after = used_folder()
     working.release()
-    assert [files.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
+    assert [files.exists(spark, each) for each in (before, inside, after)] == [True, False, True]

@@ -69,7 +69,7 @@ def test_a_flat_table_needs_its_ticker(spark, nested_rows):
 
 
 def test_a_panel_of_a_thousand_tickers_is_unpivoted(spark, tmp_path):
-    panel = {(f"T{n}.NS", heading): [n, n + 0.5] for n in range(1000) for heading in ("Open", "Close")}
+    panel = {(f"T{n}.NS", name): [n, n + 0.5] for n in range(1000) for name in ("Open", "Close")}
     pd.DataFrame(panel, index=pd.Index(DAYS[:2], name="Date")).to_parquet(tmp_path / "panel")
     bars = Inputs(spark, "unused", {"daily_prices": Source(f"{tmp_path}/panel", "wide")})
     expected = [(f"T{n}.NS", DAYS[day], n + day / 2) for n in range(1000) for day in (0, 1)]
