@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from equisift.errors import InputError
 from equisift.operators.valuation import OPERATING_METRICS
 from equisift.sources.versions import current_version, new_version
+from equisift.toolkit import files
 from equisift.toolkit.concurrency import side_by_side
 from equisift.toolkit.imputer import ExactMedianImputer
 from equisift.toolkit.ranking import number_rows
@@ -111,7 +112,11 @@ class PeForest:
     def load(cls, spark: SparkSession, location: str) -> PeForest | None:
         """The current model at a location, if one has been saved."""
         version = current_version(spark, location)
-        return cls(PipelineModel.load(version.path)) if version else None
+        if version is None:
+            return None
+        if not files.exists(spark, f"{version.path}/stages"):
+            raise InputError(f"{version.path} holds no saved pipeline: train the model again")
+        return cls(PipelineModel.load(version.path))
 
 
 def _stages(

@@ -35,8 +35,12 @@ def apply_changes(
 
     Keys must not be null. Applying the same changes again makes no difference.
     """
-    written = changes.where(~F.col(deleted)).drop(deleted) if deleted else changes
-    return written.unionByName(stored.join(changes, list(keys), "anti")).select(*stored.columns)
+    untouched = stored.join(changes, list(keys), "anti")
+    return _written(changes, deleted).unionByName(untouched).select(*stored.columns)
+
+
+def _written(changes: DataFrame, deleted: str | None) -> DataFrame:
+    return changes.where(~F.col(deleted).eqNullSafe(True)).drop(deleted) if deleted else changes
 
 
 @dataclass(frozen=True)
@@ -206,8 +210,7 @@ class KeyedTable:
         touched = F.collect_set(self._partition(n_parts or 1))
         changes = checkpoint(seen.watch(changes, "n_rows", touched=touched))
         if not n_parts:
-            written = changes.where(~F.col(deleted)).drop(deleted) if deleted else changes
-            self._deal(written, seen["n_rows"], notes)
+            self._deal(_written(changes, deleted), seen["n_rows"], notes)
             return changes
 
         stored = self.read(seen["touched"])
