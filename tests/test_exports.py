@@ -15,6 +15,7 @@ from equisift.sources.exports import read_lines, read_single_file, write_single_
 from equisift.sources.schemas import STOCK_RECORD
 from equisift.sources.snapshots import read_snapshot
 from equisift.sources.tables import read_table
+from equisift.toolkit import files
 from tests.support import NAN, frame, rows_of, session_settings, stopped_before_commit
 
 NOVEMBER, DECEMBER = date(2025, 11, 1), date(2025, 12, 1)
@@ -87,6 +88,14 @@ def test_an_export_replaces_the_last_one_whole_or_not_at_all(spark, tmp_path):
     assert current_line_records(read_lines(spark, export.lines)).count() == 0
 
 
+def test_a_file_can_be_replaced_where_a_plain_rename_would_refuse(spark, tmp_path):
+    for name in ("new", "old"):
+        (tmp_path / name).write_text(name)
+    files._rename_over(spark, *(files.locate(spark, f"{tmp_path}/{n}")[1] for n in ("new", "old")))
+    assert [path.read_text() for path in tmp_path.iterdir()] == [(tmp_path / "old").read_text()]
+    assert (tmp_path / "old").read_text() == "new"
+
+
 def test_only_the_forms_asked_for_are_written(spark, tmp_path):
     export = Export(str(tmp_path), ["file"])
     assert export.write(documents(spark)) is None

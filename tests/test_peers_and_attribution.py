@@ -10,6 +10,8 @@ import pytest
 
 from equisift.operators.attribution import attribute_returns
 from equisift.queries import CONFIG
+from equisift.queries.archive import pick_return_attribution
+from equisift.queries.valuation import comparable_companies
 from equisift.toolkit import neighbours
 from equisift.toolkit.neighbours import nearest_neighbours
 from tests.support import frame, rows_of
@@ -82,3 +84,11 @@ def test_a_return_is_split_by_the_betas_known_before_the_run(spark):
     assert pick == [runs[1], "A", 10, 4]
     assert (total, from_market) == pytest.approx((0.04, 2 * sum(market[10:14])))
     assert own == pytest.approx(total - from_market)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(comparable_companies, "valuation_inputs"), (pick_return_attribution, "snapshot_files")],
+)
+def test_an_empty_input_gives_no_rows(spark, awkward_dir, query, table):
+    assert query(spark, awkward_dir, sources={table: frame(spark, table, [])}).collect() == []
