@@ -111,36 +111,41 @@ def components_within_groups(
     `members` has `group`, `node` and `content`. No pairs are listed: a task grows a spanning
     forest over a tile of a group, and never tests two nodes that it has already connected. First
     each block is a tile, with a few of the group's nodes as guests that tie the blocks together.
+    The shortest is among them, since a bare template may be all that links the texts built on it.
     That settles a large group of like nodes in linear time. Then the nodes left outside a group's
     largest component meet all its other nodes, two blocks to a tile, so no link is lost.
 
-    That is quadratic in a crowd of unlike nodes. If a group has over `max_outside_blocks` of them,
-    all groups with more than one such block are left to the caller, as a second result of nodes.
+    That is quadratic in a crowd of unlike nodes. A group with over `max_outside_blocks` of them,
+    and no other group, is left to the caller, as a second result of `group` and `node`.
     """
     members = members.withColumn("bytes", F.octet_length("content"))
     members = materialize(members, "members")
-    groups = members.groupBy("group").agg(_blocks_for(F.lit(True)), F.count("*").alias("size"))
+    groups = members.groupBy("group").agg(
+        _blocks_for(F.lit(True)),
+        F.count("*").alias("size"),
+        F.min_by("node", "bytes").alias("shortest"),
+    )
     groups = materialize(groups.where("blocks > 1"), "large-groups")
     blocks = F.coalesce("blocks", F.lit(1))
-    is_guest = F.pmod(F.xxhash64("group", "node"), F.col("size")) < GUESTS
+    is_drawn = F.pmod(F.xxhash64("group", "node"), F.col("size")) < GUESTS
+    is_guest = is_drawn | (F.col("node") == F.col("shortest"))
     own_tiles = F.when(is_guest, _all_below(blocks)).otherwise(F.array(_block(blocks)))
     seated = look_up(members, groups, ["group"], spread_by=["node"], how="left")
     seated = seated.withColumn("tile", F.explode(own_tiles)).withColumn("component", F.col("node"))
     components = connected_components(_spanning_links(seated, tester))
     if groups.isEmpty():
-        return components, members.select("node").limit(0)
+        return components, members.select("group", "node").limit(0)
 
     large = look_up(members, groups, ["group"], spread_by=["node"], how="left_semi")
     large = look_up(large, components, ["node"], spread_by=["group"], how="left")
     large = materialize(large.withColumn("component", F.coalesce("component", "node")), "unsettled")
     plans = materialize(_remaining_blocks(large), "remaining-blocks")
     large = look_up(large, plans, ["group"], spread_by=["node"])
-    has_crowds = not plans.where(F.col("outside") > max_outside_blocks).isEmpty()
-    is_crowd = (F.col("outside") > 1) & F.lit(has_crowds)
+    is_crowd = F.col("outside") > max_outside_blocks
     if not plans.where(~is_crowd).isEmpty():
         links = _spanning_links(_seat_remaining(large.where(~is_crowd)), tester)
         components = connected_components(components.union(links))
-    return components, large.where(is_crowd).select("node")
+    return components, large.where(is_crowd).select("group", "node")
 
 
 def _blocks_for(counted: Column, name: str = "blocks") -> Column:

@@ -39,6 +39,10 @@ class ShingleSets(NamedTuple):
         shared = np.isin(theirs, self.ids[self.bounds[one] : self.bounds[one + 1]], kind="table")
         return row_sums(shared, bounds_of(sizes))
 
+    def shareable(self) -> np.ndarray:
+        """How many of each set's shingles another set has too, which bounds all its overlaps."""
+        return row_sums(np.bincount(self.ids)[self.ids] > 1, self.bounds)
+
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     """Each text's distinct runs of `width` words. Fewer words, if there are any, make one run."""

@@ -9,7 +9,8 @@
 Neither step lists the pairs of a bucket or neighbourhood; see `components_within_groups`.
 
 Documents that share a long passage, such as a site's template, crowd into the same buckets without
-being alike. Such a crowd goes through steps 2 and 3 again, in buckets by its rarest shingles.
+being alike. Such a bucket or neighbourhood is split, with its members' rarest shingles as sub-keys.
+Length and positional bounds empty most of the parts, and the rest go through steps 2 and 3 again.
 """
 
 from __future__ import annotations
@@ -110,10 +111,9 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     node_texts = texts.select(doc_id.alias("node"), "text")
     link = partial(_link_within_buckets, sketches, node_texts, similarity)
     seats = representatives.select(F.explode("buckets").alias("group"), "node")
-    groups, crowd = link(seats, CROWD_BLOCKS)
-    if not crowd.isEmpty():
-        crowd = broadcast_if_small(materialize(crowd.distinct(), "crowd"))
-        found, _ = link(_seats_by_rare_shingles(node_texts.join(crowd, "node"), similarity), inf)
+    groups, crowds = link(seats, CROWD_BLOCKS)
+    if not crowds.isEmpty():
+        found, _ = link(_split_crowds(crowds, node_texts, similarity), inf)
         groups = connected_components(groups.union(found))
 
     component_id = F.coalesce("component", "node", doc_id)
@@ -125,7 +125,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _link_within_buckets(
     sketches: DataFrame, texts: DataFrame, similarity: Similarity, seats: DataFrame, crowd: float
 ) -> tuple[DataFrame, DataFrame]:
-    """The groups of near duplicates among nodes that share a bucket, and the nodes of crowds."""
+    """The groups of near duplicates among nodes that share a bucket, and the crowds' seats."""
     least = similarity.least_agreement()
     is_candidate, is_link = partial(_candidate_test, least), partial(_exact_test, similarity, least)
     buckets = _in_shared_buckets(seats).join(sketches.distinct(), "node")
@@ -150,11 +150,21 @@ def _in_shared_buckets(seats: DataFrame) -> DataFrame:
     return look_up(seats, shared, ["group"], spread_by=["node"], how="left_semi").distinct()
 
 
+def _split_crowds(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats in parts of the crowds. Two linked members of a crowd share one of its parts."""
+    crowds = materialize(crowds.toDF("crowd", "node").distinct(), "crowds")
+    members = broadcast_if_small(materialize(crowds.select("node").distinct(), "crowd-members"))
+    sub_keys = _in_shared_buckets(_seats_by_rare_shingles(texts.join(members, "node"), similarity))
+    return sub_keys.join(crowds, "node").select(F.xxhash64("crowd", "group").alias("group"), "node")
+
+
 def _seats_by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat each text at its rarest shingles, in such a way that any linked pair shares a seat.
 
     A text shares at least `threshold` of its shingles with any that it is linked to. Counted from
-    the most frequent, the rarest of those they share has at least that rank, in both texts.
+    the most frequent, the rarest of those they share has at least that rank, in both texts. The
+    rank also bounds their overlap, and with it the other text's size: that is the seat's `reach`
+    (Xiao, Wang, Lin and Yu, 2008, "Efficient Similarity Joins for Near Duplicate Detection").
     """
 
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +181,21 @@ def _seats_by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFra
     rank = F.row_number().over(Window.partitionBy("text_no").orderBy(F.desc("count"), "group"))
     ranked = look_up(shingles, uses, ["group"], spread_by=["node"]).withColumn("rank", rank)
     numerator, denominator = similarity.threshold.as_integer_ratio()
-    return ranked.where(f"rank * {denominator}L >= size * {numerator}L").select("group", "node")
+    reach = F.expr(f"rank * {numerator + denominator}L div {numerator}L - size").alias("reach")
+    rarest = ranked.where(f"rank * {denominator}L >= size * {numerator}L")
+    return _within_reach(materialize(rarest.select("group", "node", "size", reach), "rare-seats"))
+
+
+def _within_reach(seats: DataFrame) -> DataFrame:
+    """The seats at which a link is possible, found from two numbers per shingle and no pairs.
+
+    Linked texts are within each other's reach, so the smaller is within its own: it is a host.
+    Pages that share nothing but a template keep a seat only if they are hosts or linked to one.
+    """
+    hosts = seats.where("size <= reach").groupBy("group")
+    hosts = hosts.agg(F.min("size").alias("host_size"), F.max("reach").alias("host_reach"))
+    hosted = look_up(seats, materialize(hosts, "hosts"), ["group"], spread_by=["node"])
+    return hosted.where("host_size <= reach AND size <= host_reach").select("group", "node")
 
 
 def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,13 +227,17 @@ def _agree(rows: np.ndarray, least_agreement: int, one: int, others: np.ndarray)
 def _exact_test(similarity: Similarity, least_agreement: int, texts: pa.Array) -> LinkTest:
     sets = shingle_sets(texts, similarity.shingle_words)
     rows, sizes = signatures(sets, similarity.n_permutations, similarity.seed), np.diff(sets.bounds)
-    numerator, denominator = similarity.threshold.as_integer_ratio()
+    shareable, (numerator, denominator) = sets.shareable(), similarity.threshold.as_integer_ratio()
+
+    def is_enough(shared: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        union = sizes[one] + sizes[others] - shared
+        return (shared * denominator >= union * numerator) & (shared > 0)
 
     def is_linked(one: int, others: np.ndarray) -> np.ndarray:
-        linked = _agree(rows, least_agreement, one, others)
-        shared = sets.overlaps(one, others[linked])
-        union = sizes[one] + sizes[others[linked]] - shared
-        linked[linked] = (shared * denominator >= union * numerator) & (shared > 0)
+        linked = is_enough(np.minimum(shareable[one], shareable[others]), one, others)
+        if linked.any():
+            linked[linked] = _agree(rows, least_agreement, one, others[linked])
+            linked[linked] = is_enough(sets.overlaps(one, others[linked]), one, others[linked])
         return linked
 
     return is_linked

@@ -1,6 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from random import Random
 from unittest import mock
@@ -93,6 +94,70 @@ def test_no_link_is_lost_in_a_crowd_that_shares_a_template(spark):
     assert sum(not kept for *_, kept in result) == 15
 
 
+def templated_pages(n_pages, n_own_words=15):
+    """Pages with 85 word pairs of a template. With 15 of their own, no two are linked."""
+    template = " ".join(f"shared{n}" for n in range(86))
+    own = ([f"p{page}w{n}" for n in range(n_own_words)] for page in range(n_pages))
+    return [" ".join([template, *words]) for words in own]
+
+
+def rare_seats(spark, texts, similarity):
+    nodes = frame(spark, "node long, text string", list(enumerate(texts)))
+    return near_dedup._seats_by_rare_shingles(nodes, similarity).collect()
+
+
+def test_unlinked_pages_that_are_mostly_template_get_no_seat(spark):
+    pages = templated_pages(200)
+    seats = rare_seats(spark, [*pages, f"{pages[7]} edited"], Similarity(shingle_words=2))
+    assert {node for _, node in seats} == {7, 200}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
+def test_every_linked_pair_shares_a_rare_shingle_seat(spark, threshold):
+    random, similarity = Random(3), Similarity(shingle_words=1, threshold=threshold)
+    sets = [set(random.sample("abcdefghijklm", random.randint(1, 12))) for _ in range(250)]
+    seats = [set() for _ in sets]
+    for group, node in rare_seats(spark, [" ".join(sorted(own)) for own in sets], similarity):
+        seats[node].add(group)
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if len(sets[a] & sets[b]) >= similarity.threshold * len(sets[a] | sets[b])
+    ]
+    assert links and all(seats[a] & seats[b] for a, b in links)
+
+
+def test_the_parts_of_a_crowd_hold_only_its_own_members(spark):
+    texts = frame(spark, "node long, text string", [(node, "a b c d e f") for node in range(5)])
+    crowds = frame(spark, "group long, node long", [(1, 0), (1, 1), (2, 2), (2, 3)])
+    parts = near_dedup._split_crowds(crowds, texts, Similarity()).toPandas().groupby("group")
+    assert sorted(sorted(part.node) for _, part in parts) == [[0, 1], [2, 3]]
+
+
+def test_a_crowd_changes_nothing_for_other_groups(spark):
+    def equal_contents(contents):
+        values = np.array(contents.to_pylist())
+        return lambda one, others: values[others] == values[one]
+
+    crowd = [(1, node, f"alone {node}") for node in range(200)]
+    pairs = [(2, node, f"pair {node // 2}") for node in range(200, 240)]
+    members = frame(spark, "group long, node long, content string", crowd + pairs)
+    with mock.patch.multiple(components, BLOCK_MEMBERS=10, GUESTS=1):
+        found, crowds = components.components_within_groups(members, equal_contents, 8)
+    assert bag(crowds) == Counter((group, node) for group, node, _ in crowd)
+    assert dict(found.collect()) == {node: node - node % 2 for _, node, _ in pairs}
+
+
+def test_pages_linked_only_through_their_bare_template_are_settled_in_one_pass(spark):
+    texts, similarity = templated_pages(300) + templated_pages(1, 0), Similarity(shingle_words=2)
+    rows = [(1, node, text) for node, text in enumerate(texts)]
+    members = frame(spark, "group long, node long, content string", rows)
+    tester = partial(near_dedup._exact_test, similarity, similarity.least_agreement())
+    with mock.patch.multiple(components, BLOCK_MEMBERS=20, GUESTS=0):
+        found, crowds = components.components_within_groups(members, tester, 0)
+    assert bag(found, "component") == {(0,): 301} and crowds.isEmpty()
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_near_duplicates(docs)
