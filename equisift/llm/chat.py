@@ -23,9 +23,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
 from equisift.errors import SettingsError
+from equisift.llm.columns import bind
 from equisift.llm.frames import materialize, whole_text
 from equisift.llm.prefix_sums import PrefixSums
-from equisift.llm.tool_calls import Schema, canonical_json, read_calls, read_schema
+from equisift.llm.tool_calls import Schema, read_calls, read_schema
 from equisift.toolkit.skew import look_up
 
 MESSAGES_PER_RECORD = 2_000
@@ -40,6 +41,9 @@ _NODE = ["conversation", "node"]
 _MESSAGE = ["conversation", "order", "kind", "message", "problems"]
 _TEXT, _CALL, _RESULT = range(3)
 
+# The control characters whose JSON escapes have a letter among their hexadecimal digits.
+_LETTERED_ESCAPES = (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20))
+
 
 def format_conversations(
     turns: DataFrame,
@@ -233,11 +237,18 @@ def _problems(**conditions: Column) -> Column:
 
 
 def _serialise(**fields: Column) -> Column:
-    @F.arrow_udf("string")
-    def as_json(objects: pa.Array) -> pa.Array:
-        return pa.array(map(canonical_json, objects.to_pylist()), pa.string())
-
-    return as_json(F.struct(*[value.alias(key) for key, value in fields.items()]))
+    """An object of strings and nulls, spelt by Spark just as `canonical_json` would spell it."""
+
+    def with_lower_case_escapes(written: Column) -> Column:
+        # JSON holds no raw NUL, so one can stand in for each escaped backslash meanwhile.
+        respelt = F.replace(written, F.lit("\\\\"), F.lit("\0"))
+        for code in _LETTERED_ESCAPES:
+            respelt = F.replace(respelt, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
+        respelt = F.replace(respelt, F.lit("\0"), F.lit("\\\\"))
+        return F.when(written.contains("\\u00"), respelt).otherwise(written)
+
+    in_order = F.struct(*[fields[key].alias(key) for key in sorted(fields)])
+    return bind(F.to_json(in_order, {"ignoreNullFields": "false"}), with_lower_case_escapes)
 
 
 def _with_parts(messages: DataFrame, max_messages: int, max_bytes: int) -> DataFrame:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from equisift.errors import SettingsError
-from equisift.llm import queries
+from equisift.llm import chat, queries
 from equisift.llm.chat import format_conversations
-from equisift.llm.tool_calls import read_calls, read_schema, violations
+from equisift.llm.tool_calls import canonical_json, read_calls, read_schema, violations
 from tests.llm.corpora import LONG_TEXT, sample_rows
 from tests.support import as_if_large, by_key, frame
 
@@ -215,3 +215,13 @@ def test_a_whole_number_matches_its_choice_however_either_is_written(speed, is_v
 def test_a_broken_schema_is_refused_before_any_call_is_read(broken):
     with pytest.raises(SettingsError):
         read_schema({"properties": {"a": broken}})
+
+
+def test_spark_and_python_spell_every_escape_alike(spark):
+    random = Random(5)
+    pieces = [*map(chr, range(0x30)), *"\x7f\x85é\u2028\uffff🙂", *["\\", "u001F", "u000b"] * 9]
+    texts = [None, "", *pieces, *("".join(random.choices(pieces, k=8)) for _ in range(2_000))]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    written = rows.select("text", chat._serialise(role=F.lit("user"), content=F.col("text")))
+    expected = {text: canonical_json({"role": "user", "content": text}) for text in texts}
+    assert dict(written.collect()) == expected
