@@ -2,8 +2,9 @@
 
 Patterns find well-formed e-mail and IP addresses, card numbers and international phone numbers.
 The model adds what they cannot tell: disguised addresses, national phone numbers, social security
-numbers, credentials, and names after a title. Every run of up to `MAX_ENTITY_TOKENS` tokens of
-every text is a candidate. One is set aside only if the fitted weights prove that it cannot win.
+numbers, credentials, names, street addresses and bank accounts. Every run of up to
+`MAX_ENTITY_TOKENS` tokens of every text is a candidate. One is set aside only if the fitted weights
+prove that it cannot win.
 """
 
 from __future__ import annotations
@@ -22,16 +23,20 @@ from pyspark.sql import functions as F
 from equisift.llm.arrays import text_slices
 from equisift.llm.frames import sample_by_id, whole_text
 from equisift.llm.pii_examples import KINDS, labelled_sentences
-from equisift.llm.pii_features import Tokens, checksum_feature, summary_features
+from equisift.llm.pii_features import CHECKS, Tokens, checksum_feature, summary_features
 from equisift.llm.pii_patterns import Span, pattern_spans
+from equisift.llm.pii_words import WORD_CLASSES
 from equisift.llm.semi_crf import Candidates, Segment, SemiCrf
 
 MAX_ENTITY_TOKENS = 16
 
+_BEFORE_A_NAME = [word for name in ("title", "greeting", "given") for word in WORD_CLASSES[name]]
+
 # Passages go into the examples as harmless context, so those that may not be are kept out.
 _SUSPECT_CONTEXT = re.compile(
     r"[0-9@]|[\[(]at[\])]|name is"
-    r"|\b(?:mrs?|ms|dr|doctor|prof|professor|dot|password|secret|token|api_key|bearer)\b",
+    r"|\b(?:mrs?|ms|dr|doctor|prof|professor|dot|password|secret|token|api_key|bearer)\b"
+    rf"|\b(?:{'|'.join(_BEFORE_A_NAME)})\.? (?-i:[A-Z])",
     re.ASCII | re.IGNORECASE,
 )
 
@@ -170,13 +175,13 @@ class PiiModel:
         Only the details that occur in the examples have a weight other than zero.
         """
         starts = _candidates(examples, np.arange(len(examples.text) - length + 1), length)
-        shapes, forms, _ = examples.detail_features(starts, length)
-        details = shapes, forms, checksum_feature(np.array([False, True]))
+        *details, _ = examples.detail_features(starts, length)
+        details.append(checksum_feature(np.array(CHECKS)))
         most = sum(self._score(seen[None]).max(axis=0, initial=0) for seen in details)
         return (self._crf.least_winning_scores(length) - most - _ROUNDING).astype(np.float32)
 
 
-def train_pii_model(docs: DataFrame, n_sentences: int = 2_000, n_passages: int = 500) -> PiiModel:
+def train_pii_model(docs: DataFrame, n_sentences: int = 4_000, n_passages: int = 500) -> PiiModel:
     """Fit a model to `n_sentences` invented examples, in context from `n_passages` documents.
 
     The passages are short runs of harmless words, from documents chosen by a hash.

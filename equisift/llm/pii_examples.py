@@ -7,24 +7,33 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from random import Random
 
-from equisift.llm.pii_patterns import Span, digits_of, is_card_number
+from equisift.llm.pii_patterns import Span, digits_of, iban_remainder, is_card_number
+from equisift.llm.pii_words import WORD_CLASSES
+
+Forms = Mapping[str | None, tuple[Sequence[str], Sequence[str]]]
 
 # Per kind: the phrases that may lead up to a value, and the value's forms. In both, # is a digit,
-# and a name in braces is one of the `_PARTS`. The last entry holds look-alikes that are harmless.
-_FORMS = {
+# ~ is one of the `_SEPARATORS`, the same throughout, and a name in braces is one of the `_PARTS`,
+# capitalised if the name is. The last entry holds look-alikes that are harmless.
+FORMS: Forms = {
     "email": (
         ["", "", "", "email: ", "contact ", "write to ", "<"],
         ["{user}@{host}", "{user}@{host}", "{user}@{word}#.{host}", "{user} [at] {host}"]
         + ["{user} [at] {word} [dot] {domain}", "{user}(at){host}", "{user} (at) {host}"]
         + ["{user} at {word} dot {domain}", "{word} [dot] {word} [at] {word} [dot] {domain}"],
     ),
+    "email, disguised": (
+        ["", "", "email: ", "contact "],
+        ["{user}{at}{host}", "{user}{at}{word}{dot}{domain}", "{user} at {word} dot {domain}"],
+    ),
     "ip": (
         ["", "", "", "from ", "IP ", "host "],
         ["{byte}.{byte}.{byte}.{byte}"] * 3
-        + [":".join(["{hex4}"] * 8), "2001:{hex4}::{hex4}:{hex4}", "fe80::{hex4}:{hex4}:{hex4}"],
+        + [":".join(["{hex4}"] * 8), "2001:{hex4}::{hex4}:{hex4}", "fe80::{hex4}:{hex4}:{hex4}"]
+        + ["{hex4}:{hextets}::{hextets}", "{hex4}::{hex4}:{hextets}"],
     ),
     "card": (
         ["", "", "", "card ", "card number: ", "visa "],
@@ -32,50 +41,79 @@ _FORMS = {
         + ["####.####.####.####", "#### ###### #####"],
     ),
     "phone": (
-        ["", "", "", "call ", "phone: ", "tel. ", "fax "],
+        ["", "", "", "call ", "phone: ", "tel. ", "fax ", "{phone} ", "{Phone}: "],
         ["+# (###) ###-####", "+## ## #### ####", "+## ##########", "+#-###-###-####"]
-        + ["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####"],
+        + ["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####"]
+        + ["###~###~####", "0#~##~##~##~##", "0{digits}~###~{digits}#", "(0{digits}) ###~####"]
+        + ["+##~{digits}~{digits}~####", "0{digits} #####{digits}", "1~8##~###~####"],
     ),
-    "ssn": (["", "SSN ", "ssn: ", "social security number "], ["###-##-####"]),
+    "ssn": (["", "SSN ", "ssn: ", "social security number "], ["###-##-####", "###~##~####"]),
     "secret": (
-        ["{credential} = ", '{credential} = "', "{credential}: ", "{credential}='", "Bearer "],
-        ["{hex32}", "{hex40}", "{key}", "{word}_{key}", "{Word}####", "{letters}", "{phrase}"],
+        ["{credential} = ", '{credential} = "', "{credential}: ", "{credential}='", "Bearer "]
+        + ["{credential}=", '"{credential}": "', "{word}_{credential}=", "{Credential}: "],
+        ["{hex32}", "{hex40}", "{key}", "{word}_{key}", "{Word}####", "{letters}", "{phrase}"]
+        + ["{word}-{key}", "{word}_{word}_{key}", "{key}/{key}", "{word}#{word}##"],
     ),
     "person": (
         ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "Mr ", "Dr ", "my name is ", "Her name is "]
-        + ["Professor ", "Doctor "],
-        ["{Word} {Word}", "{Word} {Word}", "{Word}"],
+        + ["Professor ", "Doctor ", "{Title} ", "{Title}. ", "{Greeting} ", "{Greeting}, "] * 2,
+        ["{Word} {Word}", "{Word} {Word}", "{Word}", "{Given}", "{Given} {surname}"],
+    ),
+    "person, unannounced": (
+        ["", "", "", "by ", "with ", "from ", "(", "{Word}: "],
+        ["{Given} {surname}"] * 4 + ["{Given} {initial}. {Word}", "{Given} {Given} {Word}"],
     ),
+    "address": (
+        ["", "", "at ", "to ", "address: ", "lives at "],
+        ["{house} {Word} {Street}", "{house} {Word} {Street}", "{house} {Word} {Word} {Street}"]
+        + ["{house} {road} {Word}", "{house} {road} de la {Word}", "{Road} {Word} {house}"],
+    ),
+    "iban": (["", "", "IBAN ", "IBAN: ", "account ", "to "], ["{iban}", "{spaced_iban}"]),
     None: (
         ["", "", "", "", "version ", "Version ", "page ", "order ", "commit ", "$", "ISBN ", "("]
-        + ["it is ", "it is. ", "{Word} Is "],
+        + ["it is ", "it is. ", "{Word} Is ", "{label} ", "{Label}: "],
         ["#", "##", "###", "####", "######", "#" * 13, "#" * 16, "#" * 16, "#### #### #### ####"]
         + ["#.#", "#.##.#", "###.##", "#,###,###", "##%", "19##-20##", "20##-##-##", "##/##/20##"]
         + ["##:##", "##:##:##", "978-#-###-#####-#", "{byte}.9##.{byte}.{byte}", "## ## ## ##"]
         + ["{hex32}", "{hex40}", "{word}#", "@{word}", "{Word} {Word} ####", "## {Word} 20##"]
         + ["{Word} {word} ##", "{word} at {word}", "{credential} {word}", "{credential}. {Word}"]
-        + ["{word}: {word}", '{word} = "{word}"', "{Word} {Word}", "{word}. {Word} {Word}"],
+        + ["{word}: {word}", '{word} = "{word}"', "{Word} {Word}", "{word}. {Word} {Word}"]
+        + ["{Title} {Common}", "{Greeting} {Common}", "{title} {word}", "{greeting} {word}"] * 2
+        + ["{Given} {word}", "{given} {word}", "{given}. {Word}", "{Word} {Street}", "{Street}"]
+        + ["## {word} {street}", "## {Word} {Word}", "{road} {word} ##", "{initial}{initial}####"]
+        + ["{initial}{initial}## #### #### ##", "{word}::{word}", "{phone} {word} ###"]
+        + ["{house} {word} {Word}", "{house} {word} {word} {Word}"],
     ),
 }
 
-KINDS = tuple(kind for kind in _FORMS if kind)
+
+def _kind_of(entry: str | None) -> str | None:
+    """A kind may have further entries, whose names go on after a comma."""
+    return entry and entry.partition(",")[0]
+
+
+KINDS = tuple(dict.fromkeys(_kind_of(entry) for entry in FORMS if entry))
 
 _HARMLESS_SHARE = 0.4
 _UPPER_CASE_SHARE = 0.1
-_ENDINGS = ["", "", "", "", ".", ",", ";", ")", '"', "!!", "***", "\n", ".\n"]
+_SEPARATORS = " -."
+_ENDINGS = ["", "", "", "", ".", ",", ";", ")", '"', "!!", "***", "\n", ".\n", " at"]
 _FALLBACK_WORDS = "we sent the report to a colleague and It was read On time".split()
+_CLASSED = {word for words in WORD_CLASSES.values() for word in words}
 
 
 def labelled_sentences(
-    passages: Sequence[str], n_sentences: int, seed: int = 0
+    passages: Sequence[str], n_sentences: int, seed: int = 0, forms: Forms = FORMS
 ) -> Iterator[tuple[str, list[Span]]]:
     """Sentences that each hold one invented value or look-alike between words of the passages."""
     random = Random(seed)
     words = [word for passage in passages for word in passage.split()] + _FALLBACK_WORDS
     names = [word.lower() for word in words if word.isalpha() and len(word) > 1]
+    names = [name for name in names if name not in _CLASSED]
+    entries = [entry for entry in forms if entry]
     for _ in range(n_sentences):
-        kind = None if random.random() < _HARMLESS_SHARE else random.choice(KINDS)
-        lead, form = map(random.choice, _FORMS[kind])
+        entry = None if random.random() < _HARMLESS_SHARE else random.choice(entries)
+        kind, (lead, form) = _kind_of(entry), map(random.choice, forms[entry])
         value = _fill(form, names, random)
         while kind in ("card", None) and is_card_number(digits_of(value)) != (kind == "card"):
             value = _fill(form, names, random)
@@ -96,9 +134,18 @@ def _fill(form: str, names: Sequence[str], random: Random) -> str:
     def expand(match: re.Match) -> str:
         if match[0] == "#":
             return random.choice(string.digits)
-        return _fill(_PARTS[match[1]](random, names), names, random)
+        part = _fill(_PARTS[match[1].lower()](random, names), names, random)
+        return part.capitalize() if match[1].istitle() else part
+
+    return re.sub(r"#|\{(\w+)\}", expand, form.replace("~", random.choice(_SEPARATORS)))
+
 
-    return re.sub(r"#|\{(\w+)\}", expand, form)
+def _iban(random: Random) -> str:
+    """An account of no real country's layout, with the right check digits."""
+    country = "".join(random.choices(string.ascii_uppercase, k=2))
+    bank = "".join(random.choices(random.choice([string.ascii_uppercase, string.digits]), k=4))
+    number = bank + "".join(random.choices(string.digits, k=random.randint(8, 20)))
+    return f"{country}{98 - iban_remainder(f'{country}00{number}'):02}{number}"
 
 
 def _one_of(*choices: str):
@@ -111,13 +158,22 @@ def _run_of(alphabet: str, *lengths: int):
 
 _HEX = "0123456789abcdef"
 _PARTS = {
+    **{name: _one_of(*words) for name, words in WORD_CLASSES.items()},
     "word": lambda random, names: random.choice(names),
-    "Word": lambda random, names: random.choice(names).capitalize(),
+    "surname": _one_of(*["{Word}"] * 6, "{Word}-{Word}", "O'{Word}"),
+    "initial": _run_of(string.ascii_uppercase, 1),
+    "house": _one_of("#", "##", "##", "###", "####"),
+    "digits": _run_of(string.digits, 2, 3, 4),
+    "hextets": _one_of("#", "{hex4}", "{hex4}:{hex4}", "{hex4}:#:{hex4}"),
+    "iban": lambda random, _: _iban(random),
+    "spaced_iban": lambda random, _: " ".join(re.findall(".{1,4}", _iban(random))),
     "byte": lambda random, _: str(random.randrange(256)),
     "user": _one_of("{word}", "{word}.{word}", "{word}##", "{word}.##", "{word}_{word}"),
+    "at": _one_of(" [at] ", " (at) ", "[at]", "(at)", " <at> "),
+    "dot": _one_of(" [dot] ", " (dot) ", "[dot]", "(dot)", " dot "),
     "host": _one_of("{word}.{domain}", "{word}.{domain}", "{word}.co.uk"),
     "domain": _one_of("com", "org", "net", "de", "fr", "io"),
-    "credential": _one_of("token", "secret", "password", "api_key", "access key"),
+    "credential": _one_of(*WORD_CLASSES["credential"], *["api_key", "access key", "password"] * 2),
     "hex4": _run_of(_HEX, 3, 4, 4),
     "hex32": _run_of(_HEX, 32),
     "hex40": _run_of(_HEX, 40),

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 import xxhash
 
 from equisift.llm.arrays import bounds_of, owners, pack, row_sums
-from equisift.llm.pii_patterns import is_card_number
+from equisift.llm.pii_patterns import is_card_number, is_iban
+from equisift.llm.pii_words import WORD_CLASSES
 from equisift.llm.words import extend_fingerprints
 
 # A token's form is one of these, or one of the `_SIGNS`, which are numbered after them.
@@ -29,6 +30,13 @@ _LETTER_FORMS = 1 << _MIXED | 1 << _LOWER | 1 << _CAPITAL
 _ENCODING = "utf-32-le"
 _SPELT_SIGNS = pa.array([word.encode(_ENCODING) for word in ("at", "dot")])
 
+# Classes count from 1. The last entry, at place -1, is for words that have none.
+_CLASSED = pa.array([word.encode(_ENCODING) for words in WORD_CLASSES.values() for word in words])
+_CLASS_OF = np.array([n for n, words in enumerate(WORD_CLASSES.values(), 1) for _ in words] + [0])
+
+# The check that a run passes.
+CHECKS = _NO_CHECK, _CARD_CHECK, _IBAN_CHECK = range(3)
+
 # Filled on first use. A function under `functools.cache` would travel to the tasks by name only.
 _CHARACTER_TABLES: list[np.ndarray] = []
 
@@ -85,11 +93,14 @@ class Tokens:
         form, gap, beside = _without_case(self._form), self._gap, self._beside
         known = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy() + 2
         word = np.where((form >= _LOWER) & (form <= _DOT), known, 0)
-        lead = earlier = np.zeros_like(word)
+        word_class = _CLASS_OF[pc.index_in(self.words, _CLASSED).fill_null(-1).to_numpy()]
+        lead = earlier = lead_class = np.zeros_like(word)
         for distance in range(-4, 0):
             met = beside(word, distance)
             lead, earlier = np.where(met, met, lead), np.where(met, lead, earlier)
+            lead_class = np.where(met, beside(word_class, distance), lead_class)
 
+        classed, is_next_alike = word_class << 8 | self._form, beside(self._form, 1) == self._form
         left, right, beyond = beside(form, -1), beside(form, 1), beside(form, 2)
         is_joined, next_word, ends_line = beside(~gap, 1), beside(word, 1), self._opens_line[1:]
         opening = [
@@ -102,6 +113,9 @@ class Tokens:
             _feature("two words before", earlier, lead),
             _feature("two forms before", beside(form, -2), left),
             _feature("left", left, gap, beside(~gap, -1) & ~gap),
+            _feature("lead class", lead_class, left >= _SYMBOL, self._form),
+            _feature("opening classes", classed, beside(self._form, 1)),
+            _feature("second class", self._form, beside(classed, 1)),
         ]
         closing = [
             _feature("last", form),
@@ -110,6 +124,8 @@ class Tokens:
             _feature("next word", np.where(next_word, next_word, beside(word, 2))),
             _feature("right", is_joined, ends_line, beside(self._form, 1).clip(0, _SYMBOL)),
             _feature("runs on", is_joined & beside(~gap, 2) & (beyond < _SYMBOL)),
+            _feature("last class", classed),
+            _feature("goes on alike", self._form, is_next_alike & ~ends_line),
         ]
         return np.array(opening), np.array(closing)
 
@@ -128,17 +144,27 @@ class Tokens:
         inside = starts + np.arange(length)[:, None]
         gaps = self._gap[inside[1:]].astype(int) + self._opens_line[inside[1:]]
         forms = self._form[inside]
-        first, last = self._digit_bounds[starts], self._digit_bounds[starts + length]
-        is_card = (last > first) & (forms != _MIXED).all(axis=0)
-        places = zip(first[is_card].tolist(), last[is_card].tolist())
-        is_card[is_card.copy()] = [is_card_number(self._digits[a:b]) for a, b in places]
         features = [
             _feature("shape", *self._shape[inside], *gaps),
             _feature("form", *_without_case(forms), *gaps),
-            checksum_feature(is_card),
+            _feature("digit groups", *np.where(forms == _NUMBER, self._shape[inside] >> 1, 0)),
+            checksum_feature(self._checks(starts, forms)),
         ]
         return np.array(features)
 
+    def _checks(self, starts: np.ndarray, forms: np.ndarray) -> np.ndarray:
+        """Which of the `CHECKS` each run passes. `forms` has a column per run."""
+        checks, ends = np.full(len(starts), _NO_CHECK), starts + len(forms)
+        first, last = self._digit_bounds[starts], self._digit_bounds[ends]
+        for run in np.flatnonzero((last - first >= 13) & (forms != _MIXED).all(axis=0)):
+            if is_card_number(self._digits[first[run] : last[run]]):
+                checks[run] = _CARD_CHECK
+        for run in np.flatnonzero((last - first >= 2) & (forms[0] == _MIXED)):
+            spelled = b"".join(self.words[starts[run] : ends[run]].to_pylist())
+            if is_iban(spelled.decode(_ENCODING, "surrogatepass")):
+                checks[run] = _IBAN_CHECK
+        return checks
+
     def _beside(self, values: np.ndarray, distance: int) -> np.ndarray:
         """The value of the token so far after each token; zero beyond the edges of its text."""
         moved = np.zeros_like(values)
@@ -167,9 +193,9 @@ def summary_features(summaries: np.ndarray, length: int) -> np.ndarray:
     return np.array(features)
 
 
-def checksum_feature(is_card: np.ndarray) -> np.ndarray:
-    """The feature of runs whose digits are, or are not, a card number."""
-    return _feature("checksum", is_card)
+def checksum_feature(checks: np.ndarray) -> np.ndarray:
+    """The feature of runs that pass these of the `CHECKS`."""
+    return _feature("checksum", checks)
 
 
 def _without_case(forms: np.ndarray) -> np.ndarray:

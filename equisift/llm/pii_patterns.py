@@ -30,6 +30,18 @@ def is_card_number(digits: str) -> bool:
     return 13 <= len(digits) <= 19 and passes_luhn(digits)
 
 
+def iban_remainder(account: str) -> int:
+    """The ISO 13616 check value of an account's letters and digits; 1 if they are right."""
+    return int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97
+
+
+def is_iban(text: str) -> bool:
+    """Whether this is, but for spaces and hyphens, a bank account with the right check digits."""
+    account = re.sub("[ -]", "", text)
+    is_well_formed = re.fullmatch("[A-Za-z]{2}[0-9]{2}[A-Za-z0-9]{11,30}", account)
+    return bool(is_well_formed) and iban_remainder(account) == 1
+
+
 def _is_ip_address(found: str) -> bool:
     parts = [part.lstrip("0") for part in found.split(".")]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)

@@ -17,9 +17,11 @@ from equisift.llm import pii, queries
 from equisift.llm.pii import find_personal_data, redact_personal_data, train_pii_model
 from equisift.llm.pii_examples import KINDS, labelled_sentences
 from equisift.llm.pii_features import Tokens
-from equisift.llm.pii_patterns import pattern_spans
+from equisift.llm.pii_patterns import is_iban, pattern_spans
+from equisift.llm.pii_words import WORD_CLASSES
 from equisift.llm.semi_crf import OUTSIDE, Candidates, Segment, SemiCrf
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, sample_rows
+from tests.llm.unseen_personal_data import tally
 from tests.support import by_key
 
 PATTERNS = {
@@ -95,6 +97,26 @@ def test_held_out_entities_get_their_exact_boundaries_and_kinds(model):
     assert len(true & found) > 0.95 * max(len(true), len(found))
 
 
+def test_most_entities_of_every_kind_are_found_in_hand_written_sentences(model):
+    hits, true, found = tally(model)
+    assert all(hits[kind] >= 0.5 * max(true[kind], found[kind]) for kind in true | found)
+    assert hits.total() >= 0.7 * true.total() and hits.total() >= 0.85 * found.total()
+
+
+def test_no_word_is_in_two_classes():
+    words = [word for members in WORD_CLASSES.values() for word in members]
+    assert len(words) == len(set(words)) and all(map(str.islower, words))
+
+
+def test_an_account_fails_its_check_if_any_digit_is_changed():
+    account = "GB82 WEST 1234 5698 7654 32"
+    assert is_iban(account) and is_iban(account.replace(" ", "").lower())
+    for digit in re.finditer("[0-9]", account):
+        other = (int(digit[0]) + 1) % 10
+        assert not is_iban(f"{account[: digit.start()]}{other}{account[digit.end() :]}")
+    assert not any(map(is_iban, ["", "GB82", "GB82 WÉST 1234 5698 7654 32", "GB82" + "1" * 9_000]))
+
+
 @pytest.mark.parametrize(
     ("text", "redacted"),
     [
@@ -105,6 +127,10 @@ def test_held_out_entities_get_their_exact_boundaries_and_kinds(model):
         ("the SSN 078-05-1120 is known", "the SSN [SSN] is known"),
         ('set token = "0a1b2c3d4e5f60718293a4b5c6d7e8f9" now', 'set token = "[SECRET]" now'),
         ("paid by 4111 1111 1111 1111 from 192.0.2.7", "paid by [CARD] from [IP]"),
+        ("Jane Roe at 12 Elm Street", "[PERSON] at [ADDRESS]"),
+        ("Dear John Smith, welcome", "Dear [PERSON], welcome"),
+        ("pay into GB82 WEST 1234 5698 7654 32 today", "pay into [IBAN] today"),
+        ("we watched Doctor Who, and Wall Street fell 300 points on Tuesday", None),
         ("order 4111111111111112 of 2024-03-09 cost $12.50 in version 3.10.2", None),
     ],
 )
