@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -77,9 +78,8 @@ class PiiModel:
         self._crf = SemiCrf(len(KINDS), examples)
 
         features, weights = self._crf.feature_weights()
-        features = np.array([0, *features], np.uint64)
-        order = np.argsort(features)
-        self._features, self._weights = features[order], weights[order].astype(np.float32)
+        self._features = pd.Index(np.array(features, np.uint64))
+        self._weights = weights.astype(np.float32)
         self._needed = [self._needed_score(tokens, n + 1) for n in range(MAX_ENTITY_TOKENS)]
 
     def tag(self, text: str) -> list[Span]:
@@ -138,15 +138,13 @@ class PiiModel:
         """All candidates or, with `prune`, all that may be in a best segmentation."""
         opening, closing = tokens.edge_features(self._vocabulary)
         if prune:
-            by_first, by_last = self._score(opening), self._score(closing)
+            edge_scores = _EdgeScores(self._score(opening), self._score(closing))
         for length, summaries in tokens.summaries(MAX_ENTITY_TOKENS):
             distinct, places = _distinct(summaries)
             summarised, starts = summary_features(distinct, length), np.arange(len(places))
             if prune:
-                margins = (self._score(summarised) - self._needed[length - 1]).take(places, axis=0)
-                margins += by_first[: len(places)]
-                margins += by_last[length - 1 :]
-                starts = np.unique(np.flatnonzero(margins >= 0) // margins.shape[1])
+                margins = self._score(summarised) - self._needed[length - 1]
+                starts = edge_scores.hopeful_starts(margins, places, length)
             starts = _candidates(tokens, starts, length)
             if not len(starts):
                 continue
@@ -163,8 +161,7 @@ class PiiModel:
         """For each column of features, the sum of their weights under each label."""
         scores = np.zeros((features.shape[1], self._weights.shape[1]), np.float32)
         distinct, places = _distinct(features.ravel())
-        rows = np.searchsorted(self._features, distinct, "right") - 1
-        weights = self._weights[np.where(self._features[rows] == distinct, rows, 0)]
+        weights = self._weights.take(self._features.get_indexer(distinct) + 1, axis=0)
         for own in places.reshape(features.shape):
             scores += weights.take(own, axis=0)
         return scores
@@ -181,6 +178,29 @@ class PiiModel:
         return (self._crf.least_winning_scores(length) - most - _ROUNDING).astype(np.float32)
 
 
+class _EdgeScores:
+    """What each token adds, by entity label, to a run that starts and to one that ends with it."""
+
+    def __init__(self, by_first: np.ndarray, by_last: np.ndarray) -> None:
+        self._by_first, self._by_last = by_first[:, 1:], by_last[:, 1:]
+        by_label = np.array([self._by_first.T, self._by_last.T], order="C")
+        usual = by_label.sum(axis=2, keepdims=True) / max(len(by_first), 1)
+        by_label -= usual
+        self._usual, (self._first_gain, self._last_gain) = usual.sum(axis=(0, 2)), by_label.max(1)
+
+    def hopeful_starts(self, margins: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+        """The runs whose row of `margins[places]` reaches zero, under some label, with its edges.
+
+        A token's largest gain over the usual scores rules most runs out for all labels at once.
+        """
+        most = (margins[:, 1:] + self._usual).max(axis=1).take(places)
+        most += self._first_gain[: len(places)]
+        most += self._last_gain[length - 1 :]
+        starts = np.flatnonzero(most >= -_ROUNDING)
+        edges = self._by_first[starts] + self._by_last[starts + length - 1]
+        return starts[(margins[places[starts], 1:] + edges >= 0).any(axis=1)]
+
+
 def train_pii_model(docs: DataFrame, n_sentences: int = 4_000, n_passages: int = 500) -> PiiModel:
     """Fit a model to `n_sentences` invented examples, in context from `n_passages` documents.
 

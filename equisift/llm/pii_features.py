@@ -16,7 +16,6 @@ import xxhash
 from equisift.llm.arrays import bounds_of, owners, pack, row_sums
 from equisift.llm.pii_patterns import is_card_number, is_iban
 from equisift.llm.pii_words import WORD_CLASSES
-from equisift.llm.words import extend_fingerprints
 
 # A token's form is one of these, or one of the `_SIGNS`, which are numbered after them.
 _EDGE, _NUMBER, _MIXED, _LOWER, _CAPITAL, _AT, _DOT, _SYMBOL = range(8)
@@ -27,6 +26,9 @@ _LARGE_PART, _LINE_BREAK = 1 << 30, 1 << 31
 _GAPS_SHIFT, _DIGITS_SHIFT = 32, 48
 _LETTER_FORMS = 1 << _MIXED | 1 << _LOWER | 1 << _CAPITAL
 
+# A feature's few small parts are the digits of its fingerprint, in this odd base.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 _ENCODING = "utf-32-le"
 _SPELT_SIGNS = pa.array([word.encode(_ENCODING) for word in ("at", "dot")])
 
@@ -205,7 +207,8 @@ def _without_case(forms: np.ndarray) -> np.ndarray:
 def _feature(name: str, *parts: np.ndarray) -> np.ndarray:
     keys = np.full(len(parts[0]), xxhash.xxh3_64_intdigest(name.encode()), np.uint64)
     for part in parts:
-        keys = extend_fingerprints(keys, part.astype(np.uint64))
+        keys *= _BASE
+        keys += part.astype(np.int64, copy=False).view(np.uint64)
     return keys
 
 
