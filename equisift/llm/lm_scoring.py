@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equisift.llm.arrays import pack, row_sums, run_starts, text_slices, unpack
+from equisift.llm import planes
+from equisift.llm.arrays import row_sums, run_starts, text_slices, unpack
 from equisift.llm.automaton import END, BackoffAutomaton, Smoothing, ngram_fingerprints
 from equisift.llm.frames import materialize, whole_text
 from equisift.llm.words import split_words
@@ -39,16 +40,13 @@ ASKERS_PER_SHARD = 4_096
 
 _END_FINGERPRINT = np.uint64(0x9E3779B97F4A7C15)
 
-# Nearly all counts are small, so they travel as one byte. This one says that eight more follow.
-_LARGE = 255
-
-# The binary cells are packed arrays: int32 tokens, uint64 fingerprints, and counts.
+# A block's fingerprints are a plain uint64 array. All other binary cells are compressed `planes`.
 _BLOCKS = (
     "doc_ids array<long>, held_out array<boolean>, tokens binary, fingerprints binary,"
     " n_tokens long, train_tokens long"
 )
-_REQUESTS = "block long, shard long, fingerprints binary, counts binary, large_counts binary"
-_TOTALS = "block long, shard long, n_seen long, counts binary, large_counts binary"
+_REQUESTS = "block long, shard long, fingerprints binary, counts binary"
+_TOTALS = "block long, shard long, n_seen long, counts binary"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -122,7 +120,8 @@ def _answer(requests: DataFrame, level: _Level, *higher: _Level) -> DataFrame:
     n_finer = higher[0].n_shards
 
     def ask_together(asked: pa.Table) -> pa.Table:
-        grams, gram_of = np.unique(unpack(asked["fingerprints"], np.uint64)[0], return_inverse=True)
+        fingerprints, _ = planes.expand_sorted(asked["fingerprints"])
+        grams, gram_of = np.unique(fingerprints, return_inverse=True)
         counts = np.zeros(len(grams), np.int64)
         np.add.at(counts, gram_of, _unpack_counts(asked))
         return pa.table(_requests(asked["region"][0], grams, counts, n_finer))
@@ -145,7 +144,7 @@ def _cut_blocks(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "held_out": pa.ListArray.from_arrays([0, len(batch)], batch["held_out"]),
-                "tokens": [tokens.tobytes()],
+                "tokens": planes.compress(tokens, np.array([0, len(tokens)])),
                 "fingerprints": [np.insert(words.fingerprints(), END, _END_FINGERPRINT).tobytes()],
                 "n_tokens": [len(tokens)],
                 "train_tokens": [int((np.diff(words.bounds) + 1)[trains].sum())],
@@ -155,7 +154,7 @@ def _cut_blocks(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 def _open_block(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of a one-row block, their fingerprints, and the bounds of its documents."""
-    tokens, _ = unpack(block["tokens"], np.int32)
+    tokens, _ = planes.expand(block["tokens"], np.int32)
     fingerprints, _ = unpack(block["fingerprints"], np.uint64)
     return tokens, fingerprints, np.insert(np.flatnonzero(tokens == END) + 1, 0, 0)
 
@@ -180,29 +179,23 @@ def _requests(
     shards = ((grams >> np.uint64(33)).astype(np.int64) * n_shards) >> 31
     starts = run_starts(shards)
     pieces = np.append(starts, len(grams))
-    address = {"block": pa.repeat(asker, len(starts)), "shard": shards[starts]}
     return pa.record_batch(
-        address | {"fingerprints": pack(grams, pieces)} | _pack_counts(counts, pieces)
+        {
+            "block": pa.repeat(asker, len(starts)),
+            "shard": shards[starts],
+            "fingerprints": planes.compress_sorted(grams, pieces),
+            "counts": planes.compress(counts, pieces),
+        }
     )
 
 
-def _pack_counts(counts: np.ndarray, pieces: np.ndarray) -> dict[str, pa.Array]:
-    large = np.flatnonzero(counts >= _LARGE)
-    return {
-        "counts": pack(np.minimum(counts, _LARGE).astype(np.uint8), pieces),
-        "large_counts": pack(counts[large], np.searchsorted(large, pieces)),
-    }
-
-
 def _unpack_counts(rows: pa.Table) -> np.ndarray:
-    counts = unpack(rows["counts"])[0].astype(np.int64)
-    counts[counts == _LARGE] = unpack(rows["large_counts"], np.int64)[0]
-    return counts
+    return planes.expand(rows["counts"], np.int64)[0]
 
 
 def _add_counts(requests: pa.Table) -> pa.Table:
     """Answer the requests that a shard gets from the whole corpus."""
-    fingerprints, pieces = unpack(requests["fingerprints"], np.uint64)
+    fingerprints, pieces = planes.expand_sorted(requests["fingerprints"])
     gram_of, grams = pd.factorize(fingerprints)
     totals = np.zeros(len(grams), np.int64)
     np.add.at(totals, gram_of, _unpack_counts(requests))
@@ -211,7 +204,7 @@ def _add_counts(requests: pa.Table) -> pa.Table:
 
 def _hand_down(requests: pa.Table, answers: pa.Table) -> pa.Table:
     """Answer the requests of a region's shard from the answers to their sum."""
-    fingerprints, pieces = unpack(requests["fingerprints"], np.uint64)
+    fingerprints, pieces = planes.expand_sorted(requests["fingerprints"])
     _, gram_of = np.unique(fingerprints, return_inverse=True)
     totals = _unpack_counts(answers.sort_by("shard"))[gram_of]
     return _answers(requests, totals, pieces, answers["n_seen"].to_numpy().sum())
@@ -221,7 +214,7 @@ def _answers(requests: pa.Table, totals: np.ndarray, pieces: np.ndarray, n_seen:
     """The first answer also carries a share of the number of n-grams seen in training."""
     shares = np.append(n_seen, np.zeros(len(requests) - 1, np.int64))
     address = {"block": requests["block"], "shard": requests["shard"], "n_seen": shares}
-    return pa.table(address | _pack_counts(totals, pieces))
+    return pa.table(address | {"counts": planes.compress(totals, pieces)})
 
 
 def _score_block(
