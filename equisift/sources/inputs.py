@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from equisift.errors import InputError
 from equisift.exchanges import EXCHANGES
-from equisift.sources.listing_csv import CSV_DIALECT, read_listing_csv
+from equisift.sources.csv_files import read_csv
+from equisift.sources.listing_csv import read_listing_csv
 from equisift.sources.schemas import INPUT_SCHEMAS, NEVER_NULL, TRADE_MONTH, empty_frame
 from equisift.sources.tables import read_table
 from equisift.sources.wide_frames import read_wide_table
@@ -25,10 +26,7 @@ from equisift.toolkit.concurrency import side_by_side
 log = logging.getLogger(__name__)
 
 # Formats that carry names but no types: their values are read as text and then parsed.
-_TEXT_FORMATS = {
-    "csv": {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"},
-    "json": {"primitivesAsString": "true"},
-}
+_TEXT_FORMATS = ("csv", "json")
 
 _LISTING_TABLES = {exchange.table: exchange for exchange in EXCHANGES}
 
@@ -128,17 +126,21 @@ class Inputs:
             return read_wide_table(self.spark, source.path, source.options.get("ticker"))
         if source.format == "csv" and table in _LISTING_TABLES:
             return read_listing_csv(self.spark, source.path, _LISTING_TABLES[table])
-        options = {**_TEXT_FORMATS.get(source.format, {}), **source.options}
-        reader = self.spark.read.format(source.format).options(**options)
         try:
-            rows = reader.load(source.path)
-            if source.format == "csv" and any(name.endswith("\r") for name in rows.columns):
-                rows = reader.option("lineSep", "\r\n").load(source.path)
+            rows = _open(self.spark, source)
         except AnalysisException as error:
             raise InputError(f"input {table} cannot be read: {error}") from error
         return _parse_values(rows, table) if source.format in _TEXT_FORMATS else rows
 
 
+def _open(spark: SparkSession, source: Source) -> DataFrame:
+    if source.format == "csv":
+        return read_csv(spark, source.path, source.options)
+    as_text = {"primitivesAsString": "true"} if source.format == "json" else {}
+    reader = spark.read.format(source.format).options(**as_text)
+    return reader.options(**source.options).load(source.path)
+
+
 def _parse_values(texts: DataFrame, table: str) -> DataFrame:
     """Give text values their declared types, after a pass that counts what would be lost.
 

@@ -9,21 +9,13 @@ from pyspark.sql import functions as F
 
 from equisift.errors import InputError
 from equisift.exchanges import Exchange
+from equisift.sources.csv_files import CSV_DIALECT, csv_reader
 from equisift.sources.schemas import INPUT_SCHEMAS, empty_frame
 from equisift.toolkit import files
 from equisift.toolkit.ranking import number_rows
 
 log = logging.getLogger(__name__)
 
-# RFC 4180 quoting. With a fixed line separator, line breaks inside a value stay as they are.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def write_listing_csv(lines: DataFrame, exchange: Exchange, folder: str) -> None:
     """Export a listing table to a new folder under the exchange's headers, other columns first."""
@@ -45,8 +37,7 @@ def read_listing_csv(spark: SparkSession, path: str, exchange: Exchange) -> Data
         log.warning("The %s listing file %s does not exist", exchange.code, path)
         return empty_frame(spark, schema)
 
-    # Without `enforceSchema`, a file whose headers differ fails instead of swapping columns.
-    raw = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false").csv(path)
+    raw = csv_reader(spark, path).csv(path)
     found = {header.strip(): _column(header) for header in raw.columns}
     if missing := [header for _, header in exchange.csv_headers if header not in found]:
         raise InputError(f"{path} lacks the {exchange.code} header {', '.join(missing)}")
@@ -55,7 +46,8 @@ def read_listing_csv(spark: SparkSession, path: str, exchange: Exchange) -> Data
     if "line_no" in found:
         lines = raw.select(found["line_no"].try_cast("long").alias("line_no"), *values)
     else:
-        place = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("place")
+        piece = ["_metadata.file_path", "_metadata.file_block_start"]
+        place = F.struct(*piece, F.monotonically_increasing_id()).alias("place")
         lines = number_rows(raw.select(place, *values), ["place"], "line_no")
     return lines.select(*schema.names)
 
