@@ -6,20 +6,15 @@ with `pos` 0. Missing values are written as null, and all text beyond ASCII as e
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.errors import InputError
+from equisift.sources.record_lines import CLOSING_LINE, RecordLines, opening_line
 from equisift.sources.schemas import SNAPSHOT_LINE, STOCK_RECORD, empty_frame
 from equisift.sources.snapshots import JSON_STYLE, NOT_AVAILABLE, reporting_failure
 from equisift.sources.versions import current_version, new_version
 from equisift.toolkit import files
-from equisift.toolkit.ranking import number_rows
-
-_OPENING = '{"last_updated": '
-_CLOSING = "]}"
 
 
 def write_lines(lines: DataFrame, location: str) -> None:
@@ -50,8 +45,8 @@ def write_single_file(lines: DataFrame, path: str) -> None:
     record = F.concat(comma, F.to_json(F.struct(*STOCK_RECORD.names), JSON_STYLE))
     records = lines.where(is_record).select(F.lit(1), record, place).toDF("part", "text", "place")
 
-    opening = f'{_OPENING}{json.dumps(last_updated or NOT_AVAILABLE)}, "stocks": ['
-    ends = F.stack(*map(F.lit, (2, 0, opening, 2, _CLOSING))).alias("part", "text")
+    opening = opening_line(last_updated or NOT_AVAILABLE)
+    ends = F.stack(*map(F.lit, (2, 0, opening, 2, CLOSING_LINE))).alias("part", "text")
     frame = lines.sparkSession.range(1, numPartitions=1).select(ends)
     whole = records.unionByName(frame, allowMissingColumns=True).repartition(1)
     with reporting_failure(path), files.replacing_file(lines.sparkSession, path) as draft:
@@ -63,21 +58,15 @@ def write_single_file(lines: DataFrame, path: str) -> None:
 def read_single_file(spark: SparkSession, path: str) -> DataFrame:
     """(pos, last_updated, record...) of a file by `write_single_file`, read in pieces.
 
-    An empty list gives one row with `pos` 0. `read_snapshot` reads files in any other layout.
+    An empty list gives one row with `pos` 0, and a file that has been cut off is an error.
+    `read_snapshot` reads files in any layout.
     """
-    text = spark.read.text(path, lineSep="\n").select(
-        "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
-    )
-    is_opening = F.col("value").startswith(_OPENING) & F.col("value").endswith("[")
-    opening = text.where(is_opening).first()
-    if opening is None:
-        raise InputError(f"{path} is not an exported snapshot")
-    last_updated = json.loads(opening.value + _CLOSING)["last_updated"]
-
-    records = text.where(~is_opening & (F.col("value") != _CLOSING))
-    record = F.from_json(F.substr("value", F.lit(2)), STOCK_RECORD, {"mode": "FAILFAST"})
-    numbered = number_rows(records, ["file_block_start", "line"], "pos")
-    if numbered.isEmpty():
-        numbered = spark.range(1, numPartitions=1).selectExpr("id AS pos", "string(null) AS value")
-    listed = numbered.withColumns({"last_updated": F.lit(last_updated), "record": record})
-    return listed.select("pos", "last_updated", "record.*")
+    listed = RecordLines.read(spark, path)
+    if listed is None:
+        raise InputError(f"{path} is not an exported snapshot, or is incomplete")
+    records = listed.records
+    if not listed.n_records:
+        records = spark.range(1, numPartitions=1).selectExpr("id AS pos", "string(null) AS text")
+    record = F.from_json("text", STOCK_RECORD, {"mode": "FAILFAST"})
+    parsed = records.withColumns({"last_updated": F.lit(listed.last_updated), "record": record})
+    return parsed.select("pos", "last_updated", "record.*")

@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType
 
 from equisift.errors import PublishError
 from equisift.functions.numbers import nan_to_null
+from equisift.sources.record_lines import RecordLines
 from equisift.sources.schemas import INPUT_SCHEMAS, SNAPSHOT_DOCUMENT, STOCK_RECORD, empty_frame
 from equisift.sources.versions import Version, current_version, new_version
 from equisift.toolkit import files
@@ -105,16 +106,23 @@ def _record_fields(prefix: str) -> list[Column]:
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """The documents of the current snapshot at a location, or of a single JSON file.
 
-    A location that holds no snapshot gives no documents.
+    An exported file is read in pieces, as documents no larger than published ones. Any other file
+    is one document. A location that holds no snapshot gives no documents.
     """
     if files.is_file(spark, location):
-        documents = spark.read.text(location, wholetext=True).withColumn("file_id", F.lit(1))
-        return _of_run(documents, None)
+        return _of_run(_file_documents(spark, location), None)
     if version := current_version(spark, location):
         return read_version(spark, version)
     return empty_frame(spark, INPUT_SCHEMAS["snapshot_files"])
 
 
+def _file_documents(spark: SparkSession, path: str) -> DataFrame:
+    listed = RecordLines.read(spark, path)
+    if listed and listed.n_records:
+        return listed.documents(RECORDS_PER_DOCUMENT)
+    return spark.read.text(path, wholetext=True).withColumn("file_id", F.lit(1))
+
+
 def read_version(spark: SparkSession, version: Version) -> DataFrame:
     """The documents of one published snapshot, current or not."""
     return _of_run(spark.read.text(version.path, wholetext=True), version.notes["run_date"])

@@ -3,14 +3,16 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from equisift import PublishError, SettingsError
+from equisift import InputError, PublishError, SettingsError
 from equisift.cli import main
 from equisift.plans.dashboard import current_line_records, current_records
 from equisift.plans.export import Export
+from equisift.sources import snapshots
 from equisift.sources.exports import read_lines, read_single_file, write_single_file
 from equisift.sources.schemas import STOCK_RECORD
 from equisift.sources.snapshots import read_snapshot
@@ -67,6 +69,33 @@ def test_a_large_snapshot_is_read_in_pieces_and_keeps_its_order(spark, tmp_path)
         assert lines.select(F.spark_partition_id()).distinct().count() > 10
         assert rows_of(lines, "pos", "symbol", "name") == expected
         assert rows_of(read_single_file(spark, export.file), "pos", "symbol", "name") == expected
+        with mock.patch.object(snapshots, "RECORDS_PER_DOCUMENT", 700):
+            pieces = read_snapshot(spark, export.file)
+        bodies = [strict_json(body) for _, body in rows_of(pieces, "file_id", "body")]
+        assert [len(body["stocks"]) for body in bodies] == [700, 700, 700, 700, 200]
+        listed = snapshots.in_snapshot_order(current_records(pieces))
+        assert rows_of(listed, "pos", "symbol", "name") == expected
+
+
+# Each case damages an exported file on purpose, by keeping these of its five lines.
+@pytest.mark.parametrize("kept", [[0, 1, 2], [1, 2, 4], [0, 2, 3, 4], [0, 1, 1, 4], [0, 1, 4, 4]])
+def test_a_damaged_file_is_never_taken_for_a_shorter_list(spark, tmp_path, kept):
+    lines = ['{"last_updated": "x", "stocks": [', ' {"symbol":"A"}', *[',{"symbol":"B"}'] * 2, "]}"]
+    whole, damaged = tmp_path / "whole.json", tmp_path / "damaged.json"
+    whole.write_text("\n".join(lines))
+    damaged.write_text("\n".join(lines[number] for number in kept))
+    assert read_single_file(spark, str(whole)).count() == 3
+    with pytest.raises(InputError, match="incomplete"):
+        read_single_file(spark, str(damaged))
+    parsed = snapshots.parse_documents(read_snapshot(spark, str(damaged)))
+    assert rows_of(snapshots.unreadable_documents(parsed), "reason") == [("malformed",)]
+
+
+@pytest.mark.parametrize("indent", [None, 4])
+def test_a_file_from_another_writer_is_one_document(spark, tmp_path, indent):
+    body = json.dumps({"last_updated": "x", "stocks": [stock("A"), stock("B")]}, indent=indent)
+    (tmp_path / "other.json").write_text(body)
+    assert rows_of(read_snapshot(spark, f"{tmp_path}/other.json"), "file_id", "body") == [(1, body)]
 
 
 def test_an_export_replaces_the_last_one_whole_or_not_at_all(spark, tmp_path):
