@@ -6,8 +6,8 @@ Copies are combined in three stages, and each groups by the whole text as well a
 2. within each salt of a digest, so that the copies of one text never all meet in one task;
 3. across the winners of a digest's salts.
 
-Only a digest with many rows gets several salts. For any other, the second stage has already seen
-every copy, so its text is not shuffled again.
+Only a digest with many rows, or many bytes in its copies, gets several salts. For any other, the
+second stage has already seen every copy, so its text is not shuffled again.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from equisift.toolkit.skew import salted_join
 
 SALTS = 64
 
-# A digest is hot if it has over a tenth of a task's rows, so at most ten per task can be.
+# A digest is hot with over a tenth of a task's rows or bytes: at most ten per task by either.
 _HOT_DIGESTS_PER_TASK = 10
 
 Digest = Callable[[Column], Column]
@@ -57,8 +57,8 @@ def drop_exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame
 
 def _verdicts(docs: DataFrame, digest: Digest) -> DataFrame:
     texts = docs.select(row_key(), digest(whole_text()).alias("digest"), whole_text())
-    members = materialize(texts.drop("text"), "digests")
-    hot = _hot_digests(members)
+    sized = materialize(texts.withColumn("size", F.octet_length("text")).drop("text"), "digests")
+    members, hot = sized.drop("size"), _hot_digests(sized)
     groups = materialize(_combine(texts, hot).drop("text"), "copy-groups")
 
     # A digest that has proved to stand for one text leads its rows to their group by itself.
@@ -75,10 +75,12 @@ def _verdicts(docs: DataFrame, digest: Digest) -> DataFrame:
     return matched.withColumn("kept", F.col("key.doc_id").eqNullSafe(F.col("keep_id")))
 
 
-def _hot_digests(members: DataFrame) -> DataFrame:
-    most_digests = _HOT_DIGESTS_PER_TASK * shuffle_partitions(members.sparkSession)
-    ordinary_rows = max(members.count() / most_digests, 1)
-    hot = members.groupBy("digest").count().where(F.col("count") > ordinary_rows)
+def _hot_digests(sized: DataFrame) -> DataFrame:
+    most_digests = _HOT_DIGESTS_PER_TASK * shuffle_partitions(sized.sparkSession)
+    load = [F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes")]
+    rows_limit, bytes_limit = (total / most_digests for total in sized.agg(*load).fillna(0).first())
+    is_heavy = (F.col("n_rows") > rows_limit) | (F.col("n_bytes") > bytes_limit)
+    hot = sized.groupBy("digest").agg(*load).where(is_heavy & (F.col("n_rows") > 1))
     return F.broadcast(materialize(hot.select("digest"), "hot-digests"))
 
 

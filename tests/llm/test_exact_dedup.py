@@ -2,11 +2,12 @@
 
 from collections import Counter, defaultdict
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from equisift.llm import queries
+from equisift.llm import exact_dedup, queries
 from equisift.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, run_sql
 from tests.support import as_if_large, assert_same_rows
@@ -42,6 +43,16 @@ def test_groups_are_of_equal_texts_even_where_digests_collide(spark, digest):
         assert bag(exact_duplicates(documents(spark, ROWS), digest).drop("digest")) == expected
 
 
+def test_a_few_copies_of_a_huge_text_are_salted_like_many_of_a_short_one(spark):
+    texts = [*map(str, range(600)), *["short"] * 300, *["huge " * 20_000] * 3, "alone " * 20_000]
+    docs, combining = documents(spark, [*enumerate(texts)]), mock.Mock(wraps=exact_dedup._combine)
+    with mock.patch.object(exact_dedup, "_combine", combining):
+        groups = exact_duplicates(docs, lambda text: text.substr(1, 5))
+    assert {digest for (digest,) in combining.call_args.args[1].collect()} == {"short", "huge "}
+    copied = groups.where("kept AND group_size > 1")
+    assert bag(copied, "doc_id", "group_size") == Counter([(899, 300), (902, 3)])
+
+
 def test_one_whole_row_of_each_text_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs)
