@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from equisift.errors import SettingsError
 from equisift.llm import vbyte
 from equisift.llm.arrays import bounds_of, pack, run_starts, text_slices, unpack
-from equisift.llm.frames import ROW_KEY_TYPE, materialize, row_key, whole_text
+from equisift.llm.frames import ROW_KEY_TYPE, materialize, row_key, session_setting, whole_text
 from equisift.llm.prefix_sums import PrefixSums
 from equisift.llm.tokenizing import TextEncoder
 
@@ -37,7 +37,12 @@ _HEADER = "<8sQII"
 _INDEX = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 
 _CODED = f"key {ROW_KEY_TYPE}, n_tokens long, control binary, data binary"
-_DECODED_IDS = 1 << 20
+
+# What a task works on at once. Its arrays take tens of times as much, and neither the Python worker
+# nor the JVM's Arrow buffers give memory back, so the largest batch sets the executor's size.
+_BATCH_BYTES = 1 << 20
+_DECODED_IDS = 1 << 18
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def write_token_files(
@@ -56,7 +61,12 @@ def write_token_files(
     encoder = TextEncoder(docs.sparkSession, tokenizer_path)
     if not 0 <= end_id <= encoder.n_ids:
         raise SettingsError("end_id must be one of the tokenizer's ids, or the next free one")
-    tokens = materialize(_tokenize(docs.select(row_key(), whole_text()), encoder, end_id), "ids")
+    with session_setting(docs.sparkSession, _ARROW_BATCH_BYTES, str(_BATCH_BYTES)):
+        tokens = _tokenize(docs.select(row_key(), whole_text()), encoder, end_id)
+        _write_by_rank(materialize(tokens, "ids"), location, file_bytes)
+
+
+def _write_by_rank(tokens: DataFrame, location: str, file_bytes: int) -> None:
     ids_by_rank = _ids_by_rank(tokens.where("token_id IS NOT NULL"))
     documents = tokens.where("token_id IS NULL").drop("token_id")
     starts = PrefixSums(documents.select("key", "n_tokens"), "key", {"start": "n_tokens"})
@@ -127,7 +137,7 @@ def _tokenize(texts: DataFrame, encoder: TextEncoder, end_id: int) -> DataFrame:
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(encoder.n_ids + 1, np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _BATCH_BYTES):
             ids, bounds = encoder.encode(batch["text"], end_id)
             uses += np.bincount(ids, minlength=len(uses))
             yield with_nulls(_coded_columns(batch["key"], ids, bounds))

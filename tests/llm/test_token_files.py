@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from equisift.errors import SettingsError
-from equisift.llm import queries, tokenizing, vbyte
+from equisift.llm import queries, token_files, tokenizing, vbyte
 from equisift.llm.arrays import bounds_of, unpack
 from equisift.llm.token_files import decode_file, read_token_files, write_token_files
 from equisift.llm.tokenizing import TextEncoder, tokenizer_file
@@ -130,3 +130,21 @@ def test_the_query_describes_the_sample_as_the_tokenizer_encodes_it(spark, sampl
     checksums = [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in encoded]
     expected = list(zip(doc_ids, bounds_of(lengths), lengths, checksums))
     assert sorted(queries.token_file_round_trip(spark, sample_dir).collect()) == expected
+
+
+def test_a_task_gets_its_texts_in_small_batches(spark, tmp_path):
+    def refuse_large_batches(batches, *_):
+        for batch in batches:
+            if batch.nbytes > 2 << 20:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, location = spark.conf.get(setting), f"{tmp_path}/tokens"
+    docs = spark.range(1_000, numPartitions=1).selectExpr("id doc_id", "repeat(' word', 1000) text")
+    with mock.patch.object(token_files, "text_slices", refuse_large_batches):
+        write_token_files(docs, tokenizer_file(BYTE_LEVEL), location, END)
+    (ids,) = plainly(BYTE_LEVEL, [" word" * 1_000])
+    stored = read_token_files(spark, location).groupBy("ids").count().collect()
+    assert stored == [(np.array(ids, "<u4").tobytes(), 1_000)]
+    assert spark.conf.get(setting) == before
