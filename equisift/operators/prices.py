@@ -7,6 +7,7 @@ the rows of a ticker.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 from equisift.config import ScreenConfig
 from equisift.functions.dates import day_bit, week_ending
 from equisift.functions.numbers import is_finite, percent_above
+from equisift.toolkit.skew import deal, is_grouped_by
 
 # The three-year performance compares the last weekly row with the 156th from the end.
 PERFORMANCE_WEEKS = 156
 
 MAX_BROADCAST_TICKERS = 500_000
 
+# A task gets about this many weekly rows if all its tickers trade throughout the lookback.
+WEEKS_PER_TASK = 1_000_000
+
 
 def last_bars(bars: DataFrame, *period: Column | str, **aggregates: Column) -> DataFrame:
     """The closing bar of each ticker and period, from a table or a stream of bars.
@@ -123,10 +128,26 @@ def fill_weeks(traded: DataFrame) -> DataFrame:
 def weekly_series(
     bars: DataFrame, config: ScreenConfig, stocks: DataFrame | None = None
 ) -> DataFrame:
-    """`fill_weeks` over the lookback, of all tickers or of `stocks`: the weekly figures' source."""
+    """`fill_weeks` over the lookback, of all tickers or of `stocks`: the weekly figures' source.
+
+    Later windows and sums per ticker run in the same tasks. So the number of tasks grows with the
+    tickers, unless buckets of them already bound a task's share.
+    """
     bars = bars.where(config.in_lookback("trade_date"))
-    traded = traded_weeks(bars) if stocks is None else reduce_bars_of(stocks, bars, traded_weeks)
-    return fill_weeks(traded)
+
+    def reduce(own: DataFrame) -> DataFrame:
+        if is_grouped_by(bars, "ticker"):
+            return traded_weeks(own)
+        n_tasks = _series_tasks(bars if stocks is None else stocks, config)
+        return deal(traded_weeks(own), n_tasks, "ticker")
+
+    return fill_weeks(reduce(bars) if stocks is None else reduce_bars_of(stocks, bars, reduce))
+
+
+def _series_tasks(rows: DataFrame, config: ScreenConfig) -> int:
+    """How many tasks the weekly series of these rows' tickers need."""
+    (n_tickers,) = rows.agg(F.approx_count_distinct("ticker")).first()
+    return math.ceil(n_tickers * config.lookback_days / 7 / WEEKS_PER_TASK)
 
 
 def has_enough_closes(config: ScreenConfig) -> Column:

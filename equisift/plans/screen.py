@@ -223,7 +223,8 @@ class Screen:
             sides = factor_proxies.portfolio_sides(self.enrich(self.quote(self.universe)))
         in_lookback = partial(prices.daily_closes, config=self.config)
         closes = prices.reduce_bars_of(self.universe, self.bars, in_lookback)
-        series = prices.weekly_series(adjustments.tradable_prices(closes), self.config)
+        tradable = adjustments.tradable_prices(closes)
+        series = prices.weekly_series(tradable, self.config, self.universe)
         returns = prices.adjacent_week_returns(series, self.config)
         return factor_proxies.proxy_factors(returns, sides, self.config)
 

@@ -34,6 +34,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _is_small(lookup) else lookup
 
 
+def is_grouped_by(rows: DataFrame, key: str) -> bool:
+    """Whether the rows of a key are together without any shuffle, as in a bucketed table."""
+    plan = rows.select(key).distinct()._jdf.queryExecution().executedPlan()
+    return "Exchange" not in plan.toString()
+
+
+def deal(rows: DataFrame, min_tasks: int, *keys: str) -> DataFrame:
+    """Shuffle the rows by these keys: as the session would, unless that gives too few tasks."""
+    if min_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(min_tasks, *keys)
+    return rows.repartition(*keys)
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,
