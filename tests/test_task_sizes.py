@@ -1,13 +1,24 @@
 """More tickers make more tasks, not larger ones, and change no result."""
 
+import re
+from datetime import date
 from unittest import mock
 
 from pyspark.sql import functions as F
 
-from equisift.operators import prices
+from equisift import Inputs
+from equisift.operators import factor_history, prices
+from equisift.plans.screen import Screen
+from equisift.queries import CONFIG
 from equisift.queries import factors as queries
 from equisift.queries.catalog import query_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, final_plan, run_sql
+
+
+def sized_shuffles(plan):
+    """The task counts of the shuffles by ticker that do not follow the session's setting."""
+    found = re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    return set(map(int, found))
 
 
 def test_rolling_windows_get_more_tasks_than_the_session_gives(spark, awkward_dir, spread_out):
@@ -17,3 +28,14 @@ def test_rolling_windows_get_more_tasks_than_the_session_gives(spark, awkward_di
     assert len(placed["task"].unique()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     expected = run_sql(query_sql("rolling_market_beta"), awkward_dir)
     assert_same_rows(placed.drop_columns("task"), expected)
+
+
+def test_the_sums_of_many_runs_stay_in_tasks_sized_by_the_universe(spark, awkward_dir, spread_out):
+    run = Screen(Inputs(spark, awkward_dir), CONFIG)
+    run_dates = factor_history.monthly_run_dates(date(2025, 10, 1), date(2025, 12, 1))
+    tables = run.inputs.read("daily_prices"), run.inputs.read("factor_returns")
+    with mock.patch.object(prices, "WEEKS_PER_TASK", 1_000):
+        plan = final_plan(factor_history.fits_by_run(*tables, run_dates, CONFIG, run.universe))
+    (n_tasks,) = sized_shuffles(plan)
+    assert n_tasks >= run.universe.count() // 2
+    assert set(re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", plan)) == {str(n_tasks)}
