@@ -39,3 +39,11 @@ def test_the_sums_of_many_runs_stay_in_tasks_sized_by_the_universe(spark, awkwar
     (n_tasks,) = sized_shuffles(plan)
     assert n_tasks >= run.universe.count() // 2
     assert set(re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", plan)) == {str(n_tasks)}
+
+
+def test_a_backtest_in_many_small_tasks_gives_the_same_returns(spark, awkward_dir, spread_out):
+    with mock.patch.object(prices, "WEEKS_PER_TASK", 1_000):
+        returns = queries.factor_screen_backtest(spark, awkward_dir)
+    (n_tasks,) = sized_shuffles(final_plan(returns))
+    assert n_tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(returns.toArrow(), run_sql(query_sql("factor_screen_backtest"), awkward_dir))
