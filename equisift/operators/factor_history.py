@@ -49,7 +49,7 @@ def fits_by_run(
     span = replace(config, run_date=last, lookback_days=config.lookback_days + (last - first).days)
     # The final join would add this filter to just one of the two branches below. Stating it here
     # keeps their plans equal, so that they share one scan and its shuffles.
-    series = prices.weekly_series(bars.where(F.col("ticker").isNotNull()), span, stocks)
+    series = prices.weekly_series(bars, span, stocks).where(F.col("ticker").isNotNull())
 
     counts = [F.sum(name).alias(name) for name in ("n_closes", "n_returns")]
     events = _history_events(series, config)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import ScreenConfig
+from equisift.functions.closing_bars import thin_batches
 from equisift.functions.dates import day_bit, week_ending
 from equisift.functions.numbers import is_finite, percent_above
 from equisift.toolkit.skew import deal, is_grouped_by
@@ -43,6 +44,19 @@ def last_bars(bars: DataFrame, *period: Column | str, **aggregates: Column) -> D
     )
 
 
+def thin_bars(bars: DataFrame, period: Column, day_mask: Column | None = None) -> DataFrame:
+    """Fewer bars with the same `last_bars` per ticker and `period`, a date. It needs no shuffle.
+
+    However often a ticker is polled, a task passes on about one of its bars per period. A bar's
+    `day_mask` unites those of the bars that it stands for.
+    """
+    masks = [] if day_mask is None else [day_mask.alias("day_mask")]
+    priced = bars.where(is_finite("close_price")).select(
+        "ticker", "trade_date", "close_price", "fetched_at", period.alias("period"), *masks
+    )
+    return priced.mapInArrow(thin_batches, priced.schema.toNullable()).drop("period")
+
+
 def daily_closes(bars: DataFrame, config: ScreenConfig | None = None) -> DataFrame:
     """(ticker, trade_date, close_price, fetched_at) per day with a close, ever or in a lookback."""
     return last_bars(bars.where(config.in_lookback("trade_date")) if config else bars, "trade_date")
@@ -87,6 +101,14 @@ def traded_weeks(bars: DataFrame) -> DataFrame:
     return last_bars(bars, friday, day_mask=F.bit_or(day_bit("trade_date")))
 
 
+def _dealt_weeks(bars: DataFrame, n_tasks: int) -> DataFrame:
+    """`traded_weeks`, dealt out by ticker. Only the bars that survive `thin_bars` are sorted."""
+    friday = week_ending("trade_date")
+    thinned = thin_bars(bars, friday, day_bit("trade_date"))
+    traded = last_bars(thinned, friday.alias("week_end"), day_mask=F.bit_or("day_mask"))
+    return deal(traded, n_tasks, "ticker")
+
+
 def fill_weeks(traded: DataFrame) -> DataFrame:
     """Every week from a ticker's first traded week to its last, with its return.
 
@@ -138,8 +160,7 @@ def weekly_series(
     def reduce(own: DataFrame) -> DataFrame:
         if is_grouped_by(bars, "ticker"):
             return traded_weeks(own)
-        n_tasks = _series_tasks(bars if stocks is None else stocks, config)
-        return deal(traded_weeks(own), n_tasks, "ticker")
+        return _dealt_weeks(own, _series_tasks(bars if stocks is None else stocks, config))
 
     return fill_weeks(reduce(bars) if stocks is None else reduce_bars_of(stocks, bars, reduce))
 
