@@ -44,6 +44,18 @@ def last_bars(bars: DataFrame, *period: Column | str, **aggregates: Column) -> D
     )
 
 
+def last_closes(closes: DataFrame, *period: Column | str, **aggregates: Column) -> DataFrame:
+    """`last_bars` of rows that are one per ticker and day. The day decides, which needs no sort."""
+    closing = {name: F.max_by(name, "trade_date") for name in ("close_price", "fetched_at")}
+    aggregates |= {"_day": F.max("trade_date"), **closing}
+    return (
+        closes.where(is_finite("close_price"))
+        .groupBy("ticker", *period)
+        .agg(*[value.alias(name) for name, value in aggregates.items()])
+        .withColumnRenamed("_day", "trade_date")
+    )
+
+
 def thin_bars(bars: DataFrame, period: Column, day_mask: Column | None = None) -> DataFrame:
     """Fewer bars with the same `last_bars` per ticker and `period`, a date. It needs no shuffle.
 
@@ -91,14 +103,15 @@ def with_entry_close(picks: DataFrame, closes: DataFrame) -> DataFrame:
     return events.where(F.isnull("bar")).select(*picks.columns, "entry.*")
 
 
-def traded_weeks(bars: DataFrame) -> DataFrame:
+def traded_weeks(bars: DataFrame, one_per_day: bool = False) -> DataFrame:
     """The closing bar of each ticker and `week_end` that has one, straight from raw bars.
 
     Bit n of `day_mask` is set if the day n days before the Friday has a close. That counts the
     daily closes without a shuffle of daily rows.
     """
     friday = week_ending("trade_date").alias("week_end")
-    return last_bars(bars, friday, day_mask=F.bit_or(day_bit("trade_date")))
+    closing = last_closes if one_per_day else last_bars
+    return closing(bars, friday, day_mask=F.bit_or(day_bit("trade_date")))
 
 
 def _dealt_weeks(bars: DataFrame, n_tasks: int) -> DataFrame:
@@ -148,18 +161,22 @@ def fill_weeks(traded: DataFrame) -> DataFrame:
 
 
 def weekly_series(
-    bars: DataFrame, config: ScreenConfig, stocks: DataFrame | None = None
+    bars: DataFrame,
+    config: ScreenConfig,
+    stocks: DataFrame | None = None,
+    one_per_day: bool = False,
 ) -> DataFrame:
     """`fill_weeks` over the lookback, of all tickers or of `stocks`: the weekly figures' source.
 
     Later windows and sums per ticker run in the same tasks. So the number of tasks grows with the
-    tickers, unless buckets of them already bound a task's share.
+    tickers, unless buckets of them already bound a task's share. `one_per_day` promises that no
+    ticker has two bars of one day.
     """
     bars = bars.where(config.in_lookback("trade_date"))
 
     def reduce(own: DataFrame) -> DataFrame:
         if is_grouped_by(bars, "ticker"):
-            return traded_weeks(own)
+            return traded_weeks(own, one_per_day)
         return _dealt_weeks(own, _series_tasks(bars if stocks is None else stocks, config))
 
     return fill_weeks(reduce(bars) if stocks is None else reduce_bars_of(stocks, bars, reduce))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from equisift.config import ScreenConfig
 from equisift.functions.dates import month_number
 from equisift.functions.numbers import percent_above
-from equisift.operators.prices import last_bars, reduce_bars_of, with_entry_close
+from equisift.operators.prices import last_bars, last_closes, reduce_bars_of, with_entry_close
 from equisift.toolkit.scratch import checkpoint
 
 HOLDING_DAYS = 91
@@ -131,11 +131,13 @@ def pick_returns(
     bars: DataFrame,
     config: ScreenConfig,
     holding_days: int = HOLDING_DAYS,
+    one_per_day: bool = False,
 ) -> DataFrame:
     """Each pick's realised return and the day it reached its fair price, if it did.
 
     Only runs whose holding period is over by the end of the lookback are followed. A pick meets
-    only the closes of the months that it is held in, however long the archive is.
+    only the closes of the months that it is held in, however long the archive is. `one_per_day`
+    promises that no ticker has two bars of one day.
     """
     last_run = config.last_day - timedelta(days=holding_days)
     picks = checkpoint(
@@ -148,9 +150,11 @@ def pick_returns(
     period = F.greatest("trade_date", F.lit(eve_of_first_run)).alias("period")
     bars = bars.where(config.in_lookback("trade_date"))
     picked = picks.select("ticker").distinct()
-    closes = checkpoint(reduce_bars_of(picked, bars, lambda own: last_bars(own, period)))
-
+    closing = last_closes if one_per_day else last_bars
     day, close = F.col("trade_date"), F.col("close_price")
+    closes = reduce_bars_of(picked, bars, lambda own: closing(own, period))
+    closes = checkpoint(closes.select("ticker", day, close))
+
     outcomes = (
         closes_while_held(picks, closes, holding_days)
         .groupBy("run_date", "ticker")

@@ -95,9 +95,16 @@ def update_spells(documents: DataFrame, output: str) -> DataFrame:
 
 
 def write_list_history(
-    documents: DataFrame, bars: DataFrame, config: ScreenConfig, output: str
+    documents: DataFrame,
+    bars: DataFrame,
+    config: ScreenConfig,
+    output: str,
+    one_per_day: bool = False,
 ) -> dict[str, DataFrame]:
-    """Store the list's `changes`, `spells` and `pick_returns` under `output`, and return them."""
+    """Store the list's `changes`, `spells` and `pick_returns` under `output`, and return them.
+
+    `one_per_day` promises that no ticker has two bars of one day.
+    """
 
     def changes_and_returns() -> dict[str, DataFrame]:
         runs = snapshot_history.published_runs(documents)
@@ -105,7 +112,9 @@ def write_list_history(
         return replace_tables(
             output,
             changes=snapshot_history.list_changes(snapshot_history.run_holdings(records), runs),
-            pick_returns=snapshot_history.pick_returns(records, runs, bars, config),
+            pick_returns=snapshot_history.pick_returns(
+                records, runs, bars, config, one_per_day=one_per_day
+            ),
         )
 
     tables, spells = side_by_side(

@@ -47,7 +47,7 @@ def run_cycle(
     )
     prices.merge(downloads)
     closes = prices.read()
-    run = Screen(inputs.with_sources(daily_prices=closes), config, model)
+    run = Screen(inputs.with_sources(daily_prices=closes), config, model, one_bar_per_day=True)
     run_monthly_screen(run, snapshot, run_time or datetime.now(UTC))
     archive.add_published(snapshot)
     if export:
@@ -56,7 +56,7 @@ def run_cycle(
     published, exclusions = read_snapshot(spark, snapshot), current_exclusions(inputs, output)
     history, views = side_by_side(
         spark,
-        lambda: write_list_history(archive.read(), closes, config, output),
+        lambda: write_list_history(archive.read(), closes, config, output, one_per_day=True),
         lambda: write_dashboard(published, exclusions, f"{output}/dashboard"),
     )
     shown = views["formatted_table"].select(

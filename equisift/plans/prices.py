@@ -71,9 +71,16 @@ class PriceHistory:
 
     def create_if_missing(self, bars: DataFrame, min_buckets: int = 1) -> None:
         """Start the history from raw bars, in as many buckets as they need, unless it exists."""
-        if not self.table.exists():
-            needed = min(math.ceil(bars.count() / BARS_PER_BUCKET), MAX_BUCKETS)
-            self.table.replace(_monthly_closes(bars), _ticker_buckets(max(needed, min_buckets)))
+        if self.table.exists():
+            return
+        needed = min(math.ceil(bars.count() / BARS_PER_BUCKET), MAX_BUCKETS)
+        if buckets := _ticker_buckets(max(needed, min_buckets)):
+            thinned = _with_month(prices.thin_bars(bars, F.col("trade_date")))
+            self.table.replace_reduced(
+                thinned, buckets, lambda rows, *file: prices.last_bars(rows, "trade_date", *file)
+            )
+        else:
+            self.table.replace(_monthly_closes(bars))
 
     def rebucket(self, n_buckets: int) -> None:
         """Rewrite the history with this many buckets, unless it has them."""
@@ -106,7 +113,11 @@ class PriceHistory:
 
 
 def _monthly_closes(bars: DataFrame) -> DataFrame:
-    return prices.daily_closes(bars).withColumn(TRADE_MONTH, F.trunc("trade_date", "month"))
+    return _with_month(prices.daily_closes(bars))
+
+
+def _with_month(bars: DataFrame) -> DataFrame:
+    return bars.withColumn(TRADE_MONTH, F.trunc("trade_date", "month"))
 
 
 def _ticker_buckets(count: int) -> Buckets | None:

@@ -64,7 +64,8 @@ class Screen:
     """The stages of one run. Each is worked out when first asked for, and at most once.
 
     `model` is the valuation model and `measure` the factor model; either can be swapped.
-    `limit` makes it a trial run over the first stocks of the universe.
+    `limit` makes it a trial run over the first stocks of the universe. `one_bar_per_day` promises
+    that the prices are daily closes already, as those of a `PriceHistory` are.
     """
 
     inputs: Inputs
@@ -72,6 +73,7 @@ class Screen:
     model: valuation.ValuationModel = valuation.sector_median_pe
     limit: int | None = None
     measure: Callable[[DataFrame, DataFrame, ScreenConfig], DataFrame] = screen.ticker_metrics
+    one_bar_per_day: bool = False
     _counts: Metrics = field(default_factory=Metrics, init=False, repr=False)
 
     @cached_property
@@ -93,7 +95,7 @@ class Screen:
     @cached_property
     def series(self) -> DataFrame:
         """The weekly series of every ticker in the price table."""
-        return prices.weekly_series(self.bars, self.config)
+        return prices.weekly_series(self.bars, self.config, one_per_day=self.one_bar_per_day)
 
     @cached_property
     def universe_series(self) -> DataFrame:
@@ -101,7 +103,7 @@ class Screen:
         bars = self.bars
         if self.limit is not None and self.limit <= _MAX_NAMED_TICKERS:
             bars = bars.where(F.col("ticker").isin([row.ticker for row in self.universe.collect()]))
-        return prices.weekly_series(bars, self.config, self.universe)
+        return prices.weekly_series(bars, self.config, self.universe, self.one_bar_per_day)
 
     @cached_property
     def returns(self) -> DataFrame:
@@ -202,7 +204,8 @@ class Screen:
 
     def with_bars(self, bars: DataFrame) -> Screen:
         """This run on other daily bars. It shares the stages that prices have no part in."""
-        other = replace(self, inputs=self.inputs.with_sources(daily_prices=bars))
+        inputs = self.inputs.with_sources(daily_prices=bars)
+        other = replace(self, inputs=inputs, one_bar_per_day=False)
         other.universe, other.market, other.appraiser = self.universe, self.market, self.appraiser
         other._counts = Metrics(self._counts)
         return other

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
@@ -22,10 +22,15 @@ from equisift.sources.versions import Version, current_version, new_version, req
 from equisift.toolkit import files
 from equisift.toolkit.metrics import Metrics
 from equisift.toolkit.scratch import checkpoint
+from equisift.toolkit.skew import deal
 
 ROWS_PER_KEY_PARTITION = 250_000
 
 _KEY_PARTITION = "key_part"
+_BUCKET = "_bucket"
+
+# A bucket is sized for the task that reads it. Writing sorts every row, so it is shared out.
+_WRITERS_PER_BUCKET = 8
 
 
 def apply_changes(
@@ -87,6 +92,15 @@ class PartitionedTable:
         """Make these rows the whole table. Later writes to its partitions keep the `buckets`."""
         self._commit(rows, {}, buckets, notes)
 
+    def replace_reduced(
+        self, rows: DataFrame, buckets: Buckets, reduce_rows: Callable[..., DataFrame]
+    ) -> None:
+        """`replace` the table by an aggregate of the rows, with one shuffle for both steps.
+
+        `reduce_rows(rows, *columns)` has to group by these columns too, and to keep the schema.
+        """
+        self._commit(rows, {}, buckets, {}, reduce_rows)
+
     def replace_partitions(self, rows: DataFrame, values: Iterable[Any] = (), **notes: Any) -> None:
         """Replace the partitions that the rows fall in, and empty any others among `values`."""
         kept = self.notes().get("partitions", {}) | dict.fromkeys(map(str, values))
@@ -118,11 +132,21 @@ class PartitionedTable:
                 folders[home].append(f"{home}/{self.column}={value}")
         return folders
 
-    def _commit(self, rows: DataFrame, kept: dict, buckets: Buckets | None, notes: dict) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        kept: dict,
+        buckets: Buckets | None,
+        notes: dict,
+        reduce_rows: Callable[..., DataFrame] | None = None,
+    ) -> None:
         notes = notes | {"schema": rows.schema.jsonValue(), "partition_column": self.column}
         with new_version(self.spark, self.location, **notes) as version:
             if buckets:
-                self._write_buckets(rows, version, buckets)
+                grouped = self._by_file(rows, buckets)
+                if reduce_rows:
+                    grouped = reduce_rows(grouped, self.column, _BUCKET)
+                self._write_buckets(grouped.select(*rows.columns), version, buckets)
             else:
                 # Without the rebalance, every task would write a file into every partition.
                 grouped = rows.hint("rebalance", self.column)
@@ -131,11 +155,14 @@ class PartitionedTable:
             written = {value: version.name for column, _, value in names if column == self.column}
             version.notes["partitions"] = kept | written
 
-    def _write_buckets(self, rows: DataFrame, version: Version, buckets: Buckets) -> None:
+    def _by_file(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        # This is the number that Spark gives a row's bucket, so each file is written by one task.
+        placed = rows.withColumn(_BUCKET, F.pmod(F.hash(buckets.sort_by[0]), F.lit(buckets.count)))
+        return deal(placed, _WRITERS_PER_BUCKET * buckets.count, self.column, _BUCKET)
+
+    def _write_buckets(self, grouped: DataFrame, version: Version, buckets: Buckets) -> None:
         name, key = f"equisift_{uuid.uuid4().hex}", buckets.sort_by[0]
         version.notes.update(buckets=asdict(buckets), catalog_name=name)
-        # This is the number that Spark gives a row's bucket, so each file is written by one task.
-        grouped = rows.repartition(self.column, F.pmod(F.hash(key), F.lit(buckets.count)))
         writer = grouped.write.partitionBy(self.column).bucketBy(buckets.count, key)
         path = files.qualified(self.spark, version.path)
         writer.sortBy(*buckets.sort_by).saveAsTable(name, "parquet", path=path)

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from random import Random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,9 @@ from equisift.functions.closing_bars import thin_batches
 from equisift.functions.dates import day_bit, week_ending
 from equisift.functions.numbers import is_finite
 from equisift.operators import prices
+from equisift.plans.prices import PriceHistory
 from equisift.queries import CONFIG
+from equisift.sources.partitioned import PartitionedTable
 from tests.support import INF, NAN, at, final_plan, frame, rows_of
 
 BARS = "ticker string, trade_date date, close_price double, fetched_at timestamp"
@@ -48,3 +51,18 @@ def test_a_weekly_series_sorts_no_raw_bar(bars):
     assert plan.find("MapInArrow") > plan.rindex("Sort")
     recent = bars.where(CONFIG.in_lookback("trade_date"))
     assert rows_of(series) == rows_of(prices.fill_weeks(prices.traded_weeks(recent)))
+
+
+def test_a_history_is_loaded_by_one_shuffle_and_gives_its_weeks_unsorted(spark, bars, tmp_path):
+    history, dated = PriceHistory(spark, str(tmp_path)), bars.where("year(trade_date) = 2025")
+    write = PartitionedTable._write_buckets
+    with mock.patch.object(PartitionedTable, "_write_buckets", autospec=True) as written:
+        written.side_effect = write
+        history.create_if_missing(dated, min_buckets=2)
+    assert final_plan(written.call_args.args[1]).count("Exchange") == 1
+    closes = prices.daily_closes(dated)
+    assert rows_of(history.read(), *closes.columns) == rows_of(closes)
+
+    weeks, expected = prices.traded_weeks(history.read(), True), prices.traded_weeks(dated)
+    assert "Sort" not in final_plan(weeks)
+    assert rows_of(weeks, *expected.columns) == rows_of(expected)
