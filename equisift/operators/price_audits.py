@@ -116,11 +116,18 @@ def feed_quality(bars: DataFrame) -> DataFrame:
 
 
 def revisions_since(bars: DataFrame, instant: datetime, config: ScreenConfig) -> DataFrame:
-    """Per ticker, the days of the lookback whose close came after an instant or has changed."""
+    """Per ticker, the days of the lookback whose close came after an instant or has changed.
+
+    Only days on which some bar was fetched after the instant can differ, so only their bars are
+    compared. A ticker without a close on any of those days has no row.
+    """
+    priced = bars.where(config.in_lookback("trade_date") & is_finite("close_price"))
+    refetched = priced.where(F.col("fetched_at").isNull() | (F.col("fetched_at") > instant))
+    days = refetched.select("trade_date").distinct()
     version = F.struct("fetched_at", "close_price")
     known_version = F.when(F.col("fetched_at") <= instant, version)
     return (
-        bars.where(config.in_lookback("trade_date") & is_finite("close_price"))
+        priced.join(F.broadcast(days), "trade_date", "semi")
         .groupBy("ticker", "trade_date")
         .agg(F.max(known_version).alias("known"), F.max(version).alias("latest"))
         .groupBy("ticker")

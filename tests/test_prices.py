@@ -15,7 +15,17 @@ from equisift.queries import CONFIG
 from equisift.queries import prices as queries
 from equisift.queries.catalog import query_sql
 from equisift.sources.tables import read_table
-from tests.support import INF, NAN, at, bars_of, frame, rows_of, run_sql, stopped_before_commit
+from tests.support import (
+    INF,
+    NAN,
+    at,
+    bars_of,
+    final_plan,
+    frame,
+    rows_of,
+    run_sql,
+    stopped_before_commit,
+)
 
 FRIDAY = date(2020, 1, 3)
 NO_MINIMUM = replace(CONFIG, min_daily_closes=1, min_weekly_returns=1)
@@ -241,3 +251,15 @@ def test_candidates_stay_near_linear_among_stocks_that_move_together(spark):
     pairs = twins.candidate_pairs(spark.createDataFrame(table), 52, 0.99, 0.001)
     assert pairs.count() < 25 * n_series
     assert pairs.where("series_a < 100 AND series_b = series_a + 100").count() >= 98
+
+
+def test_revisions_are_sought_only_on_days_that_were_fetched_again(spark):
+    instant, later = at(date(2021, 1, 1)), at(date(2021, 1, 2))
+    bars = bars_of("A", range(1, 30), FRIDAY) + bars_of("B", range(1, 30), FRIDAY)
+    bars += [("A", FRIDAY, 9.0, later), ("A", date(2020, 1, 6), 2.0, later)]
+    bars += [("B", FRIDAY, 1.0, later), ("B", date(2020, 1, 10), NAN, later)]
+    bars += [("B", date(2020, 1, 7), 5.0, instant)]
+    revisions = price_audits.revisions_since(frame(spark, "daily_prices", bars), instant, CONFIG)
+    assert rows_of(revisions) == [("A", 1, 1), ("B", 0, 0)]
+    plan = final_plan(revisions)
+    assert plan.find("LeftSemi") > plan.rindex("Sort")
