@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from equisift.functions.closing_bars import thin_batches
 from equisift.functions.dates import day_bit, week_ending
 from equisift.functions.numbers import is_finite
-from equisift.operators import prices
+from equisift.operators import prices, snapshot_history
 from equisift.plans.prices import PriceHistory
 from equisift.queries import CONFIG
 from equisift.sources.partitioned import PartitionedTable
@@ -66,3 +66,13 @@ def test_a_history_is_loaded_by_one_shuffle_and_gives_its_weeks_unsorted(spark,
     weeks, expected = prices.traded_weeks(history.read(), True), prices.traded_weeks(dated)
     assert "Sort" not in final_plan(weeks)
     assert rows_of(weeks, *expected.columns) == rows_of(expected)
+
+
+def test_picks_earn_the_same_from_daily_closes_as_from_raw_bars(spark, bars):
+    runs, named = [DAYS[5], DAYS[20]], bars.where("ticker IS NOT NULL")
+    picks = [(run_date, ticker, 2.0, 1, 1) for run_date in runs for ticker in ("A", "B", "NONE")]
+    schema = "run_date date, ticker string, fair_price double, file_id long, pos long"
+    records, closes = frame(spark, schema, picks), prices.daily_closes(named)
+    earned = snapshot_history.pick_returns(records, runs, closes, CONFIG, one_per_day=True)
+    expected = rows_of(snapshot_history.pick_returns(records, runs, named, CONFIG))
+    assert rows_of(earned) == expected and len(expected) == len(picks)
