@@ -75,16 +75,19 @@ def daily_closes(bars: DataFrame, config: ScreenConfig | None = None) -> DataFra
 
 
 def reduce_bars_of(
-    stocks: DataFrame, bars: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+    stocks: DataFrame, bars: DataFrame, reduce: Callable[[DataFrame], DataFrame], n_tasks: int = 0
 ) -> DataFrame:
     """Reduce the bars to one row per ticker and period, for the tickers of `stocks` alone.
 
     A short list is broadcast to filter the raw bars. A long one is shuffled to meet the reduced
-    rows, in which no ticker is hot.
+    rows, in which no ticker is hot, in at least `n_tasks` tasks.
     """
     tickers = stocks.select("ticker")
     if tickers.count() <= MAX_BROADCAST_TICKERS:
         return reduce(bars.join(F.broadcast(tickers), "ticker", "semi"))
+    if n_tasks:
+        # Spark moves this join below a repartition of the reduced rows, so the list has to size it.
+        tickers = deal(tickers, n_tasks, "ticker")
     return reduce(bars).join(tickers, "ticker", "semi")
 
 
@@ -173,13 +176,14 @@ def weekly_series(
     ticker has two bars of one day.
     """
     bars = bars.where(config.in_lookback("trade_date"))
+    in_place = is_grouped_by(bars, "ticker")
+    n_tasks = 0 if in_place else _series_tasks(bars if stocks is None else stocks, config)
 
     def reduce(own: DataFrame) -> DataFrame:
-        if is_grouped_by(bars, "ticker"):
-            return traded_weeks(own, one_per_day)
-        return _dealt_weeks(own, _series_tasks(bars if stocks is None else stocks, config))
+        return traded_weeks(own, one_per_day) if in_place else _dealt_weeks(own, n_tasks)
 
-    return fill_weeks(reduce(bars) if stocks is None else reduce_bars_of(stocks, bars, reduce))
+    traded = reduce(bars) if stocks is None else reduce_bars_of(stocks, bars, reduce, n_tasks)
+    return fill_weeks(traded)
 
 
 def _series_tasks(rows: DataFrame, config: ScreenConfig) -> int:
