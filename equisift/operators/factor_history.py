@@ -169,9 +169,11 @@ def _holding_returns(stocks: DataFrame, bars: DataFrame, run_dates: Sequence[dat
     """The return from each run date to the next of every stock that could be bought on it."""
     day = F.col("trade_date")
     first_day = min(run_dates) - timedelta(days=MAX_ENTRY_AGE_DAYS)
-    needed = bars.where((day >= first_day) & (day < next_month(max(run_dates))))
-    next_run = F.date_add(F.last_day(day), 1).alias("run_date")
-    entries = prices.reduce_bars_of(stocks, needed, lambda own: prices.last_bars(own, next_run))
+    last_sale = next_month(max(run_dates))
+    needed = bars.where((day >= first_day) & (day < last_sale))
+    next_run = F.date_add(F.last_day(day), 1)
+    closes = prices.period_closes(stocks, needed, next_run, (last_sale - first_day).days)
+    entries = closes.withColumnRenamed("period", "run_date")
 
     in_order = Window.partitionBy("ticker").orderBy("run_date")
     traded_again = F.lead("run_date").over(in_order) == F.add_months("run_date", 1)

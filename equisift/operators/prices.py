@@ -1,8 +1,8 @@
 """From raw daily bars to daily closes, weekly closes, weekly returns and price performance.
 
 A polled ticker can have any number of bars, so bars are always reduced per ticker and period
-first, with partial aggregation. Windows per ticker come after that, when the calendar bounds
-the rows of a ticker.
+first, starting in the tasks that read them. Windows per ticker come after that, when the calendar
+bounds the rows of a ticker.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from equisift.config import ScreenConfig
 from equisift.functions.closing_bars import thin_batches
 from equisift.functions.dates import day_bit, week_ending
 from equisift.functions.numbers import is_finite, percent_above
-from equisift.toolkit.skew import deal, is_grouped_by
+from equisift.toolkit.skew import deal, is_grouped_by, session_tasks
 
 # The three-year performance compares the last weekly row with the 156th from the end.
 PERFORMANCE_WEEKS = 156
@@ -69,6 +69,18 @@ def thin_bars(bars: DataFrame, period: Column, day_mask: Column | None = None) -
     return priced.mapInArrow(thin_batches, priced.schema.toNullable()).drop("period")
 
 
+def _thinned_closes(
+    bars: DataFrame, period: Column, n_tasks: int, day_mask: Column | None = None
+) -> DataFrame:
+    """`last_bars` per `period`, a date. At least `n_tasks` tasks sort what `thin_bars` leaves."""
+    thinned = thin_bars(bars, period, day_mask).withColumn("period", period)
+    if n_tasks > session_tasks(bars.sparkSession):
+        # Left to itself, the aggregation sorts each file split and then each session partition.
+        thinned = thinned.repartition(n_tasks, "ticker", "period")
+    masks = {} if day_mask is None else {"day_mask": F.bit_or("day_mask")}
+    return last_bars(thinned, "period", **masks)
+
+
 def daily_closes(bars: DataFrame, config: ScreenConfig | None = None) -> DataFrame:
     """(ticker, trade_date, close_price, fetched_at) per day with a close, ever or in a lookback."""
     return last_bars(bars.where(config.in_lookback("trade_date")) if config else bars, "trade_date")
@@ -91,6 +103,21 @@ def reduce_bars_of(
     return reduce(bars).join(tickers, "ticker", "semi")
 
 
+def period_closes(
+    stocks: DataFrame, bars: DataFrame, period: Column, n_days: int, one_per_day: bool = False
+) -> DataFrame:
+    """The closing bar of each of `stocks` and `period`, a date, from bars that span `n_days` days.
+
+    More stocks or days make more tasks, not larger sorts, unless buckets of tickers already bound
+    a task's share. `one_per_day` promises that no ticker has two bars of one day.
+    """
+    if one_per_day or is_grouped_by(bars, "ticker"):
+        closing = last_closes if one_per_day else last_bars
+        return reduce_bars_of(stocks, bars, lambda own: closing(own, period.alias("period")))
+    n_tasks = _series_tasks(stocks, n_days)
+    return reduce_bars_of(stocks, bars, lambda own: _thinned_closes(own, period, n_tasks))
+
+
 def with_entry_close(picks: DataFrame, closes: DataFrame) -> DataFrame:
     """Add to each (run_date, ticker) its last close before the run: `entry_date`, `entry_close`.
 
@@ -119,10 +146,8 @@ def traded_weeks(bars: DataFrame, one_per_day: bool = False) -> DataFrame:
 
 def _dealt_weeks(bars: DataFrame, n_tasks: int) -> DataFrame:
     """`traded_weeks`, dealt out by ticker. Only the bars that survive `thin_bars` are sorted."""
-    friday = week_ending("trade_date")
-    thinned = thin_bars(bars, friday, day_bit("trade_date"))
-    traded = last_bars(thinned, friday.alias("week_end"), day_mask=F.bit_or("day_mask"))
-    return deal(traded, n_tasks, "ticker")
+    traded = _thinned_closes(bars, week_ending("trade_date"), n_tasks, day_bit("trade_date"))
+    return deal(traded.withColumnRenamed("period", "week_end"), n_tasks, "ticker")
 
 
 def fill_weeks(traded: DataFrame) -> DataFrame:
@@ -177,7 +202,8 @@ def weekly_series(
     """
     bars = bars.where(config.in_lookback("trade_date"))
     in_place = is_grouped_by(bars, "ticker")
-    n_tasks = 0 if in_place else _series_tasks(bars if stocks is None else stocks, config)
+    counted = bars if stocks is None else stocks
+    n_tasks = 0 if in_place else _series_tasks(counted, config.lookback_days)
 
     def reduce(own: DataFrame) -> DataFrame:
         return traded_weeks(own, one_per_day) if in_place else _dealt_weeks(own, n_tasks)
@@ -186,10 +212,10 @@ def weekly_series(
     return fill_weeks(traded)
 
 
-def _series_tasks(rows: DataFrame, config: ScreenConfig) -> int:
-    """How many tasks the weekly series of these rows' tickers need."""
+def _series_tasks(rows: DataFrame, n_days: int) -> int:
+    """How many tasks the prices of these rows' tickers over `n_days` days need."""
     (n_tickers,) = rows.agg(F.approx_count_distinct("ticker")).first()
-    return math.ceil(n_tickers * config.lookback_days / 7 / WEEKS_PER_TASK)
+    return math.ceil(n_tickers * n_days / 7 / WEEKS_PER_TASK)
 
 
 def has_enough_closes(config: ScreenConfig) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from equisift.config import ScreenConfig
 from equisift.functions.dates import month_number
 from equisift.functions.numbers import percent_above
-from equisift.operators.prices import last_bars, last_closes, reduce_bars_of, with_entry_close
+from equisift.operators.prices import period_closes, with_entry_close
 from equisift.toolkit.scratch import checkpoint
 
 HOLDING_DAYS = 91
@@ -147,12 +147,11 @@ def pick_returns(
     )
     # Of the years before the first run only the last close matters, so they form one period.
     eve_of_first_run = min(runs, default=config.run_date) - timedelta(days=1)
-    period = F.greatest("trade_date", F.lit(eve_of_first_run)).alias("period")
+    period = F.greatest("trade_date", F.lit(eve_of_first_run))
     bars = bars.where(config.in_lookback("trade_date"))
     picked = picks.select("ticker").distinct()
-    closing = last_closes if one_per_day else last_bars
     day, close = F.col("trade_date"), F.col("close_price")
-    closes = reduce_bars_of(picked, bars, lambda own: closing(own, period))
+    closes = period_closes(picked, bars, period, config.lookback_days, one_per_day)
     closes = checkpoint(closes.select("ticker", day, close))
 
     outcomes = (

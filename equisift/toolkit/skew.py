@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisift.toolkit.scratch import checkpoint
@@ -40,9 +40,15 @@ def is_grouped_by(rows: DataFrame, key: str) -> bool:
     return "Exchange" not in plan.toString()
 
 
+def session_tasks(spark: SparkSession) -> int:
+    """The tasks that a plain shuffle can count on: Spark merges its partitions to one per core."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(n_partitions, spark.sparkContext.defaultParallelism)
+
+
 def deal(rows: DataFrame, min_tasks: int, *keys: str) -> DataFrame:
     """Shuffle the rows by these keys: as the session would, unless that gives too few tasks."""
-    if min_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if min_tasks > session_tasks(rows.sparkSession):
         return rows.repartition(min_tasks, *keys)
     return rows.repartition(*keys)
 

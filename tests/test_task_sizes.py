@@ -4,15 +4,27 @@ import re
 from datetime import date
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from equisift import Inputs
-from equisift.operators import factor_history, prices
+from equisift.operators import factor_history, prices, snapshot_history
 from equisift.plans.screen import Screen
 from equisift.queries import CONFIG
 from equisift.queries import factors as queries
 from equisift.queries.catalog import query_sql
-from tests.support import assert_same_rows, final_plan, run_sql
+from equisift.toolkit import skew
+from tests.support import (
+    assert_same_rows,
+    bars_of,
+    final_plan,
+    frame,
+    rows_of,
+    run_sql,
+    session_settings,
+)
+
+MARCH = date(2025, 3, 1)
 
 
 def sized_shuffles(plan):
@@ -21,6 +33,20 @@ def sized_shuffles(plan):
     return set(map(int, found))
 
 
+def sized_before_first_sort(plan):
+    """Whether the bars are thinned and then dealt over a set number of tasks, all unsorted."""
+    unsorted = plan[plan.rindex("Sort [") :]
+    return bool(re.search(r"REPARTITION_BY_NUM.*MapInArrow", unsorted, re.DOTALL))
+
+
+@pytest.fixture
+def bars(spark):
+    """Two tickers whose closes repeat across tasks. In March, one doubles and the other halves."""
+    rows = bars_of("UP", [1, 2, 3, 5, 3, 4], date(2025, 2, 21))
+    rows += bars_of("DOWN", [9, 8, 7, None, 5, 4], date(2025, 2, 21))
+    return frame(spark, "daily_prices", rows * 3)
+
+
 def test_rolling_windows_get_more_tasks_than_the_session_gives(spark, awkward_dir, spread_out):
     with mock.patch.object(prices, "WEEKS_PER_TASK", 1_000):
         betas = queries.rolling_market_beta(spark, awkward_dir)
@@ -47,3 +73,36 @@ def test_a_backtest_in_many_small_tasks_gives_the_same_returns(spark, awkward_di
     (n_tasks,) = sized_shuffles(final_plan(returns))
     assert n_tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_same_rows(returns.toArrow(), run_sql(query_sql("factor_screen_backtest"), awkward_dir))
+
+
+def test_a_backtest_sorts_its_bars_only_in_tasks_sized_by_the_universe(spark, bars):
+    universe = frame(spark, "ticker string", [("UP",), ("DOWN",)])
+    picks = F.broadcast(frame(spark, "run_date date, ticker string", [(MARCH, "UP")]))
+    with mock.patch.object(prices, "WEEKS_PER_TASK", 1):
+        returns = factor_history.backtest(universe, picks, bars, [MARCH])
+    assert rows_of(returns) == [(MARCH, 2, 0.25, 1, 1.0, 1.0)]
+    assert sized_before_first_sort(final_plan(returns))
+
+
+def test_a_weekly_series_sorts_its_bars_only_in_tasks_sized_by_its_tickers(bars):
+    with mock.patch.object(prices, "WEEKS_PER_TASK", 100):
+        series = prices.weekly_series(bars, CONFIG)
+    assert rows_of(series) == rows_of(prices.fill_weeks(prices.traded_weeks(bars)))
+    assert sized_before_first_sort(final_plan(series))
+
+
+def test_following_picks_sorts_their_bars_only_in_tasks_sized_by_their_tickers(spark, bars):
+    schema = "run_date date, ticker string, fair_price double, file_id long, pos long"
+    records = frame(spark, schema, [(MARCH, "UP", 5.0, 1, 1), (MARCH, "DOWN", 9.0, 1, 2)])
+    store = mock.patch.object(snapshot_history, "checkpoint", wraps=snapshot_history.checkpoint)
+    with mock.patch.object(prices, "WEEKS_PER_TASK", 100), store as stored:
+        earned = snapshot_history.pick_returns(records, [MARCH], bars, CONFIG)
+    assert rows_of(earned, "ticker", "realised_pct") == [("DOWN", -50.0), ("UP", 100.0)]
+    assert sized_before_first_sort(final_plan(stored.call_args.args[0]))
+
+
+def test_dealt_rows_keep_their_tasks_where_spark_would_merge_the_sessions_partitions(spark):
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(2 * n_tasks)}):
+        dealt = skew.deal(spark.range(100 * n_tasks), n_tasks, "id")
+        assert len(set(dealt.select(F.spark_partition_id()).collect())) == n_tasks
