@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisift.config import WEEKS_PER_YEAR, ScreenConfig
@@ -117,27 +117,49 @@ def _costs_along(
     return {share: total + np.sum((prices + share * step) ** 2) for share, total in sums}
 
 
+def _run_of_day(runs: Sequence[date]) -> Column:
+    """The latest run on or before `trade_date`."""
+    run_dates = F.lit(list(runs)).cast("array<date>")
+    return F.array_max(F.filter(run_dates, lambda run: run <= F.col("trade_date")))
+
+
+def price_steps(prices: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Each daily close with its `run_date`, its `change` since the one before and the `next_close`.
+
+    `ends_run` marks a ticker's last close before another run, the only kind that can be bought at.
+    Closes that come straight from a window per ticker need no further shuffle or sort.
+    """
+    close, in_order = F.col("close_price"), Window.partitionBy("ticker").orderBy("trade_date")
+    next_close, next_run = F.lead(close).over(in_order), F.lead("run_date").over(in_order)
+    steps = prices.select("ticker", "trade_date", close, _run_of_day(runs).alias("run_date"))
+    return steps.withColumns(
+        {
+            "change": close - F.lag(close).over(in_order),
+            "next_close": next_close,
+            "ends_run": F.isnull(next_close) | ~F.equal_null("run_date", next_run),
+        }
+    )
+
+
 def track_record(
     picks: DataFrame, runs: Sequence[date], prices: DataFrame, days: DataFrame
 ) -> DataFrame:
     """The daily value of 100 that is put in equal parts into each run's picks.
 
-    `picks` has distinct (run_date, ticker), `prices` positive daily closes, and `days` the
-    distinct `trade_date`s to report. A pick is bought at its last price before the run, unless
-    that is over `MAX_ENTRY_AGE_DAYS` old, and keeps its last price when it stops trading. A run
-    without holdings stays in cash.
+    `picks` has distinct (run_date, ticker), `prices` positive daily closes or their stored
+    `price_steps`, and `days` the distinct `trade_date`s to report. A pick is bought at its last
+    price before the run, unless that is over `MAX_ENTRY_AGE_DAYS` old, and keeps its last price
+    when it stops trading. A run without holdings stays in cash.
 
     Each price adds its change to its own day alone, so no price is copied forward. The windows
     without a partition run over the days of the lookback.
     """
-    day, run_dates = F.col("trade_date"), F.lit(list(runs)).cast("array<date>")
-    run_of_day = F.array_max(F.filter(run_dates, lambda run: run <= day))
-    bought = with_entry_close(picks, prices)
+    day = F.col("trade_date")
+    steps = prices if "ends_run" in prices.columns else checkpoint(price_steps(prices, runs))
+    bought = with_entry_close(picks, steps.where("ends_run"))
     holdings = checkpoint(bought.where(F.datediff("run_date", "entry_date") <= MAX_ENTRY_AGE_DAYS))
-    previous = F.lag("close_price").over(Window.partitionBy("ticker").orderBy(day))
     gains = (
-        prices.withColumns({"change": F.col("close_price") - previous, "run_date": run_of_day})
-        .join(holdings, ["ticker", "run_date"])
+        steps.join(holdings, ["ticker", "run_date"])
         .groupBy(day)
         .agg(F.sum(F.col("change") / F.col("entry_close")).alias("gain"))
     )
@@ -149,7 +171,7 @@ def track_record(
     earlier_runs = F.product("closing").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     value = F.col("portfolio_value")
     return (
-        days.withColumn("run_date", run_of_day)
+        days.withColumn("run_date", _run_of_day(runs))
         .dropna()
         .join(gains, "trade_date", "left")
         .join(sizes, "run_date", "left")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from equisift.sources import snapshots
 from equisift.sources.inputs import Inputs
 from equisift.sources.partitioned import PartitionedTable
 from equisift.sources.tables import Table
+from equisift.toolkit.metrics import Metrics
 from equisift.toolkit.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -79,10 +81,38 @@ def follow_published_list(run: Screen, documents: DataFrame) -> DataFrame:
     """The `track_record` of the snapshots' picks over the lookback, with splits and dividends."""
     picks = _published_picks(documents)
     bars = run.inputs.read("daily_prices").where(run.config.in_lookback("trade_date"))
-    closes = prices.reduce_bars_of(picks.select("ticker").distinct(), bars, prices.daily_closes)
-    tradable = checkpoint(adjustments.tradable_prices(run.adjust(closes.drop("fetched_at"))))
+    runs = published_runs(documents)
+    first_run = min(filter(None, runs), default=run.config.run_date)
+    first_entry = first_run - timedelta(days=factor_history.MAX_ENTRY_AGE_DAYS)
+    steps = _price_steps_since(first_entry, run, picks, bars, runs)
     days = bars.where(is_finite("close_price")).select("trade_date").distinct()
-    return portfolio.track_record(picks, published_runs(documents), tradable, days)
+    return portfolio.track_record(picks, runs, steps, days.where(F.col("trade_date") >= first_run))
+
+
+def _price_steps_since(
+    first_day: date, run: Screen, picks: DataFrame, bars: DataFrame, runs: Sequence[date]
+) -> DataFrame:
+    """The stored `price_steps` of the picks' adjusted, tradable prices from a day on.
+
+    Older bars can only tell whether a ticker's first price is a spike. So they are read only for
+    tickers whose first price could be bought at and is followed by the fall that a spike needs.
+    """
+
+    def steps_of(stocks: DataFrame, bars: DataFrame) -> DataFrame:
+        closes = prices.reduce_bars_of(stocks, bars, prices.daily_closes)
+        tradable = adjustments.tradable_prices(run.adjust(closes.drop("fetched_at")))
+        return portfolio.price_steps(tradable, runs)
+
+    falls = F.col("close_price") > adjustments.SPIKE_RATIO * F.col("next_close")
+    in_doubt = (F.isnull("change") & F.col("ends_run") & falls).eqNullSafe(True)
+    recent, seen = bars.where(F.col("trade_date") >= first_day), Metrics()
+    steps = steps_of(picks.select("ticker").distinct(), recent)
+    steps = checkpoint(seen.watch(steps, n_in_doubt=F.count_if(in_doubt)))
+    if not seen["n_in_doubt"]:
+        return steps
+    doubted = checkpoint(steps.where(in_doubt).select("ticker", "trade_date"))
+    confirmed = steps_of(doubted, bars).join(doubted, doubted.columns, "semi")
+    return steps.where(~in_doubt).unionByName(checkpoint(confirmed))
 
 
 def explain_published_returns(run: Screen, documents: DataFrame) -> DataFrame:
