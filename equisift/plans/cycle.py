@@ -15,6 +15,7 @@ from equisift.plans.dashboard import current_exclusions, write_dashboard
 from equisift.plans.export import Export
 from equisift.plans.prices import PriceHistory, ingest_downloads
 from equisift.plans.screen import Screen, run_monthly_screen
+from equisift.plans.sharing import SharingScreen
 from equisift.sources.inputs import Inputs
 from equisift.sources.snapshots import read_snapshot
 from equisift.toolkit.concurrency import side_by_side
@@ -27,12 +28,14 @@ def run_cycle(
     model: ValuationModel = sector_median_pe,
     run_time: datetime | None = None,
     export: Export | None = None,
+    base: Screen | None = None,
 ) -> DataFrame:
     """Merge the downloads, screen, publish, archive, and write the history and the dashboard.
 
     The snapshot is stamped with `run_time`, by default now. Every step replaces its own earlier
     result for the run date, so after a stop the cycle is simply run again. A run that the gate
     refuses ends the cycle with only the prices merged. `export` delivers the whole archive.
+    Cycles that are given one `base` share what their inputs allow; see `SharingScreen`.
 
     Returns each run's changes to the list, with the date that each symbol was `listed_since`.
     This run's symbols also have their `row_rank` and `upside_text` in the dashboard's table.
@@ -48,6 +51,8 @@ def run_cycle(
     prices.merge(downloads)
     closes = prices.read()
     run = Screen(inputs.with_sources(daily_prices=closes), config, model, one_bar_per_day=True)
+    if base:
+        run = SharingScreen.of(run, base)
     run_monthly_screen(run, snapshot, run_time or datetime.now(UTC))
     archive.add_published(snapshot)
     if export:

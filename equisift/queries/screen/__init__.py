@@ -54,7 +54,9 @@ def monthly_cycle(run: Screen) -> DataFrame:
     output = run.scratch("cycle")
     for run_date in (run.config.run_date, next_month(run.config.run_date)):
         run_time = datetime.combine(run_date, RUN_TIME_OF_DAY)
-        changes = run_cycle(run.inputs, run.config.on(run_date), output, run.model, run_time)
+        changes = run_cycle(
+            run.inputs, run.config.on(run_date), output, run.model, run_time, base=run
+        )
     return changes
 
 

@@ -2,14 +2,17 @@
 
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from unittest import mock
 
 import pytest
 
 from equisift import Inputs
+from equisift.operators import universe, valuation
 from equisift.plans.cycle import run_cycle
 from equisift.plans.replay import replay_run
 from equisift.queries import CONFIG
 from equisift.queries.catalog import query_sql
+from equisift.queries.screen import monthly_cycle
 from equisift.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, run_sql, stopped_before_commit
 
@@ -77,6 +80,17 @@ def test_a_cycle_that_is_stopped_and_repeated_loses_and_doubles_no_run(
     assert not read_table(spark, f"{tmp_path}/pick_returns").isEmpty()
 
 
+def test_two_cycles_on_the_same_inputs_build_one_universe_and_one_valuation(spark, awkward_dir):
+    with (
+        mock.patch.object(universe, "build_universe", wraps=universe.build_universe) as stocks,
+        mock.patch.object(valuation, "latest_quotes", wraps=valuation.latest_quotes) as quotes,
+        mock.patch.object(valuation, "medians", wraps=valuation.medians) as multiples,
+    ):
+        changes = monthly_cycle(spark, awkward_dir)
+    assert [step.call_count for step in (stocks, quotes, multiples)] == [1, 1, 1]
+    assert rows_of(changes) == expected_history(awkward_dir)
+
+
 def test_a_replay_sees_only_what_was_known_and_counts_what_came_later(spark, sample_dir, tmp_path):
     written = replay_run(Inputs(spark, sample_dir), CONFIG, str(tmp_path), datetime(2025, 12, 1, 3))
     then = "TIMESTAMPTZ '2025-12-01 03:00:00+00'"
